@@ -1,14 +1,13 @@
 """Linear models, fitted by MLlib on the `inputs` vector that `scoring.with_inputs` adds."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +18,15 @@ from tilevitals.operators.profiles import class_weights
 # The intercept of a class without training rows: finite, yet its softmax probability is exactly 0.
 ABSENT_CLASS_LOGIT = -1e4
 
+# The correlation matrix of this many inputs takes 8 MB.
+MAX_EXACT_WIDTH = 1024
+RANK_TOLERANCE = 1e-13
+
 
 @dataclass(frozen=True)
 class Fit:
     model: Model
-    objective: float | None
+    objective: float
     iterations: int
     converged: bool
 
@@ -85,32 +88,34 @@ def fit_classifier(
     return Fit(model, loss_scale * objective, len(earlier), len(earlier) < max_iter)
 
 
-def fit_regressor(
-    df: DataFrame, network: Network, label: str = "label", ridge: float = 0.0, max_iter: int = 1000
-) -> Fit:
-    """Least squares with an intercept, and optionally a `ridge` penalty on standardised inputs.
+def fit_regressors(
+    df: DataFrame, network: Network, ridges: Sequence[float] = (0.0,), label: str = "label", max_iter: int = 200
+) -> list[Model]:
+    """Least squares with an intercept, once for each ridge penalty on the standardised inputs.
 
-    MLlib solves the normal equations in one pass for up to 4,096 inputs and iterates beyond that.
+    Narrow inputs are reduced to their correlation matrix, from which all fits follow exactly, also
+    where inputs are collinear or outnumber the rows. Wide ones are fitted by L-BFGS.
     """
-    coefficients, intercepts = _zero_layer(network)
-    model = Model(network, {"fc.weight": coefficients, "fc.bias": intercepts})
-    least, greatest = df.agg(F.min(label), F.max(label)).first()
-    if least == greatest:
-        intercepts[0] = least or 0.0
-        return Fit(model, None, 0, True)
-    rows = df.select(array_to_vector(F.col("inputs")).alias("features"), F.col(label).alias("label"))
-    fitted = LinearRegression(regParam=ridge, maxIter=max_iter, tol=1e-15).fit(rows)
-    coefficients[0], intercepts[0] = fitted.coefficients.toArray(), fitted.intercept
-    iterations = fitted.summary.totalIterations
-    return Fit(model, None, iterations, iterations < max_iter)
-
-
-def fit_side_by_side(df: DataFrame, fits: Sequence[Callable[[DataFrame], Fit]]) -> list[Fit]:
-    """Run several fits on one cached table at the same time, so that one's pauses are another's turn."""
-    df = df.persist()
-    try:
-        with ThreadPoolExecutor(len(fits)) as pool:
-            running = [pool.submit(inheritable_thread_target(df.sparkSession)(fit), df) for fit in fits]
-            return [future.result() for future in running]
-    finally:
-        df.unpersist()
+    width = _zero_layer(network)[0].shape[1]
+    joint = df.select(array_to_vector(F.array_append("inputs", F.col(label).cast("double"))).alias("values"))
+
+    def model(coefficients: np.ndarray, intercept: float) -> Model:
+        return Model(network, {"fc.weight": coefficients[None], "fc.bias": np.array([intercept])})
+
+    if df.isEmpty():
+        return [model(np.zeros(width), 0.0) for _ in ridges]
+    (summary,) = joint.select(Summarizer.metrics("mean", "std").summary(F.col("values"))).first()
+    mean, spread = (vector.toArray() for vector in summary)
+    varied = np.flatnonzero(spread[:-1] * spread[-1])
+    if len(varied) and width > MAX_EXACT_WIDTH:
+        rows = df.select(array_to_vector(F.col("inputs")).alias("features"), F.col(label).alias("label"))
+        fits = [LinearRegression(regParam=ridge * spread[-1], maxIter=max_iter, solver="l-bfgs") for ridge in ridges]
+        return [model(fit.coefficients.toArray(), fit.intercept) for fit in (each.fit(rows) for each in fits)]
+
+    coefficients = np.zeros((len(ridges), width))
+    if len(varied):
+        correlations = Correlation.corr(joint, "values").first()[0].toArray()[varied]
+        for row, ridge in zip(coefficients, ridges):
+            system = correlations[:, varied] + ridge * np.eye(len(varied))
+            row[varied] = np.linalg.lstsq(system, correlations[:, -1], RANK_TOLERANCE)[0] * spread[-1] / spread[varied]
+    return [model(row, mean[-1] - row @ mean[:-1]) for row in coefficients]

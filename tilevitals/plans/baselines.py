@@ -12,7 +12,7 @@ from tilevitals.defaults import BMI, EMBEDDING_WIDTH, N_FEATURES, SEED
 from tilevitals.functions.columns import first_match
 from tilevitals.functions.vectors import class_probability
 from tilevitals.models.checkpoints import load_model, save_model
-from tilevitals.models.linear import Fit, fit_classifier, fit_regressor, fit_side_by_side
+from tilevitals.models.linear import Fit, fit_classifier, fit_regressors
 from tilevitals.models.network import Network
 from tilevitals.models.scoring import score, score_models, with_inputs
 from tilevitals.operators.evaluation import confusion_matrix, first_best, with_accuracy
@@ -21,6 +21,7 @@ from tilevitals.operators.splits import TRAIN, UNASSIGNED, VALIDATION, holdout_s
 from tilevitals.plans.cohort import outcome_labels
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.features import ingest_features, keyed_vectors
+from tilevitals.session import side_by_side
 from tilevitals.sources.files import Source
 from tilevitals.sources.scratch import checkpoint, stage
 from tilevitals.sources.store import write_table
@@ -82,9 +83,9 @@ def fit_embedding_regressor(
     network = Network("linear", 1, embedding_width=width)
     labelled = label_inputs(read_embeddings(embeddings, width), survey, Target(outcome, None))
     samples = stage(labelled.where(F.col("reason").isNull()).select("file_name", "dhsid", "label", "embedding"))
-    fit = fit_regressor(with_inputs(samples, network), network)
-    save_model(survey.sparkSession, fit.model, f"{out}/model", **fit.report())
-    return score(samples, fit.model).select("file_name", "dhsid", F.col("label").alias("target"), "prediction")
+    (model,) = fit_regressors(with_inputs(samples, network), network)
+    save_model(survey.sparkSession, model, f"{out}/model")
+    return score(samples, model).select("file_name", "dhsid", F.col("label").alias("target"), "prediction")
 
 
 def _located_clusters(survey: DataFrame, features: DataFrame, n_features: int) -> DataFrame:
@@ -98,10 +99,10 @@ def _compare(
     labelled = clusters.dropna(subset=clusters.drop("features").columns)
     samples = saved_split(labelled, "dhsid", split_path or f"{out}/split", seed=seed)
     samples = samples.where(F.col("split") != UNASSIGNED)
-    fit = partial(fit_classifier, class_weight="balanced")
+    training = stage(samples.where(F.col("split") == TRAIN).withColumnRenamed("features", "inputs"))
+    fit = partial(fit_classifier, training, class_weight="balanced")
     jobs = [partial(fit, network=_feature_network(k, n_features), label=name, c=c) for name, k, c in baselines.values()]
-    training = samples.where(F.col("split") == TRAIN).withColumnRenamed("features", "inputs")
-    fits = dict(zip(baselines, fit_side_by_side(training, jobs)))
+    fits = dict(zip(baselines, side_by_side(clusters.sparkSession, jobs)))
 
     scored = score_models(samples, {name: each.model for name, each in fits.items()}, "fit")
     label = first_match((F.col("fit") == name, F.col(baseline.label)) for name, baseline in baselines.items())

@@ -1,7 +1,9 @@
 """A Spark session set up for tables whose rows hold whole images."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -24,3 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave `master` out under spark-submit; `settings` override ours."""
     builder = SparkSession.builder.appName("tilevitals").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side[Result](spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at the same time, so that the cluster works on one while another waits."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]
