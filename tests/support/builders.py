@@ -90,3 +90,16 @@ def npy(array: np.ndarray) -> bytes:
 
 def npy_with_header(header: str, data: bytes) -> bytes:
     return b"\x93NUMPY\x01\x00" + struct.pack("<H", len(header)) + header.encode() + data
+
+
+def toy_backbone(with_attention: bool = True) -> bytes:
+    """An ONNX graph: channel means as logits, the input as embedding, each channel's softmax as a head."""
+
+    def port(name: str) -> bytes:
+        return field(1, name) + field(2, field(1, field(1, 1)))
+
+    outputs = {"logits": "GlobalAveragePool", "pooler_output": "Flatten"}
+    outputs |= {"attentions.0": "Softmax"} if with_attention else {}
+    nodes = [field(1, field(1, "x") + field(2, name) + field(4, operator)) for name, operator in outputs.items()]
+    ports = [field(11, port("x")), *(field(12, port(name)) for name in outputs)]
+    return field(1, 8) + field(7, b"".join([*nodes, field(2, "toy"), *ports])) + field(8, field(2, 17))

@@ -38,11 +38,6 @@ def balanced_accuracy(matrix: ColumnOrName) -> Column:
     return F.try_divide(_sum(recalls), F.size(matrix))
 
 
-def row_share(matrix: ColumnOrName, label: Column, prediction: Column) -> Column:
-    """A cell over its row's sum, which on the diagonal is the true-positive rate."""
-    return F.try_divide(as_column(matrix)[label][prediction], support(matrix, label))
-
-
 def false_positive_rate(matrix: ColumnOrName, label: Column) -> Column:
     """The share of the other classes' rows that were predicted as `label`."""
     predicted = _sum(F.transform(matrix, lambda row: row[label]))

@@ -29,29 +29,6 @@ def pixels_hex(image: ColumnOrName = "image") -> Column:
     return F.lower(F.hex(as_column(image)["pixels"])).alias("pixels_hex")
 
 
-def compose_rgb(red: ColumnOrName, green: ColumnOrName, blue: ColumnOrName) -> Column:
-    """Interleave three equally long bands into RGB per pixel."""
-    green, blue = as_column(green), as_column(blue)
-    return F.flatten(F.transform(red, lambda value, place: F.array(value, green[place], blue[place])))
-
-
-def scale_to_uint8(values: Column) -> Column:
-    """Stretch finite values from their own range to bytes, dropping fractions. Constants become zeros."""
-
-    def to_bytes(tile: Column) -> Column:
-        def digits(value: Column) -> Column:
-            level = F.floor(F.try_divide(255 * (value - tile["low"]), tile["high"] - tile["low"]))
-            return F.lpad(F.hex(F.coalesce(level, F.lit(0))), 2, "0")
-
-        return F.unhex(F.array_join(F.transform(tile["values"], digits), ""))
-
-    def with_range(doubles: Column) -> Column:
-        low, high = F.array_min(doubles).alias("low"), F.array_max(doubles).alias("high")
-        return F.struct(doubles.alias("values"), low, high)
-
-    return let(let(values.cast("array<double>"), with_range), to_bytes)
-
-
 def _axis(start: Column | int, length: Column, resized: Column | int, skip: Column | int = 0) -> Column:
     """Along one axis: take `length` pixels from `start`, resize them and leave out the first `skip`."""
     parts = {"start": start, "length": length, "resized": resized, "skip": skip}

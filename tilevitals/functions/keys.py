@@ -40,7 +40,12 @@ def image_name(key: ColumnOrName) -> Column:
 
 def key_country(key: ColumnOrName) -> Column:
     """The first two characters, if both are ASCII letters. That allows at most 52² countries."""
-    return F.when(as_column(key).rlike("^[A-Za-z]{2}"), F.substring(key, 1, 2))
+    return F.when(as_column(key).rlike("^[A-Za-z]{2}"), key_start(key))
+
+
+def key_start(key: ColumnOrName) -> Column:
+    """The first two characters, whatever they are: the country as models and run reports see it."""
+    return F.substring(key, 1, 2)
 
 
 def key_prefix(key: ColumnOrName) -> Column:

@@ -39,6 +39,13 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{DECIMAL}\z"), finite_or_null(text.try_cast("double")))
 
 
+def parse_decimals(text: ColumnOrName, separator: str) -> Column:
+    """The numbers between the separators. Unless all are finite decimals, the array is not `all_finite`."""
+    # Within these characters, a cast accepts decimal numbers and nothing else.
+    plain = as_column(text).rlike(rf"\A[0-9eE+.{separator}-]*+\z")
+    return F.when(plain, F.split(text, separator).try_cast("array<double>"))
+
+
 def round_half_even(value: ColumnOrName, digits: int) -> Column:
     """Round the scaled double, as NumPy does. `F.bround` works on the decimal form and can differ."""
     scale = 10.0**digits

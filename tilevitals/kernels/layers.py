@@ -1,6 +1,8 @@
 """One batch's way through the layers of a small network, and the way of its gradient back."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -11,14 +13,30 @@ NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
 # Equal sums can differ in their last bits by the order of addition; they still tie in a pooling window.
 TIE_TOLERANCE = 1e-12
+# Unrolled surroundings are nine times the size of the maps, so only a cache's worth is made at a time.
+VALUES_PER_STRIP = 1 << 16
 
 
-def _patches(maps: np.ndarray) -> np.ndarray:
-    """One row per pixel with its zero-padded 3 × 3 surroundings, ordered by row, column and channel."""
+def _patches(maps: np.ndarray) -> Iterator[tuple[tuple[slice, slice], np.ndarray]]:
+    """Strips of the maps, each as one row per pixel with its zero-padded 3 × 3 surroundings."""
     n, height, width, channels = maps.shape
     padded = np.zeros((n, height + 2, width + 2, channels), maps.dtype)
     padded[:, 1:-1, 1:-1] = maps
-    return sliding_window_view(padded, (3, 3, channels), axis=(1, 2, 3)).reshape(-1, 9 * channels)
+    windows = sliding_window_view(padded, (3, 3, channels), axis=(1, 2, 3))
+    rows = max(1, VALUES_PER_STRIP // (9 * channels * width))
+    images = max(1, rows // height)
+    for first, top in product(range(0, n, images), range(0, height, rows)):
+        strip = np.s_[first : first + images, top : top + rows]
+        yield strip, windows[strip].reshape(-1, 9 * channels)
+
+
+def _slide(maps: np.ndarray, kernels: np.ndarray) -> np.ndarray:
+    """Apply kernels of outputs × inputs × 3 × 3, unflipped, at every pixel."""
+    matrix = kernels.transpose(2, 3, 1, 0).reshape(-1, len(kernels))
+    sums = np.empty((*maps.shape[:3], len(kernels)), maps.dtype)
+    for strip, patches in _patches(maps):
+        np.matmul(patches, matrix, out=sums[strip].reshape(-1, len(kernels)))
+    return sums
 
 
 class Pass:
@@ -53,7 +71,8 @@ class Pass:
         values = maps.reshape(-1, maps.shape[-1])
         n, gradients, training = len(values), self.gradients, self.rng is not None
         if training:
-            mean, variance = values.mean(axis=0), values.var(axis=0)
+            mean = np.einsum("nc->c", values) / n
+            variance = np.einsum("nc->c", np.square(values - mean)) / n
             for part, seen in (("mean", mean), ("var", variance * n / max(1, n - 1))):
                 self.weights[f"{name}.{part}"] += NORM_MOMENTUM * (seen - self.weights[f"{name}.{part}"])
         deviation = np.sqrt(variance + NORM_EPSILON)
@@ -62,8 +81,8 @@ class Pass:
         def back(slope: np.ndarray) -> np.ndarray:
             slope = slope.reshape(values.shape)
             if training:
-                by_scale = gradients[f"{name}.weight"] = (slope * standard).sum(axis=0)
-                by_shift = gradients[f"{name}.bias"] = slope.sum(axis=0)
+                by_scale = gradients[f"{name}.weight"] = np.einsum("nc,nc->c", slope, standard)
+                by_shift = gradients[f"{name}.bias"] = np.einsum("nc->c", slope)
                 slope = slope - (by_shift + standard * by_scale) / n
             return (slope * (scale / deviation)).reshape(maps.shape)
 
@@ -71,26 +90,25 @@ class Pass:
         return (standard * scale + shift).reshape(maps.shape)
 
     def convolve(self, maps: np.ndarray, name: str) -> np.ndarray:
-        kernels, patches = self.weights[f"{name}.weight"], _patches(maps)
-        (n_out, n_in), gradients, training = kernels.shape[:2], self.gradients, self.rng is not None
+        kernels, gradients, training = self.weights[f"{name}.weight"], self.gradients, self.rng is not None
 
         def back(slope: np.ndarray) -> np.ndarray:
             if training:
-                flat = slope.reshape(-1, n_out)
-                gradients[f"{name}.weight"] = (flat.T @ patches).reshape(n_out, 3, 3, n_in).transpose(0, 3, 1, 2)
-                gradients[f"{name}.bias"] = flat.sum(axis=0)
-            mirrored = kernels[:, :, ::-1, ::-1].transpose(2, 3, 0, 1).reshape(-1, n_in)
-            return (_patches(slope) @ mirrored).reshape(maps.shape)
+                by_kernel = sum(slope[strip].reshape(len(patches), -1).T @ patches for strip, patches in _patches(maps))
+                gradients[f"{name}.weight"] = by_kernel.reshape(len(kernels), 3, 3, -1).transpose(0, 3, 1, 2)
+                gradients[f"{name}.bias"] = np.einsum("nyxc->c", slope)
+            return _slide(slope, kernels.swapaxes(0, 1)[:, :, ::-1, ::-1])
 
         self._way_back.append(back)
-        sums = patches @ kernels.transpose(2, 3, 1, 0).reshape(-1, n_out) + self.weights[f"{name}.bias"]
-        return sums.reshape(*maps.shape[:3], n_out)
+        sums = _slide(maps, kernels)
+        sums += self.weights[f"{name}.bias"]
+        return sums
 
     def max_pool(self, maps: np.ndarray) -> np.ndarray:
         """The maximum of each whole 2 × 2 window. A gradient goes to the first maximum, row by row."""
         height, width = (length // 2 * 2 for length in maps.shape[1:3])
         corners = [np.s_[:, y:height:2, x:width:2] for y in (0, 1) for x in (0, 1)]
-        pooled = np.maximum.reduce([maps[corner] for corner in corners])
+        pooled = reduce(np.maximum, [maps[corner] for corner in corners])
 
         def back(slope: np.ndarray) -> np.ndarray:
             spread, threshold = np.zeros_like(maps), pooled - TIE_TOLERANCE * np.abs(pooled)

@@ -48,18 +48,17 @@ def sample_views(images: pa.StructArray, views: pa.ListArray, side: int) -> np.n
     return _blend(upper, lower, down)
 
 
-def bands_to_picture(bands: Sequence[np.ndarray], side: int) -> np.ndarray | None:
-    """Stretch three complete bands from their common range to bytes; None if one is incomplete."""
-    if any(band.size != side * side for band in bands):
-        return None
-    values = np.stack(bands, axis=-1, dtype=np.float64)
+def compose_rgb(bands: Sequence[np.ndarray], side: int) -> np.ndarray | None:
+    """Interleave three flat bands into side × side × 3; None unless each holds side² finite values."""
+    if all(band.size == side * side and np.isfinite(band).all() for band in bands):
+        return np.stack(bands, axis=-1, dtype=np.float64).reshape(side, side, 3)
+    return None
+
+
+def scale_to_uint8(values: np.ndarray) -> np.ndarray:
+    """Stretch values from their range over all channels to bytes, dropping fractions. Constants become 0."""
     low, high = values.min(), values.max()
-    if not (np.isfinite(low) and np.isfinite(high)):
-        return None
-    values -= low
-    values *= 255
-    values /= (high - low) or 1
-    return values.astype(np.uint8).reshape(side, side, 3)
+    return (255 * (values - low) / ((high - low) or 1)).astype(np.uint8)
 
 
 def dim_picture(picture: np.ndarray, mask: np.ndarray) -> np.ndarray:

@@ -10,12 +10,28 @@ import numpy as np
 POLYNOMIAL = 0x82F63B78
 PREAMBLE = bytes.fromhex("54641f64")
 MASK_DELTA = 0xA282EAD8
+# The exponents of a multiple of that polynomial with only six terms.
+SPARSE_MULTIPLE = (209, 144, 54, 39, 14, 0)
 
 BLOCK_BYTES = 256
 VARINT, FIXED64, DELIMITED, FIXED32 = 0, 1, 2, 5
 BYTES_LIST, FLOAT_LIST, INT_LIST = 1, 2, 3
 
 
+def _shorten(blocks: np.ndarray) -> np.ndarray:
+    """At most 209 blocks with the same CRC, by long division with whole blocks in place of bits.
+
+    That is sound because a block's size is a power of two, and squaring a binary polynomial only doubles
+    its exponents.
+    """
+    degree, *others = SPARSE_MULTIPLE
+    while (n := min(degree - others[0], len(blocks) - degree)) > 0:
+        for exponent in others:
+            blocks[degree - exponent :][:n] ^= blocks[:n]
+        blocks = blocks[n:]
+    return blocks
+
+
 class Checksum:
     """Masked CRC-32C without a Python loop over the bytes.
 
@@ -45,8 +61,9 @@ class Checksum:
     def __call__(self, data: bytes | memoryview) -> int:
         words, level = b"".join((PREAMBLE, data, bytes(4))), 0
         while len(words) > 4:
-            padded = np.frombuffer(bytes(-len(words) % BLOCK_BYTES) + words, np.uint8)
-            terms = self._table(level).take(padded.reshape(-1, BLOCK_BYTES) + self._places)
+            padded = bytearray(-len(words) % BLOCK_BYTES) + words
+            blocks = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES)
+            terms = self._table(level).take((blocks if level else _shorten(blocks)) + self._places)
             words, level = np.bitwise_xor.reduce(terms, axis=1).astype("<u4").tobytes(), level + 1
         crc = int.from_bytes(words, "little") ^ 0xFFFFFFFF
         return ((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF

@@ -1,5 +1,6 @@
 """Linear models, fitted by MLlib on the `inputs` vector that `scoring.with_inputs` adds."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ from tilevitals.operators.profiles import class_weights
 # The intercept of a class without training rows: finite, yet its softmax probability is exactly 0.
 ABSENT_CLASS_LOGIT = -1e4
 
+# Every iteration is a Spark job; with less to do than this, a task is all overhead.
+MIN_VALUES_PER_TASK = 1 << 18
+
 # The correlation matrix of this many inputs takes 8 MB.
 MAX_EXACT_WIDTH = 1024
 RANK_TOLERANCE = 1e-13
@@ -81,7 +85,7 @@ def fit_classifier(
         standardization=False,
         maxIter=max_iter,
         tol=tol,
-    ).fit(rows)
+    ).fit(rows.coalesce(math.ceil(sum(row.n for row in classes) * coefficients.shape[1] / MIN_VALUES_PER_TASK)))
     coefficients[present] = fitted.coefficientMatrix.toArray()
     intercepts[present] = fitted.interceptVector.toArray()
     *earlier, objective = fitted.summary.objectiveHistory

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tilevitals.functions.keys import key_start
 from tilevitals.functions.vectors import assemble_features, is_complete, one_hot
 from tilevitals.kernels.arrays import to_matrix
 from tilevitals.kernels.layers import Pass, Weights
@@ -27,7 +28,7 @@ MAX_PARAMETERS = 1 << 26
 
 @dataclass(frozen=True)
 class Network:
-    """Dense layers on any mix of the columns `image`, `embedding`, `country` and `features`.
+    """Dense layers on any mix of the columns `image`, `embedding` and `features` and the country in `dhsid`.
 
     With no hidden layers it is a linear model. If `convolutional`, the image first goes through two
     blocks of normalisation, convolution, rectifier and pooling. One output makes it a regressor.
@@ -89,16 +90,25 @@ class Network:
             weights[name] = values.astype(np.float32)
         return weights
 
-    def vector(self) -> Column:
-        """The inputs besides the image, as one vector; null if one is incomplete or the country unknown."""
-        parts = [F.array().cast("array<double>")]
+    def _vectors(self) -> dict[str, Column]:
+        """The inputs besides the image, each under the name of the fault that makes it null."""
+        parts = {}
         if self.embedding_width:
-            parts.append(F.when(is_complete("embedding", self.embedding_width), F.col("embedding")))
+            parts["bad_embedding"] = F.when(is_complete("embedding", self.embedding_width), F.col("embedding"))
         if self.countries:
-            parts.append(one_hot("country", self.countries))
+            parts["unknown_country"] = one_hot(key_start("dhsid"), self.countries)
         if self.n_features:
-            parts.append(F.when(is_complete("features", self.n_features), F.col("features")))
-        return assemble_features(*parts)
+            parts["no_features"] = F.when(is_complete("features", self.n_features), F.col("features"))
+        return parts
+
+    def vector(self) -> Column:
+        """The inputs besides the image, as one vector; null if the row has a `fault`."""
+        return assemble_features(F.array(), *self._vectors().values())
+
+    def fault(self) -> Column:
+        """Why a row's inputs besides the image are unusable; null if they are usable."""
+        faults = [F.when(vector.isNull(), name) for name, vector in self._vectors().items()]
+        return F.coalesce(*faults, F.lit(None).cast("string"))
 
     def source(self, chance: Column | None = None) -> Column:
         """All inputs of a row, as `inputs` takes them; null if any is missing. `chance` draws a crop."""

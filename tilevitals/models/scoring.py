@@ -1,6 +1,7 @@
 """Batch inference: a narrow pass that prepares each row's inputs and applies broadcast weights.
 
-Every function drops the bulky input columns. A row whose inputs are incomplete gets null results.
+Every function drops the bulky input columns. A row whose inputs are unusable gets null results, and in
+a table with a `reason` column it also gets the reason.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tilevitals.functions.vectors import first_largest
 from tilevitals.kernels.arrays import to_lists
 from tilevitals.kernels.layers import Pass
-from tilevitals.models.network import Model, Network
+from tilevitals.models.network import MAX_PARAMETERS, Model, Network
 from tilevitals.operators.batches import map_column, rows_per_call
 
 BULKY_INPUTS = ("image", "embedding", "features")
@@ -25,6 +26,8 @@ def _map_inputs(
     def apply(source: pa.Array) -> list[pa.Array]:
         return [to_lists(result) for result in compute(network.inputs(source))]
 
+    if "reason" in df.columns:
+        df = df.withColumn("reason", F.coalesce("reason", network.fault()))
     return map_column(df, network.source(), apply, outputs, rows_per_call(sum(network.input_widths)), BULKY_INPUTS)
 
 
@@ -54,6 +57,8 @@ def score_models(df: DataFrame, models: Mapping[str | int, Model], name: str = "
     networks = [model.network for model in models.values()]
     if len({(each.image, each.input_widths, each.countries, each.n_outputs == 1) for each in networks}) != 1:
         raise ValueError("Models that are scored together must read the same inputs and solve one kind of task")
+    if sum(network.n_parameters for network in networks) > MAX_PARAMETERS:
+        raise ValueError("These models are too large for one broadcast; score them in turns")
     shared = df.sparkSession.sparkContext.broadcast([model.weights for model in models.values()])
 
     def logits(inputs: np.ndarray) -> list[np.ndarray]:

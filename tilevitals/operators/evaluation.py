@@ -58,23 +58,26 @@ def with_accuracy(matrices: DataFrame) -> DataFrame:
     )
 
 
-def confusion_cells(matrices: DataFrame) -> DataFrame:
-    """One row per cell, zeros included: the matrix's row plus `label`, `prediction`, `n` and `row_share`."""
-    rows = matrices.select("*", F.posexplode("matrix").alias("label", "_row"))
-    cells = rows.select(*matrices.columns, "label", F.posexplode("_row").alias("prediction", "n"))
-    return cells.withColumn("row_share", confusion.row_share("matrix", F.col("label"), F.col("prediction")))
-
-
 def class_rates(matrices: DataFrame) -> DataFrame:
-    """One row per matrix and `class_no`, against all other classes: `support`, `tpr`, `fpr` and `tnr`."""
-    classes = matrices.withColumn("class_no", F.explode(F.sequence(F.lit(0), F.size("matrix") - 1)))
-    number = F.col("class_no")
-    rates = {
-        "support": confusion.support("matrix", number).cast("bigint"),
-        "tpr": confusion.row_share("matrix", number, number),
-        "fpr": confusion.false_positive_rate("matrix", number),
+    """One row per matrix and true class `label`, against all others: `support`, `tpr`, `fpr` and `tnr`.
+
+    `counts` is the class's row of the matrix. A share of no rows is null.
+    """
+    # An outer explode keeps Spark from working each matrix out twice more, only to see that it is not empty.
+    classes = matrices.select("*", F.posexplode_outer("matrix").alias("label", "counts")).dropna(subset=["label"])
+    label = F.col("label")
+    totals = {
+        "support": confusion.support("matrix", label).cast("bigint"),
+        "fpr": confusion.false_positive_rate("matrix", label),
     }
-    return classes.withColumns(rates).withColumn("tnr", 1 - F.col("fpr")).drop("matrix")
+    rates = {"tpr": F.try_divide(F.get("counts", label), "support"), "tnr": 1 - F.col("fpr")}
+    return classes.withColumns(totals).withColumns(rates).drop("matrix")
+
+
+def confusion_cells(matrices: DataFrame) -> DataFrame:
+    """One row per cell, zeros included: its row's `class_rates` plus `prediction`, `n` and `row_share`."""
+    cells = class_rates(matrices).select("*", F.posexplode("counts").alias("prediction", "n")).drop("counts")
+    return cells.withColumn("row_share", F.try_divide("n", "support"))
 
 
 def cross_entropy(df: DataFrame, by: Sequence[str], weigh_by: Sequence[str]) -> DataFrame:

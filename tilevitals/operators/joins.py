@@ -1,7 +1,7 @@
-"""Joins by cluster key.
+"""Joins by cluster key, of which one may hold a large share of the rows.
 
-No table that grows with the data is broadcast by hint. Spark picks the strategy from measured sizes,
-and `broadcast_if_small` counts the rows first.
+A narrow side is broadcast only after its rows were counted. If they are too many, both sides are
+shuffled and adaptive execution splits a hot key's partition over many tasks.
 """
 
 from collections.abc import Sequence
@@ -20,14 +20,15 @@ MAX_CATEGORIES = 10_000
 ON_MISSING = ("keep", "drop", "error")
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Compute a table of a few key columns once, and mark it for broadcast only if its count allows.
+def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a table of a few narrow columns once, and mark it for broadcast only if its count allows.
 
     Left to itself, Spark learns the size of a computed table only after it has started to shuffle the
-    other side, which is costly when that side holds images.
+    other side. It also cannot split a hot key against a table that is still partitioned by its own
+    grouping; the checkpoint ends that partitioning.
     """
     keys = checkpoint(keys)
-    small = keys.count() <= max_rows
+    small = keys.count() <= MAX_BROADCAST_ROWS
     return (F.broadcast(keys) if small else keys), small
 
 
@@ -44,24 +45,20 @@ def drop_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def lookup(
     df: DataFrame, table: DataFrame, key: str | Sequence[str], on_missing: str = "keep", found: str | None = None
 ) -> DataFrame:
-    """Add the columns of `table`, which has one row per key, and optionally a `found` flag.
+    """Add the columns of a narrow `table` with one row per key, and optionally a `found` flag.
 
-    Unmatched rows are kept, dropped or an error. Spark splits a hot key of `df` over many tasks only if
-    both sides come straight from a shuffle. A table that was just grouped by the key would skip its
-    shuffle, so it is joined on a copy of the key that Spark does not recognise as partitioned.
+    `on_missing` says whether to `keep` unmatched rows, `drop` them or raise an `error`.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
-    copies = {name: f"_matched_{name}" for name in ([key] if isinstance(key, str) else key)}
-    added = [name for name in table.columns if name not in copies]
-    table = table.select(*[F.when(F.isnotnull(name), F.col(name)).alias(copy) for name, copy in copies.items()], *added)
-    equal = [F.col(name) == F.col(copy) for name, copy in copies.items()]
-    joined = df.join(table, equal, "inner" if on_missing == "drop" else "left")
-    matched = F.isnotnull(table.columns[0])
+    on = [key] if isinstance(key, str) else list(key)
+    added = [name for name in table.columns if name not in on]
+    table, _ = broadcast_if_small(table)
+    joined = df.join(table.withColumn("_found", F.lit(True)), on, "inner" if on_missing == "drop" else "left")
     if on_missing == "error":
-        message = F.concat_ws(" ", F.lit(f"No {', '.join(added)} for"), *copies)
-        joined = joined.where(F.assert_true(matched, message).isNull())
-    return (joined.withColumn(found, matched) if found else joined).drop(*copies.values())
+        message = F.concat_ws(" ", F.lit(f"No {', '.join(added)} for"), *on)
+        joined = joined.where(F.assert_true(F.isnotnull("_found"), message).isNull())
+    return joined.select(*df.columns, *added, *([F.isnotnull("_found").alias(found)] if found else []))
 
 
 def current_survey(survey: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,25 +66,36 @@ def current_survey(survey: DataFrame, columns: Sequence[str]) -> DataFrame:
     return dedupe_by_key(survey.select("row_id", "dhsid", *columns), ["dhsid"], ["row_id"]).drop("row_id")
 
 
-def first_features(features: DataFrame) -> DataFrame:
-    """Each cluster's first feature row, broken or not: `feature_row_id`, `dhsid` and `features`."""
-    rows = features.select(F.col("row_id").alias("feature_row_id"), "dhsid", "features")
-    return dedupe_by_key(rows, ["dhsid"], ["feature_row_id"], keep="first")
+def attach_labels(df: DataFrame, survey: DataFrame, columns: Sequence[str], on_missing: str = "keep") -> DataFrame:
+    """Add survey columns by `dhsid`, the last survey row winning."""
+    return lookup(df, current_survey(survey, columns), "dhsid", on_missing)
 
 
-def usable_features(features: DataFrame, n_features: int) -> DataFrame:
-    """`dhsid` and `features` of the clusters whose first vector is complete."""
-    return first_features(features).where(is_complete("features", n_features)).drop("feature_row_id")
+def first_feature_rows(features: DataFrame, n_features: int | None = None) -> DataFrame:
+    """`dhsid` and `feature_row_id` of each cluster's first feature row. Later rows never stand in for it.
 
+    With `n_features`, only clusters whose first vector holds that many finite values are listed.
+    """
+    usable = F.lit(True) if n_features is None else is_complete("features", n_features)
+    rows = features.select("dhsid", F.col("row_id").alias("feature_row_id"), usable.alias("usable"))
+    return dedupe_by_key(rows, ["dhsid"], ["feature_row_id"], keep="first").where("usable").drop("usable")
 
-def attach_labels(df: DataFrame, survey: DataFrame, columns: Sequence[str], on_missing: str = "keep") -> DataFrame:
-    """Add survey columns by `dhsid`, the last survey row winning."""
-    return lookup(df, current_survey(survey, columns), "dhsid", on_missing)
 
+def fetch_features(df: DataFrame, features: DataFrame) -> DataFrame:
+    """Add the `features` of each row's `feature_row_id`.
+
+    Vectors are wide, so everything else is decided on `first_feature_rows` and they are shuffled only
+    here. The cluster is part of the join key so that rows without an identifier are spread out too.
+    """
+    vectors = features.select(F.col("row_id").alias("feature_row_id"), "dhsid", "features")
+    return df.join(vectors, ["feature_row_id", "dhsid"], "left").select(*df.columns, "features")
 
-def attach_features(df: DataFrame, features: DataFrame, on_missing: str = "keep") -> DataFrame:
-    """Add `feature_row_id` and `features` by `dhsid`, the first feature row winning."""
-    return lookup(df, first_features(features), "dhsid", on_missing)
+
+def attach_features(
+    df: DataFrame, features: DataFrame, n_features: int | None = None, on_missing: str = "keep"
+) -> DataFrame:
+    """Add `feature_row_id` and `features` by `dhsid`. With `n_features`, a broken vector counts as missing."""
+    return fetch_features(lookup(df, first_feature_rows(features, n_features), "dhsid", on_missing), features)
 
 
 def keep_top_group(df: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import ColumnOrName, literal_array
+from tilevitals.operators.filters import drop_missing
 from tilevitals.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row within it below.
@@ -17,13 +18,12 @@ BLOCK_POSITIONS = 1 << 16
 def dedupe_by_key(df: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], keep: str = "last") -> DataFrame:
     """One row per non-null key: the `last` or `first` in `order`.
 
-    Rows are reduced before the shuffle, so a hot key sends one row per task. Select the columns that
-    are needed beforehand, as whole rows are carried.
+    Rows are reduced before the shuffle, so a hot key sends one row per task. A single order column
+    must not be null.
     """
-    choose = {"last": F.max_by, "first": F.min_by}[keep]
-    for name in key:
-        df = df.where(F.col(name).isNotNull())
-    return df.groupBy(*key).agg(choose(F.struct(*df.columns), F.struct(*order)).alias("row")).select("row.*")
+    choose, rank = {"last": F.max_by, "first": F.min_by}[keep], F.struct(*order) if len(order) > 1 else order[0]
+    winners = [choose(name, rank).alias(name) for name in df.columns if name not in key]
+    return drop_missing(df, key).groupBy(*key).agg(*winners).select(*df.columns)
 
 
 def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -11,17 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilevitals.defaults import EPOCHS, INPUT_SIDE, SEED, TILE_SIDE
-from tilevitals.functions.images import (
-    IMAGE_TYPE,
-    centre_view,
-    compose_rgb,
-    make_image,
-    random_view,
-    scale_to_uint8,
-    stretched_view,
-)
+from tilevitals.functions.images import IMAGE_TYPE, centre_view, random_view, stretched_view
 from tilevitals.kernels.arrays import to_images, to_lists, to_matrix
-from tilevitals.kernels.pixels import sample_views
+from tilevitals.kernels.pixels import compose_rgb, sample_views, scale_to_uint8
 from tilevitals.operators.batches import map_column, rows_per_call
 from tilevitals.operators.filters import filter_valid_tiles
 
@@ -71,8 +63,13 @@ def _viewed(views: Column) -> Column:
 def tiles_to_images(tiles: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """Replace the `red`, `green` and `blue` of a stored tile table by an `image`, dropping incomplete tiles."""
     bands = ["red", "green", "blue"]
-    image = make_image(F.lit(side), F.lit(side), scale_to_uint8(compose_rgb(*bands)))
-    return filter_valid_tiles(tiles, bands, side).withColumn("image", image).drop(*bands)
+
+    def convert(values: pa.StructArray) -> list[pa.Array]:
+        by_tile = zip(*map(to_matrix, values.flatten()))
+        return [to_images([scale_to_uint8(compose_rgb(tile, side)) for tile in by_tile])]
+
+    complete, max_rows = filter_valid_tiles(tiles, bands, side), rows_per_call(3 * side * side)
+    return map_column(complete, F.struct(*bands), convert, f"image {IMAGE_TYPE}", max_rows, drop=bands)
 
 
 def to_tensors(images: DataFrame, preparation: Preparation) -> DataFrame:

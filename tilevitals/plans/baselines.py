@@ -16,8 +16,8 @@ from tilevitals.models.linear import Fit, fit_classifier, fit_regressors
 from tilevitals.models.network import Network
 from tilevitals.models.scoring import score, score_models, with_inputs
 from tilevitals.operators.evaluation import confusion_matrix, first_best, with_accuracy
-from tilevitals.operators.joins import usable_features
-from tilevitals.operators.splits import TRAIN, UNASSIGNED, VALIDATION, holdout_split, saved_split
+from tilevitals.operators.joins import attach_features, fetch_features, first_feature_rows
+from tilevitals.operators.splits import TRAIN, VALIDATION, holdout_split, saved_split
 from tilevitals.plans.cohort import outcome_labels
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.features import ingest_features, keyed_vectors
@@ -69,7 +69,7 @@ def fit_feature_classifier(
     """
     spark, network = survey.sparkSession, _feature_network(target.n_classes, n_features)
     labels = target.labels(survey).select("dhsid", "label").dropna()
-    samples = stage(usable_features(features, n_features).join(labels, "dhsid"))
+    samples = stage(attach_features(labels, features, n_features, on_missing="drop"))
     fit = fit_classifier(with_inputs(samples, network), network, c=c, class_weight="balanced")
     save_model(spark, fit.model, f"{out}/model", **fit.report())
     probabilities = [class_probability("logits", number).alias(f"p_{number}") for number in range(target.n_classes)]
@@ -88,18 +88,16 @@ def fit_embedding_regressor(
     return score(samples, model).select("file_name", "dhsid", F.col("label").alias("target"), "prediction")
 
 
-def _located_clusters(survey: DataFrame, features: DataFrame, n_features: int) -> DataFrame:
-    """Every cluster with usable features, and its labels if it has any."""
-    return stage(usable_features(features, n_features).join(outcome_labels(survey), "dhsid", "left"))
+def _split_clusters(survey: DataFrame, features: DataFrame, n_features: int, split_path: str, seed: int) -> DataFrame:
+    """Every cluster with usable features, with its labels if any and, if it has them all, its `split`."""
+    clusters = checkpoint(first_feature_rows(features, n_features).join(outcome_labels(survey), "dhsid", "left"))
+    sides = saved_split(clusters.dropna().select("dhsid"), "dhsid", split_path, seed=seed)
+    return stage(fetch_features(clusters.join(sides, "dhsid", "left"), features))
 
 
-def _compare(
-    clusters: DataFrame, out: str, baselines: Mapping[str, Baseline], n_features: int, split_path: str | None, seed: int
-) -> Comparison:
-    labelled = clusters.dropna(subset=clusters.drop("features").columns)
-    samples = saved_split(labelled, "dhsid", split_path or f"{out}/split", seed=seed)
-    samples = samples.where(F.col("split") != UNASSIGNED)
-    training = stage(samples.where(F.col("split") == TRAIN).withColumnRenamed("features", "inputs"))
+def _compare(clusters: DataFrame, out: str, baselines: Mapping[str, Baseline], n_features: int) -> Comparison:
+    samples = clusters.where(F.col("split").isin(TRAIN, VALIDATION))
+    training = samples.where(F.col("split") == TRAIN).withColumnRenamed("features", "inputs")
     fit = partial(fit_classifier, training, class_weight="balanced")
     jobs = [partial(fit, network=_feature_network(k, n_features), label=name, c=c) for name, k, c in baselines.values()]
     fits = dict(zip(baselines, side_by_side(clusters.sparkSession, jobs)))
@@ -129,7 +127,8 @@ def compare_baselines(
     Returns each `fit`'s predictions with its validation `balanced_accuracy`. The confusion matrices are
     stored as `evaluations`.
     """
-    comparison = _compare(_located_clusters(survey, features, n_features), out, baselines, n_features, split_path, seed)
+    clusters = _split_clusters(survey, features, n_features, split_path or f"{out}/split", seed)
+    comparison = _compare(clusters, out, baselines, n_features)
     balanced = first_match((F.col("fit") == name, value) for name, value in comparison.scores.items())
     return comparison.predictions.withColumn("balanced_accuracy", balanced.cast("double"))
 
@@ -147,8 +146,9 @@ def select_best_baseline(
 
     `best_fit` and `best_score` describe the winner, and `other_score` is the best of the rest.
     """
-    spark, clusters = survey.sparkSession, _located_clusters(survey, features, n_features)
-    fits, scores, _ = _compare(clusters, out, candidates, n_features, split_path, seed)
+    spark = survey.sparkSession
+    clusters = _split_clusters(survey, features, n_features, split_path or f"{out}/split", seed)
+    fits, scores, _ = _compare(clusters, out, candidates, n_features)
     best = first_best(scores)
     other = max((value for name, value in scores.items() if name != best and value is not None), default=None)
     save_model(spark, fits[best].model, f"{out}/model", fit=best, balanced_accuracy=scores[best], **fits[best].report())

@@ -4,14 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from tilevitals.defaults import BATCH_SIZE, BMI, CLASS_LIMITS, EMBEDDING_WIDTH, EPOCHS, N_FEATURES, SEED
+from tilevitals.defaults import BATCH_SIZE, BMI, CLASS_LIMITS, EMBEDDING_WIDTH, EPOCHS, N_FEATURES, OUTCOMES, SEED
 from tilevitals.functions.columns import first_match
 from tilevitals.functions.keys import key_country, key_from_image_name
 from tilevitals.functions.numeric import as_label, bin_by_limits, finite_or_null
 from tilevitals.functions.vectors import assemble_features, is_complete, one_hot
-from tilevitals.operators.joins import attach_features, current_survey, lookup, usable_features, vocabulary
+from tilevitals.operators.joins import attach_features, current_survey, lookup, vocabulary
 from tilevitals.operators.profiles import count_by
 from tilevitals.operators.quantiles import quantile_bins
 from tilevitals.operators.splits import TRAIN, UNASSIGNED, VALIDATION, assign_batches, holdout_split, saved_split
@@ -27,8 +26,9 @@ LABELLED = "labelled"
 class Target:
     """What a model predicts: a survey column, as `n_classes` classes or, with None, as a number.
 
-    An integer column already holds classes. Any other is cut at `limits`, else at the outcome's standard
-    limits if they make that many classes, else into classes of equal frequency.
+    The column is cut at `limits` if they are given. Otherwise one of the survey's own measurements is cut
+    at its standard limits if they make that many classes, else into classes of equal frequency, and any
+    other column is taken to hold the classes already.
     """
 
     outcome: str = BMI
@@ -43,7 +43,7 @@ class Target:
 
     def labels(self, survey: DataFrame) -> DataFrame:
         """`dhsid`, the outcome and the `label` of each cluster's last row, both null unless it is finite."""
-        ready_made = isinstance(survey.schema[self.outcome].dataType, IntegralType) and not self.limits
+        ready_made = self.outcome not in OUTCOMES and not self.limits
         clusters = current_survey(survey, [self.outcome]).withColumn(self.outcome, finite_or_null(self.outcome))
         if self.n_classes is None or ready_made:
             return clusters.withColumn("label", as_label(self.outcome, self.n_classes))
@@ -77,10 +77,9 @@ def label_images(survey: DataFrame, images: Source, target: Target = Target(), s
 
 
 def read_embeddings(embeddings: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """Add each embedding's `dhsid` and `country`, and the `reason` `bad_embedding` if it is incomplete."""
-    keyed = embeddings.select("file_name", key_from_image_name("file_name").alias("dhsid"), "embedding")
-    reason = F.when(~is_complete("embedding", width), "bad_embedding")
-    return keyed.withColumns({"country": F.substring("dhsid", 1, 2), "reason": reason})
+    """Add each embedding's `dhsid`, and the `reason` `bad_embedding` if it is incomplete."""
+    reason = F.when(~is_complete("embedding", width), "bad_embedding").alias("reason")
+    return embeddings.select("file_name", key_from_image_name("file_name").alias("dhsid"), "embedding", reason)
 
 
 def image_features(
@@ -90,10 +89,12 @@ def image_features(
 
     With `strict`, an image without a feature row is an error.
     """
-    checked = features.withColumn("features", F.when(is_complete("features", n_features), F.col("features")))
-    attached = attach_features(list_images(features.sparkSession, images), checked, "error" if strict else "keep")
-    status = first_match([(F.col("feature_row_id").isNull(), "missing"), (F.col("features").isNull(), "broken")], "ok")
-    return attached.select("file_name", "dhsid", status.alias("status"), "feature_row_id", "features")
+    files = list_images(features.sparkSession, images)
+    attached = attach_features(files, features, on_missing="error" if strict else "keep")
+    complete = is_complete("features", n_features)
+    status = first_match([(F.col("feature_row_id").isNull(), "missing"), (complete, "ok")], default="broken")
+    vector = F.when(complete, F.col("features")).alias("features")
+    return attached.select("file_name", "dhsid", status.alias("status"), "feature_row_id", vector)
 
 
 def fusion_inputs(
@@ -106,7 +107,7 @@ def fusion_inputs(
     """Each complete embedding followed by its one-hot country, and followed by its location features."""
     countries = vocabulary(survey, key_country("dhsid"))
     complete = read_embeddings(embeddings, width).where(F.col("reason").isNull())
-    return lookup(complete, usable_features(features, n_features), "dhsid").select(
+    return attach_features(complete, features, n_features).select(
         "file_name",
         "dhsid",
         assemble_features("embedding", one_hot("country", countries)).alias("with_country"),

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tilevitals.defaults import BMI, BMI_LIMITS, N_FEATURES
 from tilevitals.functions.numeric import bin_by_limits
 from tilevitals.operators.filters import project
-from tilevitals.operators.joins import align_by_rank, current_survey, drop_keys, first_features
+from tilevitals.operators.joins import align_by_rank, current_survey, drop_keys, fetch_features, first_feature_rows
 from tilevitals.operators.ordering import with_position
 from tilevitals.operators.profiles import distinct_values
-from tilevitals.sources.features import read_features
+from tilevitals.sources.features import feature_headers, read_features
 from tilevitals.sources.files import Source
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.scratch import stage
@@ -76,9 +76,8 @@ def key_exports(
     pairs = stage(pair_lines(survey, features, lines))
     # Clusters without a line all share the null key, so they bypass the join.
     with_line, without = pairs.join(lines, LINE), pairs.where(F.col("path").isNull())
-    wide = with_line.unionByName(without, allowMissingColumns=True).selectExpr(
-        *pairs.columns, *[f"features[{number}] AS feature_{number + 1}" for number in range(n_features)]
-    )
+    unpacked = [f"features[{number}] AS `{name}`" for number, name in enumerate(feature_headers(n_features))]
+    wide = with_line.unionByName(without, allowMissingColumns=True).selectExpr(*pairs.columns, *unpacked)
     write_table(wide, f"{out}/keyed_features", "csv")
     padded = F.col("dhsid").isNull() | F.col("path").isNull()
     report = pairs.agg(
@@ -93,7 +92,8 @@ def key_exports(
 
 def store_features(features: DataFrame, path: str) -> KeyedTable:
     """Start a stored feature table with each cluster's first vector, broken or not."""
-    rows = first_features(features).select("dhsid", F.lit("existing").alias("origin"), "features")
+    first = fetch_features(first_feature_rows(features), features)
+    rows = first.select("dhsid", F.lit("existing").alias("origin"), "features")
     table = KeyedTable(features.sparkSession, path, rows.schema, ["dhsid"])
     table.insert_missing(rows)
     return table

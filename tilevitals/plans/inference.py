@@ -15,7 +15,7 @@ from tilevitals.models.backbones import Backbone, run_backbone
 from tilevitals.models.network import Model
 from tilevitals.models.scoring import embed, score, score_models
 from tilevitals.operators.evaluation import confusion_matrix, cross_entropy, first_best, with_accuracy
-from tilevitals.operators.joins import attach_labels, broadcast_if_small, drop_keys, lookup, usable_features
+from tilevitals.operators.joins import attach_features, attach_labels, broadcast_if_small, drop_keys
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.tiles import RECORD_ORDER, newest_per_cluster
 from tilevitals.sources.files import Source
@@ -28,10 +28,21 @@ from tilevitals.sources.tiles import list_tiles, read_tile_images
 EMBEDDING_SCHEMA = "file_name string, dhsid string, embedding array<double>"
 
 
-def score_images(spark: SparkSession, images: Source, model: Model, out: str) -> DataFrame:
-    """Store each readable image's `logits` and `prediction` as `predictions`, the others as `quarantine`."""
-    scored, columns = score(read_images(spark, images), model), ["file_name", "dhsid", "logits", "prediction"]
-    return write_screened(scored, f"{out}/predictions", columns, f"{out}/quarantine", ["file_name"])
+def score_inputs(inputs: DataFrame, model: Model, features: DataFrame | None) -> DataFrame:
+    """Score images or embeddings, first fetching their location features if the model reads any."""
+    if not model.network.n_features:
+        return score(inputs, model)
+    if features is None:
+        raise ValueError(f"{model.network.name} also reads location features")
+    return score(attach_features(inputs, features).drop("feature_row_id"), model)
+
+
+def score_images(
+    spark: SparkSession, images: Source, model: Model, out: str, features: DataFrame | None = None
+) -> DataFrame:
+    """Store each image's `logits` and `prediction` as `predictions`, and files without any as `quarantine`."""
+    scored = score_inputs(read_images(spark, images), model, features)
+    return write_screened(scored, f"{out}/predictions", scored.drop("reason").columns, f"{out}/quarantine", ["file_name"])
 
 
 def embed_images(spark: SparkSession, images: Source, model: Model, out: str) -> DataFrame:
@@ -54,17 +65,13 @@ def score_embeddings(embeddings: DataFrame, features: DataFrame, heads: Sequence
 
     Pairs that cannot be scored are stored as `left_out`: `bad_embedding`, `unknown_country`, `no_features`.
     """
-
-    def scored(head: Model) -> DataFrame:
-        network = head.network
-        rows = read_embeddings(embeddings, network.embedding_width)
-        if network.n_features:
-            rows = lookup(rows, usable_features(features, network.n_features), "dhsid")
-        unknown = ~F.col("country").isin(list(network.countries)) if network.countries else F.lit(False)
-        lacking = first_match([(unknown, "unknown_country"), (F.col("logits").isNull(), "no_features")])
-        return score(rows, head).withColumns({"model": F.lit(network.name), "reason": F.coalesce("reason", lacking)})
-
-    results = reduce(DataFrame.unionByName, map(scored, heads))
+    scored = [
+        score_inputs(read_embeddings(embeddings, head.network.embedding_width), head, features).withColumn(
+            "model", F.lit(head.network.name)
+        )
+        for head in heads
+    ]
+    results = reduce(DataFrame.unionByName, scored)
     columns = ["file_name", "model", "logits", "prediction"]
     return write_screened(results, f"{out}/predictions", columns, f"{out}/left_out", ["file_name", "model"])
 

@@ -69,10 +69,9 @@ def leaderboard(spark: SparkSession, results: Source, out: str) -> DataFrame:
 def heatmap_cells(spark: SparkSession, results: Source, digits: int = 2) -> DataFrame:
     """Every printed matrix's cells with their rounded `row_share`, and on the diagonal the class's `tnr`."""
     cells = confusion_cells(logged_confusions(read_run_logs(spark, results)).select("path", "eval_no", "matrix"))
-    label = F.col("label")
-    tnr = F.when(label == F.col("prediction"), 1 - confusion.false_positive_rate("matrix", label))
-    rates = {name: round_half_even(name, digits) for name in ("row_share", "tnr")}
-    return cells.withColumn("tnr", tnr).withColumns(rates).drop("matrix")
+    cells = cells.withColumn("tnr", F.when(F.col("label") == F.col("prediction"), F.col("tnr")))
+    rates = [round_half_even(name, digits).alias(name) for name in ("row_share", "tnr")]
+    return cells.select("path", "eval_no", "label", "prediction", "n", *rates)
 
 
 def accuracy_curves(spark: SparkSession, results: Source, out: str) -> DataFrame:

@@ -7,7 +7,7 @@ copies, so that shuffle is narrow and, being keyed by `prediction_id`, even howe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilevitals.functions.keys import key_country
+from tilevitals.functions.keys import key_country, key_start
 from tilevitals.functions.numeric import is_finite
 from tilevitals.functions.vectors import all_finite, first_largest, is_complete, log_loss
 from tilevitals.operators.evaluation import (
@@ -100,7 +100,7 @@ def accuracy_by_place(predictions: DataFrame, survey: DataFrame) -> DataFrame:
     setting = F.when(F.col("urban_rura").isin("U", "R"), F.col("urban_rura")).otherwise("unknown")
     return (
         attach_labels(rows, survey, ["urban_rura"], on_missing="drop")
-        .groupBy("run", F.substring("dhsid", 1, 2).alias("country"), setting.alias("setting"), "eval_no")
+        .groupBy("run", key_start("dhsid").alias("country"), setting.alias("setting"), "eval_no")
         .agg(F.count("*").alias("n"), (F.count_if("correct") / F.count("*")).alias("accuracy"))
     )
 

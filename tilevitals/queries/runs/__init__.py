@@ -14,7 +14,8 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every evaluation's confusion matrix, with its row share."""
-    return confusion_cells(run_metrics.evaluation_matrices(_predictions(spark, data_dir))).drop("matrix")
+    cells = confusion_cells(run_metrics.evaluation_matrices(_predictions(spark, data_dir)))
+    return cells.select("run", "eval_no", "label", "prediction", "n", "row_share")
 
 
 def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's true-positive, false-positive and true-negative rate in every evaluation."""
-    return class_rates(run_metrics.evaluation_matrices(_predictions(spark, data_dir)))
+    rates = class_rates(run_metrics.evaluation_matrices(_predictions(spark, data_dir)))
+    return rates.select("run", "eval_no", F.col("label").alias("class_no"), "support", "tpr", "fpr", "tnr")
 
 
 def weighted_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ CROPPED = Preparation(INPUT_SIDE, cropped=True)
 CNN = Network("cnn", image=STRETCHED, convolutional=True)
 LINEAR = Network("linear", image=STRETCHED)
 
+MICRO_BATCH_BYTES = 256 << 30
+
 SCHEMAS = {
     "survey_clusters": "row_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in SURVEY_TYPES.items()),
     "location_features": "row_id bigint, dhsid string, features array<double>",
@@ -46,7 +48,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream. Spark streams from a folder or a pattern, so a single file is given as a pattern."""
     path = f"{data_dir}/{name}.parquet"
     source = path if Location(spark, path).is_folder() else f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(source)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(source)
 
 
 def csv_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

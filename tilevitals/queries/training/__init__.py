@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.defaults import BMI, MORTALITY
+from tilevitals.functions.keys import key_start
 from tilevitals.functions.vectors import spread_logits
 from tilevitals.models.network import Model
 from tilevitals.plans import baselines
@@ -73,7 +74,7 @@ def run_augmented_cnn_experiment(spark: SparkSession, data_dir: str) -> DataFram
 def run_cnn_country_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The convolutional blocks trained together with country vectors and a fusion head."""
     results = _on_images(spark, data_dir, replace(CNN_EXPERIMENT, with_country=True))
-    return results.select("file_name", "country", *CLASS_RESULT)
+    return results.select("file_name", key_start("dhsid").alias("country"), *CLASS_RESULT)
 
 
 def finetune_pretrained_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def finetune_backbone_regression(spark: SparkSession, data_dir: str) -> DataFram
 def run_country_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI classes from an image's embedding and a learned vector for its country."""
     results = _on_embeddings(spark, data_dir, replace(HEAD_EXPERIMENT, with_country=True))
-    return results.select("file_name", "country", *CLASS_RESULT)
+    return results.select("file_name", key_start("dhsid").alias("country"), *CLASS_RESULT)
 
 
 def run_location_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

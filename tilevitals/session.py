@@ -14,10 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A raw tile is 3 MB, so the default of 4,096 rows per read batch would need 12 GB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Parquet first looks at the size of what it has buffered after 100 rows; look sooner.
     "spark.hadoop.parquet.page.size.row.check.min": "4",
     # Write accepted and quarantined rows side by side instead of sorting images to separate them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

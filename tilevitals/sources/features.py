@@ -1,14 +1,17 @@
-"""Location-feature exports: CSV with `Lat`, `Lon` and thousands of columns that share one blank name."""
+"""Location features as CSV: exports with `Lat`, `Lon` and thousands of blank-named columns, or keyed sheets."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.defaults import N_FEATURES
-from tilevitals.functions.columns import first_match, literal_array
+from tilevitals.functions.columns import first_match, let, literal_array
+from tilevitals.functions.csv import header_names, raw_fields, unquoted
+from tilevitals.functions.numeric import parse_decimals
 from tilevitals.functions.vectors import all_finite
-from tilevitals.sources.files import Source, read_lines
+from tilevitals.sources.files import Source, read_lines, with_row_id
+from tilevitals.sources.scratch import stage
 
 # Latitude, longitude and one blank-named column come before the features.
 LEADING_FIELDS = 3
@@ -25,15 +28,9 @@ def read_features(
     """
     if columns is not None and not all(0 <= column < n_features for column in columns):
         raise ValueError(f"Feature columns must lie between 0 and {n_features - 1}")
-    # Within these characters, a cast accepts decimal numbers and nothing else.
-    plain = F.col("line").rlike(r"\A[0-9eE+.,-]*+\z")
-    lines = read_lines(spark, source).withColumn("numbers", F.split("line", ",").try_cast("array<double>"))
-    reason = first_match(
-        [
-            (F.size("numbers") != LEADING_FIELDS + n_features, "field_count"),
-            (~(plain & all_finite("numbers")), "bad_number"),
-        ]
-    )
+    lines = read_lines(spark, source).withColumn("numbers", parse_decimals("line", ","))
+    wrong_count = F.size("numbers") != LEADING_FIELDS + n_features
+    reason = first_match([(~all_finite("numbers"), "bad_number"), (wrong_count, "field_count")])
     if columns is None:
         features = F.slice("numbers", LEADING_FIELDS + 1, n_features)
     else:
@@ -48,3 +45,34 @@ def read_features(
         F.when(~rejected, features).alias("features"),
         "reason",
     )
+
+
+def feature_headers(n_features: int) -> list[str]:
+    """The names of a keyed sheet's feature columns: a space, a dot and the number, from 1."""
+    return [f" .{number}" for number in range(1, n_features + 1)]
+
+
+def read_keyed_features(spark: SparkSession, source: Source, n_features: int = N_FEATURES) -> DataFrame:
+    """The feature table that the jobs take, parsed once from keyed sheets: `row_id`, `dhsid`, `features`.
+
+    A sheet has a `DHSID` column, in either case, and the `feature_headers` side by side; a sheet that
+    does not is an error. A field that is no number becomes a null in the vector.
+    """
+    wanted = literal_array(feature_headers(n_features), "string")
+
+    def layout(names: Column) -> Column:
+        key = F.array_position(F.transform(names, F.lower), "dhsid").cast("int")
+        first = F.greatest(F.array_position(names, wanted[0]), F.lit(1)).cast("int")
+        fits = (key > 0) & (F.slice(names, first, n_features) == wanted)
+        places = F.struct((key - 1).alias("key"), first.alias("first"))
+        return F.when(fits, places).otherwise(F.raise_error(f"A sheet lacks DHSID or its {n_features} feature columns"))
+
+    lines = read_lines(spark, source, lambda header: let(header_names(header), layout))
+    rows = lines.withColumn("fields", raw_fields("line")).select(
+        "path",
+        "modified_at",
+        "line_no",
+        F.nullif(unquoted(F.get("fields", F.col("header.key"))), F.lit("")).alias("dhsid"),
+        F.slice("fields", F.col("header.first"), n_features).try_cast("array<double>").alias("features"),
+    )
+    return stage(with_row_id(rows, source))

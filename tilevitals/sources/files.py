@@ -1,6 +1,6 @@
 """Folders of raw files as tables.
 
-Every reader takes a `Source`: the path of a folder, or a file table with one row per file. A file
+Every reader takes a `Source`: the path of a folder or file, or a table with one row per file. Such a file
 table has `path` (or `file_name`), `modified_at` and `content`; packing millions of small files into one
 spares every job the listing and opening of them.
 """
@@ -10,12 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilevitals.functions.keys import folder_name
+from tilevitals.functions.keys import file_name, folder_name
+from tilevitals.operators.joins import broadcast_if_small
+from tilevitals.operators.ordering import with_position
 from tilevitals.sources.filesystem import Location
 from tilevitals.sources.scratch import stage
 
 Source = str | DataFrame
 
+LARGE_FILE_BYTES = 4 << 20
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Hadoop's default local file system derives checksum-file names and fails on names with a colon.
@@ -27,7 +30,8 @@ FOLDER_OPTIONS = {
 
 
 def _relative(path: Column, root: Location) -> Column:
-    return F.substr(path, F.lit(len(root.qualified().rstrip("/")) + 2))
+    """A path below the root folder, or the file's name if the root is that file."""
+    return F.substr(path, F.lit(len(root.qualified().rstrip("/")) + 2)) if root.is_folder() else file_name(path)
 
 
 def _in_utc(moment: str) -> Column:
@@ -60,8 +64,8 @@ def read_files(spark: SparkSession, source: Source, folders: Sequence[str] | Non
         files = file_table(source)
     else:
         root = Location(spark, source)
-        if not root.is_folder():
-            raise FileNotFoundError(f"There is no folder {source}")
+        if not root.exists():
+            raise FileNotFoundError(f"There is no file or folder {source}")
         wanted = [root] if folders is None else [root / name for name in folders]
         paths = [folder.path for folder in wanted if folder.exists()]
         files = _from_binary_files(spark.read.load(paths, "binaryFile", BINARY_FILE_SCHEMA, **FOLDER_OPTIONS), root)
@@ -74,22 +78,47 @@ def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return _from_binary_files(files, Location(spark, folder))
 
 
-def read_lines(spark: SparkSession, source: Source, describe_header: Callable[[Column], Column] = F.length) -> DataFrame:
+def explode_evenly(files: DataFrame, explode: Callable[[DataFrame], DataFrame], position: str) -> DataFrame:
+    """Cut files into numbered pieces, dealing out those of large files so that no task parses one alone.
+
+    The pieces of ordinary files stay where they were read. Telling the two kinds apart takes a second
+    scan, which costs far less than the parsing or a shuffle of everything would.
+    """
+    large = F.col("size_bytes") > LARGE_FILE_BYTES
+    return explode(files.where(~large)).union(explode(files.where(large)).repartition("path", position))
+
+
+def read_lines(
+    spark: SparkSession, source: Source, describe_header: Callable[[Column], Column] = F.length
+) -> DataFrame:
     """The non-empty lines below each text file's header: `path`, `modified_at`, `line_no`, `line`.
 
     Lines end in LF or CRLF and are numbered from 1, header included. `describe_header` is evaluated
     once per file on its first line, and every line gets the result as `header`.
     """
-    if isinstance(source, DataFrame):
-        texts = file_table(source).withColumn("lines", F.split(F.col("content").cast("string"), "\r?\n"))
+
+    def split(files: DataFrame) -> DataFrame:
+        texts = files.withColumn("lines", F.split(F.col("content").cast("string"), "\r?\n"))
         described = texts.withColumn("header", describe_header(F.col("lines")[0]))
-        lines = described.select("path", "modified_at", "header", F.posexplode("lines").alias("index", "line"))
+        return described.select("path", "modified_at", "header", F.posexplode_outer("lines").alias("index", "line"))
+
+    if isinstance(source, DataFrame):
+        lines = explode_evenly(file_table(source), split, "index")
     else:
         lines = _folder_lines(Location(spark, source), describe_header)
     body = lines.where((F.col("index") > 0) & (F.col("line") != ""))
     return body.select("path", "modified_at", (F.col("index") + 1).cast("int").alias("line_no"), "line", "header")
 
 
+def with_row_id(lines: DataFrame, source: Source) -> DataFrame:
+    """Replace a line's `modified_at`, `path` and `line_no` by one `row_id` that ascends in that order."""
+    file = ["modified_at", "path"]
+    numbers, _ = broadcast_if_small(with_position(read_files(lines.sparkSession, source).select(*file), file))
+    row_id = F.shiftleft("position", 31) + F.col("line_no")
+    others = lines.drop(*file, "line_no").columns
+    return lines.join(numbers.drop("modified_at"), "path").select(row_id.alias("row_id"), *others)
+
+
 def _folder_lines(root: Location, describe_header: Callable[[Column], Column]) -> DataFrame:
     """Read text block by block, so that a file of any size is spread over many tasks.
 

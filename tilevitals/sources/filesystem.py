@@ -46,11 +46,15 @@ class Location:
         """Delete a scratch folder. Only for a folder that the caller has just made under a fresh name."""
         self._system.delete(self._path, True)
 
-    def create(self, text: str = "") -> None:
+    def remove_at_exit(self) -> None:
+        """Like `remove`, once the application ends."""
+        self._system.deleteOnExit(self._path)
+
+    def create(self, content: bytes = b"") -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import first_match, let
 from tilevitals.functions.keys import file_name, folder_name
-from tilevitals.functions.numeric import parse_decimal
-from tilevitals.sources.files import Source, read_files
+from tilevitals.functions.numeric import parse_decimal, parse_decimals
+from tilevitals.functions.vectors import all_finite
+from tilevitals.sources.files import Source, explode_evenly, read_files
 
 # What a log prints before each kind of result.
 ACCURACY_MARKER = "*** Accuracy on the Validation set:"
@@ -24,7 +25,7 @@ def read_run_logs(spark: SparkSession, source: Source, text_only: bool = False)
     """`path`, `model` and `content` of every log, or with `text_only` of those with `.txt` in their name."""
     files = read_files(spark, source)
     files = files.where(file_name("path").contains(".txt")) if text_only else files
-    return files.select("path", folder_name("path").alias("model"), F.col("content").cast("string"))
+    return files.select("path", folder_name("path").alias("model"), "size_bytes", F.col("content").cast("string"))
 
 
 def _marked_lines(text: Column, marker: str) -> Column:
@@ -61,25 +62,21 @@ def logged_accuracy(logs: DataFrame) -> DataFrame:
     return rows.select("path", "model", "eval_no", "found.epoch", "found.step", accuracy)
 
 
-def _count(text: Column) -> Column:
-    """A whole, non-negative number in any decimal notation, such as `57.` or `1.5e+03`."""
-    return let(parse_decimal(text), lambda x: F.when((x >= 0) & (x == F.rint(x)), x.try_cast("bigint")))
-
-
 def logged_confusions(logs: DataFrame) -> DataFrame:
-    """One row per printed confusion matrix: its `eval_no` and the `matrix`, or the `reason` it has none."""
+    """One row per printed confusion matrix: its `eval_no` and the `matrix`, or the `reason` it has none.
+
+    Cells are whole, non-negative numbers in any decimal notation, such as `57.` or `1.5e+03`.
+    """
     printed = F.regexp_extract_all("content", F.lit(rf"(?U){re.escape(MATRIX_MARKER)}\s*+(\[\[[^*]*?\]\])?"), 1)
-    rows = logs.select("path", "model", F.posexplode(printed).alias("eval_no", "text"))
-    rows = rows.withColumn("cells", F.transform(F.regexp_extract_all("text", F.lit(r"(?U)[^\[\]\s]++"), 0), _count))
-    rows = rows.withColumn("n_classes", F.sqrt(F.size("cells")).cast("int"))
-    k = F.col("n_classes")
-    reason = first_match(
-        [
-            (F.col("text") == "", "cut_off"),
-            (F.exists("cells", F.isnull), "bad_cell"),
-            ((k < 2) | (k * k != F.size("cells")), "not_square"),
-        ]
-    )
-    matrix = F.transform(F.sequence(F.lit(0), k - 1), lambda label: F.slice("cells", label * k + 1, k))
-    rows = rows.withColumn("reason", reason)
+    numbered = F.posexplode(printed).alias("eval_no", "text")
+    rows = explode_evenly(logs, lambda part: part.select("path", "model", numbered), "eval_no")
+    words = F.trim(F.regexp_replace("text", r"(?U)[\[\]\s]++", " "))
+    rows = rows.withColumn("words", words).withColumn("numbers", parse_decimals("words", " "))
+    cells, k = F.col("cells"), F.col("k")
+    rows = rows.withColumns({"cells": F.col("numbers").try_cast("array<bigint>"), "k": F.sqrt(F.array_size("numbers"))})
+    counts = all_finite("numbers") & (F.array_min(cells) >= 0) & cells.cast("array<double>").eqNullSafe(F.col("numbers"))
+    faults = [(F.col("text") == "", "cut_off"), (~counts, "bad_cell"), ((k < 2) | (k != F.rint(k)), "not_square")]
+    side = k.cast("int")
+    matrix = F.transform(F.sequence(F.lit(0), side - 1), lambda label: F.slice(cells, label * side + 1, side))
+    rows = rows.withColumn("reason", first_match(faults))
     return rows.select("path", "model", "eval_no", F.when(F.col("reason").isNull(), matrix).alias("matrix"), "reason")

@@ -37,20 +37,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute wide rows once, as Parquet, so that later steps read only the columns and parts they use."""
-    return _write_and_read(df, new_folder(df.sparkSession, "stage"), partition_by)
+    """Compute wide rows once, as Parquet, so that later steps read only the columns and parts they use.
+
+    The folder made here is removed when the application ends.
+    """
+    folder, rows = _write_fresh(df, partition_by)
+    folder.remove_at_exit()
+    return rows
 
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Like `stage`, for a long-running stream: the folder made here is removed again after the block."""
-    folder = Location(df.sparkSession, new_folder(df.sparkSession, "stage"))
+    """Like `stage`, for a long-running stream: the folder made here is removed right after the block."""
+    folder, rows = _write_fresh(df, ())
     try:
-        yield _write_and_read(df, folder.path, ())
+        yield rows
     finally:
         folder.remove()
 
 
-def _write_and_read(df: DataFrame, folder: str, partition_by: tuple[str, ...]) -> DataFrame:
-    df.write.parquet(folder, partitionBy=list(partition_by))
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def _write_fresh(df: DataFrame, partition_by: tuple[str, ...]) -> tuple[Location, DataFrame]:
+    folder = Location(df.sparkSession, new_folder(df.sparkSession, "stage"))
+    df.write.parquet(folder.path, partitionBy=list(partition_by))
+    return folder, df.sparkSession.read.schema(df.schema).parquet(folder.path)

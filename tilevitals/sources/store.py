@@ -64,7 +64,7 @@ def new_version(spark: SparkSession, path: str, details: dict, number: int | Non
         number = next((version.number + 1 for version in versions(spark, path)), 0)
     folder = Location(spark, path) / f"{number:010d}-{uuid.uuid4().hex}"
     yield folder
-    (folder / DETAILS).create(json.dumps(details))
+    (folder / DETAILS).create(json.dumps(details).encode())
     (folder / MARKER).create()
 
 

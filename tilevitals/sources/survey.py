@@ -1,12 +1,15 @@
 """The survey sheet: one row per visit of a cluster, delivered as CSV with columns in any order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import first_match, let, literal_array
+from tilevitals.functions.csv import has_unclosed_quote, header_names, raw_fields, unquoted
 from tilevitals.functions.numeric import parse_decimal
-from tilevitals.operators.ordering import with_position
-from tilevitals.sources.files import Source, read_lines
+from tilevitals.sources.files import Source, read_lines, with_row_id
+from tilevitals.sources.scratch import stage
 
 # The header names of a delivery and their types. Columns are these names in lower case.
 HEADERS = {
@@ -23,28 +26,6 @@ HEADERS = {
 SURVEY_TYPES = {name.lower(): kind for name, kind in HEADERS.items()}
 MISSING_NUMBERS = ("", "NA", "NaN")
 
-# A field and the comma after it. The quantifiers never give back, so long fields need no deep stack.
-FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-
-
-def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
-
-
-def _layout(header: Column) -> Column:
-    """A header's field count and the position of each survey column in it, −1 if absent."""
-
-    def locate(names: Column) -> Column:
-        places = F.transform(literal_array(HEADERS, "string"), lambda name: F.array_position(names, name) - 1)
-        return F.struct(F.size(names).alias("width"), places.cast("array<int>").alias("places"))
-
-    return let(F.transform(_fields(header), _unquoted), locate)
-
 
 def _typed(text: Column, kind: str) -> Column:
     if kind == "int":
@@ -52,34 +33,38 @@ def _typed(text: Column, kind: str) -> Column:
     return parse_decimal(text) if kind == "double" else F.nullif(text, F.lit(""))
 
 
-def read_survey_lines(spark: SparkSession, source: Source) -> DataFrame:
+def read_survey_lines(spark: SparkSession, source: Source, extra_numbers: Sequence[str] = ()) -> DataFrame:
     """Every line of the survey deliveries with its typed columns, and a `reason` if it is rejected.
 
-    Each file has its own header. Absent columns are null, and extra ones such as saved row indices are
-    dropped. Fields are not trimmed and never span lines.
+    Each file has its own header. Absent columns are null. Further ones, such as saved row indices, are
+    dropped unless their header names are listed in `extra_numbers`.
     """
-    lines = read_lines(spark, source, _layout).withColumn("fields", _fields(F.col("line")))
+    headers = HEADERS | {name: "double" for name in extra_numbers if name.lower() not in SURVEY_TYPES}
+    types = {name.lower(): kind for name, kind in headers.items()}
+
+    def layout(names: Column) -> Column:
+        places = F.transform(literal_array(headers, "string"), lambda name: F.array_position(names, name) - 1)
+        return F.struct(F.size(names).alias("width"), places.cast("array<int>").alias("places"))
+
+    lines = read_lines(spark, source, lambda header: let(header_names(header), layout))
     places = F.col("header.places")
-    texts = {name: _unquoted(F.get("fields", places[number])) for number, name in enumerate(SURVEY_TYPES)}
-    lines = lines.withColumns({f"{name}_text": text for name, text in texts.items()})
-    lines = lines.withColumns({name: _typed(F.col(f"{name}_text"), kind) for name, kind in SURVEY_TYPES.items()})
-    bad_numbers = [
-        (F.col(name).isNull() & ~F.col(f"{name}_text").isin(*MISSING_NUMBERS), f"bad_{name}")
-        for name, kind in SURVEY_TYPES.items()
+    texts = {f"{name}_text": unquoted(F.get("fields", places[number])) for number, name in enumerate(types)}
+    lines = lines.withColumn("fields", raw_fields("line")).withColumns(texts)
+    lines = lines.withColumns({name: _typed(F.col(f"{name}_text"), kind) for name, kind in types.items()})
+    faults = [
+        (has_unclosed_quote("line"), "unclosed_quote"),
+        (F.size("fields") != F.col("header.width"), "field_count"),
+        (F.isnull("dhsid"), "no_key"),
+    ]
+    faults += [
+        (F.isnull(name) & ~F.col(f"{name}_text").isin(*MISSING_NUMBERS), f"bad_{name}")
+        for name, kind in types.items()
         if kind != "string"
     ]
-    reason = first_match(
-        [
-            (F.regexp_count("line", F.lit('"')) % 2 == 1, "unclosed_quote"),
-            (F.size("fields") != F.col("header.width"), "field_count"),
-            (F.col("dhsid").isNull(), "no_key"),
-            *bad_numbers,
-        ]
-    )
-    return lines.select("path", "modified_at", "line_no", "line", *SURVEY_TYPES, reason.alias("reason"))
+    return lines.select("path", "modified_at", "line_no", "line", *types, first_match(faults).alias("reason"))
 
 
-def read_survey(spark: SparkSession, source: Source) -> DataFrame:
-    """The survey sheet that the jobs take: accepted lines with a `row_id`, later deliveries last."""
-    accepted = read_survey_lines(spark, source).where(F.col("reason").isNull()).drop("line", "reason")
-    return with_position(accepted, ["modified_at", "path", "line_no"], "row_id").select("row_id", *SURVEY_TYPES)
+def read_survey(spark: SparkSession, source: Source, extra_numbers: Sequence[str] = ()) -> DataFrame:
+    """The survey sheet that the jobs take, parsed once: accepted lines with a `row_id`, later ones greater."""
+    lines = stage(with_row_id(read_survey_lines(spark, source, extra_numbers).drop("line"), source))
+    return lines.where(F.col("reason").isNull()).drop("reason")

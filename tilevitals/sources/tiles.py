@@ -13,7 +13,7 @@ from tilevitals.defaults import TILE_SIDE
 from tilevitals.functions.images import IMAGE_TYPE
 from tilevitals.functions.keys import folder_name, key_from_tile_name
 from tilevitals.functions.numeric import nan_to_null
-from tilevitals.kernels.pixels import bands_to_picture
+from tilevitals.kernels.pixels import compose_rgb, scale_to_uint8
 from tilevitals.kernels.tfrecord import Checksum, parse_example, payloads
 from tilevitals.sources.files import Source, read_files
 
@@ -50,8 +50,8 @@ def read_tile_images(files: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """
 
     def convert(values: list[np.ndarray]) -> dict:
-        picture = bands_to_picture(values, side)
-        return {"reason": "bad_band"} if picture is None else {"image": (side, side, picture.tobytes())}
+        rgb = compose_rgb(values, side)
+        return {"reason": "bad_band"} if rgb is None else {"image": (side, side, scale_to_uint8(rgb).tobytes())}
 
     return _read_records(files, RGB, f"image {IMAGE_TYPE}", convert)
 

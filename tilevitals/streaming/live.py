@@ -17,6 +17,15 @@ Trigger = Mapping[str, object]
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP: Trigger = {"availableNow": True}
 
+# State that remembers every identifier outgrows the heap, and only its changes should be uploaded.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -32,9 +41,20 @@ class LiveTable:
 def start(
     stream: DataFrame, table: KeyedTable, out: str, trigger: Trigger, store: Callable[[DataFrame, int], None]
 ) -> LiveTable:
-    """Hand each micro-batch's new or changed rows to `store`."""
+    """Hand each micro-batch's new or changed rows to `store`.
+
+    A stream copies the session's settings as it starts. It gets `STATE_SETTINGS` where those are unset.
+    """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-    return LiveTable(writer.trigger(**trigger).foreachBatch(store).start(), table)
+    conf = stream.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    try:
+        for name in unset:
+            conf.set(name, STATE_SETTINGS[name])
+        return LiveTable(writer.trigger(**trigger).foreachBatch(store).start(), table)
+    finally:
+        for name in unset:
+            conf.unset(name)
 
 
 def keep_current(aggregated: DataFrame, key: Sequence[str], out: str, name: str, trigger: Trigger) -> LiveTable:

@@ -1,8 +1,7 @@
 """Live labels and live views of running experiments.
 
 A late row must still count and a late copy must not, so these jobs set no watermark and remember every
-identifier. That state is spread evenly by identifier; `session.build_session` keeps it in RocksDB, off
-the heap.
+identifier. That state is spread evenly by identifier and kept in RocksDB, off the heap.
 """
 
 from pyspark.sql import DataFrame
@@ -41,7 +40,7 @@ def track_confusion(predictions: DataFrame, out: str, trigger: Trigger = CATCH_U
 
 def track_hourly_accuracy(predictions: DataFrame, out: str, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Keep each run's rows, valid rows and accuracy per clock hour of scoring in `hourly_accuracy`."""
-    hour = F.timestamp_add("HOUR", F.hour("scored_at"), F.to_date("scored_at").cast("timestamp_ntz"))
+    hour = F.window("scored_at", "1 hour")["start"]
     correct = F.when(is_classified(), first_largest("logits") == F.col("label"))
     hours = (
         predictions.where(F.size("logits") >= 2)
