@@ -161,7 +161,7 @@ def _image_files() -> list[tuple]:
         npy(picture(4, 2, 61)),
         npy(picture(5, 97, 64)),
         npy(np.full((15, 15, 3), 200, np.uint8)),
-        npy_with_header('{"shape": (2,4,3,), "descr": "|u1", "fortran_order": False}' + " " * 300 + "\n", data + b"more"),
+        npy_with_header('{"shape": (2,4,3,), "descr": "|u1", "fortran_order": False}'.ljust(360), data + b"more"),
         npy(picture(6)[:, :, 0]),
         npy(picture(7).astype(np.float32)),
         npy(picture(8).astype(np.int8)),

@@ -219,7 +219,8 @@ def dense(weights: dict, layer: str, values: np.ndarray) -> np.ndarray:
 
 def convolutional_blocks(weights: dict, tensor: np.ndarray, with_slopes: bool = False) -> np.ndarray:
     """The blocks' flat output as row 0; `with_slopes` adds its derivative by each input, carried forwards."""
-    maps = np.concatenate([tensor[None], np.eye(tensor.size).reshape(-1, *tensor.shape)]) if with_slopes else tensor[None]
+    nudges = np.eye(tensor.size if with_slopes else 0, tensor.size)
+    maps = np.concatenate([tensor[None], nudges.reshape(-1, *tensor.shape)])
     for block in "12":
         mean, var, scale, shift = (weights[f"cnn.bn{block}.{part}"] for part in ("mean", "var", "weight", "bias"))
         factor = scale / np.sqrt(var + 1e-5)
@@ -230,7 +231,8 @@ def convolutional_blocks(weights: dict, tensor: np.ndarray, with_slopes: bool =
         maps = np.zeros((len(maps), len(kernels), half, half))
         for y, x in np.ndindex(half, half):
             window = [(2 * y + down, 2 * x + across) for down, across in np.ndindex(2, 2)]
-            sums = np.array([np.tensordot(padded[:, :, i : i + 3, j : j + 3], kernels, [(1, 2, 3)] * 2) for i, j in window])
+            patches = np.array([padded[:, :, i : i + 3, j : j + 3] for i, j in window])
+            sums = np.array([np.tensordot(patch, kernels, [(1, 2, 3)] * 2) for patch in patches])
             sums[:, 0] += weights[f"cnn.conv{block}.bias"]
             sums *= sums[:, :1] > 0
             maps[:, :, y, x] = sums[sums[:, 0].argmax(axis=0), :, channels].T

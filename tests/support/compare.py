@@ -43,7 +43,7 @@ def _close(found, expected, tolerance: float) -> bool:
 def assert_rows(df: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     found, expected = (sorted(map(_plain, side), key=_order) for side in (rows(df), expected))
     for found_row, expected_row in zip(found, expected):
-        assert _close(found_row, expected_row, tolerance), f"{df.columns}\nfound    {found_row}\nexpected {expected_row}"
+        assert _close(found_row, expected_row, tolerance), f"{df.columns}: {found_row} instead of {expected_row}"
     assert len(found) == len(expected), f"unmatched: {(found[len(expected) :] or expected[len(found) :])[:3]}"
 
 

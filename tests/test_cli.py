@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.awkward_tables import key
 from tests.support.builders import tile, toy_backbone
+from tests.support.compare import assert_rows, rows
 from tilevitals import cli
 from tilevitals.sources.store import read_table
 
@@ -50,7 +51,7 @@ def test_from_tiles_to_explanations(run):
     options = "--outcome Wealth_bin --classes 2 --model cnn --with-country --crop --input-side 4 --epochs 1"
     trained = run(f"experiment --survey @survey.csv {images} {options}", "predictions")
     scored = run(f"score {images} --saved-model @experiment/model", "predictions")
-    assert sorted(scored.select("dhsid", "prediction").collect()) == sorted(trained.select("dhsid", "prediction").collect())
+    assert_rows(scored.select("dhsid", "logits"), rows(trained.select("dhsid", "logits")))
     assert len(run(f"saliency {images} --saved-model @experiment/model", "saliency").first().saliency) == 16
     assert run(f"capture {images} --backbone @toy.onnx --input-side 5", "outputs").count() == N_CLUSTERS
     assert run(f"overlays {images} --captured @capture/outputs", "overlays").count() == N_CLUSTERS

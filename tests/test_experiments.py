@@ -112,7 +112,7 @@ def test_baselines_share_a_split_and_the_better_one_is_kept(spark, large_dir):
     best, other = sorted(baselines.MORTALITY_BASELINES, key=lambda name: -scores[name])
     chosen = {row.dhsid: row for row in training.select_best_model(spark, large_dir).collect()}
     assert chosen.keys() == located.keys()
-    assert [*{row[3:] for row in chosen.values()}] == [(best, pytest.approx(scores[best]), pytest.approx(scores[other]))]
+    assert [*{row[3:] for row in chosen.values()}] == [pytest.approx((best, scores[best], scores[other]))]
     assert all(chosen[row.dhsid][1:3] == (row.label, row.prediction) for row in fits[best])
 
 
@@ -127,7 +127,8 @@ def test_new_exports_carry_signal(spark, large_dir):
 
 @pytest.mark.parametrize("model", ["linear", "cnn"])
 def test_an_experiment_stores_its_reports_and_never_sees_validation_rows(spark, inputs, awkward_dir, out, model):
-    (files, sheet), experiment = inputs, Experiment(model, preparation=STRETCHED, training=BRIEFLY, validation_fraction=0.4)
+    files, sheet = inputs
+    experiment = Experiment(model, preparation=STRETCHED, training=BRIEFLY, validation_fraction=0.4)
     results = run_image_experiment(files, sheet, out, experiment)
     left_out = dict(rows(read_table(spark, f"{out}/left_out")))
     names = {file["file_name"] for file in records(awkward_dir, "image_files")}
@@ -165,7 +166,8 @@ def test_files_that_a_stored_split_lacks_are_left_out(spark, inputs, awkward_dir
 
 def test_candidates_too_large_for_one_broadcast_are_evaluated_in_turns(spark, monkeypatch, inputs, awkward_dir, out):
     experiment = Experiment("head", Target(), True, STRETCHED, EMBEDDING_WIDTH, N_FEATURES, BRIEFLY)
-    job = table(spark, awkward_dir, "image_embeddings"), inputs[1], out, experiment, table(spark, awkward_dir, "location_features")
+    embeddings, vectors = (table(spark, awkward_dir, name) for name in ("image_embeddings", "location_features"))
+    job = embeddings, inputs[1], out, experiment, vectors
     together, evaluations = rows(run_embedding_experiment(*job)), rows(read_table(spark, f"{out}/evaluations"))
     monkeypatch.setattr(experiments, "MAX_PARAMETERS", load_model(spark, f"{out}/model").network.n_parameters)
     assert_rows(run_embedding_experiment(*job), together)

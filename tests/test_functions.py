@@ -17,7 +17,8 @@ def evaluate(request, spark, configured):
     """Apply an expression of `x` to values of a type, under both of Spark's SQL modes."""
 
     def run(expression, kind: str, values: list) -> list:
-        return [row[0] for row in frame(spark, f"x {kind}", [(value,) for value in values]).select(expression).collect()]
+        df = frame(spark, f"x {kind}", [(value,) for value in values])
+        return [result for (result,) in df.select(expression).collect()]
 
     with configured({"spark.sql.ansi.enabled": request.param}):
         yield run
@@ -33,7 +34,8 @@ def test_key_parts_are_null_where_absent(evaluate):
     parts = F.array(keys.key_country("x"), keys.key_prefix("x"), keys.key_year("x"))
     found = evaluate(parts, "string", ["AL200800000001", "xyz12-20081", " AL2008", "A", "AL٢٠٠٨", None])
     none = [None] * 3
-    assert found == [["AL", "AL", "2008"], ["xy", "xyz", "2008"], [None, None, "2008"], [None, "A", None], ["AL", "AL", None], none]
+    assert found[:3] == [["AL", "AL", "2008"], ["xy", "xyz", "2008"], [None, None, "2008"]]
+    assert found[3:] == [[None, "A", None], ["AL", "AL", None], none]
     assert evaluate(keys.country_code("x"), "string", ["AL", "xa", None]) == [6576, 12097, None]
 
 
@@ -59,7 +61,8 @@ def test_labels_are_whole_classes_or_untruncated_targets(evaluate):
 
 def test_only_finite_decimals_parse(evaluate):
     bad = ["", ".", "1e", "e1", " 1", "1\n", "1d", "1f", "0x1p3", "1_0", "nan", "Infinity", "1e999", "--1", "١"]
-    assert evaluate(numeric.parse_decimal("x"), "string", ["1.", "-.5", "+2E-1", *bad]) == [1, -0.5, 0.2] + [None] * len(bad)
+    assert evaluate(numeric.parse_decimal("x"), "string", ["1.", "-.5", "+2E-1"]) == [1, -0.5, 0.2]
+    assert evaluate(numeric.parse_decimal("x"), "string", bad) == [None] * len(bad)
     whole_line = vectors.all_finite(numeric.parse_decimals("x", ","))
     assert evaluate(whole_line, "string", ["1.,-.5", *(f"1,{text}" for text in bad)]) == [True] + [False] * len(bad)
 
@@ -99,7 +102,8 @@ def test_random_crops_follow_their_distribution(spark):
     area, ratio = rng.uniform(0.08, 1, 200_000), (4 / 3) ** rng.uniform(-1, 1, 200_000)
     fits = (area * ratio <= 1) & (area / ratio <= 1)
     deciles = np.linspace(0, 1, 11)
-    np.testing.assert_allclose(np.quantile(height * width / side**2, deciles), np.quantile(area[fits], deciles), atol=0.015)
+    shares = height * width / side**2
+    np.testing.assert_allclose(np.quantile(shares, deciles), np.quantile(area[fits], deciles), atol=0.015)
     np.testing.assert_allclose(np.quantile(width / height, deciles), np.quantile(ratio[fits], deciles), atol=0.015)
     for share in ((top + 0.5) / (side - height + 1), (left + 0.5) / (side - width + 1), flipped):
         assert share.mean() == pytest.approx(0.5, abs=0.015)

@@ -85,7 +85,8 @@ def test_wide_and_narrow_ridge_fits_agree(spark, monkeypatch):
 
 def test_a_saved_model_keeps_its_countries_and_outlasts_a_failed_save(spark, monkeypatch, out):
     save_model(spark, untrained(HEAD), out, score=0.5)
-    monkeypatch.setattr(checkpoints, "to_checkpoint", lambda *_: spark.range(1).where(F.raise_error("made-up stop") > 0))
+    failing = spark.range(1).where(F.raise_error("made-up stop") > 0)
+    monkeypatch.setattr(checkpoints, "to_checkpoint", lambda *_: failing)
     with pytest.raises(Exception, match="made-up stop"):
         save_model(spark, untrained(HEAD, seed=1), out, score=0.9)
     assert_same_weights(load_model(spark, out), untrained(HEAD))

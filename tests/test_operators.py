@@ -60,11 +60,12 @@ def test_alignment_pads_the_shorter_side(spark):
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize(("combine", "plain"), [(F.sum, sum), (F.max, max), (F.min, min)])
 def test_running_results_carry_over_blocks(spark, combine, plain, inclusive):
-    data = [(group, step, None if step % 5 == 0 else step * 7 % 23) for group in ("a", None) for step in range(-9, 60, 2)]
+    series = {step: None if step % 5 == 0 else step * 7 % 23 for step in range(-9, 60, 2)}
+    data = [(group, step, x) for group in ("a", None) for step, x in series.items()]
     df = frame(spark, "g string, step int, x bigint", data)
     expected = []
     for group, step, x in data:
-        seen = [value for other, earlier, value in data if other == group and earlier < step + inclusive and value is not None]
+        seen = [value for earlier, value in series.items() if earlier < step + inclusive and value is not None]
         expected.append((group, step, x, plain(seen) if seen else None))
     assert_rows(ordering.with_running(df, ["g"], "step", combine, {"so_far": "x"}, inclusive, block=7), expected)
 
@@ -151,8 +152,10 @@ def test_a_class_without_rows_leaves_balanced_accuracy_open(spark):
 
 
 def test_equalling_the_best_is_no_improvement(spark):
-    scores = numbered(spark, [0.4, 0.6, None, 0.6, 0.3]).select(F.lit("run").alias("run"), F.col("id").alias("eval_no"), "x")
+    values = enumerate([0.4, 0.6, None, 0.6, 0.3])
+    scores = frame(spark, "run string, eval_no int, x double", [("run", *pair) for pair in values])
     assert_rows(evaluation.best_evaluation(scores, "x", ["run"]), [("run", 4, 0.6, 1)])
-    assert_rows(evaluation.improvements(scores, "x", ["run"]), [("run", 0, 0.4, 0.0, False), ("run", 1, 0.6, 0.4, True)])
+    highest = evaluation.improvements(scores, "x", ["run"])
+    assert_rows(highest, [("run", 0, 0.4, 0.0, False), ("run", 1, 0.6, 0.4, True)])
     lowest = evaluation.improvements(scores, "x", ["run"], mode="min")
     assert_rows(lowest, [("run", 0, 0.4, None, False), ("run", 4, 0.3, 0.4, True)])

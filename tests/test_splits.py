@@ -41,7 +41,8 @@ def test_a_half_written_split_is_not_reused(spark, out):
     saved_split(keys(spark, 20), "key", out)
     (marker,) = Path(out).glob("*/_COMPLETE")
     marker.unlink()
-    assert Counter(split for _, split in rows(saved_split(keys(spark, 40), "key", out))) == {"train": 34, "validation": 6}
+    sides = Counter(split for _, split in rows(saved_split(keys(spark, 40), "key", out)))
+    assert sides == {"train": 34, "validation": 6}
 
 
 def test_a_stored_split_outlasts_new_files_and_seeds(spark, data_dir):

@@ -89,7 +89,7 @@ def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     assert not folder.exists() and Path(shared).exists()
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

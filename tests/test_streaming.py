@@ -72,4 +72,5 @@ def test_tiles_are_picked_up_from_a_folder(spark, tmp_path, out):
     (folder / "XA2016_2016_2.tfrecord").write_bytes(tile(key(2), RED=None))
     images = convert_tiles(stream_files(spark, str(folder.parent)), out).result()
     assert_rows(images.select("dhsid", "path"), [(key(1), "XA2016_2016/XA2016_2016_1.tfrecord")])
-    assert_rows(KeyedTable.open(spark, f"{out}/quarantine").read(), [("XA2016_2016/XA2016_2016_2.tfrecord", "bad_band")])
+    quarantine = KeyedTable.open(spark, f"{out}/quarantine").read()
+    assert_rows(quarantine, [("XA2016_2016/XA2016_2016_2.tfrecord", "bad_band")])

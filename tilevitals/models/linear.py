@@ -51,7 +51,7 @@ def fit_classifier(
     c: float | None = 1.0,
     class_weight: str | None = None,
     max_iter: int = 1000,
-    tol: float = 1e-7,
+    tol: float = 1e-9,
 ) -> Fit:
     """Multinomial logistic regression on unscaled inputs.
 

@@ -80,8 +80,11 @@ def attention_rollout(attention: DataFrame, key: str = "file_name") -> DataFrame
         return _columns([_class_token_mask(flows) for flows in _groups(images, "layer", "flow")])
 
     layers = attention.groupBy(key, "layer").agg(F.collect_set(F.struct("head", "weights")).alias("heads"))
-    flows = map_column(layers, F.col("heads"), mix_heads, "flow array<double>, fault string", GROUPS_PER_CALL, ["heads"])
-    images = flows.groupBy(key).agg(F.collect_list(F.struct("layer", "flow")).alias("flows"), F.min("fault").alias("fault"))
+    mixed = "flow array<double>, fault string"
+    flows = map_column(layers, F.col("heads"), mix_heads, mixed, GROUPS_PER_CALL, drop=["heads"])
+    images = flows.groupBy(key).agg(
+        F.collect_list(F.struct("layer", "flow")).alias("flows"), F.min("fault").alias("fault")
+    )
     sound = F.when(F.col("fault").isNull(), F.col("flows"))
     masks = map_column(images, sound, roll_out, "mask array<double>, reason string", GROUPS_PER_CALL, ["flows"])
     reason = F.coalesce("fault", "reason")

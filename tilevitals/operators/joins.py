@@ -104,7 +104,9 @@ def keep_top_group(df: DataFrame, group: str, by: Sequence[str] = ()) -> DataFra
     return keep_keys(df, top, [*by, group])
 
 
-def align_by_rank(left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str]) -> DataFrame:
+def align_by_rank(
+    left: DataFrame, right: DataFrame, left_order: Sequence[str], right_order: Sequence[str]
+) -> DataFrame:
     """Sort both tables and pair their rows by `position`, padding the shorter one with nulls."""
     return with_position(left, left_order).join(with_position(right, right_order), "position", "full")
 

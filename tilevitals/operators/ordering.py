@@ -47,7 +47,9 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "position") -
     return numbered.withColumn(name, literal_array(starts, "bigint")[part] + within)
 
 
-def first_n(df: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = (), name: str = "rank") -> DataFrame:
+def first_n(
+    df: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = (), name: str = "rank"
+) -> DataFrame:
     """The first `n` rows of each group, ranked from 1. Each task keeps only its own first `n` per group."""
     ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col(name) <= n)

@@ -16,6 +16,7 @@ from tilevitals.functions.columns import literal_array
 from tilevitals.sources.store import is_stored, read_table, write_table
 
 TRAIN, VALIDATION, UNASSIGNED = "train", "validation", "unassigned"
+BUCKETS_PER_PARTITION = 16
 MAX_BUCKET_BITS = 16
 
 
@@ -26,8 +27,8 @@ def _rank_by_draw(df: DataFrame, key: str, draw: Column, deck: Column, n_decks:
     is ranked in its own window and shifted by the sizes of those before it. There are a few buckets
     per shuffle partition, 65,536 per deck at most, and their number does not affect the result.
     """
-    partitions = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    bits = min(MAX_BUCKET_BITS, int(partitions).bit_length() + 3) if partitions.isdigit() else MAX_BUCKET_BITS
+    wanted = BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(MAX_BUCKET_BITS, math.ceil(wanted / n_decks).bit_length())
     buckets = 1 << bits
     bucket = deck * buckets + F.shiftright("_draw", 64 - bits).cast("int") + buckets // 2
     rows = df.withColumn("_draw", draw).withColumn("_bucket", bucket)

@@ -49,7 +49,9 @@ def build_cohort(
     label: str = "label",
 ) -> DataFrame:
     """Store the labelled cohort, with all survey columns, as the CSV table `cohort`."""
-    return write_table(label_cohort(survey, outcome, n_classes, countries, label), f"{out}/cohort", "csv")
+    cohort = label_cohort(survey, outcome, n_classes, countries, label)
+    write_table(cohort, f"{out}/cohort", "csv")
+    return cohort
 
 
 def cohort_class_counts(survey: DataFrame, outcome: str = BMI, n_classes: int = 5, label: str = "label") -> DataFrame:
@@ -91,7 +93,8 @@ def input_coverage(survey: DataFrame, tiles: Source, images: Source, features: D
         "image": list_images(spark, images),
         "features": features,
     }
-    tagged = reduce(DataFrame.union, [rows.select("dhsid", F.lit(name).alias("input")) for name, rows in inputs.items()])
+    keys = [rows.select("dhsid", F.lit(name).alias("input")) for name, rows in inputs.items()]
+    tagged = reduce(DataFrame.union, keys)
     clusters = tagged.groupBy("dhsid").agg(*[F.bool_or(F.col("input") == name).alias(name) for name in inputs])
     tile, image, vector = F.col("tile"), F.col("image"), F.col("features")
     return (

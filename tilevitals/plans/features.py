@@ -47,7 +47,9 @@ def missing_clusters(survey: DataFrame, features: DataFrame) -> DataFrame:
 def export_missing_clusters(survey: DataFrame, features: DataFrame, out: str) -> DataFrame:
     """Store them, numbered in coordinate order, as the CSV table `missing_clusters`."""
     numbered = with_position(missing_clusters(survey, features), CLUSTER_ORDER)
-    return write_table(numbered.select("dhsid", "position", "latnum", "longnum", BMI), f"{out}/missing_clusters", "csv")
+    clusters = numbered.select("dhsid", "position", "latnum", "longnum", BMI)
+    write_table(clusters, f"{out}/missing_clusters", "csv")
+    return clusters
 
 
 def pair_lines(survey: DataFrame, features: DataFrame, lines: DataFrame) -> DataFrame:

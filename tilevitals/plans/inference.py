@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tilevitals.defaults import BMI, BMI_LIMITS, TILE_SIDE
-from tilevitals.functions.columns import first_match
 from tilevitals.functions.numeric import bin_by_limits, nan_to_null
 from tilevitals.functions.vectors import class_probability, first_largest, log_loss
 from tilevitals.models.backbones import Backbone, run_backbone
@@ -42,7 +41,8 @@ def score_images(
 ) -> DataFrame:
     """Store each image's `logits` and `prediction` as `predictions`, and files without any as `quarantine`."""
     scored = score_inputs(read_images(spark, images), model, features)
-    return write_screened(scored, f"{out}/predictions", scored.drop("reason").columns, f"{out}/quarantine", ["file_name"])
+    columns = ["file_name", "dhsid", "logits", "prediction"]
+    return write_screened(scored, f"{out}/predictions", columns, f"{out}/quarantine", ["file_name"])
 
 
 def embed_images(spark: SparkSession, images: Source, model: Model, out: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH lines AS (
     FROM (SELECT path, regexp_split_to_array(content, '\r?\n') AS parts FROM csv_files WHERE path LIKE 'features/%')
 ), parsed AS (
     SELECT path, line_no,
-           [try_cast(f AS DOUBLE) FOR f IN fields IF regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')] AS xs
+           [try_cast(f AS DOUBLE) FOR f IN fields
+            IF regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')] AS xs
     FROM lines
     WHERE line_no > 1 AND len(fields) = 130
 )

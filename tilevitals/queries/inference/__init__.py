@@ -31,7 +31,8 @@ def embed_images_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_fusion_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logits and class of the country head and of the location head for every embedding."""
     countries = checkpoint_countries(table(spark, data_dir, "model_weights"), COUNTRY_HEAD.name)
-    heads = [stored_model(spark, data_dir, head) for head in (replace(COUNTRY_HEAD, countries=countries), LOCATION_HEAD)]
+    networks = replace(COUNTRY_HEAD, countries=countries), LOCATION_HEAD
+    heads = [stored_model(spark, data_dir, network) for network in networks]
     embeddings, features = table(spark, data_dir, "image_embeddings"), table(spark, data_dir, "location_features")
     scored = inference.score_embeddings(embeddings, features, heads, new_folder(spark, "fusion-scores"))
     return scored.select("file_name", "model", *spread_logits(LOCATION_HEAD.n_outputs), "prediction")

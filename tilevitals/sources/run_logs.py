@@ -74,7 +74,8 @@ def logged_confusions(logs: DataFrame) -> DataFrame:
     rows = rows.withColumn("words", words).withColumn("numbers", parse_decimals("words", " "))
     cells, k = F.col("cells"), F.col("k")
     rows = rows.withColumns({"cells": F.col("numbers").try_cast("array<bigint>"), "k": F.sqrt(F.array_size("numbers"))})
-    counts = all_finite("numbers") & (F.array_min(cells) >= 0) & cells.cast("array<double>").eqNullSafe(F.col("numbers"))
+    whole = cells.cast("array<double>").eqNullSafe(F.col("numbers"))
+    counts = all_finite("numbers") & (F.array_min(cells) >= 0) & whole
     faults = [(F.col("text") == "", "cut_off"), (~counts, "bad_cell"), ((k < 2) | (k != F.rint(k)), "not_square")]
     side = k.cast("int")
     matrix = F.transform(F.sequence(F.lit(0), side - 1), lambda label: F.slice(cells, label * side + 1, side))

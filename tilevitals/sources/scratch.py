@@ -13,11 +13,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without the setting."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may go without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tilevitals-")
     if context.getCheckpointDir() is None:
@@ -47,9 +47,9 @@ def stage(df: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
+def staged(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like `stage`, for a long-running stream: the folder made here is removed right after the block."""
-    folder, rows = _write_fresh(df, ())
+    folder, rows = _write_fresh(df, partition_by)
     try:
         yield rows
     finally:

@@ -77,7 +77,8 @@ def _read_records(
 ) -> DataFrame:
     scalars = ", ".join(f"{name} float" for name in SCALAR_COLUMNS)
     schema = StructType.fromDDL(
-        f"path string, modified_at timestamp_ntz, record_no int, reason string, record_dhsid string, {scalars}, {columns}"
+        "path string, modified_at timestamp_ntz, record_no int, reason string, "
+        f"record_dhsid string, {scalars}, {columns}"
     )
     arrow_schema = to_arrow_schema(schema)
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tilevitals.session import set_defaults
 from tilevitals.sources.keyed_table import KeyedTable
 
 Trigger = Mapping[str, object]
@@ -46,15 +47,12 @@ def start(
     A stream copies the session's settings as it starts. It gets `STATE_SETTINGS` where those are unset.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-    conf = stream.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    borrowed = set_defaults(stream.sparkSession, STATE_SETTINGS)
     try:
-        for name in unset:
-            conf.set(name, STATE_SETTINGS[name])
         return LiveTable(writer.trigger(**trigger).foreachBatch(store).start(), table)
     finally:
-        for name in unset:
-            conf.unset(name)
+        for name in borrowed:
+            stream.sparkSession.conf.unset(name)
 
 
 def keep_current(aggregated: DataFrame, key: Sequence[str], out: str, name: str, trigger: Trigger) -> LiveTable:
