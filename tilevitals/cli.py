@@ -18,8 +18,9 @@ from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import baselines, cohort, experiments, explanations, features, inference, log_reports, tiles
 from tilevitals.plans.datasets import Target
 from tilevitals.session import build_session
-from tilevitals.sources.features import read_keyed_features
+from tilevitals.sources.features import pack_features, read_keyed_features
 from tilevitals.sources.files import Source
+from tilevitals.sources.scratch import stage
 from tilevitals.sources.store import is_stored, read_table, write_table
 from tilevitals.sources.survey import read_survey
 
@@ -33,7 +34,7 @@ OPTIONS = {
     "images": {"help": "folder of <dhsid>.npy files, or its file table"},
     "embeddings": {"help": "table of file_name and embedding, to train on instead of images"},
     "captured": {"help": "the table `outputs` of the capture command"},
-    "features": {"help": "keyed location-feature CSV, or table"},
+    "features": {"help": "keyed location-feature CSV, a table, or `keyed_features` of the key-features command"},
     "exports": {"help": "folder of unkeyed location-feature CSV files, or its file table"},
     "results": {"help": "folder with one subfolder of run logs per model, or its file table"},
     "saved-model": {"help": "the `model` folder of an experiment"},
@@ -72,7 +73,11 @@ def _survey(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     source = _source(spark, args.features)
-    return source if isinstance(source, DataFrame) else read_keyed_features(spark, source, args.n_features)
+    if not isinstance(source, DataFrame):
+        return read_keyed_features(spark, source, args.n_features)
+    if "features" in source.columns:
+        return source
+    return stage(pack_features(source.where("same_place"), "position", args.n_features))
 
 
 def _cohort(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -77,12 +77,15 @@ class Network:
         return shapes
 
     def initial_weights(self, seed: int) -> Weights:
-        """Neutral normalisation, standard normal country vectors, and layers uniform within ±1/√inputs."""
+        """Neutral normalisation, and layers uniform within ±1/√inputs.
+
+        Country vectors start at a length of about 1. Longer ones would drown out the other inputs.
+        """
         rng, shapes, weights = np.random.default_rng(seed), self.shapes(), {}
         for name, shape in shapes.items():
             layer, _, part = name.partition(".")
             if layer == "country":
-                values = rng.standard_normal(shape)
+                values = rng.standard_normal(shape) / math.sqrt(COUNTRY_WIDTH)
             elif layer.startswith("bn"):
                 values = np.full(shape, part in ("var", "weight"))
             else:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilevitals.defaults import BATCH_SIZE, BMI, CLASS_LIMITS, EMBEDDING_WIDTH, EPOCHS, N_FEATURES, OUTCOMES, SEED
 from tilevitals.functions.columns import first_match
-from tilevitals.functions.keys import key_country, key_from_image_name
+from tilevitals.functions.keys import key_country, key_from_image_name, key_start
 from tilevitals.functions.numeric import as_label, bin_by_limits, finite_or_null
 from tilevitals.functions.vectors import assemble_features, is_complete, one_hot
 from tilevitals.operators.joins import attach_features, current_survey, lookup, vocabulary
@@ -110,7 +110,7 @@ def fusion_inputs(
     return attach_features(complete, features, n_features).select(
         "file_name",
         "dhsid",
-        assemble_features("embedding", one_hot("country", countries)).alias("with_country"),
+        assemble_features("embedding", one_hot(key_start("dhsid"), countries)).alias("with_country"),
         assemble_features("embedding", "features").alias("with_location"),
     )
 

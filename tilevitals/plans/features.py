@@ -15,7 +15,7 @@ from tilevitals.operators.filters import project
 from tilevitals.operators.joins import align_by_rank, current_survey, drop_keys, fetch_features, first_feature_rows
 from tilevitals.operators.ordering import with_position
 from tilevitals.operators.profiles import distinct_values
-from tilevitals.sources.features import feature_headers, read_features
+from tilevitals.sources.features import read_features, unpack_features
 from tilevitals.sources.files import Source
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.scratch import stage
@@ -78,9 +78,8 @@ def key_exports(
     pairs = stage(pair_lines(survey, features, lines))
     # Clusters without a line all share the null key, so they bypass the join.
     with_line, without = pairs.join(lines, LINE), pairs.where(F.col("path").isNull())
-    unpacked = [f"features[{number}] AS `{name}`" for number, name in enumerate(feature_headers(n_features))]
-    wide = with_line.unionByName(without, allowMissingColumns=True).selectExpr(*pairs.columns, *unpacked)
-    write_table(wide, f"{out}/keyed_features", "csv")
+    whole = with_line.unionByName(without, allowMissingColumns=True).select(*pairs.columns, "features")
+    write_table(unpack_features(whole, n_features), f"{out}/keyed_features", "csv")
     padded = F.col("dhsid").isNull() | F.col("path").isNull()
     report = pairs.agg(
         F.count("*").alias("n_pairs"),

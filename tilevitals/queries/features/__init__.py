@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilevitals.plans import features
 from tilevitals.queries.tables import N_FEATURES, csv_folder, table
-from tilevitals.sources.features import read_keyed_features
+from tilevitals.sources.features import pack_features
 from tilevitals.sources.scratch import new_folder
-from tilevitals.sources.store import current_version
+from tilevitals.sources.store import read_table
 
 
 def _known(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -34,8 +34,7 @@ def load_keyed_feature_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the keyed exports as a wide CSV sheet and load that as the feature table that experiments take."""
     out = new_folder(spark, "keyed-features")
     features.key_exports(*_known(spark, data_dir), csv_folder(spark, data_dir, "features"), out, N_FEATURES)
-    sheet = current_version(spark, f"{out}/keyed_features").folder.path
-    return read_keyed_features(spark, sheet, N_FEATURES).select("dhsid", "features").dropna(subset=["dhsid"])
+    return pack_features(read_table(spark, f"{out}/keyed_features"), "position", N_FEATURES)
 
 
 def backfill_location_features(spark: SparkSession, data_dir: str) -> DataFrame:

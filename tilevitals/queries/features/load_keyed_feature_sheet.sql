@@ -1,3 +1,2 @@
-SELECT dhsid, coalesce(features, list_resize([]::DOUBLE[], 127)) AS features
+SELECT position AS row_id, dhsid, coalesce(features, list_resize([]::DOUBLE[], 127)) AS features
 FROM $key_feature_exports LEFT JOIN $ingest_feature_csv USING (path, line_no)
-WHERE dhsid IS NOT NULL

@@ -52,11 +52,24 @@ def feature_headers(n_features: int) -> list[str]:
     return [f" .{number}" for number in range(1, n_features + 1)]
 
 
+def unpack_features(df: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
+    """Replace `features` by the columns of a keyed sheet, as CSV needs them."""
+    columns = [f"features[{number}] AS `{name}`" for number, name in enumerate(feature_headers(n_features))]
+    return df.selectExpr("* EXCEPT (features)", *columns)
+
+
+def pack_features(sheet: DataFrame, order: str, n_features: int = N_FEATURES) -> DataFrame:
+    """The feature table of a stored keyed sheet, with its unique `order` column as `row_id`."""
+    vector = F.expr("array(" + ", ".join(f"`{name}`" for name in feature_headers(n_features)) + ")")
+    return sheet.select(F.col(order).alias("row_id"), "dhsid", vector.alias("features"))
+
+
 def read_keyed_features(spark: SparkSession, source: Source, n_features: int = N_FEATURES) -> DataFrame:
     """The feature table that the jobs take, parsed once from keyed sheets: `row_id`, `dhsid`, `features`.
 
     A sheet has a `DHSID` column, in either case, and the `feature_headers` side by side; a sheet that
-    does not is an error. A field that is no number becomes a null in the vector.
+    does not is an error. A field that is no number becomes a null in the vector, and a line with the
+    wrong number of fields has no vector.
     """
     wanted = literal_array(feature_headers(n_features), "string")
 
@@ -64,15 +77,16 @@ def read_keyed_features(spark: SparkSession, source: Source, n_features: int = N
         key = F.array_position(F.transform(names, F.lower), "dhsid").cast("int")
         first = F.greatest(F.array_position(names, wanted[0]), F.lit(1)).cast("int")
         fits = (key > 0) & (F.slice(names, first, n_features) == wanted)
-        places = F.struct((key - 1).alias("key"), first.alias("first"))
+        places = F.struct((key - 1).alias("key"), first.alias("first"), F.size(names).alias("width"))
         return F.when(fits, places).otherwise(F.raise_error(f"A sheet lacks DHSID or its {n_features} feature columns"))
 
     lines = read_lines(spark, source, lambda header: let(header_names(header), layout))
+    vector = F.slice("fields", F.col("header.first"), n_features).try_cast("array<double>")
     rows = lines.withColumn("fields", raw_fields("line")).select(
         "path",
         "modified_at",
         "line_no",
         F.nullif(unquoted(F.get("fields", F.col("header.key"))), F.lit("")).alias("dhsid"),
-        F.slice("fields", F.col("header.first"), n_features).try_cast("array<double>").alias("features"),
+        F.when(F.size("fields") == F.col("header.width"), vector).alias("features"),
     )
     return stage(with_row_id(rows, source))
