@@ -13,12 +13,16 @@ from tilevitals.functions.columns import ColumnOrName, as_column
 from tilevitals.functions.vectors import category_index, is_complete
 from tilevitals.operators.ordering import dedupe_by_key, with_position
 from tilevitals.operators.profiles import top_group
+from tilevitals.session import set_defaults
 from tilevitals.sources.scratch import checkpoint
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_CATEGORIES = 10_000
 ON_MISSING = ("keep", "drop", "error")
 
+# By default Spark leaves a hot key in one task if splitting it would cost a later step a shuffle.
+ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
     """Compute a table of a few narrow columns once, and mark it for broadcast only if its count allows.
@@ -28,8 +32,10 @@ def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
     grouping; the checkpoint ends that partitioning.
     """
     keys = checkpoint(keys)
-    small = keys.count() <= MAX_BROADCAST_ROWS
-    return (F.broadcast(keys) if small else keys), small
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return F.broadcast(keys), True
+    set_defaults(keys.sparkSession, ALWAYS_SPLIT_HOT_KEYS)
+    return keys, False
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from tilevitals.sources.scratch import checkpoint
 
 # `monotonically_increasing_id` holds the partition above this many bits and the row within it below.
 ROW_BITS = 33
-BLOCK_POSITIONS = 1 << 16
+BLOCK_POSITIONS = 1024
 
 
 def dedupe_by_key(df: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], keep: str = "last") -> DataFrame:

@@ -12,6 +12,7 @@ ALL = "all"
 
 # A sketch keeps 2¹⁴ hashes: it is exact up to that many values, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
+SKETCH_SALTS = 64
 
 
 def scopes(country: Column) -> Column:
@@ -68,11 +69,13 @@ def class_weights(df: DataFrame, label: str, by: Sequence[str] = (), count: str
 
 
 def approx_distinct_by_scope(df: DataFrame, column: str, country: str, by: Sequence[str] = ()) -> DataFrame:
-    """Estimate `n_distinct` values per country and overall, from one pass and one sketch per country.
+    """Estimate `n_distinct` values per country and overall, from one pass.
 
     A merged theta sketch holds the smallest hashes of the set, so repeats and row order cannot move it.
+    Every task sends a sketch per group, so they are merged in two steps rather than all in one task.
     """
-    sketches = df.groupBy(*by, country).agg(F.theta_sketch_agg(column, SKETCH_BITS).alias("sketch"))
+    salted = df.withColumn("salt", F.spark_partition_id() % SKETCH_SALTS)
+    sketches = salted.groupBy(*by, country, "salt").agg(F.theta_sketch_agg(column, SKETCH_BITS).alias("sketch"))
     scoped = sketches.select(*by, scopes(F.col(country)), "sketch")
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return scoped.groupBy(*by, "scope").agg(estimate.alias("n_distinct"))

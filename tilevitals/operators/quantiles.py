@@ -16,7 +16,7 @@ from tilevitals.operators.profiles import count_by
 from tilevitals.sources.scratch import checkpoint
 
 # The rank of an approximate quantile is off by at most one part in this many.
-APPROX_ACCURACY = 10_000
+APPROX_ACCURACY = 2_000
 
 
 def _between(low: float, high: float, fraction: Fraction) -> float:

@@ -14,8 +14,6 @@ STARTUP_SETTINGS = {
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split the partition of a hot join key even where a later step then needs its own shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A raw tile is 3 MB, so the default of 4,096 rows per read batch would need 12 GB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "64",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
