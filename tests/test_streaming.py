@@ -49,7 +49,8 @@ def run_in_pieces(spark, data_dir: str, name: str, job, folder: Path):
         ("tile_files", convert_tiles),
     ],
 )
-def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, out, name, job):
+def test_a_restart_loses_and_doubles_nothing(spark, monkeypatch, awkward_dir, tmp_path, out, name, job):
+    monkeypatch.setattr("tilevitals.streaming.live.BATCHES_PER_COMPACTION", 2)
     at_once = rows(job(table_stream(spark, awkward_dir, name), out).result())
     assert_rows(run_in_pieces(spark, awkward_dir, name, job, tmp_path), at_once)
 

@@ -13,6 +13,7 @@ from tilevitals.functions.numeric import nan_to_null
 from tilevitals.kernels.arrays import split_lists, to_images, to_pictures, to_ragged_lists
 from tilevitals.kernels.pixels import dim_picture
 from tilevitals.operators.batches import map_column
+from tilevitals.operators.joins import keep_likely_keys
 
 GROUPS_PER_CALL = 256
 IMAGES_PER_CALL = 64
@@ -94,13 +95,17 @@ def attention_rollout(attention: DataFrame, key: str = "file_name") -> DataFrame
 
 
 def apply_masks(images: DataFrame, masks: DataFrame, key: str = "file_name") -> DataFrame:
-    """Dim each `image` that has a mask by that mask, resized to the image."""
+    """Dim each `image` that has a mask by that mask, resized to the image.
+
+    Few images have one, and most others are dropped before the join. The masks are read twice for that.
+    """
 
     def dim(pairs: pa.StructArray) -> list[pa.Array]:
         grids = [mask.reshape(math.isqrt(mask.size), -1) for mask in split_lists(pairs.field("mask"))]
         return [to_images([dim_picture(*pair) for pair in zip(to_pictures(pairs.field("image")), grids)])]
 
-    masked = images.join(masks.select(key, "mask").where(F.col("mask").isNotNull()), key)
+    masks = masks.select(key, "mask").where(F.col("mask").isNotNull())
+    masked = keep_likely_keys(images, masks, [key]).join(masks, key)
     pairs = F.when(F.col("image").isNotNull(), F.struct("image", "mask"))
     return map_column(masked, pairs, dim, f"image {IMAGE_TYPE}", IMAGES_PER_CALL, drop=["image", "mask"])
 

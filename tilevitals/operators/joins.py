@@ -43,6 +43,22 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return df.join(keys.select(*on), list(on), "left_semi").select(*df.columns)
 
 
+def keep_likely_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in `keys`, and a few others, without shuffling `df`.
+
+    It thins out wide rows before an exact join. The keys become a Bloom filter of 64-bit words, three
+    bits to a key, and there are never more words than may be broadcast.
+    """
+    hashed = F.xxhash64(*on)
+    word = F.shiftrightunsigned(hashed, 18) % MAX_BROADCAST_ROWS
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    one, two, three = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return df.join(F.broadcast(words), all_set, "left_semi")
+
+
 def drop_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `keys`."""
     return df.join(keys.select(*on), list(on), "left_anti").select(*df.columns)

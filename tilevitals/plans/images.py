@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tilevitals.defaults import INPUT_SIDE, TILE_SIDE
 from tilevitals.functions.keys import image_name
-from tilevitals.operators.joins import broadcast_if_small
+from tilevitals.operators.joins import broadcast_if_small, lookup
 from tilevitals.operators.tensors import Preparation, tensors_to_images, to_tensors
-from tilevitals.plans.datasets import Target, label_images
+from tilevitals.plans.datasets import Target
 from tilevitals.plans.tiles import cohort_images
 from tilevitals.sources.files import Source
-from tilevitals.sources.images import Decoder, read_images, readable_images, write_images
+from tilevitals.sources.images import Decoder, list_images, read_images, readable_images, write_images
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.store import write_screened, write_table
 
@@ -47,14 +47,15 @@ def export_by_class(survey: DataFrame, images: Source, out: str, target: Target
     rerun that would put an image into a second class is refused.
     """
     spark = survey.sparkSession
-    labels, _ = broadcast_if_small(label_images(survey, images, target).select("file_name", "label").dropna())
+    named = lookup(list_images(spark, images), target.labels(survey), "dhsid")
+    labels, _ = broadcast_if_small(named.select("file_name", "label").dropna())
     classes = KeyedTable(spark, f"{out}/_classes", labels.schema, ["file_name"])
     if classes.last_merge() >= 0:
         earlier = classes.read().withColumnRenamed("label", "earlier").join(labels, "file_name")
         if moved := earlier.where(F.col("earlier") != F.col("label")).first():
             raise ValueError(f"{moved.file_name} lies in {out} as class {moved.earlier}; export to a new folder")
     classes.insert_missing(labels)
-    samples = read_images(spark, images).select("file_name", "image").join(labels, "file_name")
+    samples = readable_images(spark, images).drop("dhsid").join(labels, "file_name")
     placed = samples.withColumn("out_path", F.format_string("class_%d/%s", "label", "file_name"))
     return write_table(write_images(placed, out, f"{out}/_staging"), f"{out}/_manifest")
 

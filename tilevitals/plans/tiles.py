@@ -13,7 +13,7 @@ from tilevitals.defaults import BMI, TILE_SIDE
 from tilevitals.functions.columns import first_match
 from tilevitals.functions.keys import image_name, key_country, key_year, survey_folder
 from tilevitals.functions.vectors import is_complete
-from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, lookup, vocabulary
+from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys, lookup, vocabulary
 from tilevitals.operators.ordering import dedupe_by_key
 from tilevitals.operators.profiles import distinct_values
 from tilevitals.plans.cohort import select_cohort
@@ -98,12 +98,12 @@ def cohort_images(survey: DataFrame, tiles: Source, out: str, side: int = TILE_S
     """`dhsid`, source `path` and `image` of each cohort cluster with a usable tile.
 
     Only the cohort's folders are listed, and a file's key comes from its name. Cohort files that give no
-    image are stored as `skipped`. If the cohort's keys are too many to broadcast, they are applied
-    after the conversion, when the data is a quarter of the size.
+    image are stored as `skipped`. If the cohort's keys are too many to broadcast, the exact join with
+    them waits until after the conversion, when the data is a quarter of the size.
     """
     keys, few = broadcast_if_small(distinct_values(select_cohort(survey, outcome), ["dhsid"]))
     files = list_tiles(survey.sparkSession, tiles, _cohort_folders(keys))
-    records = read_tile_images(keep_keys(files, keys, ["dhsid"]) if few else files, side)
+    records = read_tile_images((keep_keys if few else keep_likely_keys)(files, keys, ["dhsid"]), side)
     records = records.select("dhsid", *RECORD_ORDER, "reason", "image")
     records = stage(records if few else lookup(records, keys, "dhsid", on_missing="drop"))
     return newest_per_cluster(records, f"{out}/skipped").select("dhsid", "path", "image")

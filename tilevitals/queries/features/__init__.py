@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilevitals.plans import features
 from tilevitals.queries.tables import N_FEATURES, csv_folder, table
-from tilevitals.sources.features import pack_features
 from tilevitals.sources.scratch import new_folder
-from tilevitals.sources.store import read_table
 
 
 def _known(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -30,13 +28,6 @@ def key_feature_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.key_exports(*_known(spark, data_dir), exports, new_folder(spark, "keyed-features"), N_FEATURES)
 
 
-def load_keyed_feature_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the keyed exports as a wide CSV sheet and load that as the feature table that experiments take."""
-    out = new_folder(spark, "keyed-features")
-    features.key_exports(*_known(spark, data_dir), csv_folder(spark, data_dir, "features"), out, N_FEATURES)
-    return pack_features(read_table(spark, f"{out}/keyed_features"), "position", N_FEATURES)
-
-
 def backfill_location_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after the trusted pairs were added to it."""
     exports, out = csv_folder(spark, data_dir, "features"), new_folder(spark, "feature-store")

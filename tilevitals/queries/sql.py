@@ -12,7 +12,12 @@ def statement_names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The text of `<name>.sql`, in which `$other` stands for the statement `other` as a subquery."""
+    """The full text of `<name>.sql`."""
     (path,) = _FOLDER.glob(f"*/{name}.sql")
-    template = Template(path.read_text(encoding="utf-8"))
-    return template.safe_substitute({part: f"(\n{statement(part)})" for part in template.get_identifiers()})
+    return with_subqueries(path.read_text(encoding="utf-8"))
+
+
+def with_subqueries(text: str) -> str:
+    """Replace each `$name` by the statement of that name, in brackets."""
+    template = Template(text)
+    return template.safe_substitute({name: f"(\n{statement(name)})" for name in template.get_identifiers()})

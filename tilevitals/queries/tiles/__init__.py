@@ -25,7 +25,7 @@ def decode_tile_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_tile_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An image of every usable record of the tile table, to compare a cluster's exports with each other."""
+    """Ingest the tiles and render every usable record, not only the winners, to compare a cluster's exports."""
     images = tiles_to_images(decode_tile_records(spark, data_dir), TILE_SIDE)
     return images.select("path", "record_no", "file_dhsid", pixels_hex())
 

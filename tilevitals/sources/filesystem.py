@@ -16,9 +16,12 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
@@ -36,8 +39,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names directly inside; meant for folders of versions, not for folders of data."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # A long-running stream has too many versions to fetch one by one, so the JVM prints `{a,b,…}`.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.qualified().rstrip('/')}/")[1:])
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilevitals.operators.joins import broadcast_if_small, drop_keys
+from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys
 from tilevitals.operators.ordering import dedupe_by_key
 from tilevitals.sources.store import Version, new_version, versions
 
@@ -50,7 +50,7 @@ class KeyedTable:
         return drop_keys(self._scan([oldest]), changes, self.key).unionByName(newest)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows, which must have distinct keys unless the table has a precedence.
+        """Insert or replace rows, no two of which may agree in both key and precedence.
 
         A stream passes its batch number, and a batch that is already stored is skipped.
         """
@@ -58,8 +58,7 @@ class KeyedTable:
         if number is not None and number <= last:
             return
         if self.precedence:
-            rows = dedupe_by_key(rows, self.key, self.precedence)
-            rows = self._beating_stored(rows) if last >= 0 else rows
+            rows = self._prevailing(rows)
         self._write(rows, "changes", last + 1 if number is None else number)
 
     def merge(self, rows: DataFrame, matched: str = "updated") -> DataFrame:
@@ -91,11 +90,14 @@ class KeyedTable:
     def _scan(self, parts: Sequence[Version]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[part.folder.path for part in parts])
 
-    def _beating_stored(self, rows: DataFrame) -> DataFrame:
-        rank = F.struct(*self.precedence)
-        stored = self._scan(self._parts()).groupBy(*self.key).agg(F.max(rank).alias("_stored"))
-        contested = rows.join(stored, list(self.key), "left")
-        return contested.where(F.col("_stored").isNull() | (rank > F.col("_stored")))
+    def _prevailing(self, rows: DataFrame) -> DataFrame:
+        """The rows that beat all others of their key, stored ones included. Only narrow columns compete."""
+        key, rank = list(self.key), F.struct(*self.precedence).alias("_rank")
+        offered = rows.select(*key, rank, F.lit(False).alias("stored"))
+        stored = keep_likely_keys(self._scan(self._parts()), rows, key).select(*key, rank, F.lit(True))
+        best = dedupe_by_key(offered.union(stored), key, ["_rank", "stored"])
+        winners, _ = broadcast_if_small(best.where(~F.col("stored")))
+        return keep_keys(rows.select("*", rank), winners, [*key, "_rank"])
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         details = {"schema": self.schema.jsonValue(), "key": list(self.key), "precedence": list(self.precedence)}

@@ -18,6 +18,8 @@ Trigger = Mapping[str, object]
 # Work off what has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
 CATCH_UP: Trigger = {"availableNow": True}
 
+BATCHES_PER_COMPACTION = 200
+
 # State that remembers every identifier outgrows the heap, and only its changes should be uploaded.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,5 +66,7 @@ def keep_current(aggregated: DataFrame, key: Sequence[str], out: str, name: str,
             # A replayed batch must still be computed, or the stream's state would miss it.
             changes.write.format("noop").mode("append").save()
         table.upsert(changes, number)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
 
     return start(aggregated, table, out, trigger, store)
