@@ -1,6 +1,7 @@
 """Fitting, storing and scoring models on rows built here."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +56,18 @@ def test_the_classifier_minimises_its_stated_objective(spark, c, scheme):
     np.testing.assert_allclose(found, plain.softmax(inputs @ theta[:, :-1].T + theta[:, -1]), rtol=0.005)
 
 
+def test_decorrelating_reaches_the_same_optimum_in_fewer_passes(spark):
+    rng, network = np.random.default_rng(0), Network("linear", n_features=30)
+    causes = rng.normal(size=(600, 28))
+    inputs, labels = causes * 3 * 0.6 ** np.arange(28) @ rng.normal(size=(28, 30)), np.digitize(causes.sum(1), [-2, 2])
+    design, job = with_inputs(labelled(spark, inputs, labels), network), partial(linear.fit_classifier, network=network)
+    (fit,) = linear.fit_decorrelated(design, 30, [job])
+    theta, objective = plain.logistic_optimum(inputs, labels, np.ones(600))
+    assert fit.converged and fit.objective == pytest.approx(objective, rel=1e-8)
+    np.testing.assert_allclose(fit.model.weights["fc.weight"], theta[:, :-1], atol=1e-3)
+    assert not job(design, max_iter=2 * fit.iterations).converged
+
+
 @pytest.mark.parametrize("classes", [[0, 2], [1]])
 def test_a_class_that_never_occurs_gets_no_probability(spark, classes):
     labels = np.resize(classes, 12)
@@ -78,7 +91,7 @@ def test_wide_and_narrow_ridge_fits_agree(spark, monkeypatch):
     inputs, network = np.random.default_rng(0).normal(size=(400, 4)), replace(LINEAR, n_outputs=1)
     design = with_inputs(labelled(spark, inputs, inputs @ [3, 0, -2, 1] + 20), network)
     exact = linear.fit_regressors(design, network, [0, 1])
-    monkeypatch.setattr(linear, "MAX_EXACT_WIDTH", 3)
+    monkeypatch.setattr(linear, "MAX_WIDTH", 3)
     for one, other in zip(exact, linear.fit_regressors(design, network, [0, 1])):
         np.testing.assert_allclose(one.weights["fc.weight"], other.weights["fc.weight"], atol=0.005)
 

@@ -80,9 +80,9 @@ def test_the_last_label_and_the_first_vector_win(spark):
         joins.attach_labels(files.dropna(), survey, ["bmi"], "error").count()
 
 
-def test_likely_keys_include_every_key_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 200)
-    kept = {number for (number,) in rows(joins.keep_likely_keys(spark.range(10_000), spark.range(1000), ["id"]))}
+def test_likely_keys_include_every_key_and_few_others(spark, configured):
+    with configured({joins.BROADCAST_SETTING: "200"}):
+        kept = {number for (number,) in rows(joins.keep_likely_keys(spark.range(10_000), spark.range(1000), ["id"]))}
     assert kept > set(range(1000)) and len(kept) < 1300
 
 

@@ -1,20 +1,26 @@
 """Linear models, fitted by MLlib on the `inputs` vector that `scoring.with_inputs` adds."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import literal_array
+from tilevitals.kernels.arrays import to_lists, to_matrix
+from tilevitals.models.moments import MAX_WIDTH, moments
 from tilevitals.models.network import Model, Network
+from tilevitals.operators.batches import map_column
 from tilevitals.operators.profiles import class_weights
+from tilevitals.session import side_by_side
+from tilevitals.sources.scratch import staged
 
 # The intercept of a class without training rows: finite, yet its softmax probability is exactly 0.
 ABSENT_CLASS_LOGIT = -1e4
@@ -22,8 +28,7 @@ ABSENT_CLASS_LOGIT = -1e4
 # Every iteration is a Spark job; with less to do than this, a task is all overhead.
 MIN_VALUES_PER_TASK = 1 << 18
 
-# The correlation matrix of this many inputs takes 8 MB.
-MAX_EXACT_WIDTH = 1024
+ROWS_PER_ROTATION = 1024
 RANK_TOLERANCE = 1e-13
 
 
@@ -92,34 +97,67 @@ def fit_classifier(
     return Fit(model, loss_scale * objective, len(earlier), len(earlier) < max_iter)
 
 
+def _principal_axes(df: DataFrame, width: int) -> np.ndarray:
+    """Orthonormal columns along which the inputs are uncorrelated.
+
+    MLlib scales every input to unit variance, which would blow up the penalty on an axis with next to
+    none. Such axes, where the penalty outweighs the data anyway, are mixed until they vary alike.
+    """
+    n, _, covariance = moments(df, F.col("inputs"), width)
+    variances, axes = np.linalg.eigh(covariance)
+    weak = min(width, np.count_nonzero(n * variances < 1) + 1)
+    axes[:, :weak] @= np.linalg.qr(np.random.default_rng(0).standard_normal((weak, weak))).Q
+    return axes
+
+
+def fit_decorrelated(df: DataFrame, width: int, fits: Sequence[Callable[[DataFrame], Fit]]) -> list[Fit]:
+    """Run `fit_classifier` calls side by side on inputs that were turned onto their principal axes.
+
+    A rotation changes neither the loss nor the penalty, so the optimum, turned back, is the same. But
+    L-BFGS needs several times fewer passes over the data to reach it than on correlated inputs.
+    """
+    spark = df.sparkSession
+    if width > MAX_WIDTH:
+        return side_by_side(spark, [partial(fit, df) for fit in fits])
+    axes = spark.sparkContext.broadcast(_principal_axes(df, width))
+
+    def turn(inputs: pa.Array) -> list[pa.Array]:
+        return [to_lists(to_matrix(inputs) @ axes.value)]
+
+    with staged(map_column(df, F.col("inputs"), turn, "inputs array<double>", ROWS_PER_ROTATION, ["inputs"])) as turned:
+        results = side_by_side(spark, [partial(fit, turned) for fit in fits])
+    for result in results:
+        result.model.weights["fc.weight"] @= axes.value.T
+    return results
+
+
 def fit_regressors(
     df: DataFrame, network: Network, ridges: Sequence[float] = (0.0,), label: str = "label", max_iter: int = 200
 ) -> list[Model]:
     """Least squares with an intercept, once for each ridge penalty on the standardised inputs.
 
-    Narrow inputs are reduced to their correlation matrix, from which all fits follow exactly, also
-    where inputs are collinear or outnumber the rows. Wide ones are fitted by L-BFGS.
+    Up to a few thousand inputs are reduced to their covariance, from which all fits follow exactly, also
+    where inputs are collinear or outnumber the rows. More are fitted by L-BFGS.
     """
     width = _zero_layer(network)[0].shape[1]
-    joint = df.select(array_to_vector(F.array_append("inputs", F.col(label).cast("double"))).alias("values"))
 
     def model(coefficients: np.ndarray, intercept: float) -> Model:
         return Model(network, {"fc.weight": coefficients[None], "fc.bias": np.array([intercept])})
 
-    if df.isEmpty():
-        return [model(np.zeros(width), 0.0) for _ in ridges]
-    (summary,) = joint.select(Summarizer.metrics("mean", "std").summary(F.col("values"))).first()
-    mean, spread = (vector.toArray() for vector in summary)
-    varied = np.flatnonzero(spread[:-1] * spread[-1])
-    if len(varied) and width > MAX_EXACT_WIDTH:
+    if width >= MAX_WIDTH:
         rows = df.select(array_to_vector(F.col("inputs")).alias("features"), F.col(label).alias("label"))
-        fits = [LinearRegression(regParam=ridge * spread[-1], maxIter=max_iter, solver="l-bfgs") for ridge in ridges]
+        mean, spread = rows.agg(F.avg("label"), F.stddev("label")).first()
+        if not spread:
+            return [model(np.zeros(width), mean or 0.0) for _ in ridges]
+        fits = [LinearRegression(regParam=ridge * spread, maxIter=max_iter, solver="l-bfgs") for ridge in ridges]
         return [model(fit.coefficients.toArray(), fit.intercept) for fit in (each.fit(rows) for each in fits)]
 
+    _, mean, covariance = moments(df, F.array_append("inputs", F.col(label).cast("double")), width + 1)
+    varied = np.flatnonzero(covariance.diagonal()[:-1] > 0)
+    spread = np.sqrt(covariance.diagonal()[varied])
+    correlations = covariance[np.ix_(varied, varied)] / np.outer(spread, spread)
     coefficients = np.zeros((len(ridges), width))
-    if len(varied):
-        correlations = Correlation.corr(joint, "values").first()[0].toArray()[varied]
-        for row, ridge in zip(coefficients, ridges):
-            system = correlations[:, varied] + ridge * np.eye(len(varied))
-            row[varied] = np.linalg.lstsq(system, correlations[:, -1], RANK_TOLERANCE)[0] * spread[-1] / spread[varied]
+    for row, ridge in zip(coefficients, ridges):
+        system = correlations + ridge * np.eye(len(varied))
+        row[varied] = np.linalg.lstsq(system, covariance[varied, -1] / spread, RANK_TOLERANCE)[0] / spread
     return [model(row, mean[-1] - row @ mean[:-1]) for row in coefficients]

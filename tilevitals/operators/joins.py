@@ -16,7 +16,8 @@ from tilevitals.operators.profiles import top_group
 from tilevitals.session import set_defaults
 from tilevitals.sources.scratch import checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
+BROADCAST_SETTING = "spark.tilevitals.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_CATEGORIES = 10_000
 ON_MISSING = ("keep", "drop", "error")
 
@@ -24,6 +25,10 @@ ON_MISSING = ("keep", "drop", "error")
 ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
+def _max_broadcast_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
     """Compute a table of a few narrow columns once, and mark it for broadcast only if its count allows.
 
@@ -32,7 +37,7 @@ def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
     grouping; the checkpoint ends that partitioning.
     """
     keys = checkpoint(keys)
-    if keys.count() <= MAX_BROADCAST_ROWS:
+    if keys.count() <= _max_broadcast_rows(keys):
         return F.broadcast(keys), True
     set_defaults(keys.sparkSession, ALWAYS_SPLIT_HOT_KEYS)
     return keys, False
@@ -50,7 +55,7 @@ def keep_likely_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     bits to a key, and there are never more words than may be broadcast.
     """
     hashed = F.xxhash64(*on)
-    word = F.shiftrightunsigned(hashed, 18) % MAX_BROADCAST_ROWS
+    word = F.shiftrightunsigned(hashed, 18) % max(1, _max_broadcast_rows(keys))
     places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
     one, two, three = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     bits = one.bitwiseOR(two).bitwiseOR(three)

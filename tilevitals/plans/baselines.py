@@ -12,7 +12,7 @@ from tilevitals.defaults import BMI, EMBEDDING_WIDTH, N_FEATURES, SEED
 from tilevitals.functions.columns import first_match
 from tilevitals.functions.vectors import class_probability
 from tilevitals.models.checkpoints import load_model, save_model
-from tilevitals.models.linear import Fit, fit_classifier, fit_regressors
+from tilevitals.models.linear import Fit, fit_classifier, fit_decorrelated, fit_regressors
 from tilevitals.models.network import Network
 from tilevitals.models.scoring import score, score_models, with_inputs
 from tilevitals.operators.evaluation import confusion_matrix, first_best, with_accuracy
@@ -21,7 +21,6 @@ from tilevitals.operators.splits import TRAIN, VALIDATION, holdout_split, saved_
 from tilevitals.plans.cohort import outcome_labels
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.features import ingest_features, keyed_vectors
-from tilevitals.session import side_by_side
 from tilevitals.sources.files import Source
 from tilevitals.sources.scratch import checkpoint, stage
 from tilevitals.sources.store import write_table
@@ -70,7 +69,8 @@ def fit_feature_classifier(
     spark, network = survey.sparkSession, _feature_network(target.n_classes, n_features)
     labels = target.labels(survey).select("dhsid", "label").dropna()
     samples = stage(attach_features(labels, features, n_features, on_missing="drop"))
-    fit = fit_classifier(with_inputs(samples, network), network, c=c, class_weight="balanced")
+    job = partial(fit_classifier, network=network, c=c, class_weight="balanced")
+    (fit,) = fit_decorrelated(with_inputs(samples, network), n_features, [job])
     save_model(spark, fit.model, f"{out}/model", **fit.report())
     probabilities = [class_probability("logits", number).alias(f"p_{number}") for number in range(target.n_classes)]
     return score(samples, fit.model).select("dhsid", "label", *probabilities)
@@ -98,9 +98,9 @@ def _split_clusters(survey: DataFrame, features: DataFrame, n_features: int, spl
 def _compare(clusters: DataFrame, out: str, baselines: Mapping[str, Baseline], n_features: int) -> Comparison:
     samples = clusters.where(F.col("split").isin(TRAIN, VALIDATION))
     training = samples.where(F.col("split") == TRAIN).withColumnRenamed("features", "inputs")
-    fit = partial(fit_classifier, training, class_weight="balanced")
+    fit = partial(fit_classifier, class_weight="balanced")
     jobs = [partial(fit, network=_feature_network(k, n_features), label=name, c=c) for name, k, c in baselines.values()]
-    fits = dict(zip(baselines, side_by_side(clusters.sparkSession, jobs)))
+    fits = dict(zip(baselines, fit_decorrelated(training, n_features, jobs)))
 
     scored = score_models(samples, {name: each.model for name, each in fits.items()}, "fit")
     label = first_match((F.col("fit") == name, F.col(baseline.label)) for name, baseline in baselines.items())
@@ -181,7 +181,8 @@ def score_new_exports(
     keyed = stage(keyed_vectors(survey, features, lines).dropna(subset=["label"]))
     sides = stage(holdout_split(keyed, "dhsid", test_fraction, seed, math.ceil, held_out="test").drop("position"))
     samples = keyed.join(sides, "dhsid")
-    fit = fit_classifier(with_inputs(samples.where(F.col("split") == TRAIN), network), network)
+    training = with_inputs(samples.where(F.col("split") == TRAIN), network)
+    (fit,) = fit_decorrelated(training, n_features, [partial(fit_classifier, network=network)])
     predictions = write_table(score(samples, fit.model).drop("logits"), f"{out}/predictions")
     tested = confusion_matrix(predictions.where(F.col("split") != TRAIN), network.n_outputs)
     return predictions.withColumn("accuracy", F.lit(with_accuracy(tested).first().accuracy).cast("double"))

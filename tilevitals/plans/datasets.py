@@ -16,7 +16,7 @@ from tilevitals.operators.quantiles import quantile_bins
 from tilevitals.operators.splits import TRAIN, UNASSIGNED, VALIDATION, assign_batches, holdout_split, saved_split
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import list_images, read_images
-from tilevitals.sources.scratch import checkpoint
+from tilevitals.sources.scratch import checkpoint, repacked
 from tilevitals.sources.store import write_table
 
 LABELLED = "labelled"
@@ -139,7 +139,7 @@ def plan_epochs(
 
 def split_balance(survey: DataFrame, images: Source, target: Target = Target(), seed: int = SEED) -> DataFrame:
     """Count and share of every class, absent ones too, on both sides of an experiment's split."""
-    samples = checkpoint(label_images(survey, images, target).select("file_name", "label")).dropna()
+    samples = checkpoint(repacked(label_images(survey, images, target).select("file_name", "label"))).dropna()
     counts = count_by(holdout_split(samples, "file_name", seed=seed, keep=["label"]), ["split", "label"])
     sides = F.explode(F.array(F.lit(TRAIN), F.lit(VALIDATION)))
     zeros = survey.sparkSession.range(0, target.n_classes, 1, 1).select(sides, F.col("id").cast("int"), F.lit(0))

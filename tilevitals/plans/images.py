@@ -12,6 +12,7 @@ from tilevitals.plans.tiles import cohort_images
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import Decoder, list_images, read_images, readable_images, write_images
 from tilevitals.sources.keyed_table import KeyedTable
+from tilevitals.sources.scratch import repacked
 from tilevitals.sources.store import write_screened, write_table
 
 
@@ -57,7 +58,7 @@ def export_by_class(survey: DataFrame, images: Source, out: str, target: Target
     classes.insert_missing(labels)
     samples = readable_images(spark, images).drop("dhsid").join(labels, "file_name")
     placed = samples.withColumn("out_path", F.format_string("class_%d/%s", "label", "file_name"))
-    return write_table(write_images(placed, out, f"{out}/_staging"), f"{out}/_manifest")
+    return write_table(repacked(write_images(placed, out, f"{out}/_staging")), f"{out}/_manifest")
 
 
 def prepare_tensors(

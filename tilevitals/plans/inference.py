@@ -20,7 +20,7 @@ from tilevitals.plans.tiles import RECORD_ORDER, newest_per_cluster
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import read_images, readable_images
 from tilevitals.sources.keyed_table import KeyedTable
-from tilevitals.sources.scratch import checkpoint, stage
+from tilevitals.sources.scratch import checkpoint, repacked, stage
 from tilevitals.sources.store import write_screened, write_table
 from tilevitals.sources.tiles import list_tiles, read_tile_images
 
@@ -40,7 +40,7 @@ def score_images(
     spark: SparkSession, images: Source, model: Model, out: str, features: DataFrame | None = None
 ) -> DataFrame:
     """Store each image's `logits` and `prediction` as `predictions`, and files without any as `quarantine`."""
-    scored = score_inputs(read_images(spark, images), model, features)
+    scored = repacked(score_inputs(read_images(spark, images), model, features))
     columns = ["file_name", "dhsid", "logits", "prediction"]
     return write_screened(scored, f"{out}/predictions", columns, f"{out}/quarantine", ["file_name"])
 
@@ -84,7 +84,7 @@ def validate_models(
     `is_best` marks the first model with the best balanced accuracy. The confusion matrices are stored as
     `evaluations`. Images are scored before they meet their labels, so only logits are shuffled.
     """
-    scored = score_models(read_images(survey.sparkSession, images), models)
+    scored = repacked(score_models(read_images(survey.sparkSession, images), models))
     samples = label_inputs(scored, survey, target).where(F.col("reason").isNull())
     samples = checkpoint(samples.select("model", "label", "prediction", log_loss("logits", "label").alias("loss")))
     totals = cross_entropy(samples, by=["model"], weigh_by=["model"])
@@ -110,7 +110,7 @@ def predict_from_tiles(
     they are read, so no pixels are stored or shuffled.
     """
     records = read_tile_images(list_tiles(survey.sparkSession, tiles), side)
-    scored = stage(score(records.select("dhsid", *RECORD_ORDER, "reason", "image"), model))
+    scored = stage(repacked(score(records.select("dhsid", *RECORD_ORDER, "reason", "image"), model)))
     located = attach_labels(newest_per_cluster(scored, f"{out}/skipped"), survey, ["latnum", "longnum", outcome])
     rows = located.select(
         "dhsid",

@@ -19,7 +19,7 @@ from tilevitals.operators.profiles import distinct_values
 from tilevitals.plans.cohort import select_cohort
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import write_images
-from tilevitals.sources.scratch import checkpoint, stage
+from tilevitals.sources.scratch import checkpoint, repacked, stage
 from tilevitals.sources.store import write_screened, write_table
 from tilevitals.sources.tiles import RGB, SCALAR_COLUMNS, list_tiles, read_tile_images, read_tiles
 
@@ -116,5 +116,5 @@ def convert_tiles(survey: DataFrame, tiles: Source, out: str, side: int = TILE_S
     """
     images = cohort_images(survey, tiles, out, side, outcome)
     written = write_images(images.withColumn("out_path", image_name("dhsid")), f"{out}/images", f"{out}/_staging")
-    write_table(written, f"{out}/manifest")
+    write_table(repacked(written), f"{out}/manifest")
     return images

@@ -19,6 +19,8 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Parquet first looks at the size of what it has buffered after 100 rows; look sooner.
     "parquet.page.size.row.check.min": "4",
+    # By default every file counts 4 MB extra, which leaves a task only two dozen images.
+    "spark.sql.files.openCostInBytes": "512k",
     # Write accepted and quarantined rows side by side instead of sorting images to separate them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys
+from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys, lookup
 from tilevitals.operators.ordering import dedupe_by_key
-from tilevitals.sources.store import Version, new_version, versions
+from tilevitals.sources.store import Version, new_version, version_number, versions
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,14 @@ class KeyedTable:
         return next((version.number for version in versions(self.spark, f"{self.path}/changes")), -1)
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest part, usually the bulk, is only filtered by the later parts' keys."""
+        """The current rows. Replaced ones are found by their keys alone and then filtered out of the scan."""
         parts = self._parts()
         if len(parts) <= 1:
             return self._scan(parts)
-        *later, oldest = parts
-        changes = self._scan(later)
-        newest = dedupe_by_key(changes, self.key, [F.col("_metadata.file_path")])
-        return drop_keys(self._scan([oldest]), changes, self.key).unionByName(newest)
+        rows = self._scan(parts).withColumn("_merge", version_number())
+        copies = rows.groupBy(*self.key).agg(F.max("_merge").alias("_newest"), F.count("*").alias("_copies"))
+        marked = lookup(rows, copies.where(F.col("_copies") > 1).drop("_copies"), self.key)
+        return marked.where(F.col("_merge") == F.coalesce("_newest", "_merge")).drop("_merge", "_newest")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows, no two of which may agree in both key and precedence.

@@ -30,6 +30,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def repacked(df: DataFrame) -> DataFrame:
+    """Narrow rows in partitions of ordinary size.
+
+    A task reads a hundred or so images, so whatever is derived from them would be stored as tiny files.
+    """
+    return df.hint("rebalance")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute narrow rows once and cut their lineage. Partitions and their row order are kept."""
     shared_folder(df.sparkSession)

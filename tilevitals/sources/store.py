@@ -13,11 +13,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tilevitals.functions.keys import folder_name
 from tilevitals.sources.filesystem import Location
+from tilevitals.sources.scratch import repacked
 
 MARKER = "_COMPLETE"
 DETAILS = "_details.json"
@@ -47,6 +49,11 @@ def versions(spark: SparkSession, path: str) -> Iterator[Version]:
             yield Version(int(match[1]), root / name)
 
 
+def version_number() -> Column:
+    """The number of the version folder from which a row was read."""
+    return F.substring_index(folder_name("_metadata.file_path"), "-", 1).cast("bigint")
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
     return any(versions(spark, path))
 
@@ -100,5 +107,5 @@ def write_screened(
         accepted.make_folder()
         rejected.make_folder()
         rejects = spark.read.schema(df.schema).parquet(rejected.path)
-        write_table(rejects.select(*quarantine_columns, "reason"), quarantine_path)
+        write_table(repacked(rejects.select(*quarantine_columns, "reason")), quarantine_path)
     return read_table(spark, path)
