@@ -57,6 +57,11 @@ def test_from_tiles_to_explanations(run):
     assert run(f"overlays {images} --captured @capture/outputs", "overlays").count() == N_CLUSTERS
 
 
+def test_a_command_counts_what_it_set_aside(run, capsys):
+    assert run("convert --survey @survey.csv --tiles @tiles --tile-side 7", "manifest").count() == 0
+    assert f"convert/skipped: {N_CLUSTERS} bad_band" in capsys.readouterr().out
+
+
 def test_features_logs_and_queries(run, data_root):
     tables = "--survey @survey.csv --features @features.csv --n-features 2"
     assert run(f"key-features {tables} --exports @exports", "keyed_features").first().dhsid == key(0)

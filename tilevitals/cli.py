@@ -14,6 +14,7 @@ from tilevitals import defaults
 from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import load_model
 from tilevitals.models.training import Training
+from tilevitals.operators.profiles import count_by
 from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import baselines, cohort, experiments, explanations, features, inference, log_reports, tiles
 from tilevitals.plans.datasets import Target
@@ -21,12 +22,15 @@ from tilevitals.session import build_session
 from tilevitals.sources.features import pack_features, read_keyed_features
 from tilevitals.sources.files import Source
 from tilevitals.sources.scratch import stage
-from tilevitals.sources.store import is_stored, read_table, write_table
+from tilevitals.sources.store import is_stored, read_table, versions, write_table
 from tilevitals.sources.survey import read_survey
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+# The tables in which jobs report what they set aside.
+REPORTS = ("rejected_lines", "quarantine", "skipped", "left_out", "unreadable_matrices")
+
 OPTIONS = {
     "out": {"help": "folder for the job's outputs"},
     "survey": {"help": "survey CSV file, folder of deliveries, or table"},
@@ -68,7 +72,7 @@ def _source(spark: SparkSession, path: str) -> Source:
 def _survey(spark: SparkSession, args: Arguments) -> DataFrame:
     source = _source(spark, args.survey)
     extra = [args.outcome] if "outcome" in args else []
-    return source if isinstance(source, DataFrame) else read_survey(spark, source, extra)
+    return source if isinstance(source, DataFrame) else read_survey(spark, source, args.out, extra)
 
 
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -159,7 +163,10 @@ def _leaderboard(spark: SparkSession, args: Arguments) -> DataFrame:
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any query on a folder of tables and store its result."""
     area, _, name = args.name.partition(".")
-    query = getattr(importlib.import_module(f"tilevitals.queries.{area}"), name)
+    try:
+        query = getattr(importlib.import_module(f"tilevitals.queries.{area}"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise SystemExit(f"There is no query {args.name}") from None
     return write_table(query(spark, args.tables), f"{args.out}/{name}")
 
 
@@ -199,7 +206,12 @@ def parse(argv: Sequence[str] | None = None) -> Arguments:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command and show the plain columns of its first rows."""
-    args = parse(argv)
-    result = args.run(build_session(), args)
+    """Run a command, show the plain columns of its first rows and count what it set aside."""
+    args, spark = parse(argv), build_session()
+    earlier = {path: next(versions(spark, path), None) for path in (f"{args.out}/{name}" for name in REPORTS)}
+    result = args.run(spark, args)
     result.select(*[name for name, kind in result.dtypes if not kind.startswith(("array", "struct"))]).show(10, False)
+    for path, version in earlier.items():
+        if next(versions(spark, path), None) != version:
+            for reason, n in sorted(count_by(read_table(spark, path), ["reason"]).collect()):
+                print(f"{path}: {n} {reason}")

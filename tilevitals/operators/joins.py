@@ -29,7 +29,18 @@ def _max_broadcast_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a checkpointed table of a few narrow columns has few enough rows to be broadcast.
+
+    If not, its joins will shuffle, and the session is told to split their hot keys.
+    """
+    if keys.count() <= _max_broadcast_rows(keys):
+        return True
+    set_defaults(keys.sparkSession, ALWAYS_SPLIT_HOT_KEYS)
+    return False
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Compute a table of a few narrow columns once, and mark it for broadcast only if its count allows.
 
     Left to itself, Spark learns the size of a computed table only after it has started to shuffle the
@@ -37,10 +48,7 @@ def broadcast_if_small(keys: DataFrame) -> tuple[DataFrame, bool]:
     grouping; the checkpoint ends that partitioning.
     """
     keys = checkpoint(keys)
-    if keys.count() <= _max_broadcast_rows(keys):
-        return F.broadcast(keys), True
-    set_defaults(keys.sparkSession, ALWAYS_SPLIT_HOT_KEYS)
-    return keys, False
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
 def keep_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -80,8 +88,8 @@ def lookup(
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
     on = [key] if isinstance(key, str) else list(key)
     added = [name for name in table.columns if name not in on]
-    table, _ = broadcast_if_small(table)
-    joined = df.join(table.withColumn("_found", F.lit(True)), on, "inner" if on_missing == "drop" else "left")
+    table = broadcast_if_small(table).withColumn("_found", F.lit(True))
+    joined = df.join(table, on, "inner" if on_missing == "drop" else "left")
     if on_missing == "error":
         message = F.concat_ws(" ", F.lit(f"No {', '.join(added)} for"), *on)
         joined = joined.where(F.assert_true(F.isnotnull("_found"), message).isNull())
@@ -127,8 +135,7 @@ def attach_features(
 
 def keep_top_group(df: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows of the largest `group` within each `by`, such as each country's busiest year."""
-    top, _ = broadcast_if_small(top_group(df, group, by))
-    return keep_keys(df, top, [*by, group])
+    return keep_keys(df, broadcast_if_small(top_group(df, group, by)), [*by, group])
 
 
 def align_by_rank(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilevitals.functions.numeric import nan_to_null
@@ -49,23 +49,23 @@ def value_range(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _class_counts(df: DataFrame, label: str, by: Sequence[str], count: str | None = None) -> DataFrame:
+    """Each class's `n`, with its group's `n_classes` and `total`. A group gathers one count per class."""
+    groups = count_by(df, [*by, label], count).groupBy(*by)
+    gathered = groups.agg(F.collect_list(F.struct(label, "n")).alias("classes"), F.sum("n").alias("total"))
+    return gathered.select(*by, F.inline("classes"), F.size("classes").alias("n_classes"), "total")
+
+
 def label_distribution(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count `n` and `share` of each class that occurs. The window sees one row per class."""
-    counts = count_by(df, [*by, label])
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*by)))
+    """Count `n` and `share` of each class that occurs."""
+    return _class_counts(df, label, by).select(*by, label, "n", (F.col("n") / F.col("total")).alias("share"))
 
 
 def class_weights(df: DataFrame, label: str, by: Sequence[str] = (), count: str | None = None) -> DataFrame:
     """Weights against imbalance: `complement_weight` is 1 − share, `balanced_weight` 1 / (classes · share)."""
-    classes, n = Window.partitionBy(*by), F.col("n")
-    total, n_classes = F.sum(n).over(classes), F.count("*").over(classes)
-    return count_by(df, [*by, label], count).withColumns(
-        {
-            "n_classes": n_classes.cast("int"),
-            "complement_weight": 1 - n / total,
-            "balanced_weight": total / (n_classes * n),
-        }
-    )
+    n, total = F.col("n"), F.col("total")
+    weights = {"complement_weight": 1 - n / total, "balanced_weight": total / (F.col("n_classes") * n)}
+    return _class_counts(df, label, by, count).withColumns(weights).drop("total")
 
 
 def approx_distinct_by_scope(df: DataFrame, column: str, country: str, by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from tilevitals.plans.tiles import cohort_images
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import Decoder, list_images, read_images, readable_images, write_images
 from tilevitals.sources.keyed_table import KeyedTable
-from tilevitals.sources.scratch import repacked
+from tilevitals.sources.scratch import checkpoint, repacked
 from tilevitals.sources.store import write_screened, write_table
 
 
@@ -49,14 +49,14 @@ def export_by_class(survey: DataFrame, images: Source, out: str, target: Target
     """
     spark = survey.sparkSession
     named = lookup(list_images(spark, images), target.labels(survey), "dhsid")
-    labels, _ = broadcast_if_small(named.select("file_name", "label").dropna())
+    labels = checkpoint(named.select("file_name", "label").dropna())
     classes = KeyedTable(spark, f"{out}/_classes", labels.schema, ["file_name"])
     if classes.last_merge() >= 0:
         earlier = classes.read().withColumnRenamed("label", "earlier").join(labels, "file_name")
         if moved := earlier.where(F.col("earlier") != F.col("label")).first():
             raise ValueError(f"{moved.file_name} lies in {out} as class {moved.earlier}; export to a new folder")
     classes.insert_missing(labels)
-    samples = readable_images(spark, images).drop("dhsid").join(labels, "file_name")
+    samples = readable_images(spark, images).drop("dhsid").join(broadcast_if_small(labels), "file_name")
     placed = samples.withColumn("out_path", F.format_string("class_%d/%s", "label", "file_name"))
     return write_table(repacked(write_images(placed, out, f"{out}/_staging")), f"{out}/_manifest")
 

@@ -14,7 +14,7 @@ from tilevitals.models.backbones import Backbone, run_backbone
 from tilevitals.models.network import Model
 from tilevitals.models.scoring import embed, score, score_models
 from tilevitals.operators.evaluation import confusion_matrix, cross_entropy, first_best, with_accuracy
-from tilevitals.operators.joins import attach_features, attach_labels, broadcast_if_small, drop_keys
+from tilevitals.operators.joins import attach_features, attach_labels, drop_keys, fits_broadcast
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.tiles import RECORD_ORDER, newest_per_cluster
 from tilevitals.sources.files import Source
@@ -54,8 +54,8 @@ def embed_images(spark: SparkSession, images: Source, model: Model, out: str) ->
     table = KeyedTable(spark, f"{out}/embeddings", StructType.fromDDL(EMBEDDING_SCHEMA), ["file_name"])
     pending = readable_images(spark, images)
     if table.last_merge() >= 0:
-        known, few = broadcast_if_small(table.read().select("file_name"))
-        pending = drop_keys(pending, known, ["file_name"]) if few else pending
+        known = checkpoint(table.read().select("file_name"))
+        pending = drop_keys(pending, F.broadcast(known), ["file_name"]) if fits_broadcast(known) else pending
     table.insert_missing(embed(pending, model))
     return table.read()
 

@@ -52,7 +52,7 @@ def _once(rows: DataFrame, *columns: str | Column) -> DataFrame:
 
 def _latest(rows: DataFrame) -> DataFrame:
     """The rows of each run's last evaluation."""
-    last, _ = broadcast_if_small(rows.groupBy("run").agg(F.max("eval_no").alias("eval_no")))
+    last = broadcast_if_small(rows.groupBy("run").agg(F.max("eval_no").alias("eval_no")))
     return keep_keys(rows, last, EVALUATION)
 
 

@@ -18,7 +18,6 @@ DELIVERY_ORDER = {"modified_at": "timestamp_ntz", "path": "string", "line_no": "
 def ingest_survey(spark: SparkSession, deliveries: Source, out: str) -> DataFrame:
     """Store the deliveries' accepted lines as `survey_lines` and the rejected ones as `quarantine`."""
     lines = read_survey_lines(spark, deliveries)
-    lines = lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     columns, origin = [*DELIVERY_ORDER, *SURVEY_TYPES], ["path", "line_no", "line"]
     return write_screened(lines, f"{out}/survey_lines", columns, f"{out}/quarantine", origin)
 

@@ -13,7 +13,7 @@ from tilevitals.defaults import BMI, TILE_SIDE
 from tilevitals.functions.columns import first_match
 from tilevitals.functions.keys import image_name, key_country, key_year, survey_folder
 from tilevitals.functions.vectors import is_complete
-from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys, lookup, vocabulary
+from tilevitals.operators.joins import drop_keys, fits_broadcast, keep_keys, keep_likely_keys, lookup, vocabulary
 from tilevitals.operators.ordering import dedupe_by_key
 from tilevitals.operators.profiles import distinct_values
 from tilevitals.plans.cohort import select_cohort
@@ -88,10 +88,10 @@ def newest_per_cluster(records: DataFrame, report_path: str) -> DataFrame:
     contenders, record = usable.select("dhsid", *RECORD_ORDER), ["path", "record_no"]
     winners = dedupe_by_key(contenders, ["dhsid"], RECORD_ORDER).select("path", F.col("record_no").alias("winner"))
     beaten = lookup(contenders, winners, "path").where(~F.col("record_no").eqNullSafe(F.col("winner")))
-    losers, _ = broadcast_if_small(beaten.select(*record, "winner"))
+    losers = checkpoint(beaten.select(*record, "winner"))
     superseded = losers.where(F.col("winner").isNull()).select("path", F.lit("superseded")).distinct()
     write_table(unusable_files(records).union(superseded), report_path)
-    return drop_keys(usable, losers, record)
+    return drop_keys(usable, F.broadcast(losers) if fits_broadcast(losers) else losers, record)
 
 
 def cohort_images(survey: DataFrame, tiles: Source, out: str, side: int = TILE_SIDE, outcome: str = BMI) -> DataFrame:
@@ -101,11 +101,13 @@ def cohort_images(survey: DataFrame, tiles: Source, out: str, side: int = TILE_S
     image are stored as `skipped`. If the cohort's keys are too many to broadcast, the exact join with
     them waits until after the conversion, when the data is a quarter of the size.
     """
-    keys, few = broadcast_if_small(distinct_values(select_cohort(survey, outcome), ["dhsid"]))
+    keys = checkpoint(distinct_values(select_cohort(survey, outcome), ["dhsid"]))
     files = list_tiles(survey.sparkSession, tiles, _cohort_folders(keys))
-    records = read_tile_images((keep_keys if few else keep_likely_keys)(files, keys, ["dhsid"]), side)
-    records = records.select("dhsid", *RECORD_ORDER, "reason", "image")
-    records = stage(records if few else lookup(records, keys, "dhsid", on_missing="drop"))
+    if fits_broadcast(keys):
+        records = read_tile_images(keep_keys(files, F.broadcast(keys), ["dhsid"]), side)
+    else:
+        records = keep_keys(read_tile_images(keep_likely_keys(files, keys, ["dhsid"]), side), keys, ["dhsid"])
+    records = stage(records.select("dhsid", *RECORD_ORDER, "reason", "image"))
     return newest_per_cluster(records, f"{out}/skipped").select("dhsid", "path", "image")
 
 

@@ -84,9 +84,8 @@ def read_keyed_features(spark: SparkSession, source: Source, n_features: int = N
     vector = F.slice("fields", F.col("header.first"), n_features).try_cast("array<double>")
     rows = lines.withColumn("fields", raw_fields("line")).select(
         "path",
-        "modified_at",
         "line_no",
         F.nullif(unquoted(F.get("fields", F.col("header.key"))), F.lit("")).alias("dhsid"),
         F.when(F.size("fields") == F.col("header.width"), vector).alias("features"),
     )
-    return stage(with_row_id(rows, source))
+    return stage(with_row_id(rows, source).select("row_id", "dhsid", "features"))

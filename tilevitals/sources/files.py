@@ -111,12 +111,11 @@ def read_lines(
 
 
 def with_row_id(lines: DataFrame, source: Source) -> DataFrame:
-    """Replace a line's `modified_at`, `path` and `line_no` by one `row_id` that ascends in that order."""
+    """Add a `row_id` that ascends with `modified_at`, `path` and `line_no`. Only the files are sorted for it."""
     file = ["modified_at", "path"]
-    numbers, _ = broadcast_if_small(with_position(read_files(lines.sparkSession, source).select(*file), file))
+    numbers = broadcast_if_small(with_position(read_files(lines.sparkSession, source).select(*file), file))
     row_id = F.shiftleft("position", 31) + F.col("line_no")
-    others = lines.drop(*file, "line_no").columns
-    return lines.join(numbers.drop("modified_at"), "path").select(row_id.alias("row_id"), *others)
+    return lines.join(numbers.drop("modified_at"), "path").select(row_id.alias("row_id"), *lines.columns)
 
 
 def _folder_lines(root: Location, describe_header: Callable[[Column], Column]) -> DataFrame:

@@ -1,13 +1,15 @@
 """Image folders: one `<dhsid>.npy` array of height × width × 3 unsigned bytes per file."""
 
+import hashlib
 import io
 import posixpath
-import uuid
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,6 +134,23 @@ def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
+    with system.open_output_stream(path, compression=None) as stream:
+        stream.write(content)
+
+
+def _put_by_renaming(system: fs.FileSystem, path: str, content: bytes, staging: str) -> None:
+    """The draft's name follows from the path, so a rerun takes over the draft that a stop left behind.
+
+    A superseded task that is still running may use the same name; the size shows whether it interfered.
+    """
+    draft = posixpath.join(staging, f"{hashlib.sha256(path.encode()).hexdigest()}-{TaskContext.get().attemptNumber()}")
+    _put(system, draft, content)
+    system.move(draft, path)
+    if system.get_file_info(path).size != len(content):
+        raise OSError(f"Another task was writing {path} at the same time")
+
+
 def write_images(images: DataFrame, folder: str, staging: str) -> DataFrame:
     """Write each `image` as an NPY file at its `out_path` below `folder` when the result is computed.
 
@@ -142,21 +161,17 @@ def write_images(images: DataFrame, folder: str, staging: str) -> DataFrame:
     addresses = [Location(images.sparkSession, path).qualified() for path in (folder, staging)]
 
     def write(files: pa.StructArray) -> list[pa.Array]:
-        (system, root), (_, unfinished) = map(_open_folder, addresses)
-        needs_rename = system.type_name in ("local", "hdfs")
-        targets = [posixpath.join(root, name) for name in files.field("out_path").to_pylist()]
-        if needs_rename:
-            for parent in {unfinished, *map(posixpath.dirname, targets)}:
+        (system, root), (_, drafts) = map(_open_folder, addresses)
+        targets, put = [posixpath.join(root, name) for name in files.field("out_path").to_pylist()], _put
+        if system.type_name in ("local", "hdfs"):
+            put = partial(_put_by_renaming, staging=drafts)
+            for parent in {drafts, *map(posixpath.dirname, targets)}:
                 system.create_dir(parent)
         pictures = to_pictures(files.field("image"))
         for target, picture in zip(targets, pictures):
             encoded = io.BytesIO()
             np.save(encoded, picture)
-            path = posixpath.join(unfinished, uuid.uuid4().hex) if needs_rename else target
-            with system.open_output_stream(path, compression=None) as stream:
-                stream.write(encoded.getbuffer())
-            if needs_rename:
-                system.move(path, target)
+            put(system, target, encoded.getvalue())
         sums = pa.array([int(picture.sum()) for picture in pictures], pa.int64())
         return [files.field("image").field("height"), files.field("image").field("width"), sums]
 

@@ -68,7 +68,7 @@ class KeyedTable:
         sides = rows.select(*key, F.lit(True).alias("new")).union(before.select(*key, F.lit(False)))
         touched = sides.groupBy(*key).agg(F.bool_or("new").alias("offered"), F.bool_and("new").alias("new"))
         action = F.when(F.col("new"), "inserted").otherwise(matched).alias("action")
-        actions, _ = broadcast_if_small(touched.where("offered").select(*key, action))
+        actions = broadcast_if_small(touched.where("offered").select(*key, action))
         return self.read().join(actions, key, "left").fillna("kept", ["action"])
 
     def insert_missing(self, rows: DataFrame) -> None:
@@ -96,7 +96,7 @@ class KeyedTable:
         offered = rows.select(*key, rank, F.lit(False).alias("stored"))
         stored = keep_likely_keys(self._scan(self._parts()), rows, key).select(*key, rank, F.lit(True))
         best = dedupe_by_key(offered.union(stored), key, ["_rank", "stored"])
-        winners, _ = broadcast_if_small(best.where(~F.col("stored")))
+        winners = broadcast_if_small(best.where(~F.col("stored")))
         return keep_keys(rows.select("*", rank), winners, [*key, "_rank"])
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:

@@ -9,7 +9,7 @@ from tilevitals.functions.columns import first_match, let, literal_array
 from tilevitals.functions.csv import has_unclosed_quote, header_names, raw_fields, unquoted
 from tilevitals.functions.numeric import parse_decimal
 from tilevitals.sources.files import Source, read_lines, with_row_id
-from tilevitals.sources.scratch import stage
+from tilevitals.sources.store import write_screened
 
 # The header names of a delivery and their types. Columns are these names in lower case.
 HEADERS = {
@@ -34,7 +34,7 @@ def _typed(text: Column, kind: str) -> Column:
 
 
 def read_survey_lines(spark: SparkSession, source: Source, extra_numbers: Sequence[str] = ()) -> DataFrame:
-    """Every line of the survey deliveries with its typed columns, and a `reason` if it is rejected.
+    """Every line of the survey deliveries with its typed columns, and if it is rejected its text and a `reason`.
 
     Each file has its own header. Absent columns are null. Further ones, such as saved row indices, are
     dropped unless their header names are listed in `extra_numbers`.
@@ -61,10 +61,17 @@ def read_survey_lines(spark: SparkSession, source: Source, extra_numbers: Sequen
         for name, kind in types.items()
         if kind != "string"
     ]
-    return lines.select("path", "modified_at", "line_no", "line", *types, first_match(faults).alias("reason"))
+    line = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+    judged = lines.withColumn("reason", first_match(faults))
+    return judged.select("path", "modified_at", "line_no", line, *types, "reason")
 
 
-def read_survey(spark: SparkSession, source: Source, extra_numbers: Sequence[str] = ()) -> DataFrame:
-    """The survey sheet that the jobs take, parsed once: accepted lines with a `row_id`, later ones greater."""
-    lines = stage(with_row_id(read_survey_lines(spark, source, extra_numbers).drop("line"), source))
-    return lines.where(F.col("reason").isNull()).drop("reason")
+def read_survey(spark: SparkSession, source: Source, out: str, extra_numbers: Sequence[str] = ()) -> DataFrame:
+    """The survey sheet that the jobs take: accepted lines with a `row_id`, later ones greater.
+
+    It is parsed once and stored below `out` as `survey`, and the rejected lines as `rejected_lines`.
+    """
+    lines = with_row_id(read_survey_lines(spark, source, extra_numbers), source)
+    origin = ["path", "line_no", "line"]
+    columns = lines.drop("modified_at", *origin, "reason").columns
+    return write_screened(lines, f"{out}/survey", columns, f"{out}/rejected_lines", origin)
