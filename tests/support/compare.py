@@ -50,7 +50,7 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.register(name, pq.read_table(Path(data_dir) / f"{name}.parquet"))
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
         assert df.columns == result.columns
         assert_rows(df, result.fetchall())

@@ -1,4 +1,8 @@
-"""The DuckDB statements that lie beside the queries."""
+"""The DuckDB statements that lie beside the queries.
+
+They detect NaN only with `isnan` or `isfinite`: DuckDB simplifies comparisons by Parquet's column statistics,
+which leave NaN out.
+"""
 
 from pathlib import Path
 from string import Template

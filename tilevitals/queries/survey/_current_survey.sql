@@ -1,6 +1,6 @@
 -- Each cluster's last survey row, with its BMI class.
 SELECT *,
-       CASE WHEN mean_bmi <= 19.9 THEN 0 WHEN mean_bmi <= 24.9 THEN 1 WHEN NOT isnan(mean_bmi) THEN 2 END AS bmi_class
+       if(isnan(mean_bmi), NULL, (mean_bmi > 19.9)::INT + (mean_bmi > 24.9)::INT) AS bmi_class
 FROM survey_clusters
 WHERE dhsid IS NOT NULL
 QUALIFY row_id = max(row_id) OVER (PARTITION BY dhsid)

@@ -2,7 +2,6 @@
 SELECT *,
        nullif(regexp_extract(dhsid, '^[A-Za-z]{2}'), '') AS country,
        nullif(regexp_extract(dhsid, '[0-9]{4}'), '') AS year,
-       CASE WHEN under5_mortality_rate <= 16.6 THEN 0
-            WHEN under5_mortality_rate <= 33.2 THEN 1
-            WHEN NOT isnan(under5_mortality_rate) THEN 2 END AS mortality_class
+       if(isnan(under5_mortality_rate), NULL, (under5_mortality_rate > 16.6)::INT + (under5_mortality_rate > 33.2)::INT)
+           AS mortality_class
 FROM survey_clusters

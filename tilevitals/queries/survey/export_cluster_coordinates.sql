@@ -1,5 +1,5 @@
 SELECT row_id,
-       round_even(nullif(latnum, 'NaN') * 1000, 0) / 1000 AS latnum,
-       round_even(nullif(longnum, 'NaN') * 1000, 0) / 1000 AS longnum,
+       round_even(if(isnan(latnum), NULL, latnum) * 1000, 0) / 1000 AS latnum,
+       round_even(if(isnan(longnum), NULL, longnum) * 1000, 0) / 1000 AS longnum,
        dhsid
 FROM survey_clusters

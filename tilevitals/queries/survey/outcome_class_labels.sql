@@ -1,6 +1,7 @@
 WITH clusters AS (
     SELECT dhsid, bmi_class, mortality_class,
-           nullif(mean_bmi, 'NaN') AS bmi, nullif(under5_mortality_rate, 'NaN') AS mortality
+           if(isnan(mean_bmi), NULL, mean_bmi) AS bmi,
+           if(isnan(under5_mortality_rate), NULL, under5_mortality_rate) AS mortality
     FROM $_current_survey JOIN (SELECT row_id, mortality_class FROM $_keyed_survey) USING (row_id)
 ), ranked AS (
     SELECT *,

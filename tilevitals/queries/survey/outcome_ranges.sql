@@ -1,7 +1,8 @@
 WITH measurements AS (
     SELECT country,
            unnest(['mean_bmi', 'median_bmi', 'under5_mortality_rate', 'fully_vaccinated_children_rate']) AS outcome,
-           nullif(unnest([mean_bmi, median_bmi, under5_mortality_rate, fully_vaccinated_children_rate]), 'NaN') AS x
+           unnest([mean_bmi, median_bmi, under5_mortality_rate, fully_vaccinated_children_rate]) AS stored,
+           if(isnan(stored), NULL, stored) AS x
     FROM $_keyed_survey
 ), scoped AS (
     SELECT country AS scope, outcome, x FROM measurements WHERE country IS NOT NULL
