@@ -153,6 +153,16 @@ def test_an_experiment_stores_its_reports_and_never_sees_validation_rows(spark,
     assert evaluations[-1].matrix == [[cells[label, prediction] for prediction in range(3)] for label in range(3)]
 
 
+def test_a_baseline_is_saved_with_its_objective(spark, inputs, awkward_dir, out):
+    vectors = table(spark, awkward_dir, "location_features")
+    results = baselines.fit_feature_classifier(inputs[1], vectors, out, n_features=N_FEATURES).collect()
+    counts = Counter(row.label for row in results)
+    loss = sum(-math.log(row[f"p_{row.label}"]) * len(results) / (3 * counts[row.label]) for row in results)
+    penalty = (load_model(spark, f"{out}/model").weights["fc.weight"] ** 2).sum() / 2
+    notes = model_notes(spark, f"{out}/model")
+    assert notes["converged"] and notes["objective"] == pytest.approx(loss + penalty)
+
+
 def test_files_that_a_stored_split_lacks_are_left_out(spark, inputs, awkward_dir, out):
     (files, sheet), experiment = inputs, Experiment(target=Target(n_classes=None), preparation=STRETCHED)
     first = rows(run_image_experiment(files.where(F.length("file_name") == 18), sheet, out, experiment))

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force as plain
+from tests.support.builders import day, frame
 from tests.support.compare import assert_rows, records, rows
 from tilevitals.operators.splits import holdout_split, saved_split
+from tilevitals.plans.datasets import reuse_split
 from tilevitals.queries import datasets
+from tilevitals.sources.store import read_table
 
 
 def keys(spark, n):
@@ -59,6 +62,15 @@ def test_a_stored_split_outlasts_new_files_and_seeds(spark, data_dir):
     }
 
 
+def test_files_that_arrive_after_the_split_are_reported(spark, out):
+    files = frame(spark, "image_files", [(f"{number}.npy", day(1), b"") for number in range(9)])
+    reuse_split(spark, files.where("file_name < '8'"), out)
+    stored = sorted(Path(out, "split").rglob("*"))
+    reuse_split(spark, files, out, seed=1)
+    assert_rows(read_table(spark, f"{out}/unassigned"), [("8.npy",)])
+    assert sorted(Path(out, "split").rglob("*")) == stored
+
+
 def test_epochs_reshuffle_training_files_only(spark, data_dir):
     split = sorted(rows(datasets.holdout_split(spark, data_dir)), key=lambda row: row[1])
     orders = defaultdict(list)

@@ -1,5 +1,6 @@
 """Streams give the same table whatever the order and batching of their input, also across stops."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support import brute_force as plain
 from tests.support.awkward_tables import key
-from tests.support.builders import tile
+from tests.support.builders import day, tile
 from tests.support.compare import assert_rows, records, rows
 from tilevitals.queries.tables import LINEAR, SCHEMAS, TILE_SIDE, stored_model, table_stream
 from tilevitals.sources.files import stream_files
@@ -65,12 +66,14 @@ def test_every_arriving_image_is_scored_or_quarantined_once(spark, awkward_dir,
     assert_rows(KeyedTable.open(spark, str(tmp_path / "pieces" / "quarantine")).read().select("file_name"), others)
 
 
-def test_tiles_are_picked_up_from_a_folder(spark, tmp_path, out):
+def test_tiles_are_picked_up_from_a_folder_however_old(spark, tmp_path, out):
     folder = tmp_path / "tiles" / "XA2016_2016"
     folder.mkdir(parents=True)
     assert_rows(convert_tiles(stream_files(spark, str(folder.parent)), out).result(), [])
-    (folder / "XA2016_2016_1.tfrecord").write_bytes(tile(key(1)))
     (folder / "XA2016_2016_2.tfrecord").write_bytes(tile(key(2), RED=None))
+    convert_tiles(stream_files(spark, str(folder.parent)), out).result()
+    (folder / "XA2016_2016_1.tfrecord").write_bytes(tile(key(1)))
+    os.utime(folder / "XA2016_2016_1.tfrecord", (0, day(1).timestamp()))
     images = convert_tiles(stream_files(spark, str(folder.parent)), out).result()
     assert_rows(images.select("dhsid", "path"), [(key(1), "XA2016_2016/XA2016_2016_1.tfrecord")])
     quarantine = KeyedTable.open(spark, f"{out}/quarantine").read()

@@ -39,6 +39,16 @@ def _slide(maps: np.ndarray, kernels: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _slide_back(slope: np.ndarray, kernels: np.ndarray) -> np.ndarray:
+    """Hand each output pixel's gradient to the nine input pixels that it was made from."""
+    n, height, width, n_out = slope.shape
+    padded = np.zeros((n, height + 2, width + 2, kernels.shape[1]), slope.dtype)
+    flat, taps = slope.reshape(-1, n_out), np.ascontiguousarray(kernels.transpose(2, 3, 0, 1))
+    for y, x in product(range(3), repeat=2):
+        padded[:, y : y + height, x : x + width] += (flat @ taps[y, x]).reshape(n, height, width, -1)
+    return padded[:, 1:-1, 1:-1]
+
+
 class Pass:
     """Each layer returns its output and notes how to pass a gradient back. Maps have channels last.
 
@@ -97,7 +107,7 @@ class Pass:
                 by_kernel = sum(slope[strip].reshape(len(patches), -1).T @ patches for strip, patches in _patches(maps))
                 gradients[f"{name}.weight"] = by_kernel.reshape(len(kernels), 3, 3, -1).transpose(0, 3, 1, 2)
                 gradients[f"{name}.bias"] = np.einsum("nyxc->c", slope)
-            return _slide(slope, kernels.swapaxes(0, 1)[:, :, ::-1, ::-1])
+            return _slide_back(slope, kernels)
 
         self._way_back.append(back)
         sums = _slide(maps, kernels)

@@ -101,12 +101,14 @@ def _principal_axes(df: DataFrame, width: int) -> np.ndarray:
     """Orthonormal columns along which the inputs are uncorrelated.
 
     MLlib scales every input to unit variance, which would blow up the penalty on an axis with next to
-    none. Such axes, where the penalty outweighs the data anyway, are mixed until they vary alike.
+    none. Such weak axes, where the penalty outweighs the data anyway, are therefore mixed at random, and
+    each result gets an equal share of the last strong axis as a floor under its variance.
     """
     n, _, covariance = moments(df, F.col("inputs"), width)
     variances, axes = np.linalg.eigh(covariance)
-    weak = min(width, np.count_nonzero(n * variances < 1) + 1)
-    axes[:, :weak] @= np.linalg.qr(np.random.default_rng(0).standard_normal((weak, weak))).Q
+    mixed = min(width, np.count_nonzero(n * variances < 1) + 1)
+    shares = np.c_[np.ones(mixed), np.random.default_rng(0).standard_normal((mixed, mixed - 1))]
+    axes[:, :mixed] @= np.linalg.qr(shares).Q.T[::-1]
     return axes
 
 

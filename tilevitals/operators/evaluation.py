@@ -124,7 +124,7 @@ def regression_scores(
 
 
 def first_best(scores: Mapping[str, float | None]) -> str:
-    """The first name with the greatest score. A missing score beats none."""
+    """The first name with the greatest score. A missing score counts as 0."""
     top = max(value or 0 for value in scores.values())
     return next(name for name, value in scores.items() if top - (value or 0) <= SCORE_TOLERANCE)
 
@@ -151,7 +151,8 @@ def with_improvement(
     rows = with_running(checkpoint(evaluations), by, "eval_no", combine, {"previous_best": metric}, inclusive=False)
     value, previous = F.col(metric), F.col("previous_best")
     if mode == "max":
-        rows, better = rows.withColumn("previous_best", F.greatest(previous, F.lit(0.0))), value - previous > tolerance
+        rows = rows.withColumn("previous_best", F.greatest(previous, F.lit(0.0)))
+        better = value - previous > tolerance
     else:
         better = previous.isNull() | (previous - value > tolerance)
     return rows.withColumn("improved", value.isNotNull() & better)

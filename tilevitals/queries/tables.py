@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tilevitals.models.checkpoints import read_checkpoint
 from tilevitals.models.network import Model, Network
 from tilevitals.operators.tensors import Preparation
+from tilevitals.sources.files import KEEP_LATE_FILES
 from tilevitals.sources.filesystem import Location
 from tilevitals.sources.survey import SURVEY_TYPES
 
@@ -48,7 +49,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream. Spark streams from a folder or a pattern, so a single file is given as a pattern."""
     path = f"{data_dir}/{name}.parquet"
     source = path if Location(spark, path).is_folder() else f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(source)
+    reader = spark.readStream.options(maxBytesPerTrigger=MICRO_BATCH_BYTES, **KEEP_LATE_FILES)
+    return reader.schema(SCHEMAS[name]).parquet(source)
 
 
 def csv_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -28,6 +28,9 @@ FOLDER_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# By default a stream passes over files that are a week older than the newest one it has seen.
+KEEP_LATE_FILES = {"maxFileAge": "36500d"}
+
 
 def _relative(path: Column, root: Location) -> Column:
     """A path below the root folder, or the file's name if the root is that file."""
@@ -74,7 +77,8 @@ def read_files(spark: SparkSession, source: Source, folders: Sequence[str] | Non
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The files that land in a folder, as a streaming file table. `options` go to Spark's file source."""
-    files = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **FOLDER_OPTIONS, **options)
+    options = FOLDER_OPTIONS | KEEP_LATE_FILES | options
+    files = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options)
     return _from_binary_files(files, Location(spark, folder))
 
 
@@ -121,19 +125,21 @@ def with_row_id(lines: DataFrame, source: Source) -> DataFrame:
 def _folder_lines(root: Location, describe_header: Callable[[Column], Column]) -> DataFrame:
     """Read text block by block, so that a file of any size is spread over many tasks.
 
-    A first pass counts each block's lines. The table of blocks, a row per 128 MB of text, then tells the
-    second pass where each block's numbers start. Both passes scan the same splits in the same order.
+    Each line gets a serial number, and a table with one row per block says how to shift it to a line
+    number. The lines are staged first, because Spark may cut the blocks differently on a second scan if
+    executors have come or gone.
     """
     text = root.spark.read.load(root.path, "text", lineSep="\n", **FOLDER_OPTIONS)
     address = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    lines = text.select(
-        _relative(F.url_decode(address), root).alias("path"),
-        _in_utc("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
-        .otherwise(F.col("value"))
-        .alias("line"),
+    length = F.length("value") - F.col("value").endswith("\r").cast("int")
+    lines = stage(
+        text.select(
+            _relative(F.url_decode(address), root).alias("path"),
+            _in_utc("_metadata.file_modification_time").alias("modified_at"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.left("value", length).alias("line"),
+        )
     )
     blocks = lines.groupBy("path", "block").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
     so_far = Window.partitionBy("path").orderBy("block")

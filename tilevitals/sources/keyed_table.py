@@ -88,6 +88,8 @@ class KeyedTable:
         return list(changes)
 
     def _scan(self, parts: Sequence[Version]) -> DataFrame:
+        if not parts:
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
         return self.spark.read.schema(self.schema).parquet(*[part.folder.path for part in parts])
 
     def _prevailing(self, rows: DataFrame) -> DataFrame:

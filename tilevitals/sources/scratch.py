@@ -13,13 +13,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may go without the setting."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session on one machine may go without the setting. It gets a temporary folder for its lifetime.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tilevitals-")
+        Location(spark, folder).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

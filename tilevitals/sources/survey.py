@@ -47,17 +47,17 @@ def read_survey_lines(spark: SparkSession, source: Source, extra_numbers: Sequen
         return F.struct(F.size(names).alias("width"), places.cast("array<int>").alias("places"))
 
     lines = read_lines(spark, source, lambda header: let(header_names(header), layout))
-    places = F.col("header.places")
-    texts = {f"{name}_text": unquoted(F.get("fields", places[number])) for number, name in enumerate(types)}
-    lines = lines.withColumn("fields", raw_fields("line")).withColumns(texts)
-    lines = lines.withColumns({name: _typed(F.col(f"{name}_text"), kind) for name, kind in types.items()})
+    texts = F.transform("header.places", lambda place: unquoted(F.get("fields", place)))
+    lines = lines.withColumn("fields", raw_fields("line")).withColumn("texts", texts)
+    text = {name: F.get("texts", number) for number, name in enumerate(types)}
+    lines = lines.withColumns({name: _typed(text[name], kind) for name, kind in types.items()})
     faults = [
         (has_unclosed_quote("line"), "unclosed_quote"),
         (F.size("fields") != F.col("header.width"), "field_count"),
         (F.isnull("dhsid"), "no_key"),
     ]
     faults += [
-        (F.isnull(name) & ~F.col(f"{name}_text").isin(*MISSING_NUMBERS), f"bad_{name}")
+        (F.isnull(name) & ~text[name].isin(*MISSING_NUMBERS), f"bad_{name}")
         for name, kind in types.items()
         if kind != "string"
     ]
