@@ -54,6 +54,8 @@ def test_from_tiles_to_explanations(run):
     assert_rows(scored.select("dhsid", "logits"), rows(trained.select("dhsid", "logits")))
     assert len(run(f"saliency {images} --saved-model @experiment/model", "saliency").first().saliency) == 16
     assert run(f"capture {images} --backbone @toy.onnx --input-side 5", "outputs").count() == N_CLUSTERS
+    head = "--embeddings @capture/outputs --embedding-width 75 --model head --classes 1 --epochs 1"
+    assert run(f"experiment --survey @survey.csv {head}", "evaluations").first().n == N_CLUSTERS * 15 // 100
     assert run(f"overlays {images} --captured @capture/outputs", "overlays").count() == N_CLUSTERS
 
 

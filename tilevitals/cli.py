@@ -35,7 +35,7 @@ OPTIONS = {
     "out": {"help": "folder for the job's outputs"},
     "survey": {"help": "survey CSV file, folder of deliveries, or table"},
     "tiles": {"help": "folder with one subfolder of TFRecord files per survey, or its file table"},
-    "images": {"help": "folder of <dhsid>.npy files, or its file table"},
+    "images": {"help": "folder of <dhsid>.npy files, its file table, or a stored image table"},
     "embeddings": {"help": "table of file_name and embedding, to train on instead of images"},
     "captured": {"help": "the table `outputs` of the capture command"},
     "features": {"help": "keyed location-feature CSV, a table, or `keyed_features` of the key-features command"},
@@ -135,7 +135,8 @@ def _baselines(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score every image with a saved model."""
-    return inference.score_images(spark, _source(spark, args.images), load_model(spark, args.saved_model), args.out)
+    model, vectors = load_model(spark, args.saved_model), args.features and _features(spark, args)
+    return inference.score_images(spark, _source(spark, args.images), model, args.out, vectors)
 
 
 def _saliency(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -183,7 +184,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
         "n-features embedding-width epochs batch-size learning-rate seed",
     ),
     "baselines": (_baselines, "survey features", "split n-features"),
-    "score": (_score, "images saved-model", ""),
+    "score": (_score, "images saved-model", "features n-features"),
     "saliency": (_saliency, "images saved-model", ""),
     "capture": (_capture, "images backbone", "input-side crop"),
     "overlays": (_overlays, "images captured", ""),

@@ -49,10 +49,10 @@ def _slide_back(slope: np.ndarray, kernels: np.ndarray) -> np.ndarray:
     return padded[:, 1:-1, 1:-1]
 
 
-class Pass:
+class Tape:
     """Each layer returns its output and notes how to pass a gradient back. Maps have channels last.
 
-    With a random generator the pass trains: it drops values out, normalises by the batch's statistics
+    With a random generator the tape trains: it drops values out, normalises by the batch's statistics
     and, on the way back, fills `gradients`.
     """
 

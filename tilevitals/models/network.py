@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tilevitals.functions.keys import key_start
 from tilevitals.functions.vectors import assemble_features, is_complete, one_hot
 from tilevitals.kernels.arrays import to_matrix
-from tilevitals.kernels.layers import Pass, Weights
+from tilevitals.kernels.layers import Tape, Weights
 from tilevitals.operators.tensors import Preparation
 
 # Channels around the two convolutional blocks, the dropout after them, the length of a learned country
@@ -127,24 +127,24 @@ class Network:
             return to_matrix(source)
         return np.hstack([self.image.tensors(source.field("viewed")), to_matrix(source.field("vector"))])
 
-    def embed(self, inputs: np.ndarray, run: Pass) -> np.ndarray:
+    def embed(self, inputs: np.ndarray, tape: Tape) -> np.ndarray:
         """The values that enter the dense layers."""
         image, *others = np.split(inputs, np.cumsum(self.input_widths[:-1]), axis=1)
         if self.convolutional:
-            maps = run.to_maps(image, self.image.side)
+            maps = tape.to_maps(image, self.image.side)
             for block in range(1, len(CHANNELS)):
                 # Pooling commutes with the rectifier and leaves it a quarter of the values.
-                maps = run.relu(run.max_pool(run.convolve(run.normalise(maps, f"bn{block}"), f"conv{block}")))
-            image = run.flatten(maps)
-        return run.fuse(image, *others)
+                maps = tape.relu(tape.max_pool(tape.convolve(tape.normalise(maps, f"bn{block}"), f"conv{block}")))
+            image = tape.flatten(maps)
+        return tape.fuse(image, *others)
 
-    def forward(self, inputs: np.ndarray, run: Pass) -> np.ndarray:
-        values = self.embed(inputs, run)
-        values = run.dropout(values, DROPOUT) if self.convolutional else values
+    def forward(self, inputs: np.ndarray, tape: Tape) -> np.ndarray:
+        values = self.embed(inputs, tape)
+        values = tape.dropout(values, DROPOUT) if self.convolutional else values
         *hidden, last = self.dense_layers
         for layer in hidden:
-            values = run.relu(run.dense(values, layer))
-        return run.dense(values, last)
+            values = tape.relu(tape.dense(values, layer))
+        return tape.dense(values, last)
 
 
 @dataclass(frozen=True, eq=False)

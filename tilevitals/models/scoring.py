@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tilevitals.functions.vectors import first_largest
 from tilevitals.kernels.arrays import to_lists
-from tilevitals.kernels.layers import Pass
+from tilevitals.kernels.layers import Tape
 from tilevitals.models.network import MAX_PARAMETERS, Model, Network
 from tilevitals.operators.batches import map_column, rows_per_call
 
@@ -47,7 +47,7 @@ def score(df: DataFrame, model: Model) -> DataFrame:
     network, weights = model.network, df.sparkSession.sparkContext.broadcast(model.weights)
 
     def logits(inputs: np.ndarray) -> list[np.ndarray]:
-        return [network.forward(inputs, Pass(weights.value))]
+        return [network.forward(inputs, Tape(weights.value))]
 
     return _with_prediction(_map_inputs(df, network, logits, "logits array<double>"), network)
 
@@ -62,7 +62,7 @@ def score_models(df: DataFrame, models: Mapping[str | int, Model], name: str = "
     shared = df.sparkSession.sparkContext.broadcast([model.weights for model in models.values()])
 
     def logits(inputs: np.ndarray) -> list[np.ndarray]:
-        return [network.forward(inputs, Pass(weights)) for network, weights in zip(networks, shared.value)]
+        return [network.forward(inputs, Tape(weights)) for network, weights in zip(networks, shared.value)]
 
     columns = [f"_logits_{number}" for number in range(len(models))]
     wide = _map_inputs(df, networks[0], logits, ", ".join(f"{column} array<double>" for column in columns))
@@ -75,7 +75,7 @@ def embed(df: DataFrame, model: Model) -> DataFrame:
     network, weights = model.network, df.sparkSession.sparkContext.broadcast(model.weights)
 
     def embeddings(inputs: np.ndarray) -> list[np.ndarray]:
-        return [network.embed(inputs, Pass(weights.value))]
+        return [network.embed(inputs, Tape(weights.value))]
 
     return _map_inputs(df, network, embeddings, "embedding array<double>")
 
@@ -90,9 +90,9 @@ def input_saliency(df: DataFrame, model: Model) -> DataFrame:
         raise ValueError(f"{network.name} does not read images")
 
     def maps(inputs: np.ndarray) -> list[np.ndarray]:
-        run = Pass(weights.value)
-        top = network.forward(inputs, run).argmax(axis=1)
-        slopes = run.backward(np.eye(network.n_outputs)[top])
+        tape = Tape(weights.value)
+        top = network.forward(inputs, tape).argmax(axis=1)
+        slopes = tape.backward(np.eye(network.n_outputs)[top])
         return [top, np.abs(slopes).reshape(len(inputs), 3, -1).max(axis=1)]
 
     return _map_inputs(df, network, maps, "prediction int, saliency array<double>")

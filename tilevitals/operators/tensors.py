@@ -82,7 +82,7 @@ def to_tensors(images: DataFrame, preparation: Preparation) -> DataFrame:
     return map_column(images, preparation.source(), prepare, "tensor array<double>", max_rows, drop=["image"])
 
 
-def crop_chance(key: str, epoch: Column | int, seed: int) -> Column:
+def epoch_chance(key: str, epoch: Column | int, seed: int) -> Column:
     """What all random choices about one row in one epoch derive from."""
     return F.xxhash64(F.lit(seed), F.lit(epoch), key)
 
@@ -98,7 +98,7 @@ def augment_images(
     sized = images.withColumns({"_height": F.col("image.height"), "_width": F.col("image.width")})
 
     def view(epoch: Column) -> Column:
-        return random_view(F.col("_height"), F.col("_width"), side, crop_chance(key, epoch, seed))
+        return random_view(F.col("_height"), F.col("_width"), side, epoch_chance(key, epoch, seed))
 
     def prepare(viewed: pa.StructArray) -> list[pa.Array]:
         return [to_lists(preparation.tensors(viewed).astype(np.float32).reshape(len(viewed), epochs, -1))]

@@ -65,13 +65,12 @@ def score_embeddings(embeddings: DataFrame, features: DataFrame, heads: Sequence
 
     Pairs that cannot be scored are stored as `left_out`: `bad_embedding`, `unknown_country`, `no_features`.
     """
-    scored = [
-        score_inputs(read_embeddings(embeddings, head.network.embedding_width), head, features).withColumn(
-            "model", F.lit(head.network.name)
-        )
-        for head in heads
-    ]
-    results = reduce(DataFrame.unionByName, scored)
+
+    def scored(head: Model) -> DataFrame:
+        rows = read_embeddings(embeddings, head.network.embedding_width)
+        return score_inputs(rows, head, features).withColumn("model", F.lit(head.network.name))
+
+    results = reduce(DataFrame.unionByName, map(scored, heads))
     columns = ["file_name", "model", "logits", "prediction"]
     return write_screened(results, f"{out}/predictions", columns, f"{out}/left_out", ["file_name", "model"])
 

@@ -1,4 +1,7 @@
-"""Image folders: one `<dhsid>.npy` array of height × width × 3 unsigned bytes per file."""
+"""Image folders: one `<dhsid>.npy` array of height × width × 3 unsigned bytes per file.
+
+In place of a folder, every reader also takes a stored image table, with `dhsid` and `image`.
+"""
 
 import hashlib
 import io
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import first_match, let
 from tilevitals.functions.images import IMAGE_TYPE, make_image
-from tilevitals.functions.keys import key_from_image_name
+from tilevitals.functions.keys import image_name, key_from_image_name
 from tilevitals.kernels.arrays import to_images, to_pictures
 from tilevitals.operators.batches import map_column
 from tilevitals.sources.files import Source, read_files
@@ -23,8 +26,8 @@ from tilevitals.sources.filesystem import Location
 
 Decoder = Callable[[bytes], np.ndarray]
 
-# The NPY format: its first bytes, and the entries of the text header that follows.
-MAGIC = b"\x93NUMPY"
+# NPY format 1.0: its first bytes, and the entries of the text header that follows.
+MAGIC = b"\x93NUMPY\x01\x00"
 UNSIGNED_BYTES = r"""['"]descr['"]\s*:\s*['"][|<>=]?u1['"]"""
 STORAGE_ORDER = r"""['"]fortran_order['"]\s*:\s*(True|False)"""
 RGB_SHAPE = r"""['"]shape['"]\s*:\s*\(\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*3L?\s*,?\s*\)"""
@@ -32,8 +35,18 @@ RGB_SHAPE = r"""['"]shape['"]\s*:\s*\(\s*(\d+)L?\s*,\s*(\d+)L?\s*,\s*3L?\s*,?\s*
 IMAGES_PER_CALL = 64
 
 
+def _decoded(source: Source) -> DataFrame | None:
+    """The source's rows if it is an image table. One that is keyed by cluster gets the usual file names."""
+    if isinstance(source, str) or "image" not in source.columns:
+        return None
+    name = F.col("file_name") if "file_name" in source.columns else image_name("dhsid")
+    return source.select(name.alias("file_name"), "dhsid", "image")
+
+
 def list_images(spark: SparkSession, source: Source, suffix: str = ".npy") -> DataFrame:
     """`file_name` and `dhsid` of the files with the suffix. Their contents are not read."""
+    if (images := _decoded(source)) is not None:
+        return images.drop("image")
     files = read_files(spark, source).where(F.col("path").endswith(suffix))
     return files.select(F.col("path").alias("file_name"), key_from_image_name("path").alias("dhsid"))
 
@@ -44,6 +57,8 @@ def read_images(spark: SparkSession, source: Source, decoder: Decoder | None = N
     NPY files are read by Spark expressions alone. For another format pass its `suffix` and a `decoder`
     from bytes to a height × width × 3 array; a file on which it raises is only marked as unreadable.
     """
+    if (images := _decoded(source)) is not None:
+        return images.withColumn("reason", F.when(F.isnull("image.height"), "no_image"))
     files = read_files(spark, source).select(F.col("path").alias("file_name"), "content")
     wanted = F.col("file_name").endswith(suffix)
     images = _decode_npy(files, wanted) if decoder is None else _decode_with(files, wanted, decoder)
@@ -78,6 +93,7 @@ def _to_row_major(pixels: Column, height: Column, width: Column) -> Column:
 
 
 def _decode_npy(files: DataFrame, wanted: Column) -> DataFrame:
+    """A file is the magic bytes, two bytes of header length, the header, and from `start` on the pixels."""
     content, header, height, width = (F.col(name) for name in ("content", "header", "height", "width"))
     header_length = _little_endian(content, 9, 2).cast("int")
     files = files.withColumn("start", 10 + header_length)
@@ -92,7 +108,7 @@ def _decode_npy(files: DataFrame, wanted: Column) -> DataFrame:
     size = 3.0 * height * width
     reason = first_match(
         [
-            (~F.startswith(content, F.lit(MAGIC + b"\x01\x00")), "not_npy"),
+            (~F.startswith(content, F.lit(MAGIC)), "not_npy"),
             (~F.coalesce(F.length(content) >= F.col("start"), F.lit(False)), "cut_off"),
             (F.col("column_major").isNull(), "not_npy"),
             (~header.rlike(UNSIGNED_BYTES), "not_bytes"),
