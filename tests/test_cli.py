@@ -43,13 +43,16 @@ def study(tmp_path: Path) -> None:
         (tmp_path / name).write_bytes(content)
 
 
-def test_from_tiles_to_explanations(run):
+def test_from_tiles_to_explanations(run, tmp_path):
     assert run("audit --tiles @tiles --tile-side 6", "audit").where("status = 'ok'").count() == N_CLUSTERS
     assert run("cohort --survey @survey.csv --classes 3", "cohort").where("label = 2").count() == N_CLUSTERS / 3
     assert run("convert --survey @cohort/cohort --tiles @tiles --tile-side 6", "manifest").count() == N_CLUSTERS
     images = "--images @convert/images"
     options = "--outcome Wealth_bin --classes 2 --model cnn --with-country --crop --input-side 4 --epochs 1"
     trained = run(f"experiment --survey @survey.csv {images} {options}", "predictions")
+    (evaluation,) = read_table(trained.sparkSession, f"{tmp_path}/experiment/evaluations").collect()
+    compared = run("compare --experiments @experiment", "comparison").select("eval_no", "accuracy", "mse")
+    assert_rows(compared, [(0, evaluation.accuracy, None)])
     scored = run(f"score {images} --saved-model @experiment/model", "predictions")
     assert_rows(scored.select("dhsid", "logits"), rows(trained.select("dhsid", "logits")))
     assert len(run(f"saliency {images} --saved-model @experiment/model", "saliency").first().saliency) == 16

@@ -68,6 +68,14 @@ def test_decorrelating_reaches_the_same_optimum_in_fewer_passes(spark):
     assert not job(design, max_iter=2 * fit.iterations).converged
 
 
+def test_axes_without_variance_do_not_stall_the_fit(spark):
+    rng, network = np.random.default_rng(0), Network("linear", n_features=127)
+    inputs, labels = np.tile(rng.normal(size=(25, 127)), (24, 1)), rng.integers(3, size=600)
+    design = with_inputs(labelled(spark, inputs, labels), network)
+    (fit,) = linear.fit_decorrelated(design, 127, [partial(linear.fit_classifier, network=network)])
+    assert fit.converged and fit.objective == pytest.approx(plain.logistic_optimum(inputs, labels, np.ones(600))[1])
+
+
 @pytest.mark.parametrize("classes", [[0, 2], [1]])
 def test_a_class_that_never_occurs_gets_no_probability(spark, classes):
     labels = np.resize(classes, 12)

@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task code travels with the task, so executors need NumPy and PyArrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

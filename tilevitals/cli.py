@@ -42,6 +42,7 @@ OPTIONS = {
     "exports": {"help": "folder of unkeyed location-feature CSV files, or its file table"},
     "results": {"help": "folder with one subfolder of run logs per model, or its file table"},
     "saved-model": {"help": "the `model` folder of an experiment"},
+    "experiments": {"nargs": "+", "help": "output folders of experiments"},
     "backbone": {"help": "ONNX file of a pretrained network"},
     "split": {"help": "where a split shared between runs is, or is to be, stored"},
     "tables": {"help": "folder of the <name>.parquet tables"},
@@ -127,6 +128,11 @@ def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     return experiments.run_image_experiment(_source(spark, args.images), *shared, pretrained)
 
 
+def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put the validation scores of finished experiments side by side."""
+    return write_table(experiments.compare_experiments(spark, args.experiments), f"{args.out}/comparison")
+
+
 def _baselines(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit and compare the logistic baselines on location features."""
     inputs = _survey(spark, args), _features(spark, args)
@@ -183,6 +189,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
         "images embeddings features saved-model split outcome classes model with-country crop input-side "
         "n-features embedding-width epochs batch-size learning-rate seed",
     ),
+    "compare": (_compare, "experiments", ""),
     "baselines": (_baselines, "survey features", "split n-features"),
     "score": (_score, "images saved-model", "features n-features"),
     "saliency": (_saliency, "images saved-model", ""),

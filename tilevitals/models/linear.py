@@ -28,7 +28,8 @@ ABSENT_CLASS_LOGIT = -1e4
 # Every iteration is a Spark job; with less to do than this, a task is all overhead.
 MIN_VALUES_PER_TASK = 1 << 18
 
-ROWS_PER_ROTATION = 1024
+ROWS_PER_INPUT_TO_ROTATE = 4
+ROWS_PER_CALL = 1024
 RANK_TOLERANCE = 1e-13
 
 
@@ -116,17 +117,18 @@ def fit_decorrelated(df: DataFrame, width: int, fits: Sequence[Callable[[DataFra
     """Run `fit_classifier` calls side by side on inputs that were turned onto their principal axes.
 
     A rotation changes neither the loss nor the penalty, so the optimum, turned back, is the same. But
-    L-BFGS needs several times fewer passes over the data to reach it than on correlated inputs.
+    L-BFGS needs several times fewer passes over the data to reach it than on correlated inputs. With
+    few rows for their width, passes are cheaper than finding the axes, and the inputs stay as they are.
     """
     spark = df.sparkSession
-    if width > MAX_WIDTH:
+    if width > MAX_WIDTH or df.count() < ROWS_PER_INPUT_TO_ROTATE * width:
         return side_by_side(spark, [partial(fit, df) for fit in fits])
     axes = spark.sparkContext.broadcast(_principal_axes(df, width))
 
     def turn(inputs: pa.Array) -> list[pa.Array]:
         return [to_lists(to_matrix(inputs) @ axes.value)]
 
-    with staged(map_column(df, F.col("inputs"), turn, "inputs array<double>", ROWS_PER_ROTATION, ["inputs"])) as turned:
+    with staged(map_column(df, F.col("inputs"), turn, "inputs array<double>", ROWS_PER_CALL, ["inputs"])) as turned:
         results = side_by_side(spark, [partial(fit, turned) for fit in fits])
     for result in results:
         result.model.weights["fc.weight"] @= axes.value.T

@@ -40,9 +40,9 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reuse_saved_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the folder as it stood at the first run, then run again on all of it with another seed."""
-    out = new_folder(spark, "saved-split")
-    files = _files(spark, data_dir).withColumn("is_new", F.col("modified_at") >= F.lit(FIRST_RUN).cast("timestamp_ntz"))
-    first = datasets.reuse_split(spark, files.where(~F.col("is_new")), out).withColumnRenamed("split", "first_split")
+    files, out = _files(spark, data_dir), new_folder(spark, "saved-split")
+    earlier = files.where(F.col("modified_at") < F.lit(FIRST_RUN).cast("timestamp_ntz"))
+    first = datasets.reuse_split(spark, earlier, out).withColumnRenamed("split", "first_split")
     second = datasets.reuse_split(spark, files, out, seed=SEED + 1)
     is_new = F.col("first_split").isNull().alias("is_new")
     return second.join(first, "file_name", "left").select("file_name", is_new, "first_split", "split")
