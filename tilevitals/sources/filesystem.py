@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -71,3 +72,11 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def open_in_task(address: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a `qualified` address. Tasks have no access to Spark's own."""
+    scheme, _, rest = address.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -22,7 +22,7 @@ from tilevitals.functions.keys import image_name, key_from_image_name
 from tilevitals.kernels.arrays import to_images, to_pictures
 from tilevitals.operators.batches import map_column
 from tilevitals.sources.files import Source, read_files
-from tilevitals.sources.filesystem import Location
+from tilevitals.sources.filesystem import Location, open_in_task
 
 Decoder = Callable[[bytes], np.ndarray]
 
@@ -142,14 +142,6 @@ def _decode_with(files: DataFrame, wanted: Column, decoder: Decoder) -> DataFram
     return map_column(files, contents, decode, outputs, IMAGES_PER_CALL, drop=["content"])
 
 
-def _open_folder(address: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop address. Tasks have no access to Spark's own."""
-    scheme, _, rest = address.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
 def _put(system: fs.FileSystem, path: str, content: bytes) -> None:
     with system.open_output_stream(path, compression=None) as stream:
         stream.write(content)
@@ -177,7 +169,7 @@ def write_images(images: DataFrame, folder: str, staging: str) -> DataFrame:
     addresses = [Location(images.sparkSession, path).qualified() for path in (folder, staging)]
 
     def write(files: pa.StructArray) -> list[pa.Array]:
-        (system, root), (_, drafts) = map(_open_folder, addresses)
+        (system, root), (_, drafts) = map(open_in_task, addresses)
         targets, put = [posixpath.join(root, name) for name in files.field("out_path").to_pylist()], _put
         if system.type_name in ("local", "hdfs"):
             put = partial(_put_by_renaming, staging=drafts)
