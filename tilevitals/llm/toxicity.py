@@ -22,6 +22,8 @@ from tilevitals.operators.joins import broadcast_if_small
 
 WINDOWS_PER_CALL = 256
 THRESHOLD = 0.5
+# The chance that a text is labelled toxic for nothing that it shows. Such texts are not forced to fit.
+UNEXPLAINED_LABELS = 0.01
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, prevalence: float | None, training: Training) -> ToxicityModel:
-    """Train on batches that are half toxic, then shift the logits to the true `prevalence`.
+    """Minimise the cross-entropy that the texts would have if a share of `prevalence` of them were toxic.
 
     One value of each input vector starts as the feature's evidence. Evidence also points out the worst windows for
     the first quarter of the steps, until the network can tell for itself.
@@ -145,15 +147,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, prevalence: float | None, training:
     inputs = lexicon.encode(spellings)
     weights = recurrent.initial_weights(2 * training.vector_size, training.hidden_size, random)
     weights["table"] = np.pad(lexicon.evidence[:, None] / 4, ((0, 0), (0, training.vector_size - 1)))
-    model, classes = ToxicityModel(lexicon, weights, training), (np.flatnonzero(~toxic), np.flatnonzero(toxic))
-    if not all(map(len, classes)):
+    model = ToxicityModel(lexicon, weights, training)
+    if toxic.all() or not toxic.any():
         weights["bias"][:] = -np.inf
         return model
 
     evidence = np.append(0, inputs.vectors(lexicon.evidence[:, None]).sum(axis=1)[inputs.tokens]).cumsum()
+    chances, importance = _sampling(toxic, np.diff(evidence[inputs.first]) > 0, prevalence)
+    weights["bias"][:] = np.log(prevalence / (1 - prevalence))
     moments = {name: np.zeros((2, *values.shape), np.float32) for name, values in weights.items()}
     for step in range(1, training.steps + 1):
-        batch = np.concatenate([random.choice(members, training.batch_size // 2) for members in classes])
+        batch = random.choice(len(toxic), training.batch_size, p=chances)
         vectors, (starts, lengths, counts) = inputs.vectors(weights["table"]), model.windows(inputs, batch)
         if 4 * step <= training.steps:
             worst = _largest_of_each(evidence[starts + lengths] - evidence[starts], counts)
@@ -161,14 +165,27 @@ def fit(texts: pa.Array, toxic: np.ndarray, prevalence: float | None, training:
             worst = _largest_of_each(model.logits(inputs, vectors, starts, lengths), counts)
         tokens, present = model.read(inputs, starts[worst], lengths[worst])
         run = recurrent.forward(weights, vectors[tokens], present)
-        errors = (recurrent.sigmoid(run.logits) - toxic[batch]) / len(batch)
+        scores = recurrent.sigmoid(run.logits)
+        shown = toxic[batch] * scores / (scores + UNEXPLAINED_LABELS * (1 - scores))
+        errors = (scores - shown) * importance[batch] / len(batch)
         gradients, by_vector = recurrent.backward(weights, run, errors)
         gradients["table"] = inputs.table_gradient(weights["table"], tokens, by_vector)
         _descend(weights, gradients, moments, step, training)
-    weights["bias"] += np.log(prevalence / (1 - prevalence))
     return model
 
 
+def _sampling(toxic: np.ndarray, has_evidence: np.ndarray, prevalence: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's chance to be drawn, and the weight that makes up for it.
+
+    Toxic texts, clean ones, and the few clean ones that look suspicious are drawn equally often.
+    """
+    kind = np.where(toxic, 2, has_evidence)
+    chances = 1 / np.bincount(kind)[kind]
+    chances /= chances.sum()
+    natural = np.where(toxic, prevalence / toxic.sum(), (1 - prevalence) / (~toxic).sum())
+    return chances, (natural / chances).astype(np.float32)
+
+
 def _descend(weights: dict, gradients: dict, moments: dict, step: int, training: Training) -> None:
     """An Adam step at a falling rate. Input vectors move slowly, or they would memorise the sample."""
     rate = training.learning_rate * min(1.0, 2 * (1 - (step - 1) / training.steps))
