@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tilevitals.llm.arrays import GOLDEN, KeySet, offsets_of, run_starts, scramble
 from tilevitals.llm.documents import document_id, map_pieces, share, whole_text
 from tilevitals.llm.parcels import Items, Parcels, bucket_of, concatenate, count_buckets
-from tilevitals.llm.words import ALPHANUMERIC, Words
+from tilevitals.llm.words import NOT_SPACE, Words
 from tilevitals.llm.workspace import Workspace
 
 BOUNDARY = GOLDEN
@@ -90,9 +90,9 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, smoothing: Smoo
     Entropies are in bits per token. The score is their difference: the lower, the more like the documents for which
     `in_target` is true (null counts as false). To score against an outside corpus, add its rows to `docs`.
 
-    Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A null or blank text is
-    the boundary token alone. Without target documents the target model is uniform. Rows that share a `doc_id` all
-    count and are scored together; rows without one are left out.
+    Words are runs of anything but ASCII white space, so that markup and symbols count too, with A to Z in lower
+    case. A null or blank text is the boundary token alone. Without target documents the target model is uniform.
+    Rows that share a `doc_id` all count and are scored together; rows without one are left out.
     """
     texts = docs.select(
         document_id().alias("doc_id"), whole_text().alias("text"), in_target.eqNullSafe(True).alias("in_target")
@@ -127,7 +127,7 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, smoothing: Smoo
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key of each token, the key of the pair that it ends, and each text's number of tokens."""
-    found = Words.of(texts, ALPHANUMERIC)
+    found = Words.of(texts, NOT_SPACE)
     words = np.insert(found.hashes(), found.first[1:], BOUNDARY)
     return words, scramble(np.roll(words, 1) * GOLDEN + words), found.counts + 1
 
