@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support.awkward_tables import write_awkward_tables
-from tilevitals.session import build_session
+from tilevitals.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -51,19 +51,4 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def configured(spark):
     """A context in which session settings have other values."""
-
-    @contextmanager
-    def context(settings: dict[str, str]):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return context
+    return partial(overridden, spark)

@@ -1,7 +1,7 @@
 """Small building blocks shared by the other expressions."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def range_number(value: Column, starts: Sequence[int]) -> Column:
+    """The number of the last of some ascending starts that is not above `value`, or 0, by binary search."""
+    bounds = literal_array(starts, "bigint")
+    steps = literal_array([1 << power for power in reversed(range(len(starts).bit_length()))], "int")
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, found + step) <= value, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The result of the first (condition, result) rule that holds, else `default`."""
     (condition, result), *others = rules

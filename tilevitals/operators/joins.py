@@ -1,9 +1,10 @@
 """Joins by cluster key, of which one may hold a large share of the rows.
 
 A narrow side is broadcast only after its rows were counted. If they are too many, both sides are
-shuffled and adaptive execution splits a hot key's partition over many tasks.
+shuffled and adaptive execution, as `build_session` sets it up, splits a hot key's partition over many tasks.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from tilevitals.functions.columns import ColumnOrName, as_column
 from tilevitals.functions.vectors import category_index, is_complete
 from tilevitals.operators.ordering import dedupe_by_key, with_position
 from tilevitals.operators.profiles import top_group
-from tilevitals.session import set_defaults
 from tilevitals.sources.scratch import checkpoint
 
 BROADCAST_SETTING = "spark.tilevitals.maxBroadcastRows"
@@ -21,23 +21,16 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 MAX_CATEGORIES = 10_000
 ON_MISSING = ("keep", "drop", "error")
 
-# By default Spark leaves a hot key in one task if splitting it would cost a later step a shuffle.
-ALWAYS_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-
-
-def _max_broadcast_rows(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+# A Bloom filter lets about 1% of strangers through at this density. The largest takes 256 MB and keeps that
+# rate up to 134 million keys; with 335 million it lets 6% through.
+FILTER_BITS_PER_KEY = 16
+MAX_FILTER_WORDS = 1 << 25
+WORDS_PER_BLOCK = 64
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a checkpointed table of a few narrow columns has few enough rows to be broadcast.
-
-    If not, its joins will shuffle, and the session is told to split their hot keys.
-    """
-    if keys.count() <= _max_broadcast_rows(keys):
-        return True
-    set_defaults(keys.sparkSession, ALWAYS_SPLIT_HOT_KEYS)
-    return False
+    """Whether a checkpointed table of a few narrow columns has few enough rows to be broadcast."""
+    return keys.count() <= int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -59,17 +52,21 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def keep_likely_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows whose key occurs in `keys`, and a few others, without shuffling `df`.
 
-    It thins out wide rows before an exact join. The keys become a Bloom filter of 64-bit words, three
-    bits to a key, and there are never more words than may be broadcast.
+    It thins out wide rows before an exact join. The keys are counted and become a Bloom filter of a size to
+    match, with three bits of one 64-bit word to a key. It is broadcast in blocks of words.
     """
+    n_words = min(MAX_FILTER_WORDS, max(1, math.ceil(keys.count() * FILTER_BITS_PER_KEY / 64)))
     hashed = F.xxhash64(*on)
-    word = F.shiftrightunsigned(hashed, 18) % max(1, _max_broadcast_rows(keys))
+    word = F.shiftrightunsigned(hashed, 18) % n_words
+    block, slot = F.floor(word / WORDS_PER_BLOCK), (word % WORDS_PER_BLOCK).cast("int")
     places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
     one, two, three = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     bits = one.bitwiseOR(two).bitwiseOR(three)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return df.join(F.broadcast(words), all_set, "left_semi")
+    words = keys.groupBy(block.alias("_block"), slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    sparse = words.groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("words"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(WORDS_PER_BLOCK - 1)), lambda at: F.try_element_at("words", at))
+    all_set = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_words")[slot]) == bits)
+    return df.join(F.broadcast(sparse.select("_block", dense.alias("_words"))), all_set, "left_semi")
 
 
 def drop_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

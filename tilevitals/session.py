@@ -1,7 +1,8 @@
 """A Spark session set up for tables whose rows hold whole images."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Write accepted and quarantined rows side by side instead of sorting images to separate them.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # By default Spark leaves a hot join key in one task if splitting it would cost a later step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -42,6 +45,22 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A block in which some settings have other values. They are as they were afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side[Result](spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at the same time, so that the cluster works on one while another waits."""
     with ThreadPoolExecutor(len(steps)) as pool:
