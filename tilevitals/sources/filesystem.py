@@ -58,18 +58,18 @@ class Location:
         """Like `remove`, once the application ends."""
         self._system.deleteOnExit(self._path)
 
-    def create(self, content: bytes = b"") -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path, False)
+    def create(self, content: bytes = b"", replace: bool = False) -> None:
+        """Write a file. Without `replace`, an existing one is an error."""
+        stream = self._system.create(self._path, replace)
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

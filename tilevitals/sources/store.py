@@ -3,7 +3,8 @@
 A stored output is a folder of numbered versions, such as `cohort/0000000002-5f1c…/`. A version counts
 once its `_COMPLETE` marker exists, and the newest one that counts is the output. A rerun therefore
 replaces a table without deleting anything, and a stop leaves the earlier version in force. Each output
-is meant to have one writer at a time.
+is meant to have one writer at a time. For other programs, the file `_CURRENT` of a CSV table names the
+folder of its current version.
 """
 
 import json
@@ -13,6 +14,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +26,7 @@ from tilevitals.sources.scratch import repacked
 
 MARKER = "_COMPLETE"
 DETAILS = "_details.json"
+POINTER = "_CURRENT"
 VERSION_NAME = re.compile(r"(\d{10})-[0-9a-f]{32}")
 
 # CSV in which text keeps its white space, quotes are doubled and empty text stays distinct from null.
@@ -37,7 +41,7 @@ class Version:
     folder: Location
 
     def details(self) -> dict:
-        return json.loads((self.folder / DETAILS).read_text())
+        return json.loads((self.folder / DETAILS).read_bytes())
 
 
 def versions(spark: SparkSession, path: str) -> Iterator[Version]:
@@ -76,12 +80,26 @@ def new_version(spark: SparkSession, path: str, details: dict, number: int | Non
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table that `write_table` or `write_screened` stored."""
+    """The current version of a table that `write_table`, `write_screened` or `publish_log` stored."""
     version = current_version(spark, path)
     details = version.details()
-    rows = version.folder / details["rows"] if "rows" in details else version.folder
+    parts = versions(spark, f"{path}/{details['log']}") if "log" in details else [version]
+    folders = [(part.folder / details.get("rows", "")).qualified() for part in parts]
     schema = StructType.fromJson(details["schema"])
-    return spark.read.load(rows.path, details["format"], schema, **READ_OPTIONS[details["format"]])
+    return spark.read.load(folders, details["format"], schema, **READ_OPTIONS[details["format"]])
+
+
+def publish_log(spark: SparkSession, path: str, schema: StructType, log: str, rows: str) -> None:
+    """Make a table that grows: the Parquet folders `rows` of all complete versions of `log`, a path relative to it."""
+    with new_version(spark, path, {"format": "parquet", "schema": schema.jsonValue(), "log": log, "rows": rows}):
+        pass
+
+
+def put_parquet(folder: Location, table: pa.Table) -> None:
+    """Store a small table that this process holds as a folder's one Parquet file, without running a job."""
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content)
+    (folder / "part-00000.parquet").create(content.getvalue().to_pybytes())
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
@@ -89,6 +107,8 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet", partitio
     details = {"format": file_format, "schema": df.schema.jsonValue()}
     with new_version(df.sparkSession, path, details) as folder:
         df.write.save(folder.path, file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[file_format])
+    if file_format == "csv":
+        (Location(df.sparkSession, path) / POINTER).create(folder.path.rpartition("/")[2].encode(), replace=True)
     return read_table(df.sparkSession, path)
 
 
