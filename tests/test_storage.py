@@ -78,6 +78,15 @@ def test_precedence_beats_arrival_order_and_replays_are_skipped(spark, out):
     table.upsert(frame(spark, PAIRS, [("a", 4), ("b", 1)]), number=1)
     table.upsert(frame(spark, PAIRS, [("a", 9)]), number=1)
     assert_rows(table.read(), [("a", 5), ("b", 1)])
+    table.compact_keys()
+    table.upsert(frame(spark, PAIRS, [("a", 4), ("b", 2)]), number=2)
+    assert_rows(table.read(), [("a", 5), ("b", 2)])
+
+
+def test_a_csv_table_names_its_current_folder(spark, out):
+    for value in (1, 2):
+        write_table(frame(spark, PAIRS, [("a", value)]), out, "csv")
+    assert_rows(spark.read.csv(f"{out}/{Path(out, '_CURRENT').read_text()}", header=True), [("a", "2")])
 
 
 def test_scratch_space_is_the_shared_checkpoint_folder(spark):

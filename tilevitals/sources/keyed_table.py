@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys, lookup
 from tilevitals.operators.ordering import dedupe_by_key
-from tilevitals.sources.store import Version, new_version, version_number, versions
+from tilevitals.sources.store import Version, is_stored, new_version, version_number, versions
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,11 @@ class KeyedTable:
             return
         if self.precedence:
             rows = self._prevailing(rows)
-        self._write(rows, "changes", last + 1 if number is None else number)
+        self._write(rows.select(*self.schema.names), "changes", last + 1 if number is None else number)
 
     def merge(self, rows: DataFrame, matched: str = "updated") -> DataFrame:
         """Upsert, and return the table with an `action`: `inserted`, `matched` for keys of both, or `kept`."""
-        key, before = list(self.key), self._scan(self._parts())
+        key, before = list(self.key), self.stored_keys()
         self.upsert(rows)
         sides = rows.select(*key, F.lit(True).alias("new")).union(before.select(*key, F.lit(False)))
         touched = sides.groupBy(*key).agg(F.bool_or("new").alias("offered"), F.bool_and("new").alias("new"))
@@ -73,17 +73,29 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet and leave every stored row as it is."""
-        self.upsert(drop_keys(rows, self._scan(self._parts()), self.key) if self.last_merge() >= 0 else rows)
+        self.upsert(drop_keys(rows, self.stored_keys(), self.key) if self.last_merge() >= 0 else rows)
 
     def compact(self) -> None:
         """Fold all merges so far into one part. Run it now and then to keep reads cheap."""
         if len(self._parts()) > 1:
             self._write(self.read(), "snapshots", self.last_merge())
 
-    def _parts(self) -> list[Version]:
-        """Newest first: the merges since the last compaction, then that compaction."""
+    def compact_keys(self) -> None:
+        """Fold only the keys and precedences into one part. That keeps merges cheap without rewriting wide rows."""
+        if len(self._parts("keys")) > 1:
+            stored, rank = self.stored_keys(), [F.struct(*self.precedence)]
+            index = dedupe_by_key(stored, self.key, rank) if self.precedence else stored.distinct()
+            self._write(index, "keys", self.last_merge())
+
+    def stored_keys(self) -> DataFrame:
+        """The key and precedence columns of all current rows, and of some that they have replaced."""
+        compactions = "keys" if is_stored(self.spark, f"{self.path}/keys") else "snapshots"
+        return self._scan(self._parts(compactions)).select(*self.key, *self.precedence)
+
+    def _parts(self, compactions: str = "snapshots") -> list[Version]:
+        """Newest first: the merges since the last compaction of a kind, then that compaction."""
         changes = versions(self.spark, f"{self.path}/changes")
-        for snapshot in versions(self.spark, f"{self.path}/snapshots"):
+        for snapshot in versions(self.spark, f"{self.path}/{compactions}"):
             return [*takewhile(lambda change: change.number > snapshot.number, changes), snapshot]
         return list(changes)
 
@@ -96,7 +108,7 @@ class KeyedTable:
         """The rows that beat all others of their key, stored ones included. Only narrow columns compete."""
         key, rank = list(self.key), F.struct(*self.precedence).alias("_rank")
         offered = rows.select(*key, rank, F.lit(False).alias("stored"))
-        stored = keep_likely_keys(self._scan(self._parts()), rows, key).select(*key, rank, F.lit(True))
+        stored = keep_likely_keys(self.stored_keys(), rows, key).select(*key, rank, F.lit(True))
         best = dedupe_by_key(offered.union(stored), key, ["_rank", "stored"])
         winners = broadcast_if_small(best.where(~F.col("stored")))
         return keep_keys(rows.select("*", rank), winners, [*key, "_rank"])
@@ -104,4 +116,4 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         details = {"schema": self.schema.jsonValue(), "key": list(self.key), "precedence": list(self.precedence)}
         with new_version(self.spark, f"{self.path}/{kind}", details, number) as folder:
-            rows.select(*self.schema.names).write.parquet(folder.path)
+            rows.write.parquet(folder.path)

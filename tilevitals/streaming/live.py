@@ -57,6 +57,10 @@ def start(
             stream.sparkSession.conf.unset(name)
 
 
+def is_compaction_due(batch_number: int) -> bool:
+    return (batch_number + 1) % BATCHES_PER_COMPACTION == 0
+
+
 def keep_current(aggregated: DataFrame, key: Sequence[str], out: str, name: str, trigger: Trigger) -> LiveTable:
     """Mirror a streaming aggregate in the keyed table `name`. A micro-batch writes only what it changed."""
     table = KeyedTable(aggregated.sparkSession, f"{out}/{name}", aggregated.schema, key)
@@ -66,7 +70,7 @@ def keep_current(aggregated: DataFrame, key: Sequence[str], out: str, name: str,
             # A replayed batch must still be computed, or the stream's state would miss it.
             changes.write.format("noop").mode("append").save()
         table.upsert(changes, number)
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+        if is_compaction_due(number):
             table.compact()
 
     return start(aggregated, table, out, trigger, store)
