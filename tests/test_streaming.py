@@ -78,3 +78,14 @@ def test_tiles_are_picked_up_from_a_folder_however_old(spark, tmp_path, out):
     assert_rows(images.select("dhsid", "path"), [(key(1), "XA2016_2016/XA2016_2016_1.tfrecord")])
     quarantine = KeyedTable.open(spark, f"{out}/quarantine").read()
     assert_rows(quarantine, [("XA2016_2016/XA2016_2016_2.tfrecord", "bad_band")])
+
+
+def test_a_tile_batch_reads_few_parts_and_no_image_is_rewritten(spark, monkeypatch, tmp_path, out):
+    monkeypatch.setattr("tilevitals.streaming.live.BATCHES_PER_COMPACTION", 2)
+    (tmp_path / "tiles").mkdir()
+    for number in range(5):
+        (tmp_path / "tiles" / f"XA2016_2016_{number}.tfrecord").write_bytes(tile(key(number)))
+    live = convert_tiles(stream_files(spark, str(tmp_path / "tiles"), maxFilesPerTrigger="1"), out)
+    assert live.result().count() == 5 and not Path(out, "images", "snapshots").exists()
+    for stored in (live.table.stored_keys(), KeyedTable.open(spark, f"{out}/quarantine").stored_keys()):
+        assert len({Path(file).parent for file in stored.inputFiles()}) == 2

@@ -30,8 +30,8 @@ def key_from_tile_name(path: ColumnOrName) -> Column:
 
 
 def key_from_image_name(name: ColumnOrName) -> Column:
-    """An image's key is its file name up to the first dot."""
-    return F.substring_index(name, ".", 1)
+    """An image's key is its file name, without any folders, up to the first dot."""
+    return F.substring_index(file_name(name), ".", 1)
 
 
 def image_name(key: ColumnOrName) -> Column:

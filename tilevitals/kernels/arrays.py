@@ -31,12 +31,23 @@ def split_lists(vectors: pa.Array) -> list[np.ndarray]:
     return np.split(vectors.flatten().to_numpy(zero_copy_only=False), ends[:-1])
 
 
+def is_column_major(images: pa.StructArray) -> np.ndarray:
+    """For each image, whether its bytes go channel by channel and, within a channel, column by column."""
+    if images.type.get_field_index("column_major") < 0:
+        return np.zeros(len(images), bool)
+    return images.field("column_major").to_numpy(zero_copy_only=False)
+
+
 def to_pictures(images: pa.StructArray) -> list[np.ndarray]:
-    """An image column as height × width × 3 arrays."""
-    return [
-        np.frombuffer(image["pixels"], np.uint8).reshape(image["height"], image["width"], 3)
-        for image in images.to_pylist()
-    ]
+    """An image column as height × width × 3 arrays in row order."""
+
+    def picture(height: int, width: int, pixels: bytes, column_major: bool = False) -> np.ndarray:
+        values, shape = np.frombuffer(pixels, np.uint8), (height, width, 3)
+        if column_major:
+            return np.stack([channel.T for channel in values.reshape(shape[::-1])], -1, np.empty(shape, np.uint8))
+        return values.reshape(shape)
+
+    return [picture(**image) for image in images.to_pylist()]
 
 
 def to_images(pictures: Sequence[np.ndarray | None]) -> pa.StructArray:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
+from tilevitals.kernels.arrays import is_column_major
+
 
 def _neighbours(index: np.ndarray, length, resized) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two source pixels around each output pixel's centre, and the weight of the second."""
@@ -27,7 +29,9 @@ def sample_views(images: pa.StructArray, views: pa.ListArray, side: int) -> np.n
     data = np.frombuffer(data, np.uint8)
     owner = np.repeat(np.arange(len(images)), views.value_lengths().to_numpy())
     origin = np.frombuffer(offsets, np.int64)[pixels.offset + owner, None]
-    row_bytes = 3 * images.field("width").to_numpy().astype(np.int64)[owner, None]
+    height, width = (images.field(name).to_numpy().astype(np.int64) for name in ("height", "width"))
+    by_rows, by_columns = np.broadcast_arrays(3 * width, 3, 1), np.broadcast_arrays(1, height, height * width)
+    row_bytes, column_bytes, channel_bytes = np.where(is_column_major(images), by_columns, by_rows)[:, owner, None]
     views = views.flatten()
 
     def along(axis: str, index: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,7 +40,7 @@ def sample_views(images: pa.StructArray, views: pa.ListArray, side: int) -> np.n
         return start + near, start + far, weight
 
     def gather(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        within_row = 3 * columns[:, None, None, :] + np.arange(3)[:, None, None]
+        within_row = (columns * column_bytes)[:, None, None, :] + (np.arange(3) * channel_bytes)[:, :, None, None]
         return data.take((origin + rows * row_bytes)[:, None, :, None] + within_row)
 
     steps = np.arange(side)

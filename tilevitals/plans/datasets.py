@@ -15,7 +15,7 @@ from tilevitals.operators.profiles import count_by
 from tilevitals.operators.quantiles import quantile_bins
 from tilevitals.operators.splits import TRAIN, UNASSIGNED, VALIDATION, assign_batches, holdout_split, saved_split
 from tilevitals.sources.files import Source
-from tilevitals.sources.images import list_images, read_images
+from tilevitals.sources.images import list_images, open_images
 from tilevitals.sources.scratch import checkpoint, repacked
 from tilevitals.sources.store import write_table
 
@@ -70,7 +70,7 @@ def label_inputs(inputs: DataFrame, survey: DataFrame, target: Target = Target()
 
 def label_images(survey: DataFrame, images: Source, target: Target = Target(), strict: bool = False) -> DataFrame:
     """Every file's `status`, and for `labelled` ones the outcome and `label`. No pixels enter the join."""
-    files = read_images(survey.sparkSession, images)
+    files = open_images(survey.sparkSession, images)
     files = files.select("file_name", "dhsid", F.when(F.col("reason").isNotNull(), "unreadable").alias("reason"))
     labelled = label_inputs(files, survey, target, strict)
     return labelled.withColumnRenamed("reason", "status").fillna(LABELLED, ["status"])

@@ -14,7 +14,7 @@ from tilevitals.operators.explanations import apply_masks, attention_rollout
 from tilevitals.operators.joins import attach_labels, drop_keys
 from tilevitals.operators.tensors import grid_cells
 from tilevitals.sources.files import Source
-from tilevitals.sources.images import read_images
+from tilevitals.sources.images import open_images
 from tilevitals.sources.store import write_screened, write_table
 
 
@@ -30,7 +30,7 @@ def overlay_attention(attention: DataFrame, images: Source, out: str) -> DataFra
     Names that have a mask but no readable image are stored as `without_image`.
     """
     masks = store_masks(attention, out)
-    dimmed = apply_masks(read_images(attention.sparkSession, images), masks)
+    dimmed = apply_masks(open_images(attention.sparkSession, images), masks)
     overlays = write_table(dimmed.where(F.col("reason").isNull()).select("file_name", "image"), f"{out}/overlays")
     write_table(drop_keys(masks.select("file_name"), overlays, ["file_name"]), f"{out}/without_image")
     return overlays
@@ -51,5 +51,5 @@ def mean_attention(
 
 def saliency_maps(spark: SparkSession, images: Source, model: Model, out: str) -> DataFrame:
     """Store each readable image's `prediction` and `saliency` map as `saliency`, the others as `quarantine`."""
-    maps, columns = input_saliency(read_images(spark, images), model), ["file_name", "prediction", "saliency"]
+    maps, columns = input_saliency(open_images(spark, images), model), ["file_name", "prediction", "saliency"]
     return write_screened(maps, f"{out}/saliency", columns, f"{out}/quarantine", ["file_name"])

@@ -19,7 +19,7 @@ from tilevitals.sources.features import read_features, unpack_features
 from tilevitals.sources.files import Source
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.scratch import stage
-from tilevitals.sources.store import write_screened, write_table
+from tilevitals.sources.store import current_version, write_screened, write_table
 
 CLUSTER_ORDER = ("latnum", "longnum", "dhsid")
 LINE_ORDER = ("lat", "lon", "path", "line_no")
@@ -91,6 +91,22 @@ def key_exports(
     return pairs
 
 
+def export_keyed_sheet(
+    survey: DataFrame, features: DataFrame, exports: Source, out: str, n_features: int = N_FEATURES
+) -> str:
+    """Store only the pairs that lie in the same place as the CSV table `keyed_sheet`.
+
+    Returns the folder of its files, which `read_keyed_features` takes. A sheet has one line per cluster, so
+    keys that are empty or hold a line break are stored as `left_out` instead.
+    """
+    spark = survey.sparkSession
+    trusted = keyed_vectors(survey, features, ingest_features(spark, exports, out, n_features))
+    screened = trusted.withColumn("reason", F.when(F.col("dhsid").rlike(r"\A\z|\n"), "unfit_key"))
+    vectors = write_screened(screened, f"{out}/keyed_vectors", ["dhsid", "features"], f"{out}/left_out", ["dhsid"])
+    write_table(unpack_features(vectors.withColumnRenamed("dhsid", "DHSID"), n_features), f"{out}/keyed_sheet", "csv")
+    return current_version(spark, f"{out}/keyed_sheet").folder.path
+
+
 def store_features(features: DataFrame, path: str) -> KeyedTable:
     """Start a stored feature table with each cluster's first vector, broken or not."""
     first = fetch_features(first_feature_rows(features), features)

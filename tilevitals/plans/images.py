@@ -10,7 +10,7 @@ from tilevitals.operators.tensors import Preparation, tensors_to_images, to_tens
 from tilevitals.plans.datasets import Target
 from tilevitals.plans.tiles import cohort_images
 from tilevitals.sources.files import Source
-from tilevitals.sources.images import Decoder, list_images, read_images, readable_images, write_images
+from tilevitals.sources.images import Decoder, list_images, open_images, read_images, readable, write_images
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.scratch import checkpoint, repacked
 from tilevitals.sources.store import write_screened, write_table
@@ -26,7 +26,7 @@ def ingest_images(
 
 def store_images(spark: SparkSession, images: Source, path: str) -> KeyedTable:
     """Start an image store, keyed by file name. Images that are already stored stay as they are."""
-    rows = readable_images(spark, images)
+    rows = readable(read_images(spark, images))
     store = KeyedTable(spark, path, rows.schema, ["file_name"])
     store.insert_missing(rows)
     return store
@@ -56,7 +56,7 @@ def export_by_class(survey: DataFrame, images: Source, out: str, target: Target
         if moved := earlier.where(F.col("earlier") != F.col("label")).first():
             raise ValueError(f"{moved.file_name} lies in {out} as class {moved.earlier}; export to a new folder")
     classes.insert_missing(labels)
-    samples = readable_images(spark, images).drop("dhsid").join(broadcast_if_small(labels), "file_name")
+    samples = readable(open_images(spark, images)).drop("dhsid").join(broadcast_if_small(labels), "file_name")
     placed = samples.withColumn("out_path", F.format_string("class_%d/%s", "label", "file_name"))
     return write_table(repacked(write_images(placed, out, f"{out}/_staging")), f"{out}/_manifest")
 
@@ -65,9 +65,9 @@ def prepare_tensors(
     spark: SparkSession, images: Source, out: str, preparation: Preparation = Preparation()
 ) -> DataFrame:
     """Store one channel-first `tensor` per readable image as the table `tensors`."""
-    return write_table(to_tensors(readable_images(spark, images), preparation), f"{out}/tensors")
+    return write_table(to_tensors(readable(open_images(spark, images)), preparation), f"{out}/tensors")
 
 
 def preview_tensors(spark: SparkSession, images: Source, side: int = INPUT_SIDE) -> DataFrame:
     """Each readable image as a model gets it, turned back into an `image`."""
-    return tensors_to_images(to_tensors(readable_images(spark, images), Preparation(side)), side)
+    return tensors_to_images(to_tensors(readable(open_images(spark, images)), Preparation(side)), side)

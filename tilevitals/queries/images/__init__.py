@@ -6,7 +6,7 @@ from tilevitals.functions.images import pixels_hex
 from tilevitals.operators.tensors import Preparation, augment_images, tensor_pixels
 from tilevitals.plans import images
 from tilevitals.queries.tables import CROPPED, INPUT_SIDE, STRETCHED, TILE_SIDE, table
-from tilevitals.sources.images import readable_images
+from tilevitals.sources.images import open_images, readable
 from tilevitals.sources.scratch import new_folder
 
 
@@ -52,7 +52,7 @@ def center_crop_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augment_training_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten epochs of repeatable random crops and flips."""
-    return augment_images(readable_images(spark, _files(spark, data_dir)).drop("dhsid"), "file_name", INPUT_SIDE)
+    return augment_images(readable(open_images(spark, _files(spark, data_dir))).drop("dhsid"), "file_name", INPUT_SIDE)
 
 
 def tensor_previews(spark: SparkSession, data_dir: str) -> DataFrame:

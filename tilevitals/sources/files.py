@@ -14,11 +14,11 @@ from tilevitals.functions.keys import file_name, folder_name
 from tilevitals.operators.joins import broadcast_if_small
 from tilevitals.operators.ordering import with_position
 from tilevitals.sources.filesystem import Location
+from tilevitals.sources.listing import overlooked_files
 from tilevitals.sources.scratch import stage
 
 Source = str | DataFrame
 
-LARGE_FILE_BYTES = 4 << 20
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Hadoop's default local file system derives checksum-file names and fails on names with a colon.
@@ -60,8 +60,8 @@ def file_table(files: DataFrame) -> DataFrame:
 def read_files(spark: SparkSession, source: Source, folders: Sequence[str] | None = None) -> DataFrame:
     """A source as a file table, with paths relative to its folder. Unused contents are never read.
 
-    With `folders`, only those subfolders are listed. Spark's listing passes over files of no bytes and
-    names that start with `_` or `.`.
+    With `folders`, only those subfolders are listed. Every file counts, also an empty one or one whose
+    name starts with `_` or `.`, but for the `_SUCCESS` and checksum files of Hadoop's writers.
     """
     if isinstance(source, DataFrame):
         files = file_table(source)
@@ -70,26 +70,29 @@ def read_files(spark: SparkSession, source: Source, folders: Sequence[str] | Non
         if not root.exists():
             raise FileNotFoundError(f"There is no file or folder {source}")
         wanted = [root] if folders is None else [root / name for name in folders]
-        paths = [folder.path for folder in wanted if folder.exists()]
-        files = _from_binary_files(spark.read.load(paths, "binaryFile", BINARY_FILE_SCHEMA, **FOLDER_OPTIONS), root)
+        present = [folder for folder in wanted if folder.exists()]
+        files = spark.read.load([folder.path for folder in present], "binaryFile", BINARY_FILE_SCHEMA, **FOLDER_OPTIONS)
+        others = overlooked_files(spark, [folder.qualified() for folder in present])
+        files = _from_binary_files(files if others is None else files.union(others), root)
     return files if folders is None else files.where(folder_name("path").isin(list(folders)))
 
 
 def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files that land in a folder, as a streaming file table. `options` go to Spark's file source."""
+    """The files that land in a folder, as a streaming file table. `options` go to Spark's file source.
+
+    That source takes a file to be unfinished while it is empty or its name starts with `_` or `.`.
+    """
     options = FOLDER_OPTIONS | KEEP_LATE_FILES | options
     files = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options)
     return _from_binary_files(files, Location(spark, folder))
 
 
-def explode_evenly(files: DataFrame, explode: Callable[[DataFrame], DataFrame], position: str) -> DataFrame:
-    """Cut files into numbered pieces, dealing out those of large files so that no task parses one alone.
+def dealt_out(pieces: DataFrame, position: str) -> DataFrame:
+    """Spread the numbered pieces of files over the tasks, so that none parses a large file alone.
 
-    The pieces of ordinary files stay where they were read. Telling the two kinds apart takes a second
-    scan, which costs far less than the parsing or a shuffle of everything would.
+    Moving a piece of text costs far less than parsing it.
     """
-    large = F.col("size_bytes") > LARGE_FILE_BYTES
-    return explode(files.where(~large)).union(explode(files.where(large)).repartition("path", position))
+    return pieces.repartition("path", position)
 
 
 def read_lines(
@@ -98,7 +101,8 @@ def read_lines(
     """The non-empty lines below each text file's header: `path`, `modified_at`, `line_no`, `line`.
 
     Lines end in LF or CRLF and are numbered from 1, header included. `describe_header` is evaluated
-    once per file on its first line, and every line gets the result as `header`.
+    once per file on its first line, and every line gets the result as `header`. In a folder, a name that
+    starts with `_` or `.` counts only if it ends in `.csv`.
     """
 
     def split(files: DataFrame) -> DataFrame:
@@ -107,9 +111,13 @@ def read_lines(
         return described.select("path", "modified_at", "header", F.posexplode_outer("lines").alias("index", "line"))
 
     if isinstance(source, DataFrame):
-        lines = explode_evenly(file_table(source), split, "index")
+        lines = dealt_out(split(file_table(source)), "index")
     else:
-        lines = _folder_lines(Location(spark, source), describe_header)
+        root = Location(spark, source)
+        lines = _folder_lines(root, describe_header)
+        if (others := overlooked_files(spark, [root.qualified()])) is not None:
+            sheets = _from_binary_files(others, root).where(F.lower("path").endswith(".csv"))
+            lines = lines.unionByName(split(sheets), allowMissingColumns=True)
     body = lines.where((F.col("index") > 0) & (F.col("line") != ""))
     return body.select("path", "modified_at", (F.col("index") + 1).cast("int").alias("line_no"), "line", "header")
 

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilevitals.functions.columns import first_match, let
+from tilevitals.functions.columns import first_match
 from tilevitals.functions.images import IMAGE_TYPE, make_image
 from tilevitals.functions.keys import image_name, key_from_image_name
 from tilevitals.kernels.arrays import to_images, to_pictures
@@ -51,11 +51,10 @@ def list_images(spark: SparkSession, source: Source, suffix: str = ".npy") -> Da
     return files.select(F.col("path").alias("file_name"), key_from_image_name("path").alias("dhsid"))
 
 
-def read_images(spark: SparkSession, source: Source, decoder: Decoder | None = None, suffix: str = ".npy") -> DataFrame:
-    """One row per file: `file_name`, `dhsid` and either its `image` or the `reason` why it has none.
+def open_images(spark: SparkSession, source: Source, decoder: Decoder | None = None, suffix: str = ".npy") -> DataFrame:
+    """Like `read_images`, with Spark expressions alone and each image's bytes in the order of its file.
 
-    NPY files are read by Spark expressions alone. For another format pass its `suffix` and a `decoder`
-    from bytes to a height × width × 3 array; a file on which it raises is only marked as unreadable.
+    An image's field `column_major` tells that order. The jobs on pixels take such images as they are.
     """
     if (images := _decoded(source)) is not None:
         return images.withColumn("reason", F.when(F.isnull("image.height"), "no_image"))
@@ -66,30 +65,36 @@ def read_images(spark: SparkSession, source: Source, decoder: Decoder | None = N
     return images.select("file_name", key_from_image_name("file_name").alias("dhsid"), "image", reason.alias("reason"))
 
 
-def readable_images(spark: SparkSession, source: Source) -> DataFrame:
-    """`file_name`, `dhsid` and `image` of the NPY files that hold one."""
-    return read_images(spark, source).where(F.col("reason").isNull()).drop("reason")
+def read_images(spark: SparkSession, source: Source, decoder: Decoder | None = None, suffix: str = ".npy") -> DataFrame:
+    """One row per file: `file_name`, `dhsid` and either its `image` or the `reason` why it has none.
 
+    For another format than NPY pass its `suffix` and a `decoder` from bytes to a height × width × 3
+    array; a file on which it raises is only marked as unreadable.
+    """
+    images = open_images(spark, source, decoder, suffix)
+    if "column_major" not in images.schema["image"].dataType.names:
+        return images
 
-def _little_endian(data: Column, start: int, length: int) -> Column:
-    highest_first = [F.substring(data, start + place, 1) for place in reversed(range(length))]
-    return F.conv(F.hex(F.concat(*highest_first)), 16, 10).cast("bigint")
+    def by_rows(stored: pa.StructArray) -> list[pa.Array]:
+        return [to_images(to_pictures(stored))]
 
+    ordered = map_column(images, F.col("image"), by_rows, f"image {IMAGE_TYPE}", IMAGES_PER_CALL, drop=["image"])
+    return ordered.select(*images.columns)
 
-def _to_row_major(pixels: Column, height: Column, width: Column) -> Column:
-    """Reorder bytes that are stored channel by channel and, within a channel, column by column."""
 
-    def reordered(stored: Column) -> Column:
-        def pixel(y: Column, x: Column) -> Column:
-            places = [1 + y + stored["height"] * (x + stored["width"] * channel) for channel in range(3)]
-            return F.hex(F.concat(*[F.substring(stored["pixels"], place, 1) for place in places]))
+def readable(images: DataFrame) -> DataFrame:
+    """The rows of `read_images` or `open_images` that hold an image."""
+    return images.where(F.col("reason").isNull()).drop("reason")
 
-        def joined(length: Column, part: Callable[[Column], Column]) -> Column:
-            return F.array_join(F.transform(F.sequence(F.lit(0), length - 1), part), "")
 
-        return F.unhex(joined(stored["height"], lambda y: joined(stored["width"], lambda x: pixel(y, x))))
+def readable_images(spark: SparkSession, source: Source) -> DataFrame:
+    """`file_name`, `dhsid` and `image` of the NPY files that hold one."""
+    return readable(read_images(spark, source))
+
 
-    return let(make_image(height, width, pixels), reordered)
+def _little_endian(data: Column, start: int, length: int) -> Column:
+    highest_first = [F.substring(data, start + place, 1) for place in reversed(range(length))]
+    return F.conv(F.hex(F.concat(*highest_first)), 16, 10).cast("bigint")
 
 
 def _decode_npy(files: DataFrame, wanted: Column) -> DataFrame:
@@ -116,9 +121,8 @@ def _decode_npy(files: DataFrame, wanted: Column) -> DataFrame:
             (F.length(content) < F.col("start") + size, "cut_off"),
         ]
     )
-    stored = F.substring(content, F.col("start") + 1, size.try_cast("int"))
-    pixels = F.when(F.col("column_major"), _to_row_major(stored, height, width)).otherwise(stored)
-    image = F.when(wanted & F.col("reason").isNull(), make_image(height, width, pixels))
+    stored = make_image(height, width, F.substring(content, F.col("start") + 1, size.try_cast("int")))
+    image = F.when(wanted & F.col("reason").isNull(), stored.withField("column_major", F.col("column_major")))
     return files.withColumn("reason", reason).withColumn("image", image)
 
 

@@ -12,7 +12,7 @@ from tilevitals.functions.columns import first_match, let
 from tilevitals.functions.keys import file_name, folder_name
 from tilevitals.functions.numeric import parse_decimal, parse_decimals
 from tilevitals.functions.vectors import all_finite
-from tilevitals.sources.files import Source, explode_evenly, read_files
+from tilevitals.sources.files import Source, dealt_out, read_files
 
 # What a log prints before each kind of result.
 ACCURACY_MARKER = "*** Accuracy on the Validation set:"
@@ -25,7 +25,7 @@ def read_run_logs(spark: SparkSession, source: Source, text_only: bool = False)
     """`path`, `model` and `content` of every log, or with `text_only` of those with `.txt` in their name."""
     files = read_files(spark, source)
     files = files.where(file_name("path").contains(".txt")) if text_only else files
-    return files.select("path", folder_name("path").alias("model"), "size_bytes", F.col("content").cast("string"))
+    return files.select("path", folder_name("path").alias("model"), F.col("content").cast("string"))
 
 
 def _marked_lines(text: Column, marker: str) -> Column:
@@ -69,7 +69,7 @@ def logged_confusions(logs: DataFrame) -> DataFrame:
     """
     printed = F.regexp_extract_all("content", F.lit(rf"(?U){re.escape(MATRIX_MARKER)}\s*+(\[\[[^*]*?\]\])?"), 1)
     numbered = F.posexplode(printed).alias("eval_no", "text")
-    rows = explode_evenly(logs, lambda part: part.select("path", "model", numbered), "eval_no")
+    rows = dealt_out(logs.select("path", "model", numbered), "eval_no")
     words = F.trim(F.regexp_replace("text", r"(?U)[\[\]\s]++", " "))
     rows = rows.withColumn("words", words).withColumn("numbers", parse_decimals("words", " "))
     cells, k = F.col("cells"), F.col("k")

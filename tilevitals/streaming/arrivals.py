@@ -1,7 +1,8 @@
 """Converting and scoring files as they land. `files` is a streaming file table, as from `stream_files`.
 
 These streams hold no state, so no pixels enter a state store. A micro-batch is decoded once and staged,
-and both its results and its quarantined files are taken from there.
+and both its results and its quarantined files are taken from there. Narrow tables are compacted as they
+grow; of the images only the keys are, so a batch reads few parts and pixels are written once.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from tilevitals.defaults import TILE_SIDE
 from tilevitals.models.network import Model
 from tilevitals.models.scoring import score
 from tilevitals.plans.tiles import RECORD_ORDER, unusable_files
-from tilevitals.sources.images import read_images
+from tilevitals.sources.images import open_images
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.scratch import staged
 from tilevitals.sources.tiles import read_tile_images
-from tilevitals.streaming.live import CATCH_UP, LiveTable, Trigger, start
+from tilevitals.streaming.live import CATCH_UP, LiveTable, Trigger, is_compaction_due, start
 
 
 def _quarantine(files: DataFrame, out: str, name: str) -> KeyedTable:
@@ -37,13 +38,16 @@ def convert_arriving_tiles(files: DataFrame, out: str, side: int = TILE_SIDE, tr
         with staged(batch) as rows:
             quarantine.upsert(unusable_files(rows), number)
             images.upsert(rows.where(F.col("reason").isNull()).drop("reason"), number)
+        if is_compaction_due(number):
+            images.compact_keys()
+            quarantine.compact()
 
     return start(records, images, out, trigger, store)
 
 
 def score_arriving_images(files: DataFrame, model: Model, out: str, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Add each readable image's `logits` and `prediction` to `predictions`; other files go to `quarantine`."""
-    scored = score(read_images(files.sparkSession, files), model)
+    scored = score(open_images(files.sparkSession, files), model)
     predictions = KeyedTable(files.sparkSession, f"{out}/predictions", scored.drop("reason").schema, ["file_name"])
     quarantine = _quarantine(files, out, "file_name")
 
@@ -51,5 +55,8 @@ def score_arriving_images(files: DataFrame, model: Model, out: str, trigger: Tri
         with staged(batch) as rows:
             quarantine.upsert(rows.where(F.col("reason").isNotNull()), number)
             predictions.upsert(rows.where(F.col("reason").isNull()), number)
+        if is_compaction_due(number):
+            predictions.compact()
+            quarantine.compact()
 
     return start(scored, predictions, out, trigger, store)
