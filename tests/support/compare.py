@@ -1,13 +1,13 @@
 """Comparing results regardless of row order and floating-point noise."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tilevitals.queries.tables import SCHEMAS
 
@@ -60,3 +60,17 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def executed_plans(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The formatted physical plans of all queries that a job runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = latest()
+    job()
+    found = map(store.execution, range(before + 1, latest() + 1))
+    return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]

@@ -67,6 +67,11 @@ def test_a_command_counts_what_it_set_aside(run, capsys):
     assert f"convert/skipped: {N_CLUSTERS} bad_band" in capsys.readouterr().out
 
 
+def test_an_option_for_another_kind_of_model_is_refused(run):
+    with pytest.raises(SystemExit, match="no use for --epochs, --learning-rate"):
+        run("experiment --survey @survey.csv --images @tiles --epochs 500 --learning-rate 9 --tol 0.1", "settings")
+
+
 def test_features_logs_and_queries(run, data_root):
     tables = "--survey @survey.csv --features @features.csv --n-features 2"
     assert run(f"key-features {tables} --exports @exports", "keyed_features").first().dhsid == key(0)

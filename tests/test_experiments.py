@@ -2,20 +2,24 @@
 
 import json
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.support import brute_force as plain
-from tests.support.compare import assert_rows, records, rows
+from tests.support.compare import assert_rows, executed_plans, records, rows
 from tilevitals.models.checkpoints import load_model, model_notes
+from tilevitals.models.linear import Logistic
+from tilevitals.models.schedule import Training
 from tilevitals.models.scoring import score
-from tilevitals.models.training import Training
-from tilevitals.plans import baselines, experiments
+from tilevitals.operators import joins
+from tilevitals.plans import baselines, progress, run_metrics
 from tilevitals.plans.datasets import Target
-from tilevitals.plans.experiments import Experiment, run_embedding_experiment, run_image_experiment
+from tilevitals.plans.experiments import Experiment, run_embedding_experiment, run_image_experiment, training_history
 from tilevitals.queries import datasets, features, survey, training
 from tilevitals.queries.tables import CNN, EMBEDDING_WIDTH, N_FEATURES, STRETCHED, stored_model, table
 from tilevitals.sources.images import readable_images
@@ -66,7 +70,11 @@ def test_pixel_classifiers_learn_on_one_split(spark, large_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [training.run_augmented_cnn_experiment, training.run_cnn_country_experiment, training.finetune_pretrained_backbone],
+    [
+        training.run_augmented_cnn_experiment,
+        training.run_cnn_country_experiment,
+        training.run_warm_started_cnn_experiment,
+    ],
 )
 def test_convolutional_variants_learn(spark, large_dir, query):
     assert checked_score(query(spark, large_dir).collect()) >= 0.65
@@ -116,6 +124,45 @@ def test_baselines_share_a_split_and_the_better_one_is_kept(spark, large_dir):
     assert all(chosen[row.dhsid][1:3] == (row.label, row.prediction) for row in fits[best])
 
 
+def test_the_convergence_report_holds_for_its_coefficients(spark, data_root, out):
+    folder = str(data_root / "sf0.01")
+    tables = table(spark, folder, "survey_clusters"), table(spark, folder, "location_features")
+    reports = baselines.report_convergence(*tables, out, n_features=N_FEATURES).collect()
+    trained = survey.outcome_class_labels(spark, folder).join(read_table(spark, f"{out}/split"), "dhsid")
+    trained, located = trained.where("split = 'train'").collect(), plain.usable_features(folder)
+    design = np.array([[*located[row.dhsid], 1] for row in trained])
+    assert {report.fit for report in reports} == baselines.BASELINES.keys()
+    for report in reports:
+        label, n_classes, settings = baselines.BASELINES[report.fit]
+        truth = np.eye(n_classes)[[row[label] for row in trained]]
+        weights = settings.c * truth @ (len(truth) / (n_classes * truth.sum(axis=0)))
+        theta = np.reshape(report.coefficients, (n_classes, -1))
+        chances, penalised = plain.softmax(design @ theta.T), theta * ([1] * N_FEATURES + [0])
+        objective = weights @ -np.log((chances * truth).sum(axis=1)) + (penalised**2).sum() / 2
+        gradient = np.abs((chances - truth).T * weights @ design + penalised).max() / (settings.c * len(truth))
+        assert (report.objective, report.gradient) == pytest.approx((objective, gradient))
+        assert report.converged and report[1:4] == (len(truth), settings.max_iter, settings.tol)
+        assert model_notes(spark, f"{out}/models/{report.fit}")["iterations"] == report.iterations
+
+
+def test_a_tracked_run_learns_and_reports_every_batch(spark, large_dir):
+    history = sorted(training.track_training_run(spark, large_dir).collect())
+    n_samples, best = len(plain.image_samples(large_dir)), 0
+    n_train = n_samples - n_samples * 15 // 100
+    epochs = [[row for row in history if row.epoch == epoch] for epoch in range(10)]
+    for number, steps in enumerate(epochs):
+        assert [row.n for row in steps] == [min(64, n_train - start) for start in range(0, n_train, 64)]
+        assert steps[-1].running_loss == pytest.approx(np.mean([row.loss for row in steps]))
+        assert steps[-1].running_accuracy == pytest.approx(sum(row.correct for row in steps) / n_train)
+        matrix = np.reshape(steps[0].confusion, (3, 3))
+        assert (steps[0].eval_no, matrix.sum()) == (number, n_samples - n_train)
+        assert steps[0].balanced_accuracy == pytest.approx(np.mean(matrix.diagonal() / matrix.sum(axis=1)))
+        assert steps[0].saved == (steps[0].balanced_accuracy > best)
+        assert {row[-4:] for row in steps[1:]} == {(None, None, None, False)}
+        best = max(best, steps[0].balanced_accuracy)
+    assert best >= 0.7 and epochs[9][-1].running_loss < epochs[0][-1].running_loss
+
+
 def test_new_exports_carry_signal(spark, large_dir):
     results = training.feature_holdout_baseline(spark, large_dir).collect()
     trusted = features.key_feature_exports(spark, large_dir).where("same_place AND label IS NOT NULL")
@@ -128,17 +175,21 @@ def test_new_exports_carry_signal(spark, large_dir):
 @pytest.mark.parametrize("model", ["linear", "cnn"])
 def test_an_experiment_stores_its_reports_and_never_sees_validation_rows(spark, inputs, awkward_dir, out, model):
     files, sheet = inputs
-    experiment = Experiment(model, preparation=STRETCHED, training=BRIEFLY, validation_fraction=0.4)
+    method = BRIEFLY if model == "cnn" else Logistic(c=0.5, max_iter=700)
+    experiment = Experiment(model, preparation=STRETCHED, training=method, validation_fraction=0.4)
     results = run_image_experiment(files, sheet, out, experiment)
     left_out = dict(rows(read_table(spark, f"{out}/left_out")))
     names = {file["file_name"] for file in records(awkward_dir, "image_files")}
     assert left_out.keys() == names - plain.image_samples(awkward_dir).keys()
     assert {"no_cluster", "no_outcome", "cut_off", "wrong_suffix"} < set(left_out.values())
-    assert json.loads(read_table(spark, f"{out}/settings").first().settings)["validation_fraction"] == 0.4
+    settings = json.loads(read_table(spark, f"{out}/settings").first().settings)
+    assert settings["validation_fraction"] == 0.4
+    assert settings["training"] == vars(method) | {"method": type(method).__name__}
 
     evaluations = sorted(read_table(spark, f"{out}/evaluations").collect())
     best = max(evaluations, key=lambda row: row.balanced_accuracy)
-    assert len(evaluations) > 1 and model_notes(spark, f"{out}/model")["eval_no"] == best.eval_no
+    assert len(evaluations) == (2 if model == "cnn" else 1)
+    assert model_notes(spark, f"{out}/model")["eval_no"] == best.eval_no
     cells = Counter(rows(results.where("split = 'validation'").select("label", "prediction")))
     assert best.matrix == [[cells[label, prediction] for prediction in range(3)] for label in range(3)]
     reloaded = score(readable_images(spark, files), load_model(spark, f"{out}/model"))
@@ -174,14 +225,63 @@ def test_files_that_a_stored_split_lacks_are_left_out(spark, inputs, awkward_dir
     assert {len(row.last_five) for row in evaluations} == {5}
 
 
-def test_candidates_too_large_for_one_broadcast_are_evaluated_in_turns(spark, monkeypatch, inputs, awkward_dir, out):
-    experiment = Experiment("head", Target(), True, STRETCHED, EMBEDDING_WIDTH, N_FEATURES, BRIEFLY)
+def test_options_that_do_not_apply_are_rejected():
+    for model, n_classes, method in [("linear", 3, BRIEFLY), ("linear", None, Logistic()), ("cnn", 3, Logistic())]:
+        with pytest.raises(ValueError, match="This model is fitted by"):
+            Experiment(model, Target(n_classes=n_classes), training=method)
+
+
+@pytest.mark.parametrize("n_classes", [3, None])
+def test_a_stopped_run_resumes_and_feeds_the_run_reports(spark, monkeypatch, inputs, awkward_dir, out, n_classes):
+    method = Training(epochs=2, batch_size=4, replicas=2, validate_every=200)
+    target, sizes = Target(n_classes=n_classes), (STRETCHED, EMBEDDING_WIDTH, N_FEATURES)
+    experiment = Experiment("head", target, True, *sizes, method, validation_fraction=0.5)
     embeddings, vectors = (table(spark, awkward_dir, name) for name in ("image_embeddings", "location_features"))
-    job = embeddings, inputs[1], out, experiment, vectors
-    together, evaluations = rows(run_embedding_experiment(*job)), rows(read_table(spark, f"{out}/evaluations"))
-    monkeypatch.setattr(experiments, "MAX_PARAMETERS", load_model(spark, f"{out}/model").network.n_parameters)
-    assert_rows(run_embedding_experiment(*job), together)
-    assert_rows(read_table(spark, f"{out}/evaluations"), evaluations)
+    calm = rows(run_embedding_experiment(embeddings, inputs[1], f"{out}/calm", experiment, vectors))
+    entries, put_parquet = [], progress.put_parquet
+
+    def stopping(folder, content):
+        put_parquet(folder, content)
+        if folder.path.endswith("train_steps"):
+            entries.append(folder)
+            if len(entries) == 3:
+                raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(progress, "put_parquet", stopping)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        run_embedding_experiment(embeddings, inputs[1], out, experiment, vectors)
+    assert_rows(read_table(spark, f"{out}/evaluations").select("eval_no", "saved"), [(0, True)])
+    assert load_model(spark, f"{out}/model").network.n_outputs == (n_classes or 1)
+    assert_rows(run_embedding_experiment(embeddings, inputs[1], out, experiment, vectors), calm)
+    assert len(entries) == 5
+    resumed, unbroken = (training_history(spark, folder).drop("run", "logged_at") for folder in (out, f"{out}/calm"))
+    assert_rows(resumed, rows(unbroken))
+
+    steps, outputs, evaluations = (
+        read_table(spark, f"{out}/{name}") for name in ("train_steps", "run_predictions", "evaluations")
+    )
+    reported = run_metrics.training_progress(steps).select("epoch", "mean_loss")
+    assert_rows(reported, rows(steps.where("step = 0").select("epoch", "loss")))
+    if n_classes:
+        scores, kept = run_metrics.checkpoint_history(outputs), evaluations.where("saved")
+        assert_rows(scores.select("eval_no", "balanced_accuracy"), rows(kept.select("eval_no", "balanced_accuracy")))
+    else:
+        errors = rows(evaluations.select("mse", "eval_no"))
+        assert_rows(run_metrics.evaluation_errors(outputs).select("mse", "eval_no"), errors)
+        assert model_notes(spark, f"{out}/model")["eval_no"] == min(errors)[1]
+
+
+@pytest.mark.parametrize("method", [Logistic(), Training(epochs=2, batch_size=8, replicas=2, sync_every=1)])
+def test_pixels_are_shuffled_once_and_stored_once(spark, monkeypatch, configured, inputs, out, method):
+    fits, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
+    experiment = Experiment("linear" if method == Logistic() else "cnn", preparation=STRETCHED, training=method)
+    with configured({joins.BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = executed_plans(spark, lambda: run_image_experiment(*inputs, out, experiment))
+    for node in ("Exchange", "WriteFiles"):
+        with_pixels = rf"\) {node}\nInput .*\b(?:image|content|inputs|source)#.*\n.*?(?=\[plan_id|\n)"
+        assert sum(len(set(re.findall(with_pixels, plan))) for plan in plans) == 1, node
+    assert len(fits) == (method == Logistic())
 
 
 def test_fine_tuning_starts_from_the_pretrained_blocks(spark, inputs, awkward_dir, out):
@@ -197,6 +297,7 @@ def test_fine_tuning_starts_from_the_pretrained_blocks(spark, inputs, awkward_di
 @pytest.mark.parametrize(("model", "n_classes"), [("linear", 3), ("linear", None), ("cnn", 3)])
 def test_too_few_samples_to_validate(inputs, out, model, n_classes, n_files):
     (files, sheet), names = inputs, [f"XA2016000000{10 + number}.npy" for number in range(n_files)]
-    experiment = Experiment(model, Target(n_classes=n_classes), preparation=STRETCHED, training=Training(epochs=1))
+    method = Training(epochs=1) if model == "cnn" else None
+    experiment = Experiment(model, Target(n_classes=n_classes), preparation=STRETCHED, training=method)
     results = run_image_experiment(files.where(F.col("file_name").isin(names)), sheet, out, experiment).collect()
     assert [(row.split, row[-1], np.isfinite(row.logits).all()) for row in results] == [("train", None, True)] * n_files

@@ -7,13 +7,13 @@ that an earlier job stored.
 import argparse
 import importlib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilevitals import defaults
 from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import load_model
-from tilevitals.models.training import Training
 from tilevitals.operators.profiles import count_by
 from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import baselines, cohort, experiments, explanations, features, inference, log_reports, tiles
@@ -31,6 +31,18 @@ Command = Callable[[SparkSession, Arguments], DataFrame]
 # The tables in which jobs report what they set aside.
 REPORTS = ("rejected_lines", "quarantine", "skipped", "left_out", "unreadable_matrices")
 
+FITTING_OPTIONS = {
+    "epochs": {"type": int, "help": "networks: passes over the training samples"},
+    "batch-size": {"type": int, "help": "networks: samples per step"},
+    "learning-rate": {"type": float, "help": "networks: the rate at the first step"},
+    "replicas": {"type": int, "help": "networks: tasks that learn at once"},
+    "validate-every": {"type": int, "help": "networks: steps between validations; by default one per epoch"},
+    "reshuffle": {"action": "store_const", "const": True, "help": "networks: mix all samples anew in each epoch"},
+    "c": {"type": float, "help": "linear classifier: weight of the loss against the penalty"},
+    "ridges": {"type": float, "nargs": "+", "help": "linear regressor: the penalties to choose from"},
+    "max-iter": {"type": int, "help": "linear models: limit of iterations"},
+    "tol": {"type": float, "help": "linear models: the gradient that counts as converged"},
+}
 OPTIONS = {
     "out": {"help": "folder for the job's outputs"},
     "survey": {"help": "survey CSV file, folder of deliveries, or table"},
@@ -57,10 +69,8 @@ OPTIONS = {
     "input-side": {"type": int, "default": defaults.INPUT_SIDE},
     "n-features": {"type": int, "default": defaults.N_FEATURES},
     "embedding-width": {"type": int, "default": defaults.EMBEDDING_WIDTH},
-    "epochs": {"type": int, "default": Training.epochs},
-    "batch-size": {"type": int, "default": Training.batch_size},
-    "learning-rate": {"type": float, "default": Training.learning_rate},
     "seed": {"type": int, "default": defaults.SEED},
+    **FITTING_OPTIONS,
 }
 
 
@@ -118,9 +128,13 @@ def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
         Preparation(args.input_side, args.crop),
         args.embedding_width,
         args.n_features,
-        Training(args.epochs, args.batch_size, args.learning_rate),
         seed=args.seed,
     )
+    fields = [option.replace("-", "_") for option in FITTING_OPTIONS]
+    chosen = {name: getattr(args, name) for name in fields if getattr(args, name) is not None}
+    if foreign := [f"--{name.replace('_', '-')}" for name in chosen if not hasattr(experiment.method, name)]:
+        raise SystemExit(f"This model has no use for {', '.join(foreign)}")
+    experiment = replace(experiment, training=replace(experiment.method, **chosen))
     shared = _survey(spark, args), args.out, experiment, args.features and _features(spark, args), args.split
     if args.embeddings:
         return experiments.run_embedding_experiment(_source(spark, args.embeddings), *shared)
@@ -187,7 +201,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
         _experiment,
         "survey",
         "images embeddings features saved-model split outcome classes model with-country crop input-side "
-        "n-features embedding-width epochs batch-size learning-rate seed",
+        f"n-features embedding-width seed {' '.join(FITTING_OPTIONS)}",
     ),
     "compare": (_compare, "experiments", ""),
     "baselines": (_baselines, "survey features", "split n-features"),

@@ -14,7 +14,7 @@ from tilevitals.kernels.arrays import to_ragged_lists
 from tilevitals.models.network import COUNTRY_WIDTH, Model, Network
 from tilevitals.operators.joins import vocabulary
 from tilevitals.operators.tensors import Preparation
-from tilevitals.sources.store import current_version, new_version
+from tilevitals.sources.store import current_version, new_version, put_parquet
 
 CHECKPOINT_SCHEMA = "tensor_name string, shape array<int>, weights array<double>"
 
@@ -65,7 +65,7 @@ def read_checkpoint(checkpoint: DataFrame, network: Network) -> Model:
     return Model(network, weights)
 
 
-def to_checkpoint(spark: SparkSession, model: Model) -> DataFrame:
+def to_checkpoint(model: Model) -> pa.Table:
     tensors = dict(model.weights)
     tensors |= zip(_country_tensors(model.network), tensors.pop("country", ()))
     columns = {
@@ -73,13 +73,13 @@ def to_checkpoint(spark: SparkSession, model: Model) -> DataFrame:
         "shape": pa.array([tensor.shape for tensor in tensors.values()], pa.list_(pa.int32())),
         "weights": to_ragged_lists([tensor.astype(np.float64) for tensor in tensors.values()]),
     }
-    return spark.createDataFrame(pa.table(columns))
+    return pa.table(columns)
 
 
 def save_model(spark: SparkSession, model: Model, path: str, **notes: object) -> None:
     """Store a model with notes such as its score. Until that is complete, an earlier model stays in force."""
     with new_version(spark, path, {"network": asdict(model.network), "notes": notes}) as folder:
-        to_checkpoint(spark, model).write.parquet(folder.path)
+        put_parquet(folder, to_checkpoint(model))
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

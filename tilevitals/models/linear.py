@@ -1,167 +1,250 @@
-"""Linear models, fitted by MLlib on the `inputs` vector that `scoring.with_inputs` adds."""
+"""Linear models on the `inputs` vector that `scoring.with_inputs` adds.
+
+Each kind is fitted by one method whatever the number of rows and inputs. The caller sets when it stops,
+and every fit reports its true gradient, so `converged` never rests on why the solver ended.
+"""
 
 import math
+import warnings
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import literal_array
 from tilevitals.kernels.arrays import to_lists, to_matrix
-from tilevitals.models.moments import MAX_WIDTH, moments
+from tilevitals.models.moments import Covariance, Rotation, add_up, in_worthwhile_tasks, principal_axes, probes
 from tilevitals.models.network import Model, Network
-from tilevitals.operators.batches import map_column
+from tilevitals.operators.batches import map_column, rows_per_call
 from tilevitals.operators.profiles import class_weights
 from tilevitals.session import side_by_side
-from tilevitals.sources.scratch import staged
 
 # The intercept of a class without training rows: finite, yet its softmax probability is exactly 0.
 ABSENT_CLASS_LOGIT = -1e4
+MIN_ROWS_PER_CALL = 32
+# Along an axis with a smaller sum of squares, the penalty outweighs the data.
+STRONG_SUM_OF_SQUARES = 4
 
-# Every iteration is a Spark job; with less to do than this, a task is all overhead.
-MIN_VALUES_PER_TASK = 1 << 18
 
-ROWS_PER_INPUT_TO_ROTATE = 4
-ROWS_PER_CALL = 1024
-RANK_TOLERANCE = 1e-13
+class ConvergenceWarning(UserWarning):
+    """A fit ended with a gradient above its tolerance."""
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimise c · Σ weight · loss + ½ Σ coefficient², with unpenalised intercepts; without `c`, the loss alone.
+
+    A fit has converged if no partial derivative, divided by `c` and the number of rows, exceeds `tol`.
+    """
+
+    c: float | None = 1.0
+    max_iter: int = 1000
+    tol: float = 1e-4
+
+
+@dataclass(frozen=True)
+class LeastSquares:
+    """Minimise the mean squared error once for each ridge penalty on the standardised coefficients.
+
+    A fit has converged if its gradient is no longer than `tol` times that of the model without inputs.
+    """
+
+    ridges: tuple[float, ...] = (0.0,)
+    max_iter: int = 1000
+    tol: float = 1e-9
 
 
 @dataclass(frozen=True)
 class Fit:
     model: Model
-    objective: float
-    iterations: int
-    converged: bool
+    settings: dict
+    objective: float = 0.0
+    gradient: float = 0.0
+    iterations: int = 0
+
+    @property
+    def converged(self) -> bool:
+        return self.gradient <= self.settings["tol"]
 
     def report(self) -> dict:
-        return {"objective": self.objective, "iterations": self.iterations, "converged": self.converged}
+        """The settings that ran and how the fit ended."""
+        ending = {"objective": self.objective, "gradient": self.gradient, "iterations": self.iterations}
+        return self.settings | ending | {"converged": self.converged}
+
+
+class Problem(NamedTuple):
+    """A classifier to fit. `class_weight` is `balanced`, `complement` or None for equal weights."""
 
+    network: Network
+    label: str = "label"
+    class_weight: str | None = None
+    settings: Logistic = Logistic()
 
-def _zero_layer(network: Network) -> tuple[np.ndarray, np.ndarray]:
+
+class _Design(NamedTuple):
+    """Rows with rotated `inputs`. No original input has a root mean square above `reach`."""
+
+    rows: DataFrame
+    rotation: Rotation
+    reach: float
+
+
+def _zero_model(network: Network) -> Model:
     if network.convolutional or network.hidden or network.countries:
         raise ValueError(f"{network.name} is not a plain linear model")
-    return np.zeros(network.shapes()["fc.weight"]), np.zeros(network.n_outputs)
-
-
-def fit_classifier(
-    df: DataFrame,
-    network: Network,
-    label: str = "label",
-    c: float | None = 1.0,
-    class_weight: str | None = None,
-    max_iter: int = 1000,
-    tol: float = 1e-9,
-) -> Fit:
-    """Multinomial logistic regression on unscaled inputs.
-
-    It minimises c · Σ weight · loss + ½ Σ coefficient², with unpenalised intercepts; without `c`, the
-    loss alone. `class_weight` is `balanced`, `complement` or None for equal weights. The reported
-    objective is on that scale.
-    """
-    coefficients, intercepts = _zero_layer(network)
-    model = Model(network, {"fc.weight": coefficients, "fc.bias": intercepts})
-    df = df.where(F.col(label).between(0, network.n_outputs - 1))
-    classes = sorted(class_weights(df, label).collect())
-    present = [row[label] for row in classes]
-    intercepts[:] = ABSENT_CLASS_LOGIT
-    intercepts[present] = 0
-    if len(present) < 2:
-        return Fit(model, 0.0, 0, True)
+    return Model(network, {name: np.zeros(shape) for name, shape in network.shapes().items()})
 
-    weights = [row[f"{class_weight}_weight"] if class_weight else 1.0 for row in classes]
-    loss_scale = (c or 1.0) * sum(weight * row.n for weight, row in zip(weights, classes))
-    index = F.array_position(literal_array(present, "bigint"), F.col(label).cast("bigint")).cast("int") - 1
-    rows = df.select(
-        array_to_vector(F.col("inputs")).alias("features"),
-        index.alias("label"),
-        literal_array(weights, "double")[index].alias("weight"),
-    )
-    # MLlib minimises the weighted mean loss, so the penalty is divided by the scale of the sum.
-    fitted = LogisticRegression(
-        family="multinomial",
-        weightCol="weight",
-        regParam=1 / loss_scale if c else 0.0,
-        standardization=False,
-        maxIter=max_iter,
-        tol=tol,
-    ).fit(rows.coalesce(math.ceil(sum(row.n for row in classes) * coefficients.shape[1] / MIN_VALUES_PER_TASK)))
-    coefficients[present] = fitted.coefficientMatrix.toArray()
-    intercepts[present] = fitted.interceptVector.toArray()
-    *earlier, objective = fitted.summary.objectiveHistory
-    return Fit(model, loss_scale * objective, len(earlier), len(earlier) < max_iter)
-
-
-def _principal_axes(df: DataFrame, width: int) -> np.ndarray:
-    """Orthonormal columns along which the inputs are uncorrelated.
-
-    MLlib scales every input to unit variance, which would blow up the penalty on an axis with next to
-    none. Such weak axes, where the penalty outweighs the data anyway, are therefore mixed at random, and
-    each result gets an equal share of the last strong axis as a floor under its variance.
-    """
-    n, _, covariance = moments(df, F.col("inputs"), width)
-    variances, axes = np.linalg.eigh(covariance)
-    mixed = min(width, np.count_nonzero(n * variances < 1) + 1)
-    shares = np.c_[np.ones(mixed), np.random.default_rng(0).standard_normal((mixed, mixed - 1))]
-    axes[:, :mixed] @= np.linalg.qr(shares).Q.T[::-1]
-    return axes
+
+def _checked(fits: list[Fit]) -> list[Fit]:
+    for fit in fits:
+        if not fit.converged:
+            warnings.warn(f"A linear fit did not converge: {fit.report()}", ConvergenceWarning, stacklevel=3)
+    return fits
 
 
-def fit_decorrelated(df: DataFrame, width: int, fits: Sequence[Callable[[DataFrame], Fit]]) -> list[Fit]:
-    """Run `fit_classifier` calls side by side on inputs that were turned onto their principal axes.
+def fit_classifiers(df: DataFrame, problems: Sequence[Problem]) -> list[Fit]:
+    """Multinomial logistic regressions on the same unscaled inputs, side by side, by MLlib's L-BFGS.
 
-    A rotation changes neither the loss nor the penalty, so the optimum, turned back, is the same. But
-    L-BFGS needs several times fewer passes over the data to reach it than on correlated inputs. With
-    few rows for their width, passes are cheaper than finding the axes, and the inputs stay as they are.
+    The inputs are first turned onto their principal axes. That changes neither the loss nor the penalty, so
+    the optimum, turned back, is the same, but it takes several times fewer passes to reach.
     """
-    spark = df.sparkSession
-    if width > MAX_WIDTH or df.count() < ROWS_PER_INPUT_TO_ROTATE * width:
-        return side_by_side(spark, [partial(fit, df) for fit in fits])
-    axes = spark.sparkContext.broadcast(_principal_axes(df, width))
+    spark, width = df.sparkSession, sum(problems[0].network.input_widths)
+
+    def count_classes(problem: Problem) -> list[Row]:
+        labelled = df.where(F.col(problem.label).between(0, problem.network.n_outputs - 1))
+        return sorted(class_weights(labelled, problem.label).collect())
+
+    classes = side_by_side(spark, [partial(count_classes, problem) for problem in problems])
+    n_rows = max(sum(row.n for row in found) for found in classes)
+    design = _rotated(df, width, n_rows) if n_rows else None
+    return _checked(side_by_side(spark, [partial(_fit_classifier, design, *job) for job in zip(problems, classes)]))
+
+
+def _rotated(df: DataFrame, width: int, n_rows: int) -> _Design:
+    """Only strong axes are told apart. The weakest that can lift all other coordinates to strength becomes last."""
+    directions = probes(width)
+    mean, variance, products = Covariance(df, F.col("inputs"), n_rows).times(directions)
+    axes, variances = principal_axes(directions, products)
+    strengths = n_rows * variances / STRONG_SUM_OF_SQUARES
+    strong = axes[: max(1, np.count_nonzero(strengths >= 1))]
+    floor = max(1, np.count_nonzero(strengths >= width - len(strong) + 1))
+    rotation = Rotation(np.roll(strong, -floor, axis=0))
 
     def turn(inputs: pa.Array) -> list[pa.Array]:
-        return [to_lists(to_matrix(inputs) @ axes.value)]
+        return [to_lists(rotation.apply(to_matrix(inputs)))]
+
+    max_rows = max(MIN_ROWS_PER_CALL, rows_per_call(width))
+    rows = map_column(df, F.col("inputs"), turn, "inputs array<double>", max_rows, ["inputs"])
+    return _Design(rows, rotation, math.sqrt(1 + (variance + mean**2).max()))
+
+
+def _fit_classifier(design: _Design | None, problem: Problem, classes: list[Row]) -> Fit:
+    network, label, class_weight, logistic = problem
+    present, n_rows = [row[label] for row in classes], sum(row.n for row in classes)
+    model = _zero_model(network)
+    settings = asdict(logistic) | {"class_weight": class_weight, "classes": present, "n_train": n_rows}
+    coefficients, intercepts = model.weights["fc.weight"], model.weights["fc.bias"]
+    intercepts[:] = ABSENT_CLASS_LOGIT
+    intercepts[present] = 0
+    if len(present) < 2:
+        return Fit(model, settings)
 
-    with staged(map_column(df, F.col("inputs"), turn, "inputs array<double>", ROWS_PER_CALL, ["inputs"])) as turned:
-        results = side_by_side(spark, [partial(fit, turned) for fit in fits])
-    for result in results:
-        result.model.weights["fc.weight"] @= axes.value.T
-    return results
+    c, weights = logistic.c or 1.0, [row[f"{class_weight}_weight"] if class_weight else 1.0 for row in classes]
+    index = F.array_position(literal_array(present, "bigint"), F.col(label).cast("bigint")).cast("int") - 1
+    weight = literal_array(weights, "double")[index]
+    rows = design.rows.where(index >= 0).select("inputs", index.alias("label"), weight.alias("weight"))
+    rows = in_worthwhile_tasks(rows, n_rows * coefficients.shape[1])
+    # MLlib minimises the weighted mean loss, so the penalty is divided by the scale of the sum.
+    penalty = 1 / (c * np.dot(weights, [row.n for row in classes])) if logistic.c else 0.0
+    solver = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=penalty, standardization=False, maxIter=logistic.max_iter
+    )
+    # Its tolerance is relative to the loss and holds for scaled inputs. It also stops on a plateau; should that
+    # be too early, the fit is repeated until no step helps.
+    for tolerance in (logistic.tol / (design.reach * math.log(len(present) + 1)), 0.0):
+        fitted = solver.setTol(tolerance).fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))
+        turned, intercepts[present] = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+        coefficients[present] = design.rotation.undo(turned)
+        loss, by_intercept, by_coefficient = _loss_and_slopes(rows, turned, intercepts[present])
+        penalised = turned if logistic.c else 0 * turned
+        slopes = np.c_[c * by_intercept, design.rotation.undo(c * by_coefficient + penalised)]
+        objective, gradient = c * loss + (penalised**2).sum() / 2, np.abs(slopes).max() / (c * n_rows)
+        fit = Fit(model, settings, float(objective), float(gradient), fitted.summary.totalIterations)
+        if fit.converged or fit.iterations >= logistic.max_iter:
+            break
+    return fit
+
+
+def _loss_and_slopes(rows: DataFrame, coefficients: np.ndarray, intercepts: np.ndarray) -> tuple:
+    """The weighted sum of the losses, and its derivatives by the intercepts and by the coefficients."""
+
+    def sums(batch: pa.RecordBatch) -> np.ndarray:
+        inputs, weights = to_matrix(batch["inputs"]), batch["weight"].to_numpy()[:, None]
+        truth = batch["label"].to_numpy()[:, None] == np.arange(len(intercepts))
+        logits = inputs @ coefficients.T + intercepts
+        logs = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        errors = weights * (np.exp(logs) - truth)
+        return np.c_[-(weights * truth * logs).sum(axis=0), errors.sum(axis=0), errors.T @ inputs]
+
+    totals = add_up(rows, sums)
+    return totals[:, 0].sum(), totals[:, 1], totals[:, 2:]
 
 
 def fit_regressors(
-    df: DataFrame, network: Network, ridges: Sequence[float] = (0.0,), label: str = "label", max_iter: int = 200
-) -> list[Model]:
-    """Least squares with an intercept, once for each ridge penalty on the standardised inputs.
+    df: DataFrame, network: Network, settings: LeastSquares = LeastSquares(), label: str = "label"
+) -> list[Fit]:
+    """Least squares with an intercept, by conjugate gradients. All ridge penalties share each pass over the rows.
 
-    Up to a few thousand inputs are reduced to their covariance, from which all fits follow exactly, also
-    where inputs are collinear or outnumber the rows. More are fitted by L-BFGS.
+    The principal axes of the inputs precondition it, so a few hundred inputs take a single iteration. Where
+    inputs are collinear or outnumber the rows, it finds the fit with the smallest standardised coefficients.
     """
-    width = _zero_layer(network)[0].shape[1]
-
-    def model(coefficients: np.ndarray, intercept: float) -> Model:
-        return Model(network, {"fc.weight": coefficients[None], "fc.bias": np.array([intercept])})
-
-    if width >= MAX_WIDTH:
-        rows = df.select(array_to_vector(F.col("inputs")).alias("features"), F.col(label).alias("label"))
-        mean, spread = rows.agg(F.avg("label"), F.stddev("label")).first()
-        if not spread:
-            return [model(np.zeros(width), mean or 0.0) for _ in ridges]
-        fits = [LinearRegression(regParam=ridge * spread, maxIter=max_iter, solver="l-bfgs") for ridge in ridges]
-        return [model(fit.coefficients.toArray(), fit.intercept) for fit in (each.fit(rows) for each in fits)]
-
-    _, mean, covariance = moments(df, F.array_append("inputs", F.col(label).cast("double")), width + 1)
-    varied = np.flatnonzero(covariance.diagonal()[:-1] > 0)
-    spread = np.sqrt(covariance.diagonal()[varied])
-    correlations = covariance[np.ix_(varied, varied)] / np.outer(spread, spread)
-    coefficients = np.zeros((len(ridges), width))
-    for row, ridge in zip(coefficients, ridges):
-        system = correlations + ridge * np.eye(len(varied))
-        row[varied] = np.linalg.lstsq(system, covariance[varied, -1] / spread, RANK_TOLERANCE)[0] / spread
-    return [model(row, mean[-1] - row @ mean[:-1]) for row in coefficients]
+    n_rows, width, limits = df.count(), sum(network.input_widths), {"max_iter": settings.max_iter, "tol": settings.tol}
+    described = [{"ridge": ridge, **limits, "n_train": n_rows} for ridge in settings.ridges]
+    models = [_zero_model(network) for _ in described]
+    if not n_rows:
+        return list(map(Fit, models, described))
+    covariance = Covariance(df, F.array_append("inputs", F.col(label).cast("double")), n_rows)
+    mean, variance, (with_label,) = covariance.times(np.eye(1, width + 1, width))
+    scale = np.where(variance[:-1] > 0, variance[:-1], np.inf) ** -0.5
+
+    def correlate(directions: np.ndarray) -> np.ndarray:
+        return covariance.times(np.pad(directions * scale, ((0, 0), (0, 1)))).products[:, :-1] * scale
+
+    target, fits = with_label[:-1] * scale, []
+    for model, notes, solution, residual, iterations in zip(models, described, *_solve(correlate, target, settings)):
+        model.weights["fc.weight"][0] = solution * scale
+        model.weights["fc.bias"][0] = mean[-1] - (solution * scale) @ mean[:-1]
+        objective = variance[-1] - solution @ (target + residual)
+        gradient = np.linalg.norm(residual) / (np.linalg.norm(target) or 1)
+        fits.append(Fit(model, notes, float(objective), float(gradient), int(iterations)))
+    return _checked(fits)
+
+
+def _solve(correlate: Callable, target: np.ndarray, settings: LeastSquares) -> tuple[np.ndarray, ...]:
+    """Solution, residual and iteration count of (correlations + ridge) · solution = target, for each ridge."""
+    directions, ridges = probes(len(target)), np.array(settings.ridges, float)[:, None]
+    axes, variances = principal_axes(directions, correlate(directions))
+    residuals, iterations = np.tile(target, (len(ridges), 1)), np.zeros(len(ridges), int)
+    solutions, steps, energies = np.zeros_like(residuals), np.zeros_like(residuals), np.ones_like(ridges)
+    for _ in range(settings.max_iter):
+        going = np.linalg.norm(residuals, axis=1) > settings.tol * np.linalg.norm(target)
+        if not going.any():
+            break
+        residual, ridge = residuals[going], ridges[going]
+        along = residual @ axes.T
+        guess = along / (variances + ridge) @ axes + (residual - along @ axes) / (variances[-1] + ridge)
+        energy = (residual * guess).sum(axis=1, keepdims=True)
+        step = guess + energy / energies[going] * steps[going]
+        bent = correlate(step) + ridge * step
+        length = energy / (step * bent).sum(axis=1, keepdims=True)
+        solutions[going] += length * step
+        residuals[going], steps[going], energies[going] = residual - length * bent, step, energy
+        iterations += going
+    return solutions, residuals, iterations

@@ -1,7 +1,10 @@
-"""Count, mean and covariance of a column of vectors, from one pass."""
+"""The covariance of a column of vectors, known only by its products with a few directions.
+
+The matrix itself is never formed, so vectors may be as wide as an image.
+"""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,40 +16,103 @@ from pyspark.sql import functions as F
 
 from tilevitals.kernels.arrays import to_lists, to_matrix
 
-# The covariance of this many values takes 128 MB.
-MAX_WIDTH = 4096
-# A task takes at least this many times as many rows as it gives.
-REDUCTION = 16
+# Every pass is a Spark job; with less to do than this, a task is all overhead.
+MIN_VALUES_PER_TASK = 1 << 18
+# Principal axes only speed a fit up, so no more are sought than this, or than make up this many values.
+MAX_AXES = 512
+MAX_AXIS_VALUES = 1 << 22
+RANK_TOLERANCE = 1e-12
+
+
+def in_worthwhile_tasks(df: DataFrame, n_values: int) -> DataFrame:
+    return df.coalesce(max(1, math.ceil(n_values / MIN_VALUES_PER_TASK)))
+
+
+def add_up(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of a matrix per batch of a table with rows. A shuffle adds the tasks' matrices row by row."""
+
+    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summarise, filter(len, batches)))
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch([np.arange(len(total)), to_lists(total)], ["row", "total"])
+
+    parts = df.mapInArrow(task_total, "row bigint, total array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("total")))).alias("total")
+    return to_matrix(parts.groupBy("row").agg(total).toArrow().sort_by("row")["total"].combine_chunks())
 
 
 class Moments(NamedTuple):
-    n: int
     mean: np.ndarray
-    covariance: np.ndarray
+    variance: np.ndarray
+    products: np.ndarray
 
 
-def moments(df: DataFrame, vector: Column, width: int) -> Moments:
-    """Each task sums its rows' products, and a shuffle adds the tasks' matrices up row by row.
+class Covariance:
+    """That of about `n` vectors, and at least one.
 
     Values are taken relative to one of the rows, so a large offset costs no precision and a constant has
     a variance of exactly 0.
     """
-    if width > MAX_WIDTH:
-        raise ValueError(f"The covariance of {width} values is too large; the limit is {MAX_WIDTH}")
-    rows, n = df.select(vector.alias("values")), df.count()
-    if n == 0:
-        return Moments(0, np.zeros(width), np.zeros((width, width)))
-    origin = np.array(rows.first().values)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((width + 1, width))
-        for batch in filter(len, batches):
-            offsets = to_matrix(batch["values"]) - origin
-            totals[0] += offsets.sum(axis=0)
-            totals[1:] += offsets.T @ offsets
-        yield pa.record_batch([np.arange(width + 1), to_lists(totals)], ["row", "totals"])
-
-    parts = rows.coalesce(math.ceil(n / (REDUCTION * width))).mapInArrow(add_up, "row bigint, totals array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("totals")))).alias("total")
-    means = to_matrix(parts.groupBy("row").agg(total).toArrow().sort_by("row")["total"].combine_chunks()) / n
-    return Moments(n, origin + means[0], means[1:] - np.outer(means[0], means[0]))
+
+    def __init__(self, df: DataFrame, vector: Column, n: int) -> None:
+        rows = df.select(vector.alias("values"))
+        self._origin = np.array(rows.first().values)
+        self._rows = in_worthwhile_tasks(rows, n * len(self._origin))
+
+    def times(self, directions: np.ndarray) -> Moments:
+        """From one pass, the product with each row of `directions`, and the mean and variance of every value."""
+        shared = self._rows.sparkSession.sparkContext.broadcast((self._origin, directions))
+
+        def sums(batch: pa.RecordBatch) -> np.ndarray:
+            offsets = to_matrix(batch["values"]) - shared.value[0]
+            powers = [(offsets**power).sum(axis=0) for power in range(3)]
+            return np.vstack([*powers, shared.value[1] @ offsets.T @ offsets])
+
+        totals = add_up(self._rows, sums)
+        shared.destroy()
+        (shift, square), products = totals[1:3] / totals[0], totals[3:] / totals[0]
+        return Moments(self._origin + shift, square - shift**2, products - np.outer(directions @ shift, shift))
+
+
+def probes(width: int) -> np.ndarray:
+    """Fixed random orthonormal directions, whose products with a covariance reveal its principal axes."""
+    count = max(1, min(width, MAX_AXES, MAX_AXIS_VALUES // width))
+    return np.linalg.qr(np.random.default_rng(0).standard_normal((width, count))).Q.T
+
+
+def principal_axes(directions: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest axes as orthonormal rows, and their falling variances, by the Nyström approximation."""
+    strengths, turns = np.linalg.eigh(products @ directions.T)
+    kept = strengths > RANK_TOLERANCE * strengths[-1]
+    _, spreads, axes = np.linalg.svd((turns[:, kept] / np.sqrt(strengths[kept])).T @ products, full_matrices=False)
+    return axes, spreads**2
+
+
+class Rotation:
+    """An orthogonal map that makes some axes the first coordinates. It is built from reflections, not stored whole.
+
+    MLlib scales every coordinate to unit variance, which would blow up the penalty on one with next to none.
+    So the last axis is spread evenly over all remaining coordinates, as a floor under their variance.
+    """
+
+    def __init__(self, axes: np.ndarray) -> None:
+        (self._n_axes, width), first_weak = axes.shape, max(0, len(axes) - 1)
+        left, overlaps, right = np.linalg.svd(axes[:, : self._n_axes])
+        self._align = -(left @ right).T
+        normals = left.T @ axes + np.pad(right, ((0, 0), (0, width - self._n_axes)))
+        self._gather = normals / np.sqrt(1 + overlaps)[:, None]
+        self._spread = np.zeros((1, width))
+        self._spread[0, first_weak:] = (width - first_weak) ** -0.5
+        self._spread[0, first_weak] += 1
+        self._spread *= math.sqrt(2) / np.linalg.norm(self._spread)
+
+    def apply(self, vectors: np.ndarray) -> np.ndarray:
+        return self._reflect_twice(vectors, self._gather, self._align, self._spread)
+
+    def undo(self, vectors: np.ndarray) -> np.ndarray:
+        return self._reflect_twice(vectors, self._spread, self._align.T, self._gather)
+
+    def _reflect_twice(self, vectors: np.ndarray, first: np.ndarray, turn: np.ndarray, last: np.ndarray) -> np.ndarray:
+        vectors = vectors - vectors @ first.T @ first
+        vectors[:, : self._n_axes] @= turn
+        return vectors - vectors @ last.T @ last

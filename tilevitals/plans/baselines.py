@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Mapping
-from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from tilevitals.defaults import BMI, EMBEDDING_WIDTH, N_FEATURES, SEED
 from tilevitals.functions.columns import first_match
 from tilevitals.functions.vectors import class_probability
 from tilevitals.models.checkpoints import load_model, save_model
-from tilevitals.models.linear import Fit, fit_classifier, fit_decorrelated, fit_regressors
+from tilevitals.models.linear import Fit, Logistic, Problem, fit_classifiers, fit_regressors
 from tilevitals.models.network import Network
 from tilevitals.models.scoring import score, score_models, with_inputs
 from tilevitals.operators.evaluation import confusion_matrix, first_best, with_accuracy
@@ -23,15 +23,15 @@ from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.features import ingest_features, keyed_vectors
 from tilevitals.sources.files import Source
 from tilevitals.sources.scratch import checkpoint, stage
-from tilevitals.sources.store import write_table
+from tilevitals.sources.store import read_table, write_table
 
 
 class Baseline(NamedTuple):
-    """A column of `outcome_labels`, its number of classes, and the weight `c` of the loss against the penalty."""
+    """A column of `outcome_labels`, its number of classes, and the penalty and stopping rule of its fit."""
 
     label: str
     n_classes: int
-    c: float = 1.0
+    settings: Logistic = Logistic()
 
 
 class Comparison(NamedTuple):
@@ -40,12 +40,16 @@ class Comparison(NamedTuple):
     predictions: DataFrame
 
 
+CONVERGENCE = (
+    "fit string, n_train bigint, max_iter int, tol double, iterations int, objective double, gradient double, "
+    "converged boolean, coefficients array<double>"
+)
 BASELINES = {
-    "bmi_class": Baseline("bmi_class", 3),
-    "mortality_class": Baseline("mortality_class", 3),
-    "bmi_quintile": Baseline("bmi_quintile", 5),
-    "mortality_quintile": Baseline("mortality_quintile", 5),
-    "mortality_quintile_strong": Baseline("mortality_quintile", 5, c=0.1),
+    "bmi_class": Baseline("bmi_class", 3, Logistic(max_iter=1000, tol=1e-3)),
+    "mortality_class": Baseline("mortality_class", 3, Logistic(max_iter=2000)),
+    "bmi_quintile": Baseline("bmi_quintile", 5, Logistic(max_iter=4000)),
+    "mortality_quintile": Baseline("mortality_quintile", 5, Logistic(max_iter=4000)),
+    "mortality_quintile_strong": Baseline("mortality_quintile", 5, Logistic(c=0.1, max_iter=4000)),
 }
 MORTALITY_BASELINES = {name: BASELINES[name] for name in ("mortality_quintile", "mortality_quintile_strong")}
 
@@ -60,17 +64,16 @@ def fit_feature_classifier(
     out: str,
     target: Target = Target(),
     n_features: int = N_FEATURES,
-    c: float = 1.0,
+    settings: Logistic = Logistic(tol=1e-5),
 ) -> DataFrame:
     """Fit a class-balanced logistic model on all labelled clusters and return their probabilities `p_<class>`.
 
-    It is saved as `model`, with its final objective and whether it converged as notes.
+    It is saved as `model`, with its settings, its final objective and whether it converged as notes.
     """
     spark, network = survey.sparkSession, _feature_network(target.n_classes, n_features)
     labels = target.labels(survey).select("dhsid", "label").dropna()
     samples = stage(attach_features(labels, features, n_features, on_missing="drop"))
-    job = partial(fit_classifier, network=network, c=c, class_weight="balanced")
-    (fit,) = fit_decorrelated(with_inputs(samples, network), n_features, [job])
+    (fit,) = fit_classifiers(with_inputs(samples, network), [Problem(network, "label", "balanced", settings)])
     save_model(spark, fit.model, f"{out}/model", **fit.report())
     probabilities = [class_probability("logits", number).alias(f"p_{number}") for number in range(target.n_classes)]
     return score(samples, fit.model).select("dhsid", "label", *probabilities)
@@ -83,9 +86,9 @@ def fit_embedding_regressor(
     network = Network("linear", 1, embedding_width=width)
     labelled = label_inputs(read_embeddings(embeddings, width), survey, Target(outcome, None))
     samples = stage(labelled.where(F.col("reason").isNull()).select("file_name", "dhsid", "label", "embedding"))
-    (model,) = fit_regressors(with_inputs(samples, network), network)
-    save_model(survey.sparkSession, model, f"{out}/model")
-    return score(samples, model).select("file_name", "dhsid", F.col("label").alias("target"), "prediction")
+    (fit,) = fit_regressors(with_inputs(samples, network), network)
+    save_model(survey.sparkSession, fit.model, f"{out}/model", **fit.report())
+    return score(samples, fit.model).select("file_name", "dhsid", F.col("label").alias("target"), "prediction")
 
 
 def _split_clusters(survey: DataFrame, features: DataFrame, n_features: int, split_path: str, seed: int) -> DataFrame:
@@ -95,13 +98,26 @@ def _split_clusters(survey: DataFrame, features: DataFrame, n_features: int, spl
     return stage(fetch_features(clusters.join(sides, "dhsid", "left"), features))
 
 
+def _fit_baselines(clusters: DataFrame, out: str, baselines: Mapping[str, Baseline], n_features: int) -> dict[str, Fit]:
+    spark, training = clusters.sparkSession, clusters.where(F.col("split") == TRAIN)
+    problems = [
+        Problem(_feature_network(n_classes, n_features), label, "balanced", settings)
+        for label, n_classes, settings in baselines.values()
+    ]
+    fits = dict(zip(baselines, fit_classifiers(training.withColumnRenamed("features", "inputs"), problems)))
+    reports = []
+    for name, fit in fits.items():
+        save_model(spark, fit.model, f"{out}/models/{name}", **fit.report())
+        if classes := fit.settings["classes"]:
+            layer = np.c_[fit.model.weights["fc.weight"], fit.model.weights["fc.bias"]]
+            reports.append(fit.report() | {"fit": name, "coefficients": layer[classes].ravel().tolist()})
+    write_table(spark.createDataFrame(reports, CONVERGENCE).repartition(1), f"{out}/convergence")
+    return fits
+
+
 def _compare(clusters: DataFrame, out: str, baselines: Mapping[str, Baseline], n_features: int) -> Comparison:
     samples = clusters.where(F.col("split").isin(TRAIN, VALIDATION))
-    training = samples.where(F.col("split") == TRAIN).withColumnRenamed("features", "inputs")
-    fit = partial(fit_classifier, class_weight="balanced")
-    jobs = [partial(fit, network=_feature_network(k, n_features), label=name, c=c) for name, k, c in baselines.values()]
-    fits = dict(zip(baselines, fit_decorrelated(training, n_features, jobs)))
-
+    fits = _fit_baselines(clusters, out, baselines, n_features)
     scored = score_models(samples, {name: each.model for name, each in fits.items()}, "fit")
     label = first_match((F.col("fit") == name, F.col(baseline.label)) for name, baseline in baselines.items())
     predictions = checkpoint(
@@ -125,7 +141,7 @@ def compare_baselines(
     """Fit all baselines on one stored split of the fully labelled clusters.
 
     Returns each `fit`'s predictions with its validation `balanced_accuracy`. The confusion matrices are
-    stored as `evaluations`.
+    stored as `evaluations`, and the fits as `report_convergence` stores them.
     """
     clusters = _split_clusters(survey, features, n_features, split_path or f"{out}/split", seed)
     comparison = _compare(clusters, out, baselines, n_features)
@@ -133,6 +149,25 @@ def compare_baselines(
     return comparison.predictions.withColumn("balanced_accuracy", balanced.cast("double"))
 
 
+def report_convergence(
+    survey: DataFrame,
+    features: DataFrame,
+    out: str,
+    baselines: Mapping[str, Baseline] = BASELINES,
+    n_features: int = N_FEATURES,
+    split_path: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit the baselines on one stored split and tell how each fit ended, so that none is trusted unconverged.
+
+    Returns the table `convergence`, in which `coefficients` lists, class by class, those of the classes with
+    training rows, each followed by its intercept. The models are saved as `models/<fit>` with the same report.
+    """
+    clusters = _split_clusters(survey, features, n_features, split_path or f"{out}/split", seed)
+    _fit_baselines(clusters, out, baselines, n_features)
+    return read_table(survey.sparkSession, f"{out}/convergence")
+
+
 def select_best_baseline(
     survey: DataFrame,
     features: DataFrame,
@@ -182,7 +217,8 @@ def score_new_exports(
     sides = stage(holdout_split(keyed, "dhsid", test_fraction, seed, math.ceil, held_out="test").drop("position"))
     samples = keyed.join(sides, "dhsid")
     training = with_inputs(samples.where(F.col("split") == TRAIN), network)
-    (fit,) = fit_decorrelated(training, n_features, [partial(fit_classifier, network=network)])
+    (fit,) = fit_classifiers(training, [Problem(network)])
+    save_model(survey.sparkSession, fit.model, f"{out}/model", **fit.report())
     predictions = write_table(score(samples, fit.model).drop("logits"), f"{out}/predictions")
     tested = confusion_matrix(predictions.where(F.col("split") != TRAIN), network.n_outputs)
     return predictions.withColumn("accuracy", F.lit(with_accuracy(tested).first().accuracy).cast("double"))

@@ -9,9 +9,16 @@ from tilevitals.defaults import BMI, MORTALITY
 from tilevitals.functions.keys import key_start
 from tilevitals.functions.vectors import spread_logits
 from tilevitals.models.network import Model
+from tilevitals.models.schedule import Training
 from tilevitals.plans import baselines
 from tilevitals.plans.datasets import Target
-from tilevitals.plans.experiments import FINE_TUNING, Experiment, run_embedding_experiment, run_image_experiment
+from tilevitals.plans.experiments import (
+    FINE_TUNING,
+    Experiment,
+    run_embedding_experiment,
+    run_image_experiment,
+    training_history,
+)
 from tilevitals.queries.tables import (
     CNN,
     CROPPED,
@@ -27,6 +34,7 @@ from tilevitals.sources.scratch import new_folder
 LINEAR_EXPERIMENT = Experiment("linear", preparation=STRETCHED)
 CNN_EXPERIMENT = Experiment("cnn", preparation=STRETCHED)
 HEAD_EXPERIMENT = Experiment("head", embedding_width=EMBEDDING_WIDTH, n_features=N_FEATURES)
+TRACKED_TRAINING = Training(batch_size=64, learning_rate=4e-3, validate_every=200, reshuffle=True)
 CLASS_RESULT = ("label", "split", "prediction", "balanced_accuracy")
 
 
@@ -77,8 +85,8 @@ def run_cnn_country_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("file_name", key_start("dhsid").alias("country"), *CLASS_RESULT)
 
 
-def finetune_pretrained_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adapt the stored convolutional blocks, under a new head, to BMI classes."""
+def run_warm_started_cnn_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small convolutional network, started from its two stored blocks under a new head."""
     experiment = replace(CNN_EXPERIMENT, training=FINE_TUNING)
     results = _on_images(spark, data_dir, experiment, stored_model(spark, data_dir, CNN))
     return results.select("file_name", *CLASS_RESULT)
@@ -108,6 +116,19 @@ def run_mortality_quintile_experiment(spark: SparkSession, data_dir: str) -> Dat
     return _on_embeddings(spark, data_dir, experiment).select("file_name", *CLASS_RESULT)
 
 
+def track_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch of a recorded training of the convolutional network, with the validations in between."""
+    files, survey = table(spark, data_dir, "image_files"), table(spark, data_dir, "survey_clusters")
+    out = new_folder(spark, "tracked-run")
+    run_image_experiment(files, survey, out, replace(CNN_EXPERIMENT, training=TRACKED_TRAINING))
+    return training_history(spark, out).select(
+        *("epoch", "step", "n", "correct", "loss", "running_loss", "running_accuracy", "eval_no"),
+        F.flatten("matrix").alias("confusion"),
+        "balanced_accuracy",
+        (F.col("saved") & (F.coalesce("balanced_accuracy", F.lit(0.0)) > 0)).alias("saved"),
+    )
+
+
 def fit_feature_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI class probabilities from the converged logistic model on all location features."""
     out = new_folder(spark, "feature-classifier")
@@ -126,6 +147,12 @@ def compare_feature_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.compare_baselines(*_survey_and_features(spark, data_dir), out, n_features=N_FEATURES)
 
 
+def baseline_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five logistic baselines with their stopping rules, final gradients and coefficients."""
+    out = new_folder(spark, "baseline-convergence")
+    return baselines.report_convergence(*_survey_and_features(spark, data_dir), out, n_features=N_FEATURES)
+
+
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster's mortality quintile according to the better of two baselines."""
     out = new_folder(spark, "best-baseline")
