@@ -300,7 +300,7 @@ noise {accuracy} 0.1 {accuracy} see:\t7.5e-1\t
 
 
 def write_awkward_tables(folder: Path, model_weights: Path) -> None:
-    """Write the tables with the schemas of those that lie beside `model_weights`, which is copied."""
+    """Write the tables with the schemas of those that lie beside `model_weights`. The models are copied."""
     tables = {
         "survey_clusters": _survey(),
         "location_features": _location_features(),
@@ -318,4 +318,5 @@ def write_awkward_tables(folder: Path, model_weights: Path) -> None:
         schema = pq.ParquetDataset(model_weights.with_name(f"{name}.parquet")).schema
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         pq.write_table(table, folder / f"{name}.parquet")
-    pq.write_table(pq.read_table(model_weights), folder / model_weights.name)
+    for models in (model_weights, model_weights.with_name("backbone_files.parquet")):
+        pq.write_table(pq.read_table(models), folder / models.name)

@@ -1,7 +1,5 @@
 """Fitting, storing and scoring models on rows built here."""
 
-from dataclasses import replace
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +9,27 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force as plain
 from tests.support.builders import day, frame, npy, picture, toy_backbone
-from tests.support.compare import assert_rows, rows
-from tilevitals.models import checkpoints, linear
+from tests.support.compare import assert_rows, records, rows
+from tilevitals.models import checkpoints, moments
 from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import CheckpointError, load_model, read_checkpoint, save_model, to_checkpoint
+from tilevitals.models.linear import (
+    ConvergenceWarning,
+    LeastSquares,
+    Logistic,
+    Problem,
+    fit_classifiers,
+    fit_regressors,
+)
 from tilevitals.models.network import Model, Network
+from tilevitals.models.schedule import Training, deal
 from tilevitals.models.scoring import score, with_inputs
-from tilevitals.models.training import Training, train
+from tilevitals.models.training import State, train
+from tilevitals.operators import joins
 from tilevitals.operators.explanations import attention_rollout
 from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import inference
+from tilevitals.queries.inference import capture_backbone_outputs
 from tilevitals.queries.tables import CNN, stored_model, table
 
 LINEAR = Network("linear", n_features=4)
@@ -33,6 +42,24 @@ def labelled(spark, inputs, labels):
     return frame(spark, f"file_name string, features array<double>, label {kind}", data)
 
 
+def classifiers(spark, inputs, labels, *settings: Logistic, class_weight: str | None = None) -> list:
+    network = Network("linear", n_features=inputs.shape[1])
+    problems = [Problem(network, "label", class_weight, each) for each in settings]
+    return fit_classifiers(with_inputs(labelled(spark, inputs, labels), network), problems)
+
+
+def regressors(spark, inputs, targets, settings: LeastSquares = LeastSquares()) -> list:
+    network = Network("linear", 1, n_features=inputs.shape[1])
+    return fit_regressors(with_inputs(labelled(spark, inputs, targets), network), network, settings)
+
+
+def ill_conditioned(n_rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs whose variances span twelve orders of magnitude, and an outcome that depends on all their axes."""
+    rng = np.random.default_rng(0)
+    causes = rng.normal(size=(n_rows, 28))
+    return causes * 3 * 0.6 ** np.arange(28) @ rng.normal(size=(28, width)), causes.sum(axis=1)
+
+
 def untrained(network: Network, seed: int = 0) -> Model:
     return Model(network, network.initial_weights(seed))
 
@@ -50,37 +77,55 @@ def test_the_classifier_minimises_its_stated_objective(spark, c, scheme):
     share = np.bincount(labels)[labels] / 300
     weights = {None: np.ones(300), "balanced": 1 / (3 * share), "complement": 1 - share}[scheme]
     theta, objective = plain.logistic_optimum(inputs, labels, c * weights)
-    fit = linear.fit_classifier(with_inputs(labelled(spark, inputs, labels), LINEAR), LINEAR, c=c, class_weight=scheme)
+    (fit,) = classifiers(spark, inputs, labels, Logistic(c), class_weight=scheme)
     assert fit.converged and fit.objective == pytest.approx(objective, rel=1e-6)
     found = plain.softmax(inputs @ fit.model.weights["fc.weight"].T + fit.model.weights["fc.bias"])
     np.testing.assert_allclose(found, plain.softmax(inputs @ theta[:, :-1].T + theta[:, -1]), rtol=0.005)
 
 
-def test_decorrelating_reaches_the_same_optimum_in_fewer_passes(spark):
-    rng, network = np.random.default_rng(0), Network("linear", n_features=30)
-    causes = rng.normal(size=(600, 28))
-    inputs, labels = causes * 3 * 0.6 ** np.arange(28) @ rng.normal(size=(28, 30)), np.digitize(causes.sum(1), [-2, 2])
-    design, job = with_inputs(labelled(spark, inputs, labels), network), partial(linear.fit_classifier, network=network)
-    (fit,) = linear.fit_decorrelated(design, 30, [job])
-    theta, objective = plain.logistic_optimum(inputs, labels, np.ones(600))
+@pytest.mark.parametrize(("n_rows", "width"), [(600, 30), (100, 30), (60, 4200)])
+def test_ill_conditioned_fits_reach_the_optimum_at_any_size(spark, n_rows, width):
+    inputs, outcome = ill_conditioned(n_rows, width)
+    labels, basis = np.digitize(outcome, [-2, 2]), np.linalg.svd(inputs, full_matrices=False).Vh[:30]
+    theta, objective = plain.logistic_optimum(inputs @ basis.T, labels, np.ones(n_rows))
+    (fit,) = classifiers(spark, inputs, labels, Logistic(tol=1e-6))
     assert fit.converged and fit.objective == pytest.approx(objective, rel=1e-8)
-    np.testing.assert_allclose(fit.model.weights["fc.weight"], theta[:, :-1], atol=1e-3)
-    assert not job(design, max_iter=2 * fit.iterations).converged
+    np.testing.assert_allclose(fit.model.weights["fc.weight"], theta[:, :-1] @ basis, atol=1e-3)
+
+
+def test_a_fit_that_is_cut_short_says_so_with_its_true_gradient(spark):
+    inputs, outcome = ill_conditioned(200, 30)
+    labels = np.digitize(outcome, [-2, 2])
+    with pytest.warns(ConvergenceWarning):
+        cut, loose, tight = classifiers(spark, inputs, labels, Logistic(2, 3), Logistic(2, tol=1e-2), Logistic(2))
+    assert (cut.converged, loose.converged, tight.converged) == (False, True, True)
+    assert cut.iterations == 3 < loose.iterations < tight.iterations
+    coefficients, intercepts = cut.model.weights.values()
+    errors = plain.softmax(inputs @ coefficients.T + intercepts) - np.eye(3)[labels]
+    slopes = np.c_[2 * errors.T @ inputs + coefficients, 2 * errors.sum(axis=0)]
+    assert cut.gradient == pytest.approx(np.abs(slopes).max() / (2 * 200))
 
 
 def test_axes_without_variance_do_not_stall_the_fit(spark):
-    rng, network = np.random.default_rng(0), Network("linear", n_features=127)
+    rng = np.random.default_rng(0)
     inputs, labels = np.tile(rng.normal(size=(25, 127)), (24, 1)), rng.integers(3, size=600)
-    design = with_inputs(labelled(spark, inputs, labels), network)
-    (fit,) = linear.fit_decorrelated(design, 127, [partial(linear.fit_classifier, network=network)])
+    (fit,) = classifiers(spark, inputs, labels, Logistic())
     assert fit.converged and fit.objective == pytest.approx(plain.logistic_optimum(inputs, labels, np.ones(600))[1])
 
 
+@pytest.mark.parametrize("n_axes", [0, 1, 3, 6])
+def test_a_rotation_is_orthogonal_and_puts_its_axes_first(n_axes):
+    axes = moments.probes(6)[:n_axes]
+    turned = moments.Rotation(axes).apply(np.eye(6))
+    np.testing.assert_allclose([turned @ turned.T, moments.Rotation(axes).undo(turned)], [np.eye(6)] * 2, atol=1e-12)
+    np.testing.assert_allclose(turned.T[: max(0, n_axes - 1)], axes[:-1], atol=1e-12)
+
+
 @pytest.mark.parametrize("classes", [[0, 2], [1]])
 def test_a_class_that_never_occurs_gets_no_probability(spark, classes):
     labels = np.resize(classes, 12)
     samples = labelled(spark, np.outer(labels, np.ones(4)), labels)
-    for row in score(samples, linear.fit_classifier(with_inputs(samples, LINEAR), LINEAR).model).collect():
+    for row in score(samples, fit_classifiers(with_inputs(samples, LINEAR), [Problem(LINEAR)])[0].model).collect():
         assert row.prediction == row.label and np.flatnonzero(plain.softmax(np.array(row.logits))).tolist() == classes
 
 
@@ -88,26 +133,34 @@ def test_a_class_that_never_occurs_gets_no_probability(spark, classes):
 def test_least_squares_with_constant_and_repeated_inputs(spark, n):
     rng = np.random.default_rng(n)
     x, y, targets = rng.normal(size=(3, n))
-    inputs, network = np.c_[x, x, y + 100, np.full(n, 0.1)], replace(LINEAR, n_outputs=1)
-    (model,) = linear.fit_regressors(with_inputs(labelled(spark, inputs, targets), network), network)
+    inputs = np.c_[x, x, y + 100, np.full(n, 0.1)]
+    model = regressors(spark, inputs, targets)[0].model
     design = np.c_[inputs, np.ones(n)]
     fitted = inputs @ model.weights["fc.weight"][0] + model.weights["fc.bias"]
     np.testing.assert_allclose(fitted, design @ np.linalg.lstsq(design, targets)[0], atol=1e-9)
 
 
-def test_wide_and_narrow_ridge_fits_agree(spark, monkeypatch):
-    inputs, network = np.random.default_rng(0).normal(size=(400, 4)), replace(LINEAR, n_outputs=1)
-    design = with_inputs(labelled(spark, inputs, inputs @ [3, 0, -2, 1] + 20), network)
-    exact = linear.fit_regressors(design, network, [0, 1])
-    monkeypatch.setattr(linear, "MAX_WIDTH", 3)
-    for one, other in zip(exact, linear.fit_regressors(design, network, [0, 1])):
-        np.testing.assert_allclose(one.weights["fc.weight"], other.weights["fc.weight"], atol=0.005)
+@pytest.mark.parametrize(("n_rows", "width", "max_axes"), [(400, 12, 512), (400, 12, 9), (40, 4200, 512)])
+def test_least_squares_finds_the_smallest_optimum_at_any_size(spark, monkeypatch, n_rows, width, max_axes):
+    monkeypatch.setattr(moments, "MAX_AXES", max_axes)
+    inputs, targets = ill_conditioned(n_rows, width)
+    inputs += np.random.default_rng(1).normal(0, 0.01, inputs.shape)
+    left, spreads, axes = np.linalg.svd((inputs - inputs.mean(axis=0)) / inputs.std(axis=0), full_matrices=False)
+    for ridge, fit in zip((0, 1), regressors(spark, inputs, targets, LeastSquares((0, 1)))):
+        gains = np.where(spreads > 1e-9, spreads / (spreads**2 + n_rows * ridge), 0)
+        found = fit.model.weights["fc.weight"][0] * inputs.std(axis=0)
+        np.testing.assert_allclose(found, targets @ left * gains @ axes, atol=1e-5)
+        assert fit.converged
 
 
 def test_a_saved_model_keeps_its_countries_and_outlasts_a_failed_save(spark, monkeypatch, out):
     save_model(spark, untrained(HEAD), out, score=0.5)
-    failing = spark.range(1).where(F.raise_error("made-up stop") > 0)
-    monkeypatch.setattr(checkpoints, "to_checkpoint", lambda *_: failing)
+
+    def write_half(folder, _):
+        (folder / "part-00000.parquet").create(b"PAR1")
+        raise OSError("made-up stop")
+
+    monkeypatch.setattr(checkpoints, "put_parquet", write_half)
     with pytest.raises(Exception, match="made-up stop"):
         save_model(spark, untrained(HEAD, seed=1), out, score=0.9)
     assert_same_weights(load_model(spark, out), untrained(HEAD))
@@ -125,7 +178,7 @@ def test_a_saved_model_keeps_its_countries_and_outlasts_a_failed_save(spark, mon
 )
 def test_a_checkpoint_that_does_not_fit_fails_clearly(spark, damage, message):
     with pytest.raises(CheckpointError, match=message):
-        read_checkpoint(damage(to_checkpoint(spark, untrained(LINEAR))), LINEAR)
+        read_checkpoint(damage(spark.createDataFrame(to_checkpoint(untrained(LINEAR)))), LINEAR)
 
 
 @pytest.fixture(scope="module")
@@ -138,10 +191,16 @@ def crossed(spark):
     return frame(spark, "file_name string, embedding array<float>, dhsid string, label int", list(data))
 
 
+def pauses_of(samples, network: Network, training: Training) -> list:
+    names = samples.select("file_name", "label", F.lit("train").alias("split"))
+    with deal(samples.drop("label"), names, training) as dealt:
+        return list(train(dealt, State.starting_from(untrained(network))))
+
+
 def test_averaged_replicas_learn(crossed):
-    training = Training(epochs=4, learning_rate=0.02, sync_every=16)
-    assert training.layout(crossed.count()) == (3, 2)
-    *_, model = train(crossed, untrained(HEAD), training)
+    training = Training(epochs=4, learning_rate=0.02, replicas=3, sync_every=16)
+    assert training.laps(crossed.count()) == [range(48), range(48, 94)]
+    model = pauses_of(crossed, HEAD, training)[-1].state.model
     assert plain.balanced_accuracy(rows(score(crossed, model).select("label", "prediction")), 3) > 0.9
 
 
@@ -154,10 +213,25 @@ def test_training_ignores_partitioning_batch_sizes_and_lost_tasks(crossed, confi
                 raise RuntimeError("made-up loss of a task")
             return super().forward(inputs, run)
 
-    (calm,) = train(crossed, untrained(HEAD), Training(epochs=1))
+    (calm,) = pauses_of(crossed, HEAD, Training(epochs=1))
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "37", "spark.sql.shuffle.partitions": "3"}):
-        (shaken,) = train(crossed.repartition(5), untrained(Fragile(**vars(HEAD))), Training(epochs=1))
-    np.testing.assert_equal(shaken.weights, calm.weights)
+        (shaken,) = pauses_of(crossed.repartition(5), Fragile(**vars(HEAD)), Training(epochs=1))
+    np.testing.assert_equal((shaken.state.values, shaken.steps), (calm.state.values, calm.steps))
+
+
+def test_each_replica_is_a_task_and_batches_are_whole_between_validations(crossed, tmp_path):
+    class Counted(Network):
+        def forward(self, inputs, run):
+            (tmp_path / f"{TaskContext.get().stageId()}-{TaskContext.get().partitionId()}").touch()
+            return super().forward(inputs, run)
+
+    training = Training(epochs=2, batch_size=64, replicas=5, validate_every=10, reshuffle=True)
+    pauses = pauses_of(crossed, Counted(**vars(HEAD)), training)
+    expected = [(0, True), (10, True), (20, True), (23, False)]
+    assert [(pause.steps[-1].step, pause.validates) for pause in pauses] == expected * 2
+    steps = [(step.epoch, step.step, step.n) for pause in pauses for step in pause.steps]
+    assert steps == [(epoch, step, 64 if step < 23 else 28) for epoch in range(2) for step in range(24)]
+    assert len(list(tmp_path.iterdir())) == 2 * (1 + 5 + 5 + 3)
 
 
 def test_embedding_again_only_adds_what_is_missing(spark, awkward_dir, out):
@@ -169,6 +243,54 @@ def test_embedding_again_only_adds_what_is_missing(spark, awkward_dir, out):
     assert spark.read.parquet(*map(str, Path(out).glob("embeddings/*/*"))).count() == names.count()
 
 
+@pytest.mark.parametrize("max_rows", ["1000", "0"], ids=["few names", "too many names"])
+def test_no_image_is_embedded_twice_after_a_stop(spark, monkeypatch, configured, awkward_dir, out, max_rows):
+    job = spark, table(spark, awkward_dir, "image_files"), stored_model(spark, awkward_dir, CNN), out, 20
+    calls, embed = [], inference.embed
+
+    def stopping(images, model):
+        calls.append([] if len(calls) == 1 else rows(images.select("file_name")))
+        if len(calls) == 2:
+            raise RuntimeError("made-up stop")
+        return embed(images, model)
+
+    monkeypatch.setattr(inference, "embed", stopping)
+    with configured({joins.BROADCAST_SETTING: max_rows, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with pytest.raises(RuntimeError, match="made-up stop"):
+            inference.embed_images(*job)
+        stored = rows(inference.embed_images(*job).select("file_name"))
+    assert calls[0] and sorted(sum(calls, [])) == sorted(stored) == sorted(zip(plain.pictures(awkward_dir)))
+
+
+def transformer(tensor: np.ndarray, w: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def dense(values: np.ndarray, name: str) -> np.ndarray:
+        return values @ w[f"{name}.weight"].T + w[f"{name}.bias"]
+
+    def norm(values: np.ndarray, name: str) -> np.ndarray:
+        standard = (values - values.mean(-1, keepdims=True)) / np.sqrt(values.var(-1, keepdims=True) + 1e-5)
+        return standard * w[f"{name}.weight"] + w[f"{name}.bias"]
+
+    patches = tensor.reshape(3, 4, 2, 4, 2).transpose(1, 3, 0, 2, 4).reshape(16, 12)
+    tokens, attention = np.vstack([w["class_token"], dense(patches, "patch")]) + w["positions"], []
+    for layer in ("layer0", "layer1", "layer2"):
+        parts = [dense(norm(tokens, f"{layer}.norm1"), f"{layer}.{part}") for part in ("query", "key", "value")]
+        query, key, value = np.reshape(parts, (3, 17, 2, 16)).swapaxes(1, 2)
+        attention.append(plain.softmax(query @ key.mT / 4))
+        tokens = tokens + dense(np.hstack(attention[-1] @ value), f"{layer}.out")
+        tokens = tokens + dense(np.maximum(dense(norm(tokens, f"{layer}.norm2"), f"{layer}.fc1"), 0), f"{layer}.fc2")
+    pooled = np.tanh(dense(norm(tokens[0], "norm"), "pooler"))
+    return dense(pooled, "head"), pooled, np.reshape(attention, (3, 2, -1))
+
+
+def test_the_pretrained_transformers_outputs_follow_from_its_weights(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    stored = [tuple(tensor.values()) for tensor in records(folder, "backbone_weights")]
+    weights = {name.removeprefix("vit."): np.reshape(values, shape) for name, shape, values in stored}
+    tensors = {name: plain.input_tensor(image) for name, image in plain.pictures(folder).items()}
+    found = capture_backbone_outputs(spark, folder).select("file_name", "logits", "embedding", "attention")
+    assert_rows(found, [(name, *transformer(tensor, weights)) for name, tensor in tensors.items()], tolerance=1e-3)
+
+
 @pytest.mark.parametrize("with_attention", [True, False])
 def test_a_backbones_outputs_are_captured(spark, tmp_path, out, with_attention):
     (tmp_path / "toy.onnx").write_bytes(toy_backbone(with_attention))

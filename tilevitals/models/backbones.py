@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tilevitals.kernels.arrays import to_lists
 from tilevitals.operators.batches import map_column, rows_per_call
 from tilevitals.operators.tensors import Preparation
+from tilevitals.sources.files import Source, read_files
 
-MAX_BACKBONE_BYTES = 2_000_000_000
+# Room for a base-size vision transformer, which takes 350 MB.
+MAX_BACKBONE_BYTES = 500_000_000
 MIN_BATCH = 8
 
 
@@ -19,11 +21,12 @@ MIN_BATCH = 8
 class Backbone:
     """An ONNX graph from a batch of 3 × side × side tensors to named outputs.
 
-    Every output whose name starts with `attention` is one layer's heads × tokens × tokens, lowest layer
-    first. A graph without any, such as a convolutional network's, is fine.
+    `source` is its file, or a file table with that one row. Every output whose name starts with `attention`
+    holds heads × tokens × tokens of one layer or of several, lowest layer first. A graph without any, such
+    as a convolutional network's, is fine.
     """
 
-    path: str
+    source: Source
     preparation: Preparation = Preparation()
     logits: str = "logits"
     embedding: str = "pooler_output"
@@ -33,24 +36,25 @@ class Backbone:
 def run_backbone(images: DataFrame, backbone: Backbone) -> DataFrame:
     """Replace `image` by its `logits`, its pooled `embedding` and its `attention` by layer and head."""
     spark = images.sparkSession
-    files = spark.read.format("binaryFile").load(backbone.path).where(F.col("length") <= MAX_BACKBONE_BYTES).take(2)
+    files = read_files(spark, backbone.source).where(F.col("size_bytes") <= MAX_BACKBONE_BYTES).take(2)
     if len(files) != 1:
-        raise ValueError(f"{backbone.path} must be one ONNX file of at most {MAX_BACKBONE_BYTES} bytes")
+        raise ValueError(f"A backbone must be one ONNX file of at most {MAX_BACKBONE_BYTES} bytes")
     graph = spark.sparkContext.broadcast(bytes(files[0].content))
     preparation, loaded = backbone.preparation, {}
+    vector_names, layer_prefix = [backbone.logits, backbone.embedding], backbone.attention
 
     def infer(viewed: pa.StructArray) -> list[pa.Array]:
         if not loaded:
             loaded["session"] = _start_runtime(graph.value)
         session = loaded["session"]
-        layers = [output.name for output in session.get_outputs() if output.name.startswith(backbone.attention)]
+        layers = [output.name for output in session.get_outputs() if output.name.startswith(layer_prefix)]
         batch = preparation.tensors(viewed).astype(np.float32).reshape(-1, 3, preparation.side, preparation.side)
-        names, feed = [backbone.logits, backbone.embedding, *layers], {session.get_inputs()[0].name: batch}
+        names, feed = [*vector_names, *layers], {session.get_inputs()[0].name: batch}
         logits, embedding, *attention = session.run(names, feed)
         vectors = [to_lists(values.reshape(len(batch), -1)) for values in (logits, embedding)]
         if not attention:
             return [*vectors, pa.nulls(len(batch))]
-        stacked = np.stack(attention, axis=1)
+        stacked = np.hstack([each.reshape(len(batch), -1, *each.shape[-3:]) for each in attention])
         return [*vectors, to_lists(stacked.reshape(*stacked.shape[:3], -1))]
 
     outputs = "logits array<float>, embedding array<float>, attention array<array<array<float>>>"

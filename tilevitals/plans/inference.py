@@ -1,5 +1,6 @@
 """Applying trained models to whole folders. Load one with `read_checkpoint` or `load_model`."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -14,17 +15,19 @@ from tilevitals.models.backbones import Backbone, run_backbone
 from tilevitals.models.network import Model
 from tilevitals.models.scoring import embed, score, score_models
 from tilevitals.operators.evaluation import confusion_matrix, cross_entropy, first_best, with_accuracy
-from tilevitals.operators.joins import attach_features, attach_labels, drop_keys, fits_broadcast
+from tilevitals.operators.joins import attach_features, attach_labels, broadcast_if_small, drop_keys
+from tilevitals.operators.ordering import ROW_BITS
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.tiles import RECORD_ORDER, newest_per_cluster
 from tilevitals.sources.files import Source
-from tilevitals.sources.images import read_images, readable_images
+from tilevitals.sources.images import list_images, open_images, readable
 from tilevitals.sources.keyed_table import KeyedTable
-from tilevitals.sources.scratch import checkpoint, repacked, stage
+from tilevitals.sources.scratch import checkpoint, repacked, stage, staged
 from tilevitals.sources.store import write_screened, write_table
 from tilevitals.sources.tiles import list_tiles, read_tile_images
 
 EMBEDDING_SCHEMA = "file_name string, dhsid string, embedding array<double>"
+IMAGES_PER_COMMIT = 250_000
 
 
 def score_inputs(inputs: DataFrame, model: Model, features: DataFrame | None) -> DataFrame:
@@ -40,23 +43,30 @@ def score_images(
     spark: SparkSession, images: Source, model: Model, out: str, features: DataFrame | None = None
 ) -> DataFrame:
     """Store each image's `logits` and `prediction` as `predictions`, and files without any as `quarantine`."""
-    scored = repacked(score_inputs(read_images(spark, images), model, features))
+    scored = repacked(score_inputs(open_images(spark, images), model, features))
     columns = ["file_name", "dhsid", "logits", "prediction"]
     return write_screened(scored, f"{out}/predictions", columns, f"{out}/quarantine", ["file_name"])
 
 
-def embed_images(spark: SparkSession, images: Source, model: Model, out: str) -> DataFrame:
+def embed_images(
+    spark: SparkSession, images: Source, model: Model, out: str, images_per_commit: int = IMAGES_PER_COMMIT
+) -> DataFrame:
     """Complete the keyed table `embeddings` with the images that it lacks, and return it.
 
-    Use one output folder per model. Known images are skipped before the network runs if their names can
-    be broadcast, and otherwise after it, so that their pixels need not be shuffled.
+    Use one output folder per model. Embeddings are committed in parts of about `images_per_commit`, so a
+    stop costs one part, and an image that is stored never reaches the network again.
     """
     table = KeyedTable(spark, f"{out}/embeddings", StructType.fromDDL(EMBEDDING_SCHEMA), ["file_name"])
-    pending = readable_images(spark, images)
+    names, pending = list_images(spark, images), readable(open_images(spark, images))
     if table.last_merge() >= 0:
-        known = checkpoint(table.read().select("file_name"))
-        pending = drop_keys(pending, F.broadcast(known), ["file_name"]) if fits_broadcast(known) else pending
-    table.insert_missing(embed(pending, model))
+        known = broadcast_if_small(table.stored_keys())
+        names, pending = (drop_keys(rows, known, ["file_name"]) for rows in (names, pending))
+    n_parts = math.ceil(names.count() / images_per_commit)
+    # A task's images stay together, so that it writes one file and not one for every part.
+    run = F.spark_partition_id() + F.floor(F.monotonically_increasing_id() % (1 << ROW_BITS) / images_per_commit)
+    with staged(pending.withColumn("part", run % max(1, n_parts)), "part") as parts:
+        for number in range(n_parts):
+            table.upsert(embed(parts.where(F.col("part") == number), model))
     return table.read()
 
 
@@ -83,7 +93,7 @@ def validate_models(
     `is_best` marks the first model with the best balanced accuracy. The confusion matrices are stored as
     `evaluations`. Images are scored before they meet their labels, so only logits are shuffled.
     """
-    scored = repacked(score_models(read_images(survey.sparkSession, images), models))
+    scored = repacked(score_models(open_images(survey.sparkSession, images), models))
     samples = label_inputs(scored, survey, target).where(F.col("reason").isNull())
     samples = checkpoint(samples.select("model", "label", "prediction", log_loss("logits", "label").alias("loss")))
     totals = cross_entropy(samples, by=["model"], weigh_by=["model"])
@@ -128,7 +138,7 @@ def capture_backbone(spark: SparkSession, images: Source, backbone: Backbone, ou
     Its `file_name` and `embedding` feed the fusion experiments, and `attention_rows` of it the attention
     rollout. Unreadable files are stored as `quarantine`.
     """
-    outputs = run_backbone(read_images(spark, images), backbone).withColumn("prediction", first_largest("logits"))
+    outputs = run_backbone(open_images(spark, images), backbone).withColumn("prediction", first_largest("logits"))
     columns = ["file_name", "dhsid", "logits", "prediction", "embedding", "attention"]
     return write_screened(outputs, f"{out}/outputs", columns, f"{out}/quarantine", ["file_name"])
 

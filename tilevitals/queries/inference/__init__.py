@@ -1,14 +1,24 @@
-"""Scoring with the checkpoints of `model_weights`."""
+"""Scoring with the checkpoints of `model_weights` and the transformer of `backbone_files`."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilevitals.functions.vectors import spread_logits
+from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import checkpoint_countries
 from tilevitals.models.network import FUSION_HIDDEN, Network
 from tilevitals.plans import inference
-from tilevitals.queries.tables import CNN, EMBEDDING_WIDTH, LINEAR, N_FEATURES, TILE_SIDE, stored_model, table
+from tilevitals.queries.tables import (
+    CNN,
+    EMBEDDING_WIDTH,
+    LINEAR,
+    N_FEATURES,
+    STRETCHED,
+    TILE_SIDE,
+    stored_model,
+    table,
+)
 from tilevitals.sources.scratch import new_folder
 
 COUNTRY_HEAD = Network("country_head", embedding_width=EMBEDDING_WIDTH, hidden=FUSION_HIDDEN)
@@ -51,3 +61,9 @@ def predict_from_raw_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     tiles, survey = table(spark, data_dir, "tile_files"), table(spark, data_dir, "survey_clusters")
     model = stored_model(spark, data_dir, CNN)
     return inference.predict_from_tiles(tiles, survey, model, new_folder(spark, "tile-predictions"), TILE_SIDE)
+
+
+def capture_backbone_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pretrained vision transformer's logits, pooled embedding and attention for every readable image."""
+    files, graph = table(spark, data_dir, "image_files"), table(spark, data_dir, "backbone_files")
+    return inference.capture_backbone(spark, files, Backbone(graph, STRETCHED), new_folder(spark, "backbone"))

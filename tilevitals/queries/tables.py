@@ -38,6 +38,7 @@ SCHEMAS = {
     "train_steps": "run string, epoch int, step int, loss double, correct bigint, n bigint, logged_at timestamp_ntz",
     "run_logs": "path string, modified_at timestamp_ntz, content string",
     "model_weights": "tensor_name string, shape array<int>, weights array<float>",
+    "backbone_files": "path string, modified_at timestamp_ntz, content binary",
 }
 
 
