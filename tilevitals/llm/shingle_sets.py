@@ -93,7 +93,7 @@ def ordered_sets(texts: DataFrame, sets: DataFrame, width: int, prefix_length: C
 
     wanted = texts.withColumnRenamed("doc_id", "set_id").join(joinable, "set_id")
     shingles = map_pieces(wanted, list_shingles, "set_id bigint, copies bigint, slot bigint, rest int")
-    shared = shingles.join(repeated.hint("shuffle_hash"), "slot").where(F.col("frequency") > F.col("copies"))
+    shared = shingles.join(repeated, "slot").where(F.col("frequency") > F.col("copies"))
     rarity = F.shiftleft(F.floor(STEPS_PER_DOUBLING * F.log2("frequency")), HASH_BITS)
     token = rarity + F.shiftleft(F.col("rest").cast("bigint"), 32) + F.col("slot").bitwiseAND(0xFFFFFFFF)
     by_set = shared.select("set_id", token.alias("token")).repartition("set_id").groupBy("set_id")
