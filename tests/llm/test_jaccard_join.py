@@ -12,7 +12,7 @@ from tests.support.builders import frame
 from tests.support.compare import assert_rows, records, rows
 from tilevitals.llm import jaccard_join, parcels, queries
 from tilevitals.llm.components import connected_components
-from tilevitals.llm.jaccard_join import Similarity, drop_near_duplicates, least_difference, near_duplicate_groups
+from tilevitals.llm.jaccard_join import Similarity, drop_near_duplicates, find_near_duplicates, least_difference
 from tilevitals.llm.workspace import FREE_SHUFFLE_FILES, Workspace
 from tilevitals.operators import joins
 
@@ -34,7 +34,9 @@ def test_odd_rows_chains_and_the_exact_threshold(spark, small_pieces):
     docs = plain.odd_rows([*on_the_edge, *chain, "same  TEXT\ntwice", "", "Long text, over and over. " * 3])
     expected = plain.near_duplicates(docs)
     assert [component for _, _, component in expected[:10]] == [-2, -2, 0, 1, *[2] * 6]
-    assert_rows(near_duplicate_groups(plain.documents(spark, docs)).select(*RESULT), expected)
+    members, links = find_near_duplicates(plain.documents(spark, docs))
+    assert_rows(members.select(*RESULT), expected)
+    assert_rows(links, [(-2, -1, 0.8), *((*pair, 51 / 61) for pair in [(3, 6), (4, 6), (4, 7), (2, 7), (2, 5)])])
 
 
 @pytest.mark.parametrize("similarity", [Similarity(1, 70), Similarity(2, 50)])
@@ -45,14 +47,19 @@ def test_no_link_is_lost_where_everything_overlaps(spark, monkeypatch, configure
     expected = plain.near_duplicates(docs, similarity.width, similarity.percent)
     assert 50 < len({component for _, _, component in expected}) < 290
     with configured({joins.BROADCAST_SETTING: "0"}):
-        assert_rows(near_duplicate_groups(plain.documents(spark, docs), similarity).select(*RESULT), expected)
+        assert_rows(find_near_duplicates(plain.documents(spark, docs), similarity).members.select(*RESULT), expected)
 
 
 def test_a_crowd_of_near_copies_is_verified_in_few_pairs_and_each_once(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda pairs, *rest: verified.extend(rows(pairs)) or verify(pairs, *rest))
+
+    def noting(pairs, *others):
+        verified.extend(rows(pairs))
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_verify", noting)
     docs = [(n, f"{numbered('w', 0, n % 150)} edit{n} {numbered('w', n % 150, 150)}") for n in range(1500)]
-    assert_rows(near_duplicate_groups(plain.documents(spark, docs)).select("component_id").distinct(), [(0,)])
+    assert_rows(find_near_duplicates(plain.documents(spark, docs)).members.select("component_id").distinct(), [(0,)])
     assert len(set(verified)) == len(verified) <= 2 * len(docs)
 
 

@@ -10,6 +10,7 @@ still in different groups. The groups are exactly those that all similar pairs w
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,33 +52,43 @@ class Similarity:
         return -(-self.percent * total_size // (100 + self.percent))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `set_id` and `component_id`, and no other columns.
+class NearDuplicates(NamedTuple):
+    """The groups, and the evidence for them.
+
+    `members` has one row per input row: `doc_id`, `n_shingles`, `set_id`, the smallest `doc_id` with the very same
+    set, and `component_id`, the smallest that links lead to. `links` has the verified pairs of sets, `one` and
+    `other`, with their `jaccard` similarity; they connect every group.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> NearDuplicates:
+    """Join the documents with themselves. Their other columns are not passed on.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer words than a
-    shingle is one shingle; a null or blank text has none and is linked with nothing. `set_id` is the smallest
-    `doc_id` with the very same set, and `component_id` the smallest that links lead to.
+    shingle is one shingle; a null or blank text has none and is linked with nothing.
 
-    A row without a `doc_id` takes no part and has null for both. Rows that share a `doc_id` are one document; if
-    their texts differ, the one with the most shingles stands for it.
+    A row without a `doc_id` takes no part and has null ids. Rows that share a `doc_id` are one document; if their
+    texts differ, the one with the most shingles stands for it.
     """
     texts = docs.select(document_id().alias("doc_id"), whole_text().alias("text"))
     with Workspace(docs.sparkSession) as work:
         digests = work.store(digest_sets(texts, similarity.width))
         sets = work.store(distinct_sets(digests))
         records = ordered_sets(texts, sets, similarity.width, similarity.prefix_length(F.col("size")), work)
-        roots = _connect(records, similarity, work)
+        roots, links = _connect(records, similarity, work)
         grouped = _with_group(sets, roots).select("digest", "set_id", "group")
         chosen = digests.groupBy("doc_id").agg(F.max(F.struct("size", "digest"))["digest"].alias("digest"))
         found = digests.drop("digest").join(chosen.join(grouped, "digest"), "doc_id", "left")
-        return stage(
-            found.select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("set_id", "doc_id").alias("set_id"),
-                F.coalesce("group", "doc_id").alias("component_id"),
-            )
+        members = found.select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("set_id", "doc_id").alias("set_id"),
+            F.coalesce("group", "doc_id").alias("component_id"),
         )
+        return NearDuplicates(stage(members), stage(links))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -87,7 +98,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     group and stay. Texts are not shuffled as long as the ids to drop may be broadcast.
     """
     key, leads, rank = fresh_name(), fresh_name(), fresh_name()
-    by_id = near_duplicate_groups(docs, similarity).groupBy(F.col("doc_id").alias(key))
+    by_id = find_near_duplicates(docs, similarity).members.groupBy(F.col("doc_id").alias(key))
     verdicts = by_id.agg(F.every(F.col("doc_id") == F.col("component_id")).alias(leads), F.count("*").alias("n"))
     affected = broadcast_if_small(verdicts.where(~F.col(leads) | (F.col("n") > 1)).drop("n"))
     same_id = document_id() == F.col(key)
@@ -98,17 +109,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(first_n(docs.join(repeated, same_id, "left_semi"), longest, 1, ["doc_id"], rank).drop(rank))
 
 
-def _connect(records: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """`node` and `root` of every set that is linked to a smaller one."""
+def _connect(records: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """`node` and `root` of every set that is connected to a smaller one, and the links that show it."""
     postings = _prefix_postings(records, similarity)
     tried = work.store(_verify(_leader_pairs(postings, similarity, work), records, similarity))
-    roots = connected_components(tried.where("linked").select("one", "other"), work)
+    links = tried.dropna()
+    roots = connected_components(links.drop("jaccard"), work)
     untried = _pairs_between_groups(work.store(_with_group(postings, roots)), similarity, work)
     untried = work.store(untried.join(tried, ["one", "other"], "left_anti"))
     if untried.isEmpty():
-        return roots
-    bridges = work.store(_verify(untried, records, similarity).where("linked").select("one", "other"))
-    return connected_components(roots.union(bridges), work)
+        return roots, links
+    bridges = work.store(_verify(untried, records, similarity).dropna())
+    return connected_components(roots.union(bridges.drop("jaccard")), work), links.union(bridges)
 
 
 def _with_group(sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -187,24 +199,26 @@ def least_difference(one: np.ndarray, other: np.ndarray, depth: int = SUFFIX_FIL
     return below + 1 - found + least_difference(one[middle + 1 :], other[cut + found :], depth - 1)
 
 
-def _overlaps(one: np.ndarray, other: np.ndarray, needed: int) -> bool:
+def _overlap(one: np.ndarray, other: np.ndarray, needed: int) -> int:
+    """The number of common tokens, or 0 if the suffix filter shows that they are too few."""
     if least_difference(one, other) > len(one) + len(other) - 2 * needed:
-        return False
-    return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one) >= needed
+        return 0
+    return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
 
 
 def _verify(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `linked` to pairs of `one` and `other`."""
+    """Add to pairs of `one` and `other` their `jaccard` similarity, or null if it is below the threshold."""
 
     def rows(lists: pa.ListArray) -> list[np.ndarray]:
         return np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
 
     def decide(ones: pa.Array, others: pa.Array, total_sizes: pa.Array) -> pa.Array:
         needed = similarity.needed_overlap(total_sizes.to_numpy())
-        return pa.array(map(_overlaps, rows(ones), rows(others), needed), pa.bool_())
+        overlaps = np.fromiter(map(_overlap, rows(ones), rows(others), needed), np.int64)
+        return pa.array(overlaps / (total_sizes.to_numpy() - overlaps), mask=overlaps < needed)
 
     both = pairs.join(records.withColumnRenamed("set_id", "one"), "one")
     both = both.join(_as_other(records).withColumnRenamed("other_set_id", "other"), "other")
     total_size = F.col("size") + F.col("other_size")
-    linked = F.arrow_udf(decide, "boolean").asNondeterministic()("tokens", "other_tokens", total_size)
-    return both.select("one", "other", linked.alias("linked"))
+    jaccard = F.arrow_udf(decide, "double").asNondeterministic()("tokens", "other_tokens", total_size)
+    return both.select("one", "other", jaccard.alias("jaccard"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.llm.decontamination import Benchmark, find_leaks, index_benchmark
-from tilevitals.llm.jaccard_join import near_duplicate_groups
+from tilevitals.llm.jaccard_join import find_near_duplicates
 from tilevitals.llm.licenses import scan_licenses
 from tilevitals.llm.lm_scoring import cross_entropy_difference
 from tilevitals.llm.mixing import mix, repeating_weights
@@ -124,4 +124,4 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked by at least 80% common five-word shingles."""
-    return near_duplicate_groups(table(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "set_id")
+    return find_near_duplicates(table(spark, data_dir)).members.select("doc_id", "n_shingles", "component_id", "set_id")
