@@ -198,18 +198,20 @@ class _Dual:
         """Damped Newton iterations with backtracking.
 
         A step is applied as a relative change of the rates, `log(1 + step)`. That is Newton's step to first order,
-        and it does not overshoot where rates must grow a lot.
+        and it does not overshoot where rates must grow a lot. By duality, a value below `lowest` proves that no
+        rates can meet the targets.
         """
         multipliers, damping = np.zeros(len(self.targets)), 1.0
         point = self.evaluate(multipliers)
+        lowest = -point.value * max(TOLERANCE, self.max_copies * (math.log(self.max_copies) - 1 + TOLERANCE))
         for _ in range(MAX_EVALUATIONS):
             if np.all(np.abs(point.gradient) <= TOLERANCE * self.targets):
                 return multipliers
+            if point.value < lowest:
+                break
             step = point.newton_step()
             step *= damping / max(1.0, -step.min() / 0.99, step.max() / 100)
             trial_multipliers = multipliers + np.log1p(step)
-            if np.abs(trial_multipliers).max() > -math.log(np.finfo(float).eps):
-                break
             trial = self.evaluate(trial_multipliers)
             if trial.value <= point.value + 1e-12 * self.targets.sum():
                 multipliers, point, damping = trial_multipliers, trial, min(1.0, 4 * damping)
