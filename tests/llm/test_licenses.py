@@ -25,8 +25,8 @@ def blocks(text: str | None, templates: list[Template], percent: int) -> list[tu
         stride = next(2**power for power in range(20) if 2**power >= len(plain.words(template.text)))
         for start in range(0, len(words), stride):
             block = words[start : start + 2 * stride]
-            if 100 * len(wanted & set(block)) >= percent * len(wanted):
-                found.append((start, start + len(block), number, template.label, len(wanted & set(block)) / len(wanted)))
+            if 100 * (held := len(wanted & set(block))) >= percent * len(wanted):
+                found.append((start, start + len(block), number, template.label, held / len(wanted)))
     return sorted(found)
 
 
@@ -49,7 +49,8 @@ def test_the_filters_lose_no_block(spark, small_pieces, percent):
     docs = plain.odd_rows([*texts, "CC-BY cc cc by MIT", "license gnu general public", "Apache\nLICENSE"])
     found = scan_licenses(plain.documents(spark, docs), templates, percent=percent).collect()
     assert [(row.doc_id, row.text) for row in found] == docs
-    assert all((row.blocks, row.mentions) == (blocks(row.text, templates, percent), mentions(row.text)) for row in found)
+    for row in found:
+        assert (row.blocks, row.mentions) == (blocks(row.text, templates, percent), mentions(row.text))
 
 
 def test_notices_are_recognised_in_comments_and_with_small_changes(spark):

@@ -65,7 +65,7 @@ def test_random_keys_are_reported_and_ordinary_strings_cleared(spark):
 
 def test_each_test_is_calibrated_and_catches_its_own_fault(spark):
     chance, alphabet = random.Random(2), ENCODINGS["base62"][1]
-    zigzag = "".join(low + high for low, high in zip(chance.sample(alphabet[:31], 31), chance.sample(alphabet[31:], 31)))
+    zigzag = "".join(map("".join, zip(chance.sample(alphabet[:31], 31), chance.sample(alphabet[31:], 31))))
     faulty = {"symbols": "".join(chance.choices("5BQaz", k=60)), "classes": "qzmfkwbxrhdtncyplgvjsu", "runs": zigzag}
     strings = [*faulty.values(), alphabet, *("".join(chance.choices(alphabet, k=64)) for _ in range(1000))]
     found = frame(spark, "s string", [(s,) for s in strings]).select(battery(F.col("s")).alias("p")).collect()

@@ -88,7 +88,8 @@ def test_odd_rows_score_as_they_do_alone(spark, small_pieces, model):
     rows = plain.odd_rows(["tasa " * 50_000 + "grumbtasa"])
     docs, alone = plain.documents(spark, rows), [model.score(pa.array([text or ""]))[0][0] for _, text in rows]
     assert alone[0] > 0.5 and alone[1:4] == [0, 0, 0]
-    assert_rows(score_toxicity(docs, model).select("doc_id", "score"), [(row[0], s) for row, s in zip(rows, alone)], 1e-4)
+    expected = [(doc_id, score) for (doc_id, _), score in zip(rows, alone)]
+    assert_rows(score_toxicity(docs, model).select("doc_id", "score"), expected, 1e-4)
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes and final_plan(kept).count("ArrowEvalPython") == 1
     assert_rows(kept.select("doc_id", "text"), rows[1:])

@@ -100,5 +100,6 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
 def group_fingerprints(docs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `by` columns and the `fingerprint` of all paragraphs of each group. Sums are taken before the shuffle."""
     vectors = docs.select(F.struct(*by).alias("group"), _vector_sum("text").alias("lanes"))
-    sums = vectors.groupBy("group").agg(F.array([F.sum(F.col("lanes")[lane]) for lane in range(N_LANES)]).alias("lanes"))
+    totals = F.array([F.sum(F.col("lanes")[lane]) for lane in range(N_LANES)])
+    sums = vectors.groupBy("group").agg(totals.alias("lanes"))
     return sums.select("group.*", _written(F.col("lanes")).alias("fingerprint"))

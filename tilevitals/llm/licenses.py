@@ -16,7 +16,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tilevitals.llm.arrays import offsets_of, owners, ranges
 from tilevitals.llm.documents import map_pieces, per_text, share, whole_text, with_fields
@@ -83,8 +82,8 @@ class TemplateIndex:
             in_prefix[postings[0]] = True
             starts, ends, texts = _blocks_around(words, np.flatnonzero(in_prefix[ranks]), stride)
             for block, template, overlap in zip(*self._join(ranks, starts, ends, postings)):
-                first = words.first[texts[block]]
-                yield int(texts[block]), Match(*map(int, (starts[block] - first, ends[block] - first, template, overlap)))
+                text, first = int(texts[block]), words.first[texts[block]]
+                yield text, Match(int(starts[block] - first), int(ends[block] - first), int(template), int(overlap))
 
     def _join(self, ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray, postings: np.ndarray) -> tuple:
         found = ranks[ranges(starts, ends - starts)]

@@ -55,9 +55,9 @@ def clearing_level(counts: Mapping[int, int], rate: float) -> int:
 
 def _clearing_levels(docs: DataFrame, rate: float) -> list[int]:
     """One threshold per length class, from the distinct candidates of all texts. Only a histogram is collected."""
-    candidate = F.col("candidate")
-    candidates = docs.select(F.explode_outer(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0)).alias("candidate"))
-    histogram = candidates.distinct().groupBy(_length_class(candidate), F.when(candidate.isNotNull(), _level(candidate)))
+    found, candidate = F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0), F.col("candidate")
+    candidates = docs.select(F.explode_outer(found).alias("candidate")).distinct()
+    histogram = candidates.groupBy(_length_class(candidate), F.when(candidate.isNotNull(), _level(candidate)))
     counts = defaultdict(dict)
     for length_class, level, n in histogram.count().collect():
         counts[length_class][level] = n
