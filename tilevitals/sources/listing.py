@@ -54,7 +54,8 @@ def overlooked_files(spark: SparkSession, addresses: Sequence[str]) -> DataFrame
 def _expand(batches: Iterator[pa.RecordBatch], schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for entry in batch.to_pylist():
-            yield pa.RecordBatch.from_pylist(list(_entries(entry, recursive)) if entry["is_folder"] else [entry], schema)
+            found = list(_entries(entry, recursive)) if entry["is_folder"] else [entry]
+            yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def _entries(folder: dict, recursive: bool) -> Iterator[dict]:
