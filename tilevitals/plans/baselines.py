@@ -64,7 +64,7 @@ def fit_feature_classifier(
     out: str,
     target: Target = Target(),
     n_features: int = N_FEATURES,
-    settings: Logistic = Logistic(tol=1e-5),
+    settings: Logistic = Logistic(tol=1e-6),
 ) -> DataFrame:
     """Fit a class-balanced logistic model on all labelled clusters and return their probabilities `p_<class>`.
 
