@@ -28,7 +28,7 @@ CHARS_PER_AUTOMATON = 4_000_000
 
 FINDINGS = (
     "n_words bigint, n_hit bigint, longest_match bigint, spans array<struct<start: bigint, end: bigint>>, "
-    "item_ids array<string>, clean_text string"
+    "item_ids array<string>, clean_text string, still_leaks boolean"
 )
 
 
@@ -137,7 +137,8 @@ def find_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     - `clean_text`: the text without the spans, or null if there are none.
     """
     docs, name = _scan(docs, whole_text(), benchmark)
-    return with_fields(docs, F.col(name).withField("contaminated", F.col(name)["n_hit"] > 0)).drop(name)
+    found = F.col(name).dropFields("still_leaks").withField("contaminated", F.col(name)["n_hit"] > 0)
+    return with_fields(docs, found).drop(name)
 
 
 def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_coverage: float = 0.5) -> DataFrame:
@@ -146,14 +147,17 @@ def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_coverage: float = 0.
     A document goes entirely if leaks cover more than `max_coverage` of its words, or if the ends of a cut join up
     to a new leak. All other rows, null and blank texts among them, stay as they are.
     """
-    docs, first = _scan(docs, whole_text(), benchmark)
-    found, clean_text = F.col(first), F.col(first)["clean_text"]
-    docs, second = _scan(docs, whole_text(clean_text), benchmark)
-    kept = docs.where((found["n_hit"] <= max_coverage * found["n_words"]) & (F.col(second)["n_hit"] == 0))
+    docs, name = _scan(docs, whole_text(), benchmark)
+    found, clean_text = F.col(name), F.col(name)["clean_text"]
+    kept = docs.where((found["n_hit"] <= max_coverage * found["n_words"]) & ~found["still_leaks"])
+    # The last automaton has already searched the texts that it cut.
+    if others := benchmark[:-1]:
+        kept, again = _scan(stage(kept), whole_text(clean_text), others)
+        kept = kept.where(F.col(again)["n_hit"] == 0).drop(again)
     changes = {"text": F.coalesce(clean_text, "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(clean_text).cast(docs.schema["n_chars"].dataType), "n_chars")
-    return kept.withColumns(changes).drop(first, second)
+    return kept.withColumns(changes).drop(name)
 
 
 def _scan(docs: DataFrame, text: Column, benchmark: Benchmark) -> tuple[DataFrame, str]:
@@ -188,7 +192,10 @@ def _findings(index: ItemIndex, texts: pa.Array, earlier: pa.StructArray | None
         n_hit[text] = sum(end - start for start, end in spans[text])
         item_ids[text] = sorted(items[text] | index.items_of(marks[text]))
         clean[text] = _without(texts[text].as_py().encode(), spans[text], words, text)
-    return [words.counts, n_hit, longest, spans, item_ids, clean]
+    still_leaks = np.zeros(len(texts), bool)
+    for text, *_ in index.occurrences(Words.of(pa.array(clean, pa.string()).fill_null(""), ALPHANUMERIC)):
+        still_leaks[text] = True
+    return [words.counts, n_hit, longest, spans, item_ids, clean, still_leaks]
 
 
 def _merged(windows: list[tuple[int, int]]) -> list[tuple[int, int]]:
