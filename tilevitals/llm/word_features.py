@@ -1,18 +1,22 @@
 """The character n-grams and whole words for which the toxicity network has input vectors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
 
-from tilevitals.llm.arrays import KeySet, offsets_of, owners, scramble
+from tilevitals.llm.arrays import KeySet, offsets_of, scramble
 from tilevitals.llm.documents import pieces
+from tilevitals.llm.parcels import Items, fold
 from tilevitals.llm.words import ALPHANUMERIC, Words, leading_bytes
 
 # In bytes, counting a mark before and after the word.
 GRAM_LENGTHS = (4, 5, 6, 7)
+GRAMS_PER_STEP = 1 << 18
 N_FREQUENT_WORDS = 256
+MIN_EVIDENCE = 2.0
 MAX_TELLING_FEATURES = 50_000
 # Odds are shrunk as if a feature had been seen this much more often, at the usual share of toxic texts.
 PRIOR_SIGHTINGS = 4
@@ -37,17 +41,19 @@ class Spellings:
         distinct = Words.of(encoded.dictionary, ALPHANUMERIC)
         return cls(distinct, encoded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
 
-    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the keys of all character n-grams of the distinct words, and the word of each."""
+    def grams(self, lengths: Sequence[int] = GRAM_LENGTHS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The keys of all character n-grams of the distinct words and the word of each, a few at a time."""
         words = self.distinct
         marked = np.insert(np.frombuffer(words.data, np.uint8), words.text_starts, ord(" ")).tobytes()
-        word = owners(words.ends - words.starts + 1)
-        at = np.arange(len(word))
-        following, room = leading_bytes(marked, at, 8), words.ends[word] + word + 2 - at
-        for length in GRAM_LENGTHS:
-            fits = room >= length
-            following, room, word = following[fits], room[fits], word[fits]
-            yield scramble(following << 64 - 8 * length | length), word
+        word_at = np.repeat(np.arange(len(words.starts), dtype=np.int32), words.ends - words.starts + 1)
+        for first in range(0, len(word_at), GRAMS_PER_STEP):
+            word = word_at[first : first + GRAMS_PER_STEP]
+            at = first + np.arange(len(word))
+            following, room = leading_bytes(marked, at, 8), words.ends[word] + word + 2 - at
+            for length in lengths:
+                fits = room >= length
+                following, room, word = following[fits], room[fits], word[fits]
+                yield scramble(following << 64 - 8 * length | length), word
 
 
 @dataclass(frozen=True)
@@ -90,26 +96,33 @@ class Lexicon:
     @classmethod
     def learn(cls, texts: Spellings, toxic: np.ndarray) -> "Lexicon":
         """Keep the most frequent words, for context, and all that go with toxic texts more than chance explains."""
-        n_words, text = len(texts.distinct.starts), owners(np.diff(texts.first))
-        text, word = np.divmod(np.unique(text * n_words + texts.tokens), max(1, n_words))
-        seen, in_toxic = np.bincount(word, minlength=n_words), np.bincount(word, toxic[text], n_words)
+        n_words, spans = len(texts.distinct.starts), zip(texts.first, texts.first[1:])
+        seen, in_toxic = np.zeros((2, n_words), np.int64)
+        for (start, end), is_toxic in zip(spans, toxic):
+            present = np.unique(texts.tokens[start:end])
+            seen[present] += 1
+            in_toxic[present] += is_toxic
         usual = (in_toxic.sum() + 1) / (seen.sum() + 2)
 
-        def choose(keys: np.ndarray, word: np.ndarray, n_frequent: int = 0) -> tuple[np.ndarray, np.ndarray]:
-            keys, number = np.unique(keys, return_inverse=True)
-            n, hits = np.bincount(number, seen[word]), np.bincount(number, in_toxic[word])
+        def sightings(keys: np.ndarray, words: np.ndarray | slice) -> Items:
+            return {"key": keys, "n": seen[words], "hits": in_toxic[words]}
+
+        def choose(parts: Iterable[Items], n_frequent: int = 0) -> tuple[np.ndarray, np.ndarray]:
+            nothing = sightings(np.zeros(0, np.uint64), slice(0))
+            keys, n, hits = fold(chain([nothing], parts), "key", {"n": np.add, "hits": np.add}).values()
             share = (hits + PRIOR_SIGHTINGS * usual) / (n + PRIOR_SIGHTINGS)
             evidence = np.log(share / (1 - share) * (1 - usual) / usual)
             surprise = hits * np.log(np.maximum(hits, 1) / (n * usual))
             surprise += (n - hits) * np.log(np.maximum(n - hits, 1) / (n * (1 - usual)))
-            kept = (evidence > 2) & (surprise > np.log(len(keys) + 1))
+            kept = (evidence > MIN_EVIDENCE) & (surprise > np.log(len(keys) + 1))
             kept[np.argsort(-surprise * kept, kind="stable")[MAX_TELLING_FEATURES:]] = False
             evidence *= kept
             kept[np.argsort(-n, kind="stable")[:n_frequent]] = True
             return keys[kept], evidence[kept]
 
-        grams, gram_evidence = map(np.concatenate, zip(*(choose(*of_length) for of_length in texts.grams())))
-        words, word_evidence = choose(texts.distinct.hashes(), np.arange(n_words), N_FREQUENT_WORDS)
+        by_length = [choose(starmap(sightings, texts.grams([length]))) for length in GRAM_LENGTHS]
+        grams, gram_evidence = map(np.concatenate, zip(*by_length))
+        words, word_evidence = choose([sightings(texts.distinct.hashes(), slice(None))], N_FREQUENT_WORDS)
         evidence = np.concatenate([gram_evidence[np.argsort(grams)], word_evidence])
         return cls(KeySet(grams), KeySet(words), evidence.astype(np.float32))
 
