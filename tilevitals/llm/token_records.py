@@ -27,7 +27,7 @@ from tilevitals.functions.columns import literal_array
 from tilevitals.kernels.tfrecord import Checksum
 from tilevitals.llm.arrays import offsets_of, run_starts
 from tilevitals.llm.documents import PIECE_BYTES, document_id, pieces, share, whole_text
-from tilevitals.llm.tokenizing import ChunkTokenizer
+from tilevitals.llm.tokenizing import BYTE_LEVEL, ChunkTokenizer
 from tilevitals.llm.words import flat_bytes, from_flat_bytes
 from tilevitals.llm.workspace import Workspace, shuffle_partitions
 from tilevitals.sources.filesystem import open_in_task
@@ -40,14 +40,35 @@ FRAME_BYTES = 16
 class Encoder(ChunkTokenizer):
     def __init__(self, path: str, end_id: int) -> None:
         super().__init__(path)
-        self.id_type = "<u2" if max(end_id, *self.library.get_vocab().values()) < 1 << 16 else "<u4"
+        vocabulary = self.library.get_vocab()
+        self.id_type = "<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
+        self._token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self.library.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words with their leading spaces as one text, which is twice as fast, and take its ids apart again.
+
+        A byte-level token has one character per byte. Where the lengths do not add up, nothing is returned.
+        """
+        (ids,) = self._ids(["".join(words)])
+        token_starts, word_starts = offsets_of(self._token_lengths[ids]), flat_bytes(pa.array(words, pa.string()))[1]
+        if token_starts[-1] != word_starts[-1]:
+            return {}
+        data, bounds = ids.tobytes(), (ids.itemsize * token_starts.searchsorted(word_starts)).tolist()
+        return {word: data[start:end] for word, start, end in zip(words, bounds, bounds[1:])}
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self.library.encode_batch_fast(chunks, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(ids), self.id_type).tobytes()
-        bounds = [len(self._end) * count for count in accumulate(map(len, ids), initial=0)]
-        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+        encoded = {}
+        if self.may_cut and self.set_up == BYTE_LEVEL:
+            encoded = self._encode_words([chunk for chunk in chunks if chunk[0] in " \n" and chunk[1:].isalnum()])
+        others = [chunk for chunk in chunks if chunk not in encoded]
+        encoded.update(zip(others, map(np.ndarray.tobytes, self._ids(others))))
+        return [encoded[chunk] for chunk in chunks]
 
     def payloads(self, texts: pa.Array) -> list[bytes]:
         encoded, numbers, first = self.by_chunk(texts, self._encode_chunks)

@@ -77,7 +77,7 @@ class ChunkTokenizer:
         self.specials_are_literal = not any(token[flag] for token in added for flag in flags)
         taken = "".join(self.specials)
         is_known = self.set_up in (BYTE_LEVEL, LOWER_CASE_WORDS)
-        self._may_cut = is_known and self.specials_are_literal and not re.search(r"\s", taken)
+        self.may_cut = is_known and self.specials_are_literal and not re.search(r"\s", taken)
         self._marks = bytes(chr(value) in PUNCTUATION and chr(value) not in taken for value in range(256))
         self._remembered: dict = {}
 
@@ -107,7 +107,7 @@ class ChunkTokenizer:
         def are(table: bytes) -> np.ndarray:
             return np.frombuffer(data.translate(table), bool)
 
-        if self._may_cut:
+        if self.may_cut:
             spaces = are(SPACE)
             for length, leads in enumerate(VISIBLE_LEADS, 1):
                 cuts[length:-1] |= spaces[length:] & are(leads)[:-length]
