@@ -29,6 +29,7 @@ from tilevitals.session import side_by_side
 # The intercept of a class without training rows: finite, yet its softmax probability is exactly 0.
 ABSENT_CLASS_LOGIT = -1e4
 MIN_ROWS_PER_CALL = 32
+PLATEAU_MARGIN = 10
 # Along an axis with a smaller sum of squares, the penalty outweighs the data.
 STRONG_SUM_OF_SQUARES = 4
 
@@ -167,8 +168,8 @@ def _fit_classifier(design: _Design | None, problem: Problem, classes: list[Row]
         family="multinomial", weightCol="weight", regParam=penalty, standardization=False, maxIter=logistic.max_iter
     )
     # Its tolerance is relative to the loss and holds for scaled inputs. It also stops on a plateau; should that
-    # be too early, the fit is repeated until no step helps.
-    for tolerance in (logistic.tol / (design.reach * math.log(len(present) + 1)), 0.0):
+    # be too early despite the margin, the fit is repeated until no step helps.
+    for tolerance in (logistic.tol / (PLATEAU_MARGIN * design.reach * math.log(len(present) + 1)), 0.0):
         fitted = solver.setTol(tolerance).fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))
         turned, intercepts[present] = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
         coefficients[present] = design.rotation.undo(turned)
