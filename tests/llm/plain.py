@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame
+from tilevitals.operators.joins import BROADCAST_SETTING
 
+NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 ODD_TEXTS = [
     None,
     "",

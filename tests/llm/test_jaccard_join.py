@@ -14,7 +14,6 @@ from tilevitals.llm import jaccard_join, parcels, queries
 from tilevitals.llm.components import connected_components
 from tilevitals.llm.jaccard_join import Similarity, drop_near_duplicates, find_near_duplicates, least_difference
 from tilevitals.llm.workspace import FREE_SHUFFLE_FILES, Workspace
-from tilevitals.operators import joins
 
 RESULT = ("doc_id", "n_shingles", "component_id")
 
@@ -46,7 +45,7 @@ def test_no_link_is_lost_where_everything_overlaps(spark, monkeypatch, configure
     docs = [(n, " ".join(chance.choices(letters, k=chance.randint(4, 14)))) for n in range(300)]
     expected = plain.near_duplicates(docs, similarity.width, similarity.percent)
     assert 50 < len({component for _, _, component in expected}) < 290
-    with configured({joins.BROADCAST_SETTING: "0"}):
+    with configured(plain.NO_BROADCASTS):
         assert_rows(find_near_duplicates(plain.documents(spark, docs), similarity).members.select(*RESULT), expected)
 
 

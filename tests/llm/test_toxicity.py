@@ -77,9 +77,11 @@ def test_an_unseen_spelling_is_found_wherever_it_stands(model):
     assert all(start <= at < start + BRIEFLY.window for at, start in enumerate(worst[:-1]))
 
 
-def test_training_ignores_the_layout_and_keeps_to_its_bound(examples, model, monkeypatch):
+def test_training_ignores_the_layout_and_keeps_to_its_bound(examples, model, monkeypatch, configured):
     docs, labels = examples
-    np.testing.assert_equal(train_toxicity(docs.repartition(3), labels.repartition(2), BRIEFLY).weights, model.weights)
+    with configured(plain.NO_BROADCASTS):
+        again = train_toxicity(docs.repartition(3), labels.repartition(2), BRIEFLY)
+    np.testing.assert_equal(again.weights, model.weights)
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, *_: (len(texts), toxic.sum()))
     assert train_toxicity(docs, labels, Training(rows_per_class=7)) == (14, 7)
 
