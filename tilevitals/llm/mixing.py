@@ -30,8 +30,8 @@ MAX_EVALUATIONS = 200
 TOLERANCE = 1e-9
 # The dual is flat where rates have reached the ceiling. This share of the curvature below it keeps steps finite.
 FLAT_CURVATURE = 1e-3
-TICKET_BITS = 32
-DIGIT_BITS = 16
+TICKET_BITS = 33
+DIGIT_BITS = 11
 
 
 def repeating_weights(pattern: Sequence[float]) -> Weigher:
