@@ -43,7 +43,12 @@ def with_fields(docs: DataFrame, results: Column) -> DataFrame:
 
 
 def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of whole texts, of about `PIECE_BYTES` each."""
+    """Consecutive slices of whole texts, of about `PIECE_BYTES` each.
+
+    A worker outlives its tasks, so the memory that its allocators have kept from earlier batches is handed back first.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     bounds = [*run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // PIECE_BYTES).tolist(), len(texts)]
     return map(slice, bounds, bounds[1:])
 
