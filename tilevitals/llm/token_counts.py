@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tilevitals.llm.arrays import offsets_of
 from tilevitals.llm.documents import per_text, share, whole_text, with_fields
 from tilevitals.llm.tokenizing import LOWER_CASE_WORDS, ChunkTokenizer
+from tilevitals.llm.words import flat_bytes
 
 # Byte-level vocabularies write the printable bytes as themselves and the others as U+0100 onwards.
 PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -42,7 +43,7 @@ class TokenCounter(ChunkTokenizer):
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [unit for unit, _ in splitter.pre_tokenize_str(text)]
 
-    def _count_chunks(self, chunks: list[str]) -> list[int]:
+    def _count_chunks(self, chunks: list[str]) -> list[bytes]:
         merge, whole, counts = self.library.model.tokenize, self.whole_tokens, []
         for chunk in chunks:
             parts = self._special.split(chunk)
@@ -50,12 +51,12 @@ class TokenCounter(ChunkTokenizer):
             for part in parts:
                 for unit in self.pre_tokens(part):
                     count += 1 if unit in whole else len(merge(unit))
-            counts.append(count)
+            counts.append(count.to_bytes(8, "little"))
         return counts
 
     def count(self, texts: pa.Array) -> np.ndarray:
         counts, numbers, first = self.by_chunk(texts, self._count_chunks)
-        return np.diff(offsets_of(np.array(counts, np.int64)[numbers])[first])
+        return np.diff(offsets_of(np.frombuffer(flat_bytes(counts)[0], "<i8")[numbers])[first])
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:

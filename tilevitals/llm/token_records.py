@@ -72,7 +72,7 @@ class Encoder(ChunkTokenizer):
 
     def payloads(self, texts: pa.Array) -> list[bytes]:
         encoded, numbers, first = self.by_chunk(texts, self._encode_chunks)
-        data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(numbers))
+        data, offsets = flat_bytes(encoded.take(numbers))
         bounds = offsets[first].tolist()
         return [b"".join((data[start:end], self._end)) for start, end in zip(bounds, bounds[1:])]
 

@@ -9,13 +9,13 @@ import os
 import re
 from collections.abc import Callable
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tilevitals.llm.byte_cache import ByteCache
 from tilevitals.llm.words import byte_class, flat_bytes, from_flat_bytes
 
 # The two set-ups, as a tokenizer file states them, that are known to end a token wherever a chunk ends.
@@ -52,11 +52,14 @@ PUNCTUATION = '.,;:!?()[]{}"/=-'
 # The first bytes of characters of one, two and three bytes among which there is no white space.
 VISIBLE_LEADS = (byte_class(rb"[!-~]"), byte_class(rb"[\xC3-\xDF]"), byte_class(rb"[\xE0\xE4-\xEF]"))
 
-# About 120 MB in each Python worker.
-REMEMBERED_CHUNKS = 690_000
+# In each Python worker, 48 MB for short chunks and about 12 MB for the longer ones.
+CACHE_SLOTS = 750_000
+REMEMBERED_CHUNKS = 60_000
 LONGEST_REMEMBERED = 40
 CHUNKS_PER_CALL = 2048
 
+ChunkFunction = Callable[[list[str]], list[bytes]]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, by default in the one that `TOKENIZER_DIR` names."""
@@ -82,7 +85,11 @@ class ChunkTokenizer:
         self._remembered: dict = {}
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "library"}
+        return {name: value for name, value in vars(self).items() if name not in ("library", "_cache")}
+
+    @cached_property
+    def _cache(self) -> ByteCache:
+        return ByteCache(CACHE_SLOTS)
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -115,22 +122,28 @@ class ChunkTokenizer:
         offsets = np.flatnonzero(cuts)
         return from_flat_bytes(data, offsets, pa.large_string()), offsets.searchsorted(text_starts)
 
-    def by_chunk[Value](
-        self, texts: pa.Array, compute: Callable[[list[str]], list[Value]]
-    ) -> tuple[list[Value], np.ndarray, np.ndarray]:
-        """A value for each distinct chunk, the number of that value for every chunk, and the texts' first chunks."""
+    def by_chunk(self, texts: pa.Array, compute: ChunkFunction) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The bytes for each distinct chunk, the number of those for every chunk, and the texts' first chunks."""
         chunks, first = self.chunks(texts)
-        encoded, remembered = chunks.dictionary_encode(), self._remembered
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(remembered.get, distinct))
-        for places in batched([place for place, value in enumerate(values) if value is None], CHUNKS_PER_CALL):
-            new = [distinct[place] for place in places]
-            for place, chunk, value in zip(places, new, compute(new)):
-                values[place] = value
-                if len(chunk) <= LONGEST_REMEMBERED:
-                    remembered[chunk] = value
-            # Frequent chunks tend to be met first, so it is the latest that make room.
-            if len(remembered) > REMEMBERED_CHUNKS:
-                for _ in range(REMEMBERED_CHUNKS // 8):
-                    remembered.popitem()
-        return values, encoded.indices.to_numpy(), first
+        encoded = chunks.dictionary_encode()
+        held, values = self._cache.get(encoded.dictionary)
+        others = encoded.dictionary.filter(~held)
+        calls = (others[start : start + CHUNKS_PER_CALL] for start in range(0, len(others), CHUNKS_PER_CALL))
+        places = np.where(held, held.cumsum(), len(values) + (~held).cumsum()) - 1
+        values = pa.concat_arrays([values, *(self._recall_or_compute(call, compute) for call in calls)])
+        return values, places[encoded.indices.to_numpy()], first
+
+    def _recall_or_compute(self, distinct: pa.Array, compute: ChunkFunction) -> pa.Array:
+        """The bytes for chunks that the cache lacks. Those that it has no room for are remembered one by one."""
+        chunks, remembered = distinct.to_numpy(zero_copy_only=False).tolist(), self._remembered
+        computed = iter(compute([chunk for chunk in chunks if chunk not in remembered]))
+        found = [remembered[chunk] if chunk in remembered else next(computed) for chunk in chunks]
+        values = pa.array(found, pa.large_binary())
+        for place in np.flatnonzero(~self._cache.put(distinct, values)).tolist():
+            if len(chunks[place]) <= LONGEST_REMEMBERED:
+                remembered[chunks[place]] = found[place]
+        # Frequent chunks tend to be met first, so it is the latest that make room.
+        if len(remembered) > REMEMBERED_CHUNKS:
+            for _ in range(REMEMBERED_CHUNKS // 8):
+                remembered.popitem()
+        return values
