@@ -1,6 +1,7 @@
 """Token counts and records agree with the library run on whole texts. All texts and damage are made up."""
 
 import json
+import re
 import zlib
 from functools import cache
 from itertools import accumulate
@@ -45,6 +46,22 @@ def test_cutting_into_chunks_changes_no_token(texts):
         assert loaded(TokenCounter, name).count(pa.array(texts)).tolist() == [len(library_ids(t, name)) for t in texts]
 
 
+def test_every_plain_letter_after_every_mark_is_encoded_as_the_library_does():
+    letters = [chr(code) for code in range(0x500) if re.fullmatch(token_records.LETTERS, chr(code))]
+    texts = [f"{mark}{letter}s{letter}" for mark in ["", *" \n\0'", *tokenizing.PUNCTUATION] for letter in letters]
+    payloads = loaded(Encoder, RECORD_TOKENIZER, 0).payloads(pa.array(texts))
+    assert [np.frombuffer(payload, "<u2").tolist() for payload in payloads] == [[*library_ids(t), 0] for t in texts]
+
+
+@pytest.mark.parametrize("merge", [["a", "Ā"], ["-", "a"]], ids=["separator", "mark"])
+def test_merges_that_the_pre_tokenizer_prevents_do_not_happen(tmp_path, merge):
+    vocabulary = {token: number for number, token in enumerate(["Ā", "Ġ", "-", "a", "".join(merge)])}
+    definition = {"model": {"type": "BPE", "vocab": vocabulary, "merges": [merge]}, "added_tokens": []}
+    (tmp_path / "toy.json").write_text(json.dumps(definition | tokenizing.BYTE_LEVEL))
+    (payload,) = Encoder(str(tmp_path / "toy.json"), 9).payloads(pa.array(["a-a a"]))
+    assert np.frombuffer(payload, "<u2").tolist() == [3, 2, 3, 1, 3, 9]
+
+
 def test_a_vocabulary_string_that_the_merges_cannot_reach_is_no_shortcut(tmp_path):
     vocabulary = {token: number for number, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     model = {"type": "BPE", "vocab": vocabulary, "merges": [["a", "b"], ["b", "c"], ["a", "bc"]]}

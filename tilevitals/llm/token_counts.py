@@ -14,12 +14,9 @@ from pyspark.sql import DataFrame
 
 from tilevitals.llm.arrays import offsets_of
 from tilevitals.llm.documents import per_text, share, whole_text, with_fields
-from tilevitals.llm.tokenizing import LOWER_CASE_WORDS, ChunkTokenizer
+from tilevitals.llm.tokenizing import LOWER_CASE_WORDS, ChunkTokenizer, in_byte_alphabet
 from tilevitals.llm.words import flat_bytes
 
-# Byte-level vocabularies write the printable bytes as themselves and the others as U+0100 onwards.
-PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-BYTE_ALPHABET = {byte: 0x100 + rank for rank, byte in enumerate(sorted({*range(0x100)} - PRINTABLE_BYTES))}
 LATIN_WORD = re.compile(r"[ \t\r\n]*([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 
 
@@ -38,7 +35,7 @@ class TokenCounter(ChunkTokenizer):
     def pre_tokens(self, text: str) -> list[str]:
         """The units that the merges work on, for a text without special strings."""
         if self._words_are_pre_tokens and (word := LATIN_WORD.fullmatch(text)):
-            return [word[1].lower().encode().decode("latin-1").translate(BYTE_ALPHABET)]
+            return [in_byte_alphabet(word[1].lower())]
         normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
         return [text] if splitter is None else [unit for unit, _ in splitter.pre_tokenize_str(text)]

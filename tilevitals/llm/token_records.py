@@ -12,22 +12,25 @@ index rows of the attempt that succeeds are committed, so a lost executor leaves
 """
 
 import posixpath
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tilevitals.functions.columns import literal_array
 from tilevitals.kernels.tfrecord import Checksum
 from tilevitals.llm.arrays import offsets_of, run_starts
 from tilevitals.llm.documents import PIECE_BYTES, document_id, pieces, share, whole_text
-from tilevitals.llm.tokenizing import BYTE_LEVEL, ChunkTokenizer
+from tilevitals.llm.tokenizing import BYTE_LEVEL, PUNCTUATION, ChunkTokenizer, in_byte_alphabet
 from tilevitals.llm.words import flat_bytes, from_flat_bytes
 from tilevitals.llm.workspace import Workspace, shuffle_partitions
 from tilevitals.sources.filesystem import open_in_task
@@ -36,6 +39,12 @@ from tilevitals.sources.store import current_version, new_version
 INDEX = "doc_id bigint, start bigint, n_tokens bigint, shard int, file string, offset bigint"
 FRAME_BYTES = 16
 
+# Latin and Cyrillic letters, and the first bytes of those as a byte-level vocabulary writes them.
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏА-я]"
+LETTER_LEADS = "[A-Za-zÃ-Ñ]"
+SEPARATOR = "\0"
+WORDS_PER_LINE = 128
+
 
 class Encoder(ChunkTokenizer):
     def __init__(self, path: str, end_id: int) -> None:
@@ -43,32 +52,42 @@ class Encoder(ChunkTokenizer):
         vocabulary = self.library.get_vocab()
         self.id_type = "<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+        self._separator_id = vocabulary.get(in_byte_alphabet(SEPARATOR))
+        self._plain_word = re.compile(self._plain_word_pattern(" ".join(vocabulary)))
 
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Encode words with their leading spaces as one text, which is twice as fast, and take its ids apart again.
+    def _plain_word_pattern(self, tokens: str) -> str:
+        """The chunks that need no pre-tokenizer: letters after a space, or after a mark that never merges with them.
 
-        A byte-level token has one character per byte. Where the lengths do not add up, nothing is returned.
+        There are none unless the model does nothing but merge, and never merges the separator.
         """
-        (ids,) = self._ids(["".join(words)])
-        token_starts, word_starts = offsets_of(self._token_lengths[ids]), flat_bytes(pa.array(words, pa.string()))[1]
-        if token_starts[-1] != word_starts[-1]:
-            return {}
-        data, bounds = ids.tobytes(), (ids.itemsize * token_starts.searchsorted(word_starts)).tolist()
-        return {word: data[start:end] for word, start, end in zip(words, bounds, bounds[1:])}
+        model = self.library.model
+        options = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        only_merges = isinstance(model, BPE) and not any(getattr(model, option) for option in options)
+        separates = self._separator_id is not None and tokens.count(in_byte_alphabet(SEPARATOR)) == 1
+        marks = [m for m in "\n" + PUNCTUATION if not re.search(re.escape(in_byte_alphabet(m)) + LETTER_LEADS, tokens)]
+        lead = f"[ {re.escape(''.join(marks))}]?"
+        hides_special = any(re.fullmatch(f"{lead}{LETTERS}*", special) for special in self.specials)
+        is_safe = self.may_cut and self.set_up == BYTE_LEVEL and only_merges and separates and not hides_special
+        return f"{lead}{LETTERS}+" if is_safe else "(?!)"
+
+    def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Put lines of plain words through the library's merges alone, and take their ids apart at the separators."""
+        lines = [in_byte_alphabet(SEPARATOR.join(line) + SEPARATOR) for line in batched(words, WORDS_PER_LINE)]
+        for ids in self._ids(Tokenizer(self.library.model), lines):
+            data, start = ids.tobytes(), 0
+            for end in (ids.itemsize * np.flatnonzero(ids == self._separator_id)).tolist():
+                yield data[start:end]
+                start = end + ids.itemsize
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = {}
-        if self.may_cut and self.set_up == BYTE_LEVEL:
-            encoded = self._encode_words([chunk for chunk in chunks if chunk[0] in " \n" and chunk[1:].isalnum()])
-        others = [chunk for chunk in chunks if chunk not in encoded]
-        encoded.update(zip(others, map(np.ndarray.tobytes, self._ids(others))))
-        return [encoded[chunk] for chunk in chunks]
+        plain = list(map(self._plain_word.fullmatch, chunks))
+        words = self._encode_words(list(compress(chunks, plain)))
+        others = iter(self._ids(self.library, [chunk for chunk, is_plain in zip(chunks, plain) if not is_plain]))
+        return [next(words) if is_plain else next(others).tobytes() for is_plain in plain]
 
     def payloads(self, texts: pa.Array) -> list[bytes]:
         encoded, numbers, first = self.by_chunk(texts, self._encode_chunks)

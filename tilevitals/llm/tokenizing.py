@@ -4,6 +4,7 @@ Texts are cut into *chunks* at places that no token can span. Each distinct chun
 Python worker remembers the outcome. The result equals that of tokenizing whole texts.
 """
 
+import codecs
 import json
 import os
 import re
@@ -46,6 +47,10 @@ LOWER_CASE_WORDS = {
     },
 }
 
+# Byte-level vocabularies write the printable bytes as themselves and the others as U+0100 onwards.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_ALPHABET = "".join(chr(0x100 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
+
 SPACE = byte_class(rb"[ \t\r\n]")
 LETTER = byte_class(rb"[A-Za-z]")
 PUNCTUATION = '.,;:!?()[]{}"/=-'
@@ -66,6 +71,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_byte_alphabet(text: str) -> str:
+    return codecs.charmap_decode(text.encode(), "strict", BYTE_ALPHABET)[0]
+
+
 class ChunkTokenizer:
     """A tokenizer file, read once where the job is submitted, with the memory of one worker."""
 
