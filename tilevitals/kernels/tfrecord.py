@@ -1,7 +1,7 @@
 """Just enough of the TFRecord framing and the `Example` message to read tiles without TensorFlow."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -14,6 +14,7 @@ MASK_DELTA = 0xA282EAD8
 SPARSE_MULTIPLE = (209, 144, 54, 39, 14, 0)
 
 BLOCK_BYTES = 256
+BLOCKS_PER_STEP = 256
 VARINT, FIXED64, DELIMITED, FIXED32 = 0, 1, 2, 5
 BYTES_LIST, FLOAT_LIST, INT_LIST = 1, 2, 3
 
@@ -32,6 +33,14 @@ def _shorten(blocks: np.ndarray) -> np.ndarray:
     return blocks
 
 
+def _in_blocks(data: bytes, shorten: bool) -> bytes | bytearray:
+    """Whole blocks with the same CRC; leading zeros do not change it."""
+    padded = bytearray(-len(data) % BLOCK_BYTES) + data
+    if shorten and len(padded) > SPARSE_MULTIPLE[0] * BLOCK_BYTES:
+        return _shorten(np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES)).tobytes()
+    return padded
+
+
 class Checksum:
     """Masked CRC-32C without a Python loop over the bytes.
 
@@ -58,15 +67,27 @@ class Checksum:
             self._tables.append(np.concatenate(powers[::-1]).reshape(-1))
         return self._tables[level]
 
+    def _fold(self, data: bytes, level: int) -> bytes:
+        """The word of each block."""
+        blocks, table = np.frombuffer(data, np.uint8).reshape(-1, BLOCK_BYTES), self._table(level)
+        steps = (blocks[start : start + BLOCKS_PER_STEP] for start in range(0, len(blocks), BLOCKS_PER_STEP))
+        return b"".join(np.bitwise_xor.reduce(table.take(step + self._places), axis=1).astype("<u4") for step in steps)
+
+    def of_each(self, messages: Iterable[bytes | memoryview]) -> list[int]:
+        """Checksums of messages that are folded side by side, which is much faster for short ones."""
+        words, level = [b"".join((PREAMBLE, message, bytes(4))) for message in messages], 0
+        while unfinished := [place for place, own in enumerate(words) if len(own) > 4]:
+            padded = [_in_blocks(words[place], shorten=level == 0) for place in unfinished]
+            folded, end = self._fold(b"".join(padded), level), 0
+            for place, own in zip(unfinished, padded):
+                start, end = end, end + 4 * len(own) // BLOCK_BYTES
+                words[place] = folded[start:end]
+            level += 1
+        crcs = (int.from_bytes(word, "little") ^ 0xFFFFFFFF for word in words)
+        return [((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF for crc in crcs]
+
     def __call__(self, data: bytes | memoryview) -> int:
-        words, level = b"".join((PREAMBLE, data, bytes(4))), 0
-        while len(words) > 4:
-            padded = bytearray(-len(words) % BLOCK_BYTES) + words
-            blocks = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES)
-            terms = self._table(level).take((blocks if level else _shorten(blocks)) + self._places)
-            words, level = np.bitwise_xor.reduce(terms, axis=1).astype("<u4").tobytes(), level + 1
-        crc = int.from_bytes(words, "little") ^ 0xFFFFFFFF
-        return ((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF
+        return self.of_each([data])[0]
 
 
 def payloads(content: memoryview, checksum: Checksum) -> Iterator[memoryview | None]:
