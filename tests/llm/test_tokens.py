@@ -103,10 +103,10 @@ def test_counts_of_odd_rows(spark, small_pieces, docs):
 
 def test_records_of_odd_rows_survive_lost_tasks_and_read_back_in_any_order(spark, monkeypatch, small_pieces, out):
     class Fragile(token_records.Framing):
-        def frame(self, payload: bytes) -> bytes:
+        def frame(self, payloads: list[bytes]) -> list[bytes]:
             if TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("made-up loss of a task")
-            return super().frame(payload)
+            return super().frame(payloads)
 
     docs = plain.odd_rows([f"text {n}" for n in range(40)])
     with monkeypatch.context() as patch:

@@ -15,7 +15,6 @@ import posixpath
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate, batched, chain, compress
 
 import numpy as np
@@ -99,18 +98,18 @@ class Encoder(ChunkTokenizer):
 class Framing:
     def __init__(self) -> None:
         self._checksum = Checksum()
-        self._header = lru_cache(1 << 16)(lambda length: self._checked(struct.pack("<Q", length)))
 
-    def _checked(self, data: bytes) -> bytes:
-        return data + struct.pack("<I", self._checksum(data))
+    def _checked(self, parts: list[bytes]) -> list[bytes]:
+        return [part + struct.pack("<I", crc) for part, crc in zip(parts, self._checksum.of_each(parts))]
 
-    def frame(self, payload: bytes) -> bytes:
-        return self._header(len(payload)) + self._checked(payload)
+    def frame(self, payloads: list[bytes]) -> list[bytes]:
+        headers = self._checked([struct.pack("<Q", len(payload)) for payload in payloads])
+        return [header + body for header, body in zip(headers, self._checked(payloads))]
 
-    def payload(self, record: bytes) -> bytes | None:
-        """None unless the length and both checksums are right."""
-        payload = record[12:-4]
-        return payload if self.frame(payload) == record else None
+    def payloads(self, records: list[bytes]) -> list[bytes | None]:
+        """None for each record unless its length and both checksums are right."""
+        found = [record[12:-4] for record in records]
+        return [own if framed == record else None for own, framed, record in zip(found, self.frame(found), records)]
 
 
 def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> DataFrame:
@@ -141,7 +140,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
                     lengths = np.array([len(payload) for payload in payloads])
                     offsets = stream.tell() + offsets_of(lengths + FRAME_BYTES)
                     starts = start + offsets_of(lengths // id_bytes)
-                    stream.write(b"".join(map(framing.frame, payloads)))
+                    stream.write(b"".join(framing.frame(payloads)))
                     shard = np.full(len(piece), task.partitionId(), np.int32)
                     entries = [piece["doc_id"], starts[:-1], np.diff(starts), shard, [name] * len(piece), offsets[:-1]]
                     yield pa.record_batch(entries, ["doc_id", "start", "n_tokens", "shard", "file", "offset"])
@@ -188,10 +187,11 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
         for rows in np.split(in_file_order, run_starts(entries["shard"].to_numpy()[in_file_order])[1:]):
             name = entries["file"][rows[0]].as_py()
             with system.open_input_file(posixpath.join(root, name)) as file:
-                for row, record in zip(rows, _read_ranges(file, offsets[rows], lengths[rows] + FRAME_BYTES)):
-                    payloads[row] = framing.payload(record)
-                    if payloads[row] is None:
-                        raise OSError(f"The record at byte {offsets[row]} of {name} is damaged")
+                records = list(_read_ranges(file, offsets[rows], lengths[rows] + FRAME_BYTES))
+            for row, payload in zip(rows, framing.payloads(records)):
+                if payload is None:
+                    raise OSError(f"The record at byte {offsets[row]} of {name} is damaged")
+                payloads[row] = payload
         ids = np.frombuffer(b"".join(payloads), id_type).astype("<i4")
         bounds = offsets_of([len(payload) // id_type.itemsize for payload in payloads])
         if packed:
