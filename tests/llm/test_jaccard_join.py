@@ -1,6 +1,7 @@
 """Groups of near duplicates equal those from comparing all pairs. All texts are made up."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -49,6 +50,21 @@ def test_no_link_is_lost_where_everything_overlaps(spark, monkeypatch, configure
         assert_rows(find_near_duplicates(plain.documents(spark, docs), similarity).members.select(*RESULT), expected)
 
 
+def test_every_link_and_their_number_per_document(spark):
+    chance, similarity = random.Random(3), Similarity(1, 70)
+    docs = [(n, " ".join(chance.choices("abcdefg", k=chance.randint(1, 9)))) for n in range(80)]
+    sets = {n: set(text.split()) for n, text in docs}
+    scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in permutations(sets, 2)}
+    similar = [(a, b, score) for (a, b), score in scores.items() if score >= 0.7]
+    copies = {b for a, b, score in similar if a < b and score == 1}
+    table = plain.documents(spark, [*docs, docs[0], (None, docs[0][1]), (100, None), (101, " ")])
+
+    links = find_near_duplicates(table, similarity, every_link=True).links
+    assert_rows(links, [(a, b, score) for a, b, score in similar if a < b and not {a, b} & copies])
+    expected = [(n, sum(a == n for a, _, _ in similar)) for n in [*sets, 0, None, 100, 101]]
+    assert_rows(jaccard_join.count_links(table, similarity).select("doc_id", "n_links"), expected)
+
+
 def test_a_crowd_of_near_copies_is_verified_in_few_pairs_and_each_once(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
 

@@ -6,7 +6,8 @@ pair is verified once.
 
 A million near copies are similar in half a trillion pairs, of which a million suffice to connect them. So each set
 is first tried against the *leaders* of its prefix tokens, and the full join then runs only between sets that are
-still in different groups. The groups are exactly those that all similar pairs would give.
+still in different groups. The groups are exactly those that all similar pairs would give. Where the pairs themselves
+are wanted, `every_link` runs the full join between all distinct sets.
 """
 
 from dataclasses import dataclass
@@ -64,9 +65,14 @@ class NearDuplicates(NamedTuple):
     links: DataFrame
 
 
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> NearDuplicates:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), every_link: bool = False
+) -> NearDuplicates:
     """Join the documents with themselves. Their other columns are not passed on.
 
+    With `every_link`, the links are all similar pairs of different sets, and not just enough to connect the groups.
+    Exact copies still cost nothing, but the pairs of near copies grow with the square of their number.
+
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer words than a
     shingle is one shingle; a null or blank text has none and is linked with nothing.
 
@@ -78,7 +84,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         digests = work.store(digest_sets(texts, similarity.width))
         sets = work.store(distinct_sets(digests))
         records = ordered_sets(texts, sets, similarity.width, similarity.prefix_length(F.col("size")), work)
-        roots, links = _connect(records, similarity, work)
+        roots, links = (_join_fully if every_link else _connect)(records, similarity, work)
         grouped = _with_group(sets, roots).select("digest", "set_id", "group")
         chosen = digests.groupBy("doc_id").agg(F.max(F.struct("size", "digest"))["digest"].alias("digest"))
         found = digests.drop("digest").join(chosen.join(grouped, "digest"), "doc_id", "left")
@@ -91,6 +97,20 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return NearDuplicates(stage(members), stage(links))
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The `members` of `find_near_duplicates` with `n_links`: how many other documents each is similar to.
+
+    Exact copies count, without being expanded into pairs. A blank text and a row without a `doc_id` have no links.
+    """
+    members, links = find_near_duplicates(docs, similarity, every_link=True)
+    sizes = stage(members.groupBy("set_id").agg(F.count_distinct("doc_id").alias("n")))
+    both_ways = links.select("one", "other").union(links.select("other", "one")).toDF("set_id", "other_set_id")
+    neighbours = both_ways.join(_as_other(sizes), "other_set_id").select("set_id", "other_n")
+    partners = sizes.withColumn("n", F.col("n") - 1).union(neighbours)
+    totals = stage(partners.groupBy("set_id").agg(F.sum("n").alias("n_links")))
+    return members.join(totals, "set_id", "left").select(*members.columns, "n_links").fillna(0, ["n_links"])
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The input with one row of each group: that with the smallest `doc_id`.
 
@@ -123,6 +143,14 @@ def _connect(records: DataFrame, similarity: Similarity, work: Workspace) -> tup
     return connected_components(roots.union(bridges.drop("jaccard")), work), links.union(bridges)
 
 
+def _join_fully(records: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Like `_connect`, with all links. Sets meet in a plain equi-join, which Spark splits where a token is hot."""
+    postings = work.store(_prefix_postings(records, similarity))
+    meetings = postings.join(_as_other(postings), "token").where("set_id < other_set_id")
+    links = work.store(_verify(_distinct_pairs(meetings.where(_may_link(similarity))), records, similarity).dropna())
+    return connected_components(links.drop("jaccard"), work), links
+
+
 def _with_group(sets: DataFrame, roots: DataFrame) -> DataFrame:
     found = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     return found.withColumn("group", F.coalesce("root", "set_id")).drop("root")
