@@ -2,6 +2,9 @@
 
 The normalised items are built into a generalised suffix automaton, which is broadcast. Documents are streamed
 through it where they are read, without any shuffle, and it tells after each word the longest run that an item has too.
+
+A large benchmark is split over several automata, and a task holds one at a time. All but the last read the documents
+and store only the leaks that they find, under a digest of the text. The last adds its own and makes the cuts.
 """
 
 import math
@@ -9,6 +12,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +25,8 @@ from tilevitals.llm.arrays import KeySet, scramble
 from tilevitals.llm.documents import fresh_name, per_text, share, whole_text, with_fields
 from tilevitals.llm.suffix_automaton import ROOT, SuffixAutomaton
 from tilevitals.llm.words import ALPHANUMERIC, Words
+from tilevitals.llm.workspace import Workspace
+from tilevitals.operators.joins import broadcast_if_small, fits_broadcast
 from tilevitals.sources.scratch import stage
 
 # An automaton of this much text takes about 40 MB in a task. A larger benchmark is split over several.
@@ -136,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     - `item_ids`: the distinct items that leaked, in code point order.
     - `clean_text`: the text without the spans, or null if there are none.
     """
-    docs, name = _scan(docs, whole_text(), benchmark)
+    docs, name = _scan(docs, benchmark)
     found = F.col(name).dropFields("still_leaks").withField("contaminated", F.col(name)["n_hit"] > 0)
     return with_fields(docs, found).drop(name)
 
@@ -147,30 +153,54 @@ def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_coverage: float = 0.
     A document goes entirely if leaks cover more than `max_coverage` of its words, or if the ends of a cut join up
     to a new leak. All other rows, null and blank texts among them, stay as they are.
     """
-    docs, name = _scan(docs, whole_text(), benchmark)
+    docs, name = _scan(docs, benchmark)
     found, clean_text = F.col(name), F.col(name)["clean_text"]
     kept = docs.where((found["n_hit"] <= max_coverage * found["n_words"]) & ~found["still_leaks"])
     # The last automaton has already searched the texts that it cut.
     if others := benchmark[:-1]:
-        kept, again = _scan(stage(kept), whole_text(clean_text), others)
-        kept = kept.where(F.col(again)["n_hit"] == 0).drop(again)
+        kept, key = stage(kept), fresh_name()
+        again = _leaks_by_digest(kept.select(clean_text.alias("text")).dropna(), others)
+        leaking = broadcast_if_small(again.select(F.col("digest").alias(key)))
+        kept = kept.join(leaking, _digest(clean_text) == F.col(key), "left_anti")
     changes = {"text": F.coalesce(clean_text, "text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.coalesce(F.length(clean_text).cast(docs.schema["n_chars"].dataType), "n_chars")
     return kept.withColumns(changes).drop(name)
 
 
-def _scan(docs: DataFrame, text: Column, benchmark: Benchmark) -> tuple[DataFrame, str]:
-    """Add a struct of `FINDINGS` and name it. Each automaton has a pass of its own, so tasks hold one at a time."""
+def _scan(docs: DataFrame, benchmark: Benchmark) -> tuple[DataFrame, str]:
+    """Add a struct of `FINDINGS` and name it. Earlier leaks are broadcast if their spans and items are few enough."""
+    name, (*others, last) = fresh_name(), benchmark
+    if not others:
+        return docs.withColumn(name, _search(last)), name
+    leaks, key = _leaks_by_digest(docs, others), fresh_name()
+    entries = leaks.select(F.explode(F.array_repeat(F.lit(0), F.size("found.spans") + F.size("found.item_ids"))))
+    earlier = F.broadcast(leaks) if fits_broadcast(entries) else leaks
+    docs = docs.join(earlier.toDF(key, name), _digest(whole_text()) == F.col(key), "left").drop(key)
+    return docs.withColumn(name, _search(last, F.col(name))), name
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _search(index: Broadcast[ItemIndex], *earlier: Column) -> Column:
+    return per_text(lambda *columns: _findings(index.value, *columns), FINDINGS, whole_text(), *earlier)
+
+
+def _leaks_by_digest(docs: DataFrame, automata: Benchmark) -> DataFrame:
+    """The `digest` of each distinct text that leaks, and what was `found` in it. Copies are reduced to one first."""
 
-    def findings(index: Broadcast[ItemIndex], *earlier: Column) -> Column:
-        return per_text(lambda *columns: _findings(index.value, *columns), FINDINGS, text, *earlier)
+    def leaks(index: Broadcast[ItemIndex]) -> DataFrame:
+        leaking = docs.select("text", _search(index).alias("found")).where("found.n_hit > 0")
+        fields = ("found.spans", "found.item_ids", "found.longest_match")
+        return leaking.select(_digest(whole_text()).alias("digest"), *fields).distinct()
 
-    name, (first, *others) = fresh_name(), benchmark
-    docs = docs.withColumn(name, findings(first))
-    for index in others:
-        docs = stage(docs).withColumn(name, findings(index, F.col(name).dropFields("clean_text")))
-    return docs, name
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    found = F.struct(*lists, F.max("longest_match").alias("longest_match"))
+    with Workspace(docs.sparkSession) as work:
+        parts = [work.store(leaks(index)) for index in automata]
+        return stage(reduce(DataFrame.union, parts).groupBy("digest").agg(found.alias("found")))
 
 
 def _findings(index: ItemIndex, texts: pa.Array, earlier: pa.StructArray | None = None) -> list:
@@ -178,7 +208,7 @@ def _findings(index: ItemIndex, texts: pa.Array, earlier: pa.StructArray | None
     windows, marks, items = defaultdict(list), defaultdict(set), defaultdict(set)
     longest = [0] * len(texts)
     for text, found in enumerate([] if earlier is None else earlier.to_pylist()):
-        if found["n_hit"]:
+        if found:
             windows[text] = [(span["start"], span["end"]) for span in found["spans"]]
             items[text], longest[text] = set(found["item_ids"]), found["longest_match"]
     for text, start, end, mark, length in index.occurrences(words):
