@@ -86,6 +86,14 @@ def test_training_ignores_the_layout_and_keeps_to_its_bound(examples, model, mon
     assert train_toxicity(docs, labels, Training(rows_per_class=7)) == (14, 7)
 
 
+def test_a_saved_model_scores_as_before(spark, model, out):
+    toxicity.save_toxicity(spark, model, out)
+    loaded, texts = toxicity.load_toxicity(spark, out), pa.array(["tasa grumbox", "", sentence(random.Random(2), 50)])
+    assert loaded.training == BRIEFLY
+    np.testing.assert_equal(loaded.weights, model.weights)
+    np.testing.assert_equal(loaded.score(texts), model.score(texts))
+
+
 def test_odd_rows_score_as_they_do_alone(spark, small_pieces, model):
     rows = plain.odd_rows(["tasa " * 50_000 + "grumbtasa"])
     docs, alone = plain.documents(spark, rows), [model.score(pa.array([text or ""]))[0][0] for _, text in rows]

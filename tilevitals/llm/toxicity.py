@@ -6,20 +6,23 @@ overlapping windows and scores as its worst one, so an insult is not diluted by
 Labels are given for whole documents, so training too learns from each document's worst window.
 """
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.llm import recurrent
-from tilevitals.llm.arrays import offsets_of, owners, ranges
+from tilevitals.llm.arrays import KeySet, offsets_of, owners, ranges
 from tilevitals.llm.documents import document_id, per_text, pieces, share, whole_text, with_fields
 from tilevitals.llm.word_features import Inputs, Lexicon, Spellings
 from tilevitals.llm.words import ALPHANUMERIC, Words
 from tilevitals.operators.joins import broadcast_if_small
+from tilevitals.sources.store import current_version, new_version
 
+MODEL_FILE = "model.npz"
 WINDOWS_PER_CALL = 256
 THRESHOLD = 0.5
 # The chance that a text is labelled toxic for nothing that it shows. Such texts are not forced to fit.
@@ -135,6 +138,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(scored["score"] < threshold)
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Store a model as plain arrays, so that later deliveries are scored alike. It replaces any earlier one."""
+    lexicon, content = model.lexicon, io.BytesIO()
+    np.savez(content, grams=lexicon.grams.keys, words=lexicon.words.keys, evidence=lexicon.evidence, **model.weights)
+    with new_version(spark, path, asdict(model.training)) as folder:
+        (folder / MODEL_FILE).create(content.getvalue())
+
+
+def load_toxicity(spark: SparkSession, path: str) -> ToxicityModel:
+    version = current_version(spark, path)
+    arrays = dict(np.load(io.BytesIO((version.folder / MODEL_FILE).read_bytes())))
+    lexicon = Lexicon(KeySet(arrays.pop("grams")), KeySet(arrays.pop("words")), arrays.pop("evidence"))
+    return ToxicityModel(lexicon, arrays, Training(**version.details()))
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, prevalence: float | None, training: Training) -> ToxicityModel:
     """Minimise the cross-entropy that the texts would have if a share of `prevalence` of them were toxic.
 
