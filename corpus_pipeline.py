@@ -5,14 +5,22 @@ Each stage takes all that the one before it kept, and all but the last return th
 pass every filter, and an empty table passes through all stages.
 """
 
+import argparse
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilevitals.llm import queries
 from tilevitals.llm.decontamination import remove_leaks
 from tilevitals.llm.jaccard_join import drop_near_duplicates
 from tilevitals.llm.mixing import resample
 from tilevitals.llm.toxicity import drop_toxic
+from tilevitals.session import build_session
 from tilevitals.sources.scratch import stage
+from tilevitals.sources.store import is_stored, read_table, write_table
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return resample(docs, queries.SOURCE_WEIGHTS)
 
 
-def write_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Store one record of token ids per row, and list the records with the path at which they lie."""
-    return queries.store_and_verify(docs)
+    return queries.store_and_verify(docs, path)
 
 
 STAGES = [
@@ -55,3 +63,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def export(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """Like `run`, but each stage's table and the token `records` outlast the session, and a stopped run resumes.
+
+    They lie in a folder below `out` that is named after the paths, sizes and times of the input files. A stage that
+    is complete there is not run again, while changed inputs start afresh. After changing a stage, use another `out`.
+    """
+    folder, docs = f"{out}/{_name_of_inputs(spark, sf_dir)}", queries.table(spark, sf_dir)
+    stages = dict(STAGES, token_records=partial(write_token_records, path=f"{folder}/records"))
+    for name, apply in stages.items():
+        path = f"{folder}/{name}"
+        docs = read_table(spark, path) if is_stored(spark, path) else write_table(apply(spark, docs, sf_dir), path)
+    return docs
+
+
+def _name_of_inputs(spark: SparkSession, sf_dir: str) -> str:
+    def file_hashes(name: str) -> DataFrame:
+        rows = queries.table(spark, sf_dir, name)
+        file = rows.metadataColumn("_metadata")
+        return rows.select(F.xxhash64(file.file_path, file.file_size, file.file_modification_time).alias("hash"))
+
+    digest = reduce(DataFrame.union, map(file_hashes, INPUTS)).distinct().agg(F.bit_xor("hash")).first()[0]
+    return f"inputs-{(digest or 0) % 2**64:016x}"
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token records; rerun to resume.")
+    parser.add_argument("--tables", required=True, help=f"the folder with the Parquet tables {', '.join(INPUTS)}")
+    parser.add_argument("--out", required=True, help="the folder for each stage's result and the token records")
+    args = parser.parse_args()
+    records = export(build_session(), args.tables, args.out)
+    records.groupBy("path").agg(F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_tokens")).show(1, False)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """The stages work on what the one before kept, and their decisions take effect. All texts are made up."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -8,6 +9,7 @@ import corpus_pipeline
 from tests.llm import plain
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, records, rows
+from tilevitals.llm.token_records import read_records
 from tilevitals.sources.scratch import stage
 
 
@@ -52,3 +54,27 @@ def test_odd_tables_pass_through(spark, tmp_path, results, n_rows):
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert [result.count() for result in results[:3]] == ([0] * 3 if n_rows == 0 else [16, 14, 13])
     assert_rows(written.select("doc_id"), rows(results[-2].select("doc_id")))
+
+
+def test_an_export_resumes_after_a_stop_and_starts_afresh_on_new_input(spark, tmp_path, out, monkeypatch):
+    ran = []
+
+    def drop(doc_id, spark, docs, folder):
+        ran.append(doc_id)
+        if ran == [1, 2]:
+            raise RuntimeError("made-up stop")
+        return docs.where(docs.doc_id != doc_id)
+
+    filters = [(f"without_{doc_id}", partial(drop, doc_id)) for doc_id in (1, 2)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, corpus_pipeline.STAGES[-1]])
+    docs = frame(spark, "doc_id bigint, text string, _metadata string", [(n, "some words", "extra") for n in range(4)])
+    for name in corpus_pipeline.INPUTS:
+        docs.limit(4 * (name == "documents")).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        corpus_pipeline.export(spark, str(tmp_path), out)
+    path = corpus_pipeline.export(spark, str(tmp_path), out).first().path
+    assert ran == [1, 2, 2] and path.startswith(out)
+
+    docs.where("doc_id = 3").write.parquet(str(tmp_path / "documents.parquet"), "append")
+    assert_rows(corpus_pipeline.export(spark, str(tmp_path), out).select("doc_id"), [(0,), (3,), (3,)])
+    assert_rows(read_records(spark, path).select("doc_id"), [(0,), (3,)])

@@ -39,9 +39,9 @@ def benchmark(spark: SparkSession, data_dir: str) -> Benchmark:
     return index_benchmark(table(spark, data_dir, "benchmark"))
 
 
-def store_and_verify(docs: DataFrame) -> DataFrame:
-    """Write token records to a new `path` in the shared folder, and describe each as it reads back."""
-    path = new_folder(docs.sparkSession, "token-records")
+def store_and_verify(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Write token records to `path`, by default a new one in the shared folder, and describe each as it reads back."""
+    path = path or new_folder(docs.sparkSession, "token-records")
     write_records(docs, path, tokenizer_file(RECORD_TOKENIZER))
     records = read_records(docs.sparkSession, path, packed=True)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.lit(path).alias("path"))
