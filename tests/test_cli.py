@@ -59,7 +59,10 @@ def test_from_tiles_to_explanations(run, tmp_path):
     assert run(f"capture {images} --backbone @toy.onnx --input-side 5", "outputs").count() == N_CLUSTERS
     head = "--embeddings @capture/outputs --embedding-width 75 --model head --classes 1 --epochs 1"
     assert run(f"experiment --survey @survey.csv {head}", "evaluations").first().n == N_CLUSTERS * 15 // 100
+    frozen = head.replace("--embeddings @capture/outputs", f"{images} --backbone @toy.onnx --input-side 5")
+    assert run(f"experiment --survey @survey.csv {frozen}", "predictions").count() == N_CLUSTERS
     assert run(f"overlays {images} --captured @capture/outputs", "overlays").count() == N_CLUSTERS
+    assert run(f"explain {images} --backbone @toy.onnx --input-side 5", "overlays").count() == N_CLUSTERS
 
 
 def test_a_command_counts_what_it_set_aside(run, capsys):

@@ -118,9 +118,9 @@ def _key_features(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Train and validate a model on images or embeddings; with --saved-model, fine-tune that one."""
-    if bool(args.images) == bool(args.embeddings) or (args.embeddings and args.saved_model):
-        raise SystemExit("Give either --images, with or without --saved-model, or --embeddings")
+    """Train and validate a model on images or embeddings; fine-tune a --saved-model or freeze a --backbone."""
+    if bool(args.images) == bool(args.embeddings) or bool(args.saved_model) + bool(args.backbone) > bool(args.images):
+        raise SystemExit("Give either --images, with at most one of --saved-model and --backbone, or --embeddings")
     experiment = experiments.Experiment(
         args.model,
         Target(args.outcome.lower(), None if args.classes == 1 else args.classes or 3),
@@ -138,6 +138,9 @@ def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     shared = _survey(spark, args), args.out, experiment, args.features and _features(spark, args), args.split
     if args.embeddings:
         return experiments.run_embedding_experiment(_source(spark, args.embeddings), *shared)
+    if args.backbone:
+        backbone = Backbone(args.backbone, experiment.preparation)
+        return experiments.run_backbone_experiment(backbone, _source(spark, args.images), *shared)
     pretrained = args.saved_model and load_model(spark, args.saved_model)
     return experiments.run_image_experiment(_source(spark, args.images), *shared, pretrained)
 
@@ -176,6 +179,12 @@ def _overlays(spark: SparkSession, args: Arguments) -> DataFrame:
     return explanations.overlay_attention(attention, _source(spark, args.images), args.out)
 
 
+def _explain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Dim every image by a pretrained transformer's attention, without storing that."""
+    backbone = Backbone(args.backbone, Preparation(args.input_side))
+    return explanations.explain_backbone(spark, _source(spark, args.images), backbone, args.out)
+
+
 def _leaderboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find each logged run's best accuracy and balanced accuracy."""
     return log_reports.leaderboard(spark, _source(spark, args.results), args.out)
@@ -200,7 +209,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "experiment": (
         _experiment,
         "survey",
-        "images embeddings features saved-model split outcome classes model with-country crop input-side "
+        "images embeddings features saved-model backbone split outcome classes model with-country crop input-side "
         f"n-features embedding-width seed {' '.join(FITTING_OPTIONS)}",
     ),
     "compare": (_compare, "experiments", ""),
@@ -209,6 +218,7 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
     "saliency": (_saliency, "images saved-model", ""),
     "capture": (_capture, "images backbone", "input-side crop"),
     "overlays": (_overlays, "images captured", ""),
+    "explain": (_explain, "images backbone", "input-side"),
     "leaderboard": (_leaderboard, "results", ""),
     "query": (_query, "name tables", ""),
 }

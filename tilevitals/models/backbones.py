@@ -23,14 +23,14 @@ class Backbone:
 
     `source` is its file, or a file table with that one row. Every output whose name starts with `attention`
     holds heads × tokens × tokens of one layer or of several, lowest layer first. A graph without any, such
-    as a convolutional network's, is fine.
+    as a convolutional network's, is fine. With `attention` set to None, those outputs are not fetched.
     """
 
     source: Source
     preparation: Preparation = Preparation()
     logits: str = "logits"
     embedding: str = "pooler_output"
-    attention: str = "attention"
+    attention: str | None = "attention"
 
 
 def run_backbone(images: DataFrame, backbone: Backbone) -> DataFrame:
@@ -41,13 +41,14 @@ def run_backbone(images: DataFrame, backbone: Backbone) -> DataFrame:
         raise ValueError(f"A backbone must be one ONNX file of at most {MAX_BACKBONE_BYTES} bytes")
     graph = spark.sparkContext.broadcast(bytes(files[0].content))
     preparation, loaded = backbone.preparation, {}
-    vector_names, layer_prefix = [backbone.logits, backbone.embedding], backbone.attention
+    vector_names = [backbone.logits, backbone.embedding]
+    layer_prefixes = () if backbone.attention is None else (backbone.attention,)
 
     def infer(viewed: pa.StructArray) -> list[pa.Array]:
         if not loaded:
             loaded["session"] = _start_runtime(graph.value)
         session = loaded["session"]
-        layers = [output.name for output in session.get_outputs() if output.name.startswith(layer_prefix)]
+        layers = [output.name for output in session.get_outputs() if output.name.startswith(layer_prefixes)]
         batch = preparation.tensors(viewed).astype(np.float32).reshape(-1, 3, preparation.side, preparation.side)
         names, feed = [*vector_names, *layers], {session.get_inputs()[0].name: batch}
         logits, embedding, *attention = session.run(names, feed)

@@ -17,6 +17,8 @@ from tilevitals.operators.joins import keep_likely_keys
 
 GROUPS_PER_CALL = 256
 IMAGES_PER_CALL = 64
+# All attention of a base-size transformer takes 22 MB for one image.
+STACKS_PER_CALL = 8
 
 Outcome = tuple[np.ndarray, str | None]
 
@@ -60,6 +62,12 @@ def _class_token_mask(flows: Sequence[np.ndarray]) -> Outcome:
     return (patches / patches.max(), None) if patches.any() else _failed("no_attention")
 
 
+def _stack_mask(layers: pa.ListArray) -> Outcome:
+    """The mask from one image's weights by layer and head."""
+    flows, faults = zip(*(_layer_flow(split_lists(heads.values)) for heads in layers))
+    return _failed(min(filter(None, faults))) if any(faults) else _class_token_mask([flow.ravel() for flow in flows])
+
+
 def _columns(outcomes: Sequence[Outcome]) -> list[pa.Array]:
     values, reasons = zip(*outcomes)
     return [to_ragged_lists(values), pa.array(reasons, pa.string())]
@@ -94,19 +102,35 @@ def attention_rollout(attention: DataFrame, key: str = "file_name") -> DataFrame
     return masks.select(key, side.alias("grid_side"), mask.alias("mask"), reason.alias("reason"))
 
 
+def rollout_in_place(outputs: DataFrame) -> DataFrame:
+    """Replace each row's `attention` by layer and head with its `mask`, or else fill its `reason`. Nothing moves."""
+
+    def roll_out(stacks: pa.ListArray) -> list[pa.Array]:
+        return _columns([_stack_mask(stack.values) for stack in stacks])
+
+    stacks = F.when(F.array_size("attention") > 0, F.col("attention"))
+    masks = map_column(outputs, stacks, roll_out, "mask array<double>, fault string", STACKS_PER_CALL, ["attention"])
+    reason = F.coalesce("reason", "fault", F.when(F.isnull("mask"), "no_attention"))
+    return masks.withColumns({"mask": F.when(reason.isNull(), F.col("mask")), "reason": reason}).drop("fault")
+
+
 def apply_masks(images: DataFrame, masks: DataFrame, key: str = "file_name") -> DataFrame:
     """Dim each `image` that has a mask by that mask, resized to the image.
 
     Few images have one, and most others are dropped before the join. The masks are read twice for that.
     """
+    masks = masks.select(key, "mask").where(F.col("mask").isNotNull())
+    return dim_images(keep_likely_keys(images, masks, [key]).join(masks, key))
+
+
+def dim_images(masked: DataFrame) -> DataFrame:
+    """Dim each `image` by the `mask` beside it, which is dropped. Without either, the image is null."""
 
     def dim(pairs: pa.StructArray) -> list[pa.Array]:
         grids = [mask.reshape(math.isqrt(mask.size), -1) for mask in split_lists(pairs.field("mask"))]
         return [to_images([dim_picture(*pair) for pair in zip(to_pictures(pairs.field("image")), grids)])]
 
-    masks = masks.select(key, "mask").where(F.col("mask").isNotNull())
-    masked = keep_likely_keys(images, masks, [key]).join(masks, key)
-    pairs = F.when(F.col("image").isNotNull(), F.struct("image", "mask"))
+    pairs = F.when(F.isnotnull("image") & F.isnotnull("mask"), F.struct("image", "mask"))
     return map_column(masked, pairs, dim, f"image {IMAGE_TYPE}", IMAGES_PER_CALL, drop=["image", "mask"])
 
 

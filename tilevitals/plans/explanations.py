@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tilevitals.defaults import BMI, BMI_LIMITS
 from tilevitals.functions.keys import key_from_image_name
 from tilevitals.functions.numeric import bin_by_limits
+from tilevitals.functions.vectors import first_largest
+from tilevitals.models.backbones import Backbone, run_backbone
 from tilevitals.models.network import Model
 from tilevitals.models.scoring import input_saliency
-from tilevitals.operators.explanations import apply_masks, attention_rollout
+from tilevitals.operators.explanations import apply_masks, attention_rollout, dim_images, rollout_in_place
 from tilevitals.operators.joins import attach_labels, drop_keys
 from tilevitals.operators.tensors import grid_cells
 from tilevitals.sources.files import Source
@@ -36,6 +38,19 @@ def overlay_attention(attention: DataFrame, images: Source, out: str) -> DataFra
     return overlays
 
 
+def explain_backbone(spark: SparkSession, images: Source, backbone: Backbone, out: str) -> DataFrame:
+    """Store as `overlays` a transformer's `prediction` for each image, and the `image` dimmed where it does not look.
+
+    Attention outweighs an image many times over, so it is rolled out in the task that computes it and is neither
+    stored nor shuffled. Files without an overlay are stored as `quarantine`.
+    """
+    outputs = run_backbone(open_images(spark, images).withColumn("original", F.col("image")), backbone)
+    scored = outputs.select("file_name", first_largest("logits").alias("prediction"), "attention", "original", "reason")
+    overlays = dim_images(rollout_in_place(scored).withColumnRenamed("original", "image"))
+    columns = ["file_name", "prediction", "image"]
+    return write_screened(overlays, f"{out}/overlays", columns, f"{out}/quarantine", ["file_name"])
+
+
 def mean_attention(
     attention: DataFrame, survey: DataFrame, outcome: str = BMI, limits: Sequence[float] = BMI_LIMITS
 ) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.functions.images import pixels_hex
+from tilevitals.models.backbones import Backbone
 from tilevitals.models.network import Network
 from tilevitals.operators.explanations import saliency
 from tilevitals.operators.tensors import grid_cells
 from tilevitals.plans import explanations
-from tilevitals.queries.tables import CNN, INPUT_SIDE, LINEAR, stored_model, table
+from tilevitals.queries.tables import CNN, INPUT_SIDE, LINEAR, STRETCHED, stored_model, table
 from tilevitals.sources.scratch import new_folder
 
 
@@ -25,6 +26,13 @@ def attention_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlays.select("file_name", "image.height", "image.width", pixels_hex())
 
 
+def explain_backbone_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pretrained transformer's class for every readable image, and the image dimmed by its own attention."""
+    files, graph = table(spark, data_dir, "image_files"), table(spark, data_dir, "backbone_files")
+    overlays = explanations.explain_backbone(spark, files, Backbone(graph, STRETCHED), new_folder(spark, "explained"))
+    return overlays.select("file_name", "prediction", "image.height", "image.width", pixels_hex())
+
+
 def mean_attention_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the transformer looks on average, per BMI class."""
     attention, survey = table(spark, data_dir, "attention_maps"), table(spark, data_dir, "survey_clusters")

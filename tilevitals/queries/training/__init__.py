@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilevitals.defaults import BMI, MORTALITY
 from tilevitals.functions.keys import key_start
 from tilevitals.functions.vectors import spread_logits
+from tilevitals.models.backbones import Backbone
 from tilevitals.models.network import Model
 from tilevitals.models.schedule import Training
 from tilevitals.plans import baselines
@@ -15,6 +16,7 @@ from tilevitals.plans.datasets import Target
 from tilevitals.plans.experiments import (
     FINE_TUNING,
     Experiment,
+    run_backbone_experiment,
     run_embedding_experiment,
     run_image_experiment,
     training_history,
@@ -98,6 +100,14 @@ def finetune_backbone_regression(spark: SparkSession, data_dir: str) -> DataFram
     return _regression_result(_on_images(spark, data_dir, experiment, stored_model(spark, data_dir, CNN)))
 
 
+def run_frozen_backbone_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BMI classes from image files, by a new linear head on the pretrained vision transformer, which stays frozen."""
+    files, survey = table(spark, data_dir, "image_files"), table(spark, data_dir, "survey_clusters")
+    backbone, out = Backbone(table(spark, data_dir, "backbone_files"), STRETCHED), new_folder(spark, "experiment")
+    results = run_backbone_experiment(backbone, files, survey, out, replace(HEAD_EXPERIMENT, model="linear"))
+    return results.select("file_name", *CLASS_RESULT)
+
+
 def run_country_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI classes from an image's embedding and a learned vector for its country."""
     results = _on_embeddings(spark, data_dir, replace(HEAD_EXPERIMENT, with_country=True))
