@@ -5,10 +5,12 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame
+from tests.support.compare import assert_rows
 from tilevitals.operators.joins import BROADCAST_SETTING
 
 NO_BROADCASTS = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -44,6 +46,13 @@ def odd_rows(texts: list[str | None] = ()) -> list[tuple]:
     return [*rows, rows[-7], (None, "a row without an id")]
 
 
+def assert_matches_sql(df: DataFrame, sql: str, docs: DataFrame) -> None:
+    with duckdb.connect() as connection:
+        result = connection.register("documents", docs.toArrow()).sql(sql)
+        assert df.columns == result.columns
+        assert_rows(df, result.fetchall())
+
+
 def spaced_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 

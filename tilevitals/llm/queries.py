@@ -1,9 +1,15 @@
-"""The text operators bound to a folder that holds `documents`, `labels` and `benchmark`, each as `<name>.parquet`."""
+"""The operators bound to a folder with `documents`, `labels`, `benchmark` and `embeddings`, each `<name>.parquet`."""
+
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilevitals.functions.columns import literal_array
+from tilevitals.functions.vectors import is_complete
 from tilevitals.llm.decontamination import Benchmark, find_leaks, index_benchmark
+from tilevitals.llm.divergence import audit_sources
+from tilevitals.llm.exact_dedup import find_exact_duplicates
 from tilevitals.llm.jaccard_join import find_near_duplicates
 from tilevitals.llm.licenses import scan_licenses
 from tilevitals.llm.lm_scoring import cross_entropy_difference
@@ -13,13 +19,21 @@ from tilevitals.llm.token_counts import count_tokens
 from tilevitals.llm.token_records import read_records, write_records
 from tilevitals.llm.tokenizing import tokenizer_file
 from tilevitals.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tilevitals.llm.whitening import fit_whitening, identity_error, whiten
 from tilevitals.operators.joins import lookup
-from tilevitals.sources.scratch import new_folder
+from tilevitals.sources.scratch import new_folder, stage
 
 SOURCE_WEIGHTS = {"source": repeating_weights((5, 2, 1))}
 RECORD_TOKENIZER = "byte_bpe_50k.json"
 COUNT_TOKENIZER = "word_bpe_49k.json"
 N_FOLDS = 5
+# Embeddings are whitened as whole numbers: this many steps to the unit, counted from this origin.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
+
+# DuckDB statements of the same results.
+EXACT_DUPLICATES_SQL = Path(__file__).with_name("exact_duplicates.sql").read_text(encoding="utf-8")
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("source_divergence.sql").read_text(encoding="utf-8")
 
 
 def table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -125,3 +139,42 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked by at least 80% common five-word shingles."""
     return find_near_duplicates(table(spark, data_dir)).members.select("doc_id", "n_shingles", "component_id", "set_id")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for the case of A to Z, and which of them stays."""
+    return find_exact_duplicates(table(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding, rounded down to a grid, on each of the 32 strongest components, with unit variance.
+
+    `deviation` is the squared length of `n` times its distance from the mean, exactly; null if that exceeds 64 bits.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_ORIGIN)
+
+    rows = stage(table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", on_grid).alias("x")))
+    model = fit_whitening(rows, "x")
+    rows, n = rows.where(is_complete("x", len(model.mean))), F.lit(model.n).cast("bigint")
+    sums = rows.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = literal_array([total for _, total in sorted(sums)], "bigint")
+    offsets = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    coordinates = whiten(rows, model, "x").withColumn("deviation", deviation)
+    return coordinates.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        literal_array(model.explained.tolist(), "double")[F.col("place")].alias("explained"),
+        F.lit(identity_error(rows, model, "x")).alias("identity_error"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's terms lie from those of every other source of its language, and its ten most telling."""
+    return audit_sources(table(spark, data_dir))
