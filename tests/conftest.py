@@ -1,11 +1,11 @@
 import os
-from functools import partial
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.support.awkward_tables import write_awkward_tables
-from tilevitals.session import build_session, overridden
+from tilevitals.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -51,4 +51,19 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def configured(spark):
     """A context in which session settings have other values."""
-    return partial(overridden, spark)
+
+    @contextmanager
+    def overridden(settings):
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+    return overridden

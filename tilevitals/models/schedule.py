@@ -7,24 +7,26 @@ sample's shard follows from its name, one shuffle both joins its content to its
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.defaults import BATCH_SIZE, EPOCHS, SEED
 from tilevitals.functions.columns import literal_array, range_number
 from tilevitals.operators.ordering import with_position
 from tilevitals.operators.splits import TRAIN
-from tilevitals.session import overridden
-from tilevitals.sources.scratch import staged
+from tilevitals.session import job_session, moved_to
+from tilevitals.sources.scratch import scratch_folder
 
 KEY = "file_name"
 
 # Join within the shards as they lie, and write each as one file.
 DEALING = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.files.maxRecordsPerFile": "0"}
+# No file is split and none shares a task, so each shard is read by a task of its own.
+ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 @dataclass(frozen=True)
@@ -63,25 +65,45 @@ class Training:
         return [range(start, end) for start, end in pairwise([*(starts or [0]), n_steps])]
 
 
+class _ShardStore:
+    """Shards are written by one session of their own and read by another, while validations run in the caller's."""
+
+    def __init__(self, spark: SparkSession, replicas: int) -> None:
+        self._spark, self._replicas = spark, replicas
+        self._writer, self._reader = job_session(spark, DEALING), job_session(spark, ONE_TASK_PER_FILE)
+
+    @contextmanager
+    def stored(self, rows: DataFrame) -> Iterator[list[DataFrame]]:
+        """The rows as an ordinary table, and as one that is read shard by shard."""
+        by_lap = rows.withColumn("lap", F.floor(F.col("shard") / self._replicas))
+        with scratch_folder(self._spark) as folder:
+            moved_to(self._writer, by_lap).write.parquet(folder.path, partitionBy=["split", "lap"])
+            yield [session.read.schema(by_lap.schema).parquet(folder.path) for session in (self._spark, self._reader)]
+
+
 @dataclass(frozen=True)
 class Samples:
     """Stored `rows` with their `shard` and `lap`, and the `file_name` and `label` of those that train."""
 
     rows: DataFrame
+    shards: DataFrame
     training_names: DataFrame
     n_train: int
     training: Training
     seed: int
+    store: _ShardStore
 
     @contextmanager
     def of_epoch(self, epoch: int) -> Iterator[DataFrame]:
-        """The training rows as they are dealt in an epoch."""
-        rows = self.rows.where(F.col("split") == TRAIN)
-        with ExitStack() as stack:
-            if epoch and self.training.reshuffle:
-                shard, n_shards = _shard(self.training_names, self.n_train, self.training, self.seed, epoch)
-                rows = _store(rows.withColumn("shard", shard).repartitionById(n_shards, "shard"), self.training, stack)
-            yield rows
+        """The training rows as they are dealt in an epoch, with a task for each shard."""
+        trains = F.col("split") == TRAIN
+        if epoch and self.training.reshuffle:
+            shard, n_shards = _shard(self.training_names, self.n_train, self.training, self.seed, epoch)
+            dealt = self.rows.where(trains).withColumn("shard", shard).repartitionById(n_shards, "shard")
+            with self.store.stored(dealt) as (_, shards):
+                yield shards
+        else:
+            yield self.shards.where(trains)
 
 
 @contextmanager
@@ -91,18 +113,11 @@ def deal(contents: DataFrame, names: DataFrame, training: Training, seed: int =
     The contents are shuffled once and written once, held-out ones too.
     """
     training_names = names.where(F.col("split") == TRAIN).select(KEY, "label")
-    n_train = training_names.count()
+    n_train, store = training_names.count(), _ShardStore(contents.sparkSession, training.replicas)
     shard, n_shards = _shard(training_names, n_train, training, seed, epoch=0)
     wide, narrow = (rows.withColumn("shard", shard).repartitionById(n_shards, "shard") for rows in (contents, names))
-    with ExitStack() as stack:
-        rows = _store(wide.join(narrow.hint("shuffle_hash"), ["shard", KEY]), training, stack)
-        yield Samples(rows, training_names, n_train, training, seed)
-
-
-def _store(rows: DataFrame, training: Training, stack: ExitStack) -> DataFrame:
-    by_lap = rows.withColumn("lap", F.floor(F.col("shard") / training.replicas))
-    with overridden(rows.sparkSession, DEALING):
-        return stack.enter_context(staged(by_lap, "split", "lap"))
+    with store.stored(wide.join(narrow.hint("shuffle_hash"), ["shard", KEY])) as (rows, shards):
+        yield Samples(rows, shards, training_names, n_train, training, seed, store)
 
 
 def _shard(names: DataFrame, n_rows: int, training: Training, seed: int, epoch: int) -> tuple[Column, int]:

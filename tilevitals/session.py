@@ -1,11 +1,20 @@
-"""A Spark session set up for tables whose rows hold whole images."""
+"""A Spark session set up for tables whose rows hold whole images, and sessions for single jobs.
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+No job changes the settings of the session that calls it. One that needs other values gets a session of its own, so
+any number of jobs can run at the same time.
+"""
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import suppress
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Settings = Mapping[str, str]
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,36 +38,45 @@ SQL_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Settings | None = None) -> SparkSession:
     """Start or join a session. Under spark-submit leave `master` out; its `--conf` beats our SQL defaults."""
     builder = SparkSession.builder.appName("tilevitals").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, SQL_DEFAULTS)
+    for name in SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
     return spark
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply the settings that nobody has chosen a value for, and name them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def job_session(
+    spark: SparkSession, settings: Settings | None = None, defaults: Settings | None = None
+) -> SparkSession:
+    """A session on the same executors, with `settings` over the caller's present ones and `defaults` under them.
+
+    Later changes to either session do not reach the other.
+    """
+    own = spark.newSession()
+    wanted = {**(defaults or {}), **spark.conf.getAll}
+    for name, value in wanted.items() - own.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which both sessions share anyway.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    for name, value in (settings or {}).items():
+        own.conf.set(name, value)
+    return own
+
 
+def moved_to(session: SparkSession, df: DataFrame) -> DataFrame:
+    """The same table or stream, to be planned and run by another session. Nothing is computed or copied.
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A block in which some settings have other values. They are as they were afterwards."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    Files are still cut into tasks as the session that opened them says.
+    """
+    name = f"moved_{uuid.uuid4().hex}"
+    # Dropping a view uncaches its plan, so the view's plan must not be the caller's own.
+    df.where(F.lit(True)).createGlobalTempView(name)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.catalog.dropGlobalTempView(name)
 
 
 def side_by_side[Result](spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:

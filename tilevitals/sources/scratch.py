@@ -53,7 +53,8 @@ def stage(df: DataFrame, *partition_by: str) -> DataFrame:
 
     The folder made here is removed when the application ends.
     """
-    folder, rows = _write_fresh(df, partition_by)
+    folder = Location(df.sparkSession, new_folder(df.sparkSession, "stage"))
+    rows = _stored(df, folder, partition_by)
     folder.remove_at_exit()
     return rows
 
@@ -61,14 +62,20 @@ def stage(df: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def staged(df: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like `stage`, for a long-running stream: the folder made here is removed right after the block."""
-    folder, rows = _write_fresh(df, partition_by)
+    with scratch_folder(df.sparkSession) as folder:
+        yield _stored(df, folder, partition_by)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """A fresh path in the shared folder. What the block writes there is removed right after it."""
+    folder = Location(spark, new_folder(spark, "stage"))
     try:
-        yield rows
+        yield folder
     finally:
         folder.remove()
 
 
-def _write_fresh(df: DataFrame, partition_by: tuple[str, ...]) -> tuple[Location, DataFrame]:
-    folder = Location(df.sparkSession, new_folder(df.sparkSession, "stage"))
+def _stored(df: DataFrame, folder: Location, partition_by: tuple[str, ...]) -> DataFrame:
     df.write.parquet(folder.path, partitionBy=list(partition_by))
-    return folder, df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tilevitals.session import set_defaults
+from tilevitals.session import job_session, moved_to
 from tilevitals.sources.keyed_table import KeyedTable
 
 Trigger = Mapping[str, object]
@@ -28,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Without this, catching up on a Python data source ends after one batch, even if that only replayed an unfinished one.
+SOURCE_SETTINGS = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -46,15 +48,11 @@ def start(
 ) -> LiveTable:
     """Hand each micro-batch's new or changed rows to `store`.
 
-    A stream copies the session's settings as it starts. It gets `STATE_SETTINGS` where those are unset.
+    The stream runs in a session of its own, which has the settings above where the caller's leaves them unset.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-    borrowed = set_defaults(stream.sparkSession, STATE_SETTINGS)
-    try:
-        return LiveTable(writer.trigger(**trigger).foreachBatch(store).start(), table)
-    finally:
-        for name in borrowed:
-            stream.sparkSession.conf.unset(name)
+    own = moved_to(job_session(stream.sparkSession, defaults=STATE_SETTINGS | SOURCE_SETTINGS), stream)
+    writer = own.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
+    return LiveTable(writer.trigger(**trigger).foreachBatch(store).start(), table)
 
 
 def is_compaction_due(batch_number: int) -> bool:
