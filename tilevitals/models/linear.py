@@ -1,4 +1,4 @@
-"""Linear models on the `inputs` vector that `scoring.with_inputs` adds.
+"""Linear models on a stored design, or on a table with the `inputs` vector that `scoring.with_inputs` adds.
 
 Each kind is fitted by one method whatever the number of rows and inputs. The caller sets when it stops,
 and every fit reports its true gradient, so `converged` never rests on why the solver ended.
@@ -19,16 +19,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import literal_array
-from tilevitals.kernels.arrays import to_lists, to_matrix
-from tilevitals.models.moments import Covariance, Rotation, add_up, in_worthwhile_tasks, principal_axes, probes
+from tilevitals.kernels.arrays import to_matrix
+from tilevitals.models.design import Design, as_design
+from tilevitals.models.moments import Covariance, Rotation, add_up, principal_axes, probes
 from tilevitals.models.network import Model, Network
-from tilevitals.operators.batches import map_column, rows_per_call
 from tilevitals.operators.profiles import class_weights
 from tilevitals.session import side_by_side
 
 # The intercept of a class without training rows: finite, yet its softmax probability is exactly 0.
 ABSENT_CLASS_LOGIT = -1e4
-MIN_ROWS_PER_CALL = 32
 PLATEAU_MARGIN = 10
 # Along an axis with a smaller sum of squares, the penalty outweighs the data.
 STRONG_SUM_OF_SQUARES = 4
@@ -89,7 +88,7 @@ class Problem(NamedTuple):
     settings: Logistic = Logistic()
 
 
-class _Design(NamedTuple):
+class _Rotated(NamedTuple):
     """Rows with rotated `inputs`. No original input has a root mean square above `reach`."""
 
     rows: DataFrame
@@ -110,43 +109,40 @@ def _checked(fits: list[Fit]) -> list[Fit]:
     return fits
 
 
-def fit_classifiers(df: DataFrame, problems: Sequence[Problem]) -> list[Fit]:
+def fit_classifiers(data: Design | DataFrame, problems: Sequence[Problem]) -> list[Fit]:
     """Multinomial logistic regressions on the same unscaled inputs, side by side, by MLlib's L-BFGS.
 
     The inputs are first turned onto their principal axes. That changes neither the loss nor the penalty, so
     the optimum, turned back, is the same, but it takes several times fewer passes to reach.
     """
-    spark, width = df.sparkSession, sum(problems[0].network.input_widths)
 
-    def count_classes(problem: Problem) -> list[Row]:
-        labelled = df.where(F.col(problem.label).between(0, problem.network.n_outputs - 1))
+    def count_classes(rows: DataFrame, problem: Problem) -> list[Row]:
+        labelled = rows.where(F.col(problem.label).between(0, problem.network.n_outputs - 1))
         return sorted(class_weights(labelled, problem.label).collect())
 
-    classes = side_by_side(spark, [partial(count_classes, problem) for problem in problems])
-    n_rows = max(sum(row.n for row in found) for found in classes)
-    design = _rotated(df, width, n_rows) if n_rows else None
-    return _checked(side_by_side(spark, [partial(_fit_classifier, design, *job) for job in zip(problems, classes)]))
+    with as_design(data, sum(problems[0].network.input_widths)) as design:
+        spark = design.blocks.sparkSession
+        classes = side_by_side(spark, [partial(count_classes, design.rows(), problem) for problem in problems])
+        n_rows = max(sum(row.n for row in found) for found in classes)
+        rotated = _rotated(design.in_worthwhile_tasks(n_rows), n_rows) if n_rows else None
+        fits = side_by_side(spark, [partial(_fit_classifier, rotated, *job) for job in zip(problems, classes)])
+    return _checked(fits)
 
 
-def _rotated(df: DataFrame, width: int, n_rows: int) -> _Design:
+def _rotated(design: Design, n_rows: int) -> _Rotated:
     """Only strong axes are told apart. The weakest that can lift all other coordinates to strength becomes last."""
+    width = design.width
     directions = probes(width)
-    mean, variance, products = Covariance(df, F.col("inputs"), n_rows).times(directions)
+    mean, variance, products = Covariance(design).times(directions)
     axes, variances = principal_axes(directions, products)
     strengths = n_rows * variances / STRONG_SUM_OF_SQUARES
     strong = axes[: max(1, np.count_nonzero(strengths >= 1))]
     floor = max(1, np.count_nonzero(strengths >= width - len(strong) + 1))
     rotation = Rotation(np.roll(strong, -floor, axis=0))
+    return _Rotated(design.map(rotation.apply, "inputs"), rotation, math.sqrt(1 + (variance + mean**2).max()))
 
-    def turn(inputs: pa.Array) -> list[pa.Array]:
-        return [to_lists(rotation.apply(to_matrix(inputs)))]
-
-    max_rows = max(MIN_ROWS_PER_CALL, rows_per_call(width))
-    rows = map_column(df, F.col("inputs"), turn, "inputs array<double>", max_rows, ["inputs"])
-    return _Design(rows, rotation, math.sqrt(1 + (variance + mean**2).max()))
 
-
-def _fit_classifier(design: _Design | None, problem: Problem, classes: list[Row]) -> Fit:
+def _fit_classifier(design: _Rotated | None, problem: Problem, classes: list[Row]) -> Fit:
     network, label, class_weight, logistic = problem
     present, n_rows = [row[label] for row in classes], sum(row.n for row in classes)
     model = _zero_model(network)
@@ -161,7 +157,6 @@ def _fit_classifier(design: _Design | None, problem: Problem, classes: list[Row]
     index = F.array_position(literal_array(present, "bigint"), F.col(label).cast("bigint")).cast("int") - 1
     weight = literal_array(weights, "double")[index]
     rows = design.rows.where(index >= 0).select("inputs", index.alias("label"), weight.alias("weight"))
-    rows = in_worthwhile_tasks(rows, n_rows * coefficients.shape[1])
     # MLlib minimises the weighted mean loss, so the penalty is divided by the scale of the sum.
     penalty = 1 / (c * np.dot(weights, [row.n for row in classes])) if logistic.c else 0.0
     solver = LogisticRegression(
@@ -199,19 +194,24 @@ def _loss_and_slopes(rows: DataFrame, coefficients: np.ndarray, intercepts: np.n
 
 
 def fit_regressors(
-    df: DataFrame, network: Network, settings: LeastSquares = LeastSquares(), label: str = "label"
+    data: Design | DataFrame, network: Network, settings: LeastSquares = LeastSquares(), label: str = "label"
 ) -> list[Fit]:
     """Least squares with an intercept, by conjugate gradients. All ridge penalties share each pass over the rows.
 
     The principal axes of the inputs precondition it, so a few hundred inputs take a single iteration. Where
     inputs are collinear or outnumber the rows, it finds the fit with the smallest standardised coefficients.
     """
-    n_rows, width, limits = df.count(), sum(network.input_widths), {"max_iter": settings.max_iter, "tol": settings.tol}
+    with as_design(data, sum(network.input_widths)) as design:
+        return _checked(_fit_regressors(design, network, settings, label))
+
+
+def _fit_regressors(design: Design, network: Network, settings: LeastSquares, label: str) -> list[Fit]:
+    n_rows, width, limits = design.rows().count(), design.width, {"max_iter": settings.max_iter, "tol": settings.tol}
     described = [{"ridge": ridge, **limits, "n_train": n_rows} for ridge in settings.ridges]
     models = [_zero_model(network) for _ in described]
     if not n_rows:
         return list(map(Fit, models, described))
-    covariance = Covariance(df, F.array_append("inputs", F.col(label).cast("double")), n_rows)
+    covariance = Covariance(design.in_worthwhile_tasks(n_rows), label)
     mean, variance, (with_label,) = covariance.times(np.eye(1, width + 1, width))
     scale = np.where(variance[:-1] > 0, variance[:-1], np.inf) ** -0.5
 
@@ -225,7 +225,7 @@ def fit_regressors(
         objective = variance[-1] - solution @ (target + residual)
         gradient = np.linalg.norm(residual) / (np.linalg.norm(target) or 1)
         fits.append(Fit(model, notes, float(objective), float(gradient), int(iterations)))
-    return _checked(fits)
+    return fits
 
 
 def _solve(correlate: Callable, target: np.ndarray, settings: LeastSquares) -> tuple[np.ndarray, ...]:

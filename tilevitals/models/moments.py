@@ -1,4 +1,4 @@
-"""The covariance of a column of vectors, known only by its products with a few directions.
+"""The covariance of a design's inputs, known only by its products with a few directions.
 
 The matrix itself is never formed, so vectors may be as wide as an image.
 """
@@ -11,23 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilevitals.kernels.arrays import to_lists, to_matrix
+from tilevitals.models.design import Design, unpack
 
-# Every pass is a Spark job; with less to do than this, a task is all overhead.
-MIN_VALUES_PER_TASK = 1 << 18
 # Principal axes only speed a fit up, so no more are sought than this, or than make up this many values.
 MAX_AXES = 512
 MAX_AXIS_VALUES = 1 << 22
 RANK_TOLERANCE = 1e-12
 
 
-def in_worthwhile_tasks(df: DataFrame, n_values: int) -> DataFrame:
-    return df.coalesce(max(1, math.ceil(n_values / MIN_VALUES_PER_TASK)))
-
-
 def add_up(df: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """The sum of a matrix per batch of a table with rows. A shuffle adds the tasks' matrices row by row."""
 
@@ -48,23 +43,28 @@ class Moments(NamedTuple):
 
 
 class Covariance:
-    """That of about `n` vectors, and at least one.
+    """That of a design with at least one row. A `label` column counts as one more value after the inputs.
 
     Values are taken relative to one of the rows, so a large offset costs no precision and a constant has
     a variance of exactly 0.
     """
 
-    def __init__(self, df: DataFrame, vector: Column, n: int) -> None:
-        rows = df.select(vector.alias("values"))
-        self._origin = np.array(rows.first().values)
-        self._rows = in_worthwhile_tasks(rows, n * len(self._origin))
+    def __init__(self, design: Design, label: str | None = None) -> None:
+        width = design.width
+
+        def values(blocks: pa.RecordBatch) -> np.ndarray:
+            inputs, rows = unpack(blocks, width)
+            return np.c_[inputs, rows[label].to_numpy()] if label else inputs
+
+        self._rows, self._values = design.blocks.select("inputs", "rows"), values
+        self._origin = values(self._rows.limit(1).toArrow().to_batches()[0])[0]
 
     def times(self, directions: np.ndarray) -> Moments:
         """From one pass, the product with each row of `directions`, and the mean and variance of every value."""
-        shared = self._rows.sparkSession.sparkContext.broadcast((self._origin, directions))
+        values, shared = self._values, self._rows.sparkSession.sparkContext.broadcast((self._origin, directions))
 
         def sums(batch: pa.RecordBatch) -> np.ndarray:
-            offsets = to_matrix(batch["values"]) - shared.value[0]
+            offsets = values(batch) - shared.value[0]
             powers = [(offsets**power).sum(axis=0) for power in range(3)]
             return np.vstack([*powers, shared.value[1] @ offsets.T @ offsets])
 

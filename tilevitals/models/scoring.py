@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.functions.vectors import first_largest
@@ -38,18 +38,20 @@ def with_inputs(df: DataFrame, network: Network) -> DataFrame:
     return _map_inputs(df, network, lambda inputs: [inputs], "inputs array<double>")
 
 
-def _with_prediction(df: DataFrame, network: Network) -> DataFrame:
+def with_prediction(df: DataFrame, network: Network) -> DataFrame:
     return df.withColumn("prediction", F.get("logits", 0) if network.n_outputs == 1 else first_largest("logits"))
 
 
-def score(df: DataFrame, model: Model) -> DataFrame:
-    """Add `logits` and the `prediction`: the likeliest class, or a regressor's one output."""
-    network, weights = model.network, df.sparkSession.sparkContext.broadcast(model.weights)
+def logits_of(spark: SparkSession, model: Model) -> Callable[[np.ndarray], np.ndarray]:
+    """The model as a function of a matrix of inputs that tasks can call."""
+    network, weights = model.network, spark.sparkContext.broadcast(model.weights)
+    return lambda inputs: network.forward(inputs, Tape(weights.value))
 
-    def logits(inputs: np.ndarray) -> list[np.ndarray]:
-        return [network.forward(inputs, Tape(weights.value))]
 
-    return _with_prediction(_map_inputs(df, network, logits, "logits array<double>"), network)
+def score(df: DataFrame, model: Model) -> DataFrame:
+    """Add `logits` and the `prediction`: the likeliest class, or a regressor's one output."""
+    network, logits = model.network, logits_of(df.sparkSession, model)
+    return with_prediction(_map_inputs(df, network, lambda inputs: [logits(inputs)], "logits array<double>"), network)
 
 
 def score_models(df: DataFrame, models: Mapping[str | int, Model], name: str = "model") -> DataFrame:
@@ -67,7 +69,7 @@ def score_models(df: DataFrame, models: Mapping[str | int, Model], name: str = "
     columns = [f"_logits_{number}" for number in range(len(models))]
     wide = _map_inputs(df, networks[0], logits, ", ".join(f"{column} array<double>" for column in columns))
     pairs = [F.struct(F.lit(key).alias(name), F.col(column).alias("logits")) for key, column in zip(models, columns)]
-    return _with_prediction(wide.select("*", F.inline(F.array(*pairs))).drop(*columns), networks[0])
+    return with_prediction(wide.select("*", F.inline(F.array(*pairs))).drop(*columns), networks[0])
 
 
 def embed(df: DataFrame, model: Model) -> DataFrame:
