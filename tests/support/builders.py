@@ -1,8 +1,11 @@
 """Writers of made-up tile and image files, independent of the library's readers."""
 
 import io
+import os
 import struct
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,14 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow.names, row)) for row in rows], arrow))
 
 
+def unpack(files: Iterable[Iterable], folder: Path) -> None:
+    """Write the rows of a file table as files."""
+    for path, modified_at, content in files:
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
+        os.utime(folder / path, (0, modified_at.replace(tzinfo=UTC).timestamp()))
+
+
 def masked_crc(data: bytes) -> int:
     crc = 0xFFFFFFFF
     for byte in data:

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tilevitals.queries.tables import SCHEMAS
+from tilevitals.sources.store import VERSION_NAME
 
 
 def records(data_dir: str, name: str) -> list[dict]:
@@ -56,6 +57,11 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(df, result.fetchall())
 
 
+def versions_read(df: DataFrame) -> int:
+    """From how many versions of stored outputs a table takes its files."""
+    return len({VERSION_NAME.search(file)[0] for file in df.inputFiles()})
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as it stands after running the query."""
     df.collect()

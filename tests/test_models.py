@@ -1,5 +1,6 @@
 """Fitting, storing and scoring models on rows built here."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ from tilevitals.operators.explanations import attention_rollout
 from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import inference
 from tilevitals.queries.inference import capture_backbone_outputs
-from tilevitals.queries.tables import CNN, stored_model, table
+from tilevitals.queries.tables import CNN, stored_backbone, stored_model, table
 
 LINEAR = Network("linear", n_features=4)
 HEAD = Network("head", embedding_width=4, countries=("XA", "Ø."), hidden=(16, 16))
@@ -288,7 +289,20 @@ def test_the_pretrained_transformers_outputs_follow_from_its_weights(spark, data
     weights = {name.removeprefix("vit."): np.reshape(values, shape) for name, shape, values in stored}
     tensors = {name: plain.input_tensor(image) for name, image in plain.pictures(folder).items()}
     found = capture_backbone_outputs(spark, folder).select("file_name", "logits", "embedding", "attention")
-    assert_rows(found, [(name, *transformer(tensor, weights)) for name, tensor in tensors.items()], tolerance=1e-3)
+    expected = [(name, *map(np.ravel, transformer(tensor, weights))) for name, tensor in tensors.items()]
+    assert_rows(found, expected, tolerance=1e-3)
+
+
+def test_a_backbone_that_does_not_fit_fails_clearly(spark, data_root, out):
+    backbone, files = stored_backbone(spark, str(data_root / "sf0.001")), frame(spark, "image_files", [])
+    faults = {
+        "must be one ONNX file": {"source": backbone.source.limit(0)},
+        r"lacks the outputs \['pooled'\]": {"embedding": "pooled"},
+        r"one batch of \(3, 9, 9\) tensors": {"preparation": Preparation(9)},
+    }
+    for message, change in faults.items():
+        with pytest.raises(ValueError, match=message):
+            inference.capture_backbone(spark, files, replace(backbone, **change), out)
 
 
 @pytest.mark.parametrize("with_attention", [True, False])

@@ -1,6 +1,8 @@
 """Stored outputs survive reruns and stops. The failures in these tests are made up."""
 
 import math
+import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, versions_read
 from tilevitals.sources import scratch
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.store import is_stored, read_table, write_screened, write_table
@@ -69,7 +71,7 @@ def test_merges_are_all_or_nothing_and_survive_compaction(spark, out):
     table.upsert(frame(spark, PAIRS, [("d", 5)]))
     reopened = KeyedTable.open(spark, out).read()
     assert_rows(reopened, [("a", 1), ("b", None), ("c", 4), ("d", 5)])
-    assert len({Path(file).parent for file in reopened.inputFiles()}) == 2
+    assert versions_read(reopened) == 2
 
 
 def test_precedence_beats_arrival_order_and_replays_are_skipped(spark, out):
@@ -83,6 +85,45 @@ def test_precedence_beats_arrival_order_and_replays_are_skipped(spark, out):
     assert_rows(table.read(), [("a", 5), ("b", 2)])
 
 
+def numbered_pairs(spark, n: int):
+    return spark.range(n).select(F.col("id").cast("string").alias("key"), F.lit(0).alias("value"))
+
+
+@pytest.mark.parametrize(("kind", "compact"), [("snapshots", KeyedTable.compact), ("keys", KeyedTable.compact_keys)])
+def test_a_small_batch_reads_only_its_buckets_and_is_compacted_alone(spark, out, kind, compact):
+    table = KeyedTable(spark, out, frame(spark, PAIRS, []).schema, ["key"], ["value"], n_buckets=16)
+    table.upsert(numbered_pairs(spark, 1600))
+    compact(table)
+    batch = frame(spark, PAIRS, [("7", 1), ("8", -1), ("new", 1)])
+    near = {Path(file.removeprefix("file:")) for file in table.stored_keys(near=batch).inputFiles()}
+    others = {file: file.read_bytes() for file in Path(out).rglob("*.parquet") if file not in near}
+    assert len(near) <= 3
+    for file in others:
+        file.write_bytes(b"made-up damage, which any reader would notice")
+    table.upsert(batch)
+    compact(table)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert spark.read.parquet(str(max(Path(out, kind).iterdir()))).count() == 2
+    assert_rows(table.read().where("value != 0"), [("7", 1), ("new", 1)])
+    assert_rows(KeyedTable.open(spark, out).get(batch), [("7", 1), ("8", 0), ("new", 1)])
+    with pytest.raises(ValueError, match="has 16 buckets"):
+        replace(table, n_buckets=8).stored_keys()
+
+
+def test_compactions_keep_buckets_to_a_few_parts_and_the_newest_row_of_each_key(spark, out):
+    table, chance = KeyedTable(spark, out, frame(spark, PAIRS, []).schema, ["key"], n_buckets=2), random.Random(0)
+    expected = {}
+    for number, size in enumerate([200, 3, 40, 3, 3, 3, 150]):
+        changes = {str(key): number for key in chance.sample(range(250), size)}
+        table.upsert(frame(spark, PAIRS, list(changes.items())))
+        table.compact()
+        expected |= changes
+        assert_rows(table.read(), expected.items())
+        assert len({Path(file).parent for file in table.stored_keys().inputFiles()}) <= 2 * 4
+    assert table.stored_keys().count() == len(expected)
+
+
 def test_a_csv_table_names_its_current_folder(spark, out):
     for value in (1, 2):
         write_table(frame(spark, PAIRS, [("a", value)]), out, "csv")

@@ -9,8 +9,8 @@ import pytest
 
 from tests.support import brute_force as plain
 from tests.support.awkward_tables import key
-from tests.support.builders import day, tile
-from tests.support.compare import assert_rows, records, rows
+from tests.support.builders import day, frame, tile
+from tests.support.compare import assert_rows, records, rows, versions_read
 from tilevitals.queries.tables import LINEAR, SCHEMAS, TILE_SIDE, stored_model, table_stream
 from tilevitals.sources.files import stream_files
 from tilevitals.sources.keyed_table import KeyedTable
@@ -69,12 +69,12 @@ def test_every_arriving_image_is_scored_or_quarantined_once(spark, awkward_dir,
 def test_tiles_are_picked_up_from_a_folder_however_old(spark, tmp_path, out):
     folder = tmp_path / "tiles" / "XA2016_2016"
     folder.mkdir(parents=True)
-    assert_rows(convert_tiles(stream_files(spark, str(folder.parent)), out).result(), [])
+    assert_rows(convert_tiles(stream_files(spark, str(folder.parent), f"{out}/manifest"), out).result(), [])
     (folder / "XA2016_2016_2.tfrecord").write_bytes(tile(key(2), RED=None))
-    convert_tiles(stream_files(spark, str(folder.parent)), out).result()
+    convert_tiles(stream_files(spark, str(folder.parent), f"{out}/manifest"), out).result()
     (folder / "XA2016_2016_1.tfrecord").write_bytes(tile(key(1)))
     os.utime(folder / "XA2016_2016_1.tfrecord", (0, day(1).timestamp()))
-    images = convert_tiles(stream_files(spark, str(folder.parent)), out).result()
+    images = convert_tiles(stream_files(spark, str(folder.parent), f"{out}/manifest"), out).result()
     assert_rows(images.select("dhsid", "path"), [(key(1), "XA2016_2016/XA2016_2016_1.tfrecord")])
     quarantine = KeyedTable.open(spark, f"{out}/quarantine").read()
     assert_rows(quarantine, [("XA2016_2016/XA2016_2016_2.tfrecord", "bad_band")])
@@ -82,10 +82,13 @@ def test_tiles_are_picked_up_from_a_folder_however_old(spark, tmp_path, out):
 
 def test_a_tile_batch_reads_few_parts_and_no_image_is_rewritten(spark, monkeypatch, tmp_path, out):
     monkeypatch.setattr("tilevitals.streaming.live.BATCHES_PER_COMPACTION", 2)
-    (tmp_path / "tiles").mkdir()
+    (tmp_path / "feed").mkdir()
     for number in range(5):
-        (tmp_path / "tiles" / f"XA2016_2016_{number}.tfrecord").write_bytes(tile(key(number)))
-    live = convert_tiles(stream_files(spark, str(tmp_path / "tiles"), maxFilesPerTrigger="1"), out)
+        delivery = frame(spark, "tile_files", [(f"XA2016_2016_{number}.tfrecord", day(1), tile(key(number)))])
+        delivery = delivery.union(frame(spark, "tile_files", [(f"{number}.txt", day(1), b"")]))
+        pq.write_table(delivery.toArrow(), tmp_path / "feed" / f"{number}.parquet")
+    feed = spark.readStream.schema(SCHEMAS["tile_files"]).option("maxFilesPerTrigger", 1)
+    live = convert_tiles(feed.parquet(str(tmp_path / "feed")), out)
     assert live.result().count() == 5 and not Path(out, "images", "snapshots").exists()
     for stored in (live.table.stored_keys(), KeyedTable.open(spark, f"{out}/quarantine").stored_keys()):
-        assert len({Path(file).parent for file in stored.inputFiles()}) == 2
+        assert versions_read(stored) == 2

@@ -100,6 +100,17 @@ EXPECTED = {
         ("r", 1, 2, 14, "XA20103", 4.0, 3.0),
         ("r", 1, 3, 13, "XA20102", 4.0, 2.0),
     ],
+    runs.latest_cluster_outputs: [
+        ("c", "XA20161", 2, 8, None, None, SKEWED),
+        ("c", "XA20102", 1, 7, 1, None, [0.0, 0.0]),
+        ("r", "XA20161", 2, 15, None, nan, [1.0]),
+        ("r", "XA20102", 1, 13, None, 2.0, [4.0]),
+        ("r", "XA20103", 1, 14, None, 3.0, [4.0]),
+    ],
+    streams.stream_confusion_counts: [
+        *[("c", 0, 0, 0, 1), ("c", 0, 1, 0, 1), ("c", 0, 1, 1, 1)],
+        *[("c", 1, 1, 0, 1), ("c", 1, 1, 1, 1), ("one", 0, 0, 1, 1)],
+    ],
     runs.running_train_metrics: [
         ("c", 0, 0, 1, 3.0, 0.25),
         ("c", 0, 200, 3, 2.0, 0.375),

@@ -1,7 +1,7 @@
 """Just enough of the TFRecord framing and the `Example` message to read tiles without TensorFlow."""
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -105,6 +105,28 @@ def payloads(content: memoryview, checksum: Checksum) -> Iterator[memoryview | N
         yield None
 
 
+def record_runs(
+    read_at: Callable[[int, int], bytes], size: int, run_bytes: int, checksum: Checksum
+) -> Iterator[tuple[int, int, int]]:
+    """Cut a file into runs of whole records of about `run_bytes`: each one's start, length and first record's number.
+
+    Only the headers are read, by `read_at(length, offset)`. Each leads to the next, so bytes within a payload are
+    never mistaken for one. The last run ends with the first header that is corrupt or promises too much.
+    """
+    start = n_before = 0
+    while start < size:
+        places, headers = [start], []
+        while places[-1] - start < run_bytes and places[-1] < size:
+            headers.append(read_at(min(12, size - places[-1]), places[-1]))
+            places.append(places[-1] + 16 + int.from_bytes(headers[-1][:8], "little"))
+        for place, end, header, check in zip(places, places[1:], headers, checksum.of_each(h[:8] for h in headers)):
+            if end > size or header[8:] != struct.pack("<I", check):
+                yield start, place + len(header) - start, n_before
+                return
+        yield start, places[-1] - start, n_before
+        start, n_before = places[-1], n_before + len(headers)
+
+
 def _varint(message: memoryview, start: int) -> tuple[int, int]:
     value = 0
     for place, byte in enumerate(message[start : start + 10]):

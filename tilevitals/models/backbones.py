@@ -36,9 +36,11 @@ class Backbone:
 def run_backbone(images: DataFrame, backbone: Backbone) -> DataFrame:
     """Replace `image` by its `logits`, its pooled `embedding` and its `attention` by layer and head."""
     spark = images.sparkSession
-    files = read_files(spark, backbone.source).where(F.col("size_bytes") <= MAX_BACKBONE_BYTES).take(2)
+    fits = F.col("size_bytes") <= MAX_BACKBONE_BYTES
+    files = read_files(spark, backbone.source, choose=lambda found: found.where(fits)).take(2)
     if len(files) != 1:
         raise ValueError(f"A backbone must be one ONNX file of at most {MAX_BACKBONE_BYTES} bytes")
+    _check_ports(_start_runtime(bytes(files[0].content)), backbone)
     graph = spark.sparkContext.broadcast(bytes(files[0].content))
     preparation, loaded = backbone.preparation, {}
     vector_names = [backbone.logits, backbone.embedding]
@@ -63,12 +65,22 @@ def run_backbone(images: DataFrame, backbone: Backbone) -> DataFrame:
     return map_column(images, preparation.source(), infer, outputs, max_rows, drop=["image"])
 
 
+def _check_ports(session, backbone: Backbone) -> None:
+    """Refuse a graph that does not fit before any image is read."""
+    inputs, outputs = session.get_inputs(), [port.name for port in session.get_outputs()]
+    if absent := [name for name in (backbone.logits, backbone.embedding) if name not in outputs]:
+        raise ValueError(f"The backbone lacks the outputs {absent}; it has {outputs}")
+    wanted, found = (3, backbone.preparation.side, backbone.preparation.side), [port.shape for port in inputs]
+    if len(inputs) != 1 or any(isinstance(size, int) and size != own for size, own in zip(found[0][1:], wanted)):
+        raise ValueError(f"The backbone must take one batch of {wanted} tensors, but its inputs are {found}")
+
+
 def _start_runtime(graph: bytes):
     """One single-threaded session per task, since Spark already runs a task per core."""
     try:
         import onnxruntime
     except ImportError as error:
-        raise ImportError("Running a backbone needs onnxruntime on the executors") from error
+        raise ImportError("Running a backbone needs onnxruntime on the driver and the executors") from error
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
     on_gpu = "CUDAExecutionProvider" in onnxruntime.get_available_providers()

@@ -9,7 +9,7 @@ from tilevitals.operators.joins import broadcast_if_small, lookup
 from tilevitals.operators.tensors import Preparation, tensors_to_images, to_tensors
 from tilevitals.plans.datasets import Target
 from tilevitals.plans.tiles import cohort_images
-from tilevitals.sources.files import Source
+from tilevitals.sources.files import Source, listed
 from tilevitals.sources.images import Decoder, list_images, open_images, read_images, readable, write_images
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.scratch import checkpoint, repacked
@@ -47,7 +47,7 @@ def export_by_class(survey: DataFrame, images: Source, out: str, target: Target
     The folder remembers each image's class before the image is written. As nothing is ever deleted, a
     rerun that would put an image into a second class is refused.
     """
-    spark = survey.sparkSession
+    spark, images = survey.sparkSession, listed(survey.sparkSession, images)
     named = lookup(list_images(spark, images), target.labels(survey), "dhsid")
     labels = checkpoint(named.select("file_name", "label").dropna())
     classes = KeyedTable(spark, f"{out}/_classes", labels.schema, ["file_name"])

@@ -1,7 +1,7 @@
 """Applying trained models to whole folders. Load one with `read_checkpoint` or `load_model`."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +15,16 @@ from tilevitals.models.backbones import Backbone, run_backbone
 from tilevitals.models.network import Model
 from tilevitals.models.scoring import embed, score, score_models
 from tilevitals.operators.evaluation import confusion_matrix, cross_entropy, first_best, with_accuracy
-from tilevitals.operators.joins import attach_features, attach_labels, broadcast_if_small, drop_keys
-from tilevitals.operators.ordering import ROW_BITS
+from tilevitals.operators.joins import attach_features, attach_labels, broadcast_if_small, drop_keys, keep_keys
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.tiles import RECORD_ORDER, newest_per_cluster
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import list_images, open_images, readable
 from tilevitals.sources.keyed_table import KeyedTable
-from tilevitals.sources.scratch import checkpoint, repacked, stage, staged
+from tilevitals.sources.ledger import Ledger
+from tilevitals.sources.scratch import checkpoint, repacked, stage
 from tilevitals.sources.store import write_screened, write_table
-from tilevitals.sources.tiles import list_tiles, read_tile_images
+from tilevitals.sources.tiles import open_tiles, read_tile_images
 
 EMBEDDING_SCHEMA = "file_name string, dhsid string, embedding array<double>"
 IMAGES_PER_COMMIT = 250_000
@@ -53,20 +53,43 @@ def embed_images(
 ) -> DataFrame:
     """Complete the keyed table `embeddings` with the images that it lacks, and return it.
 
-    Use one output folder per model. Embeddings are committed in parts of about `images_per_commit`, so a
-    stop costs one part, and an image that is stored never reaches the network again.
+    Use one output folder per model. Images go from their source straight through the network, and are committed in
+    parts of about `images_per_commit`. The `ledger` records each finished part, so a stop costs one part, a rerun
+    reads only what is unfinished or new, and an image that is stored never reaches the network again.
     """
-    table = KeyedTable(spark, f"{out}/embeddings", StructType.fromDDL(EMBEDDING_SCHEMA), ["file_name"])
-    names, pending = list_images(spark, images), readable(open_images(spark, images))
-    if table.last_merge() >= 0:
-        known = broadcast_if_small(table.stored_keys())
-        names, pending = (drop_keys(rows, known, ["file_name"]) for rows in (names, pending))
-    n_parts = math.ceil(names.count() / images_per_commit)
-    # A task's images stay together, so that it writes one file and not one for every part.
-    run = F.spark_partition_id() + F.floor(F.monotonically_increasing_id() % (1 << ROW_BITS) / images_per_commit)
-    with staged(pending.withColumn("part", run % max(1, n_parts)), "part") as parts:
-        for number in range(n_parts):
-            table.upsert(embed(parts.where(F.col("part") == number), model))
+    return _complete_embeddings(spark, images, lambda pending: embed(pending, model), out, images_per_commit)
+
+
+def embed_with_backbone(
+    spark: SparkSession, images: Source, backbone: Backbone, out: str, images_per_commit: int = IMAGES_PER_COMMIT
+) -> DataFrame:
+    """Like `embed_images`, with the pooled embedding of a pretrained backbone. Its attention is not fetched."""
+
+    def pooled(pending: DataFrame) -> DataFrame:
+        outputs = run_backbone(pending, replace(backbone, attention=None))
+        return outputs.withColumn("embedding", F.col("embedding").cast("array<double>"))
+
+    return _complete_embeddings(spark, images, pooled, out, images_per_commit)
+
+
+def _complete_embeddings(
+    spark: SparkSession, images: Source, derive: Callable[[DataFrame], DataFrame], out: str, images_per_commit: int
+) -> DataFrame:
+    """Unfinished inputs hold stored images after a stop between the two commits, or if the source was rewritten."""
+    key, ledger = ["file_name"], Ledger(spark, f"{out}/ledger")
+    table = KeyedTable(spark, f"{out}/embeddings", StructType.fromDDL(EMBEDDING_SCHEMA), key)
+    unfinished, parts = ledger.backlog(images, images_per_commit)
+    stored = None
+    if parts and table.last_merge() >= 0:
+        stored = checkpoint(keep_keys(table.stored_keys(), list_images(spark, unfinished), key))
+        stored = None if stored.isEmpty() else stored
+    for part in parts:
+        pending = readable(open_images(spark, part.source))
+        if stored is not None:
+            own = broadcast_if_small(keep_keys(stored, list_images(spark, part.source), key))
+            pending = drop_keys(pending, own, key)
+        table.upsert(derive(pending))
+        ledger.finish(part)
     return table.read()
 
 
@@ -118,7 +141,7 @@ def predict_from_tiles(
     Files that give no prediction are stored as `skipped`. Tiles are decoded, converted and scored where
     they are read, so no pixels are stored or shuffled.
     """
-    records = read_tile_images(list_tiles(survey.sparkSession, tiles), side)
+    records = read_tile_images(open_tiles(survey.sparkSession, tiles), side)
     scored = stage(repacked(score(records.select("dhsid", *RECORD_ORDER, "reason", "image"), model)))
     located = attach_labels(newest_per_cluster(scored, f"{out}/skipped"), survey, ["latnum", "longnum", outcome])
     rows = located.select(

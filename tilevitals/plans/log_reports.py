@@ -32,19 +32,27 @@ LOG = ["path", "model"]
 def best_accuracies(spark: SparkSession, results: Source) -> DataFrame:
     """Each text log's best printed validation accuracy and the earliest evaluation that reached it.
 
-    A log is reduced where it is read, without a shuffle, so `results` may also be a stream.
+    A log is reduced where it is read. A table of logs needs no shuffle, so `results` may also be a stream.
     """
 
     def best(values: Column) -> Column:
         summary = F.struct(
             F.size(values).alias("n_evals"),
-            first_largest(values).alias("best_eval_no"),
+            (F.col("earlier_accuracies") + first_largest(values)).alias("best_eval_no"),
             F.array_max(values).alias("best_accuracy"),
         )
-        return F.when(F.array_max(values).isNotNull(), F.array(summary))
+        return F.array(summary)
 
     logs = read_run_logs(spark, results, text_only=True)
-    return logs.select(*LOG, F.inline(let(printed_values(ACCURACY_MARKER), best)))
+    bests = logs.select(*LOG, F.inline_outer(let(printed_values(ACCURACY_MARKER), best)))
+    if not isinstance(results, DataFrame):
+        earliest_best = F.max_by("best_eval_no", F.struct("best_accuracy", -F.col("best_eval_no")))
+        bests = bests.groupBy(LOG).agg(
+            F.sum("n_evals").cast("int").alias("n_evals"),
+            earliest_best.alias("best_eval_no"),
+            F.max("best_accuracy").alias("best_accuracy"),
+        )
+    return bests.where(F.col("best_accuracy").isNotNull())
 
 
 def best_balanced_accuracies(spark: SparkSession, results: Source, out: str) -> DataFrame:

@@ -20,9 +20,11 @@ from tilevitals.operators.evaluation import (
     with_accuracy,
 )
 from tilevitals.operators.histograms import geo_grid
-from tilevitals.operators.joins import attach_labels, broadcast_if_small, keep_keys
-from tilevitals.operators.ordering import last_n
+from tilevitals.operators.joins import attach_labels, broadcast_if_small, keep_keys, vocabulary
+from tilevitals.operators.ordering import dedupe_by_key, last_n
 from tilevitals.operators.profiles import approx_distinct_by_scope
+from tilevitals.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from tilevitals.sources.scratch import staged
 
 EVALUATION = ("run", "eval_no")
 STEP = ("run", "epoch", "step")
@@ -125,3 +127,21 @@ def scored_clusters(predictions: DataFrame) -> DataFrame:
 def training_progress(steps: DataFrame, every: int = 200) -> DataFrame:
     """Running loss and accuracy every so many steps, starting afresh each epoch. Copies count once."""
     return running_metrics(steps.select(*STEP, "loss", "correct", "n").distinct(), ["run", "epoch"], every)
+
+
+def store_latest_outputs(predictions: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    """Merge a feed into the table of each run's latest finite output for each cluster, and return that table.
+
+    The greatest `eval_no` wins, then the greatest `prediction_id`, so rows may come late or again, also in a later
+    call. A long history is committed and compacted month by month. `KeyedTable.get` then finds what a run says about
+    a cluster in a few files.
+    """
+    key, order, month = ["run", "dhsid"], ["eval_no", "prediction_id"], F.date_format("scored_at", "yyyy_MM")
+    outputs = predictions.where(all_finite("logits")).withColumn("month", F.concat_ws("_", F.lit("in"), month))
+    outputs = outputs.select(*key, *order, "label", "target", "logits", "month")
+    table = KeyedTable(predictions.sparkSession, path, outputs.drop("month").schema, key, order, n_buckets)
+    with staged(dedupe_by_key(outputs, [*key, "month"], order), "month") as latest:
+        for name in vocabulary(latest, "month"):
+            table.upsert(latest.where(F.col("month") == name))
+            table.compact()
+    return table

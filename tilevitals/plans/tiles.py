@@ -5,6 +5,7 @@ is then decided on names and times alone.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tilevitals.sources.files import Source
 from tilevitals.sources.images import write_images
 from tilevitals.sources.scratch import checkpoint, repacked, stage
 from tilevitals.sources.store import write_screened, write_table
-from tilevitals.sources.tiles import RGB, SCALAR_COLUMNS, list_tiles, read_tile_images, read_tiles
+from tilevitals.sources.tiles import RGB, SCALAR_COLUMNS, list_tiles, open_tiles, read_tile_images, read_tiles
 
 # Among a cluster's usable records the latest file wins, then the greatest path, then the last record.
 RECORD_ORDER = ("modified_at", "path", "record_no")
@@ -44,7 +45,7 @@ def catalog_tiles(survey: DataFrame, tiles: Source) -> DataFrame:
 
 def ingest_tiles(spark: SparkSession, tiles: Source, out: str, bands: Sequence[str] = RGB) -> DataFrame:
     """Store all sound records as `tiles`, and unsound records and damaged files as `quarantine`."""
-    records = read_tiles(list_tiles(spark, tiles), bands).withColumnRenamed("dhsid", "file_dhsid")
+    records = read_tiles(open_tiles(spark, tiles), bands).withColumnRenamed("dhsid", "file_dhsid")
     columns = ["path", "record_no", "file_dhsid", "record_dhsid", *SCALAR_COLUMNS, *map(str.lower, bands)]
     return write_screened(records, f"{out}/tiles", columns, f"{out}/quarantine", ["path", "record_no"])
 
@@ -75,7 +76,7 @@ def audit_tiles(spark: SparkSession, tiles: Source, side: int = TILE_SIDE) -> Da
             (F.col("record_dhsid") != F.col("dhsid"), "key_mismatch"),
         ]
     )
-    return file_summaries(read_tiles(list_tiles(spark, tiles)).select("path", "record_no", reason.alias("reason")))
+    return file_summaries(read_tiles(open_tiles(spark, tiles)).select("path", "record_no", reason.alias("reason")))
 
 
 def newest_per_cluster(records: DataFrame, report_path: str) -> DataFrame:
@@ -102,11 +103,12 @@ def cohort_images(survey: DataFrame, tiles: Source, out: str, side: int = TILE_S
     them waits until after the conversion, when the data is a quarter of the size.
     """
     keys = checkpoint(distinct_values(select_cohort(survey, outcome), ["dhsid"]))
-    files = list_tiles(survey.sparkSession, tiles, _cohort_folders(keys))
+    files = partial(open_tiles, survey.sparkSession, tiles, _cohort_folders(keys))
     if fits_broadcast(keys):
-        records = read_tile_images(keep_keys(files, F.broadcast(keys), ["dhsid"]), side)
+        records = read_tile_images(files(partial(keep_keys, keys=F.broadcast(keys), on=["dhsid"])), side)
     else:
-        records = keep_keys(read_tile_images(keep_likely_keys(files, keys, ["dhsid"]), side), keys, ["dhsid"])
+        likely = files(partial(keep_likely_keys, keys=keys, on=["dhsid"]))
+        records = keep_keys(read_tile_images(likely, side), keys, ["dhsid"])
     records = stage(records.select("dhsid", *RECORD_ORDER, "reason", "image"))
     return newest_per_cluster(records, f"{out}/skipped").select("dhsid", "path", "image")
 

@@ -3,9 +3,9 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilevitals.functions.vectors import spread_logits
-from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import checkpoint_countries
 from tilevitals.models.network import FUSION_HIDDEN, Network
 from tilevitals.plans import inference
@@ -14,8 +14,8 @@ from tilevitals.queries.tables import (
     EMBEDDING_WIDTH,
     LINEAR,
     N_FEATURES,
-    STRETCHED,
     TILE_SIDE,
+    stored_backbone,
     stored_model,
     table,
 )
@@ -64,6 +64,16 @@ def predict_from_raw_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_backbone_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pretrained vision transformer's logits, pooled embedding and attention for every readable image."""
-    files, graph = table(spark, data_dir, "image_files"), table(spark, data_dir, "backbone_files")
-    return inference.capture_backbone(spark, files, Backbone(graph, STRETCHED), new_folder(spark, "backbone"))
+    """The pretrained vision transformer's logits, pooled embedding and attention for every readable image.
+
+    The attention is one vector, by layer, head, row and column.
+    """
+    files, backbone = table(spark, data_dir, "image_files"), stored_backbone(spark, data_dir)
+    outputs = inference.capture_backbone(spark, files, backbone, new_folder(spark, "backbone"))
+    return outputs.withColumn("attention", F.flatten(F.flatten("attention")))
+
+
+def embed_images_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That transformer's pooled embedding of every readable image, in a table that later runs only add to."""
+    files, backbone = table(spark, data_dir, "image_files"), stored_backbone(spark, data_dir)
+    return inference.embed_with_backbone(spark, files, backbone, new_folder(spark, "backbone-embeddings"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tilevitals.operators.evaluation import class_rates, confusion_cells, with_accuracy
 from tilevitals.plans import run_metrics
-from tilevitals.queries.tables import table
+from tilevitals.queries.tables import N_BUCKETS, table
+from tilevitals.sources.scratch import new_folder
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,9 @@ def approx_scored_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_train_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running training loss and accuracy every 200 steps of each epoch."""
     return run_metrics.training_progress(table(spark, data_dir, "train_steps"))
+
+
+def latest_cluster_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run last said about each cluster, from a bucketed table that is kept current month by month."""
+    path = new_folder(spark, "latest-outputs")
+    return run_metrics.store_latest_outputs(_predictions(spark, data_dir), path, N_BUCKETS).read()

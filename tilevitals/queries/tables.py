@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import read_checkpoint
 from tilevitals.models.network import Model, Network
 from tilevitals.operators.tensors import Preparation
@@ -14,11 +15,13 @@ TILE_SIDE = 15
 INPUT_SIDE = 8
 N_FEATURES = 127
 EMBEDDING_WIDTH = 32
+N_BUCKETS = 16
 
 STRETCHED = Preparation(INPUT_SIDE)
 CROPPED = Preparation(INPUT_SIDE, cropped=True)
 CNN = Network("cnn", image=STRETCHED, convolutional=True)
 LINEAR = Network("linear", image=STRETCHED)
+TRANSFORMER_FILE = "backbones/vit.onnx"
 
 MICRO_BATCH_BYTES = 256 << 30
 
@@ -61,3 +64,7 @@ def csv_folder(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
 
 def stored_model(spark: SparkSession, data_dir: str, network: Network) -> Model:
     return read_checkpoint(table(spark, data_dir, "model_weights"), network)
+
+
+def stored_backbone(spark: SparkSession, data_dir: str) -> Backbone:
+    return Backbone(table(spark, data_dir, "backbone_files").where(F.col("path") == TRANSFORMER_FILE), STRETCHED)

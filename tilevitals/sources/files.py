@@ -1,23 +1,30 @@
 """Folders of raw files as tables.
 
-Every reader takes a `Source`: the path of a folder or file, or a table with one row per file. Such a file
-table has `path` (or `file_name`), `modified_at` and `content`; packing millions of small files into one
-spares every job the listing and opening of them.
+Every reader takes a `Source`: the path of a folder or file, the `Listing` of a manifest, or a table with one row per
+file. Such a file table has `path` (or `file_name`), `modified_at` and `content`; packing millions of small files into
+one spares every job the listing and opening of them.
 """
 
+import warnings
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilevitals.functions.keys import file_name, folder_name
 from tilevitals.operators.joins import broadcast_if_small
 from tilevitals.operators.ordering import with_position
-from tilevitals.sources.filesystem import Location
-from tilevitals.sources.listing import overlooked_files
+from tilevitals.sources.filesystem import Location, open_in_task
+from tilevitals.sources.listing import ENTRIES, list_folder
+from tilevitals.sources.manifest import Listing, Manifest
+from tilevitals.sources.ranges import range_bytes
 from tilevitals.sources.scratch import stage
 
-Source = str | DataFrame
+Source = str | Listing | DataFrame
+# From a table of files to those that are wanted, going by anything but their contents.
+Choice = Callable[[DataFrame], DataFrame]
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -31,6 +38,9 @@ FOLDER_OPTIONS = {
 # By default a stream passes over files that are a week older than the newest one it has seen.
 KEEP_LATE_FILES = {"maxFileAge": "36500d"}
 
+# The paths that Spark's own file sources take for hidden.
+HIDDEN = r"(?:\A|/)(?:_[^=/]*|\.[^/]*|[^/]*\._COPYING_)(?:/|\z)"
+
 
 def _relative(path: Column, root: Location) -> Column:
     """A path below the root folder, or the file's name if the root is that file."""
@@ -57,34 +67,70 @@ def file_table(files: DataFrame) -> DataFrame:
     return files.select(path.alias("path"), "modified_at", size.alias("size_bytes"), "content")
 
 
-def read_files(spark: SparkSession, source: Source, folders: Sequence[str] | None = None) -> DataFrame:
-    """A source as a file table, with paths relative to its folder. Unused contents are never read.
+def listed(spark: SparkSession, source: Source, folders: Sequence[str] | None = None) -> Listing | DataFrame:
+    """A source in a form that can be used many times: a path is listed, once, by tasks.
+
+    With `folders`, only those subfolders are. Storage that Arrow cannot open is left to Spark's own listing, which
+    passes over empty and hidden files.
+    """
+    if not isinstance(source, str):
+        return source
+    root = Location(spark, source)
+    if not root.exists():
+        raise FileNotFoundError(f"There is no file or folder {source}")
+    address, starts = root.qualified(), [""] if folders is None else folders
+    try:
+        open_in_task(address)
+    except (pa.ArrowException, OSError) as error:
+        warnings.warn(f"Empty and hidden files cannot be listed on this storage, so they go unreported: {error}")
+        present = [start.path for start in (root / name for name in starts) if start.exists()]
+        return _from_binary_files(spark.read.load(present, "binaryFile", BINARY_FILE_SCHEMA, **FOLDER_OPTIONS), root)
+    if not root.is_folder():
+        address, *starts = address.rsplit("/", 1)
+    return Listing(address, stage(list_folder(spark, address, starts)))
+
+
+def list_files(spark: SparkSession, source: Source, folders: Sequence[str] | None = None) -> DataFrame:
+    """`path`, relative to the source's folder, `modified_at` and `size_bytes` of all files or those in `folders`."""
+    return _entries(listed(spark, source, folders), folders).select(ENTRIES.names)
+
+
+def read_files(
+    spark: SparkSession,
+    source: Source,
+    folders: Sequence[str] | None = None,
+    choose: Choice | None = None,
+    read_large: Callable[[Listing], DataFrame] | None = None,
+) -> DataFrame:
+    """Like `list_files`, with each file's `content`. In a folder, only the files that `choose` keeps are opened.
 
-    With `folders`, only those subfolders are listed. Every file counts, also an empty one or one whose
-    name starts with `_` or `.`, but for the `_SUCCESS` and checksum files of Hadoop's writers.
+    If the format can be cut, `read_large` reads a folder's large files in pieces. Its rows are added to the others.
     """
+    source = listed(spark, source, folders)
+    files = choose(_entries(source, folders)) if choose else _entries(source, folders)
     if isinstance(source, DataFrame):
-        files = file_table(source)
-    else:
-        root = Location(spark, source)
-        if not root.exists():
-            raise FileNotFoundError(f"There is no file or folder {source}")
-        wanted = [root] if folders is None else [root / name for name in folders]
-        present = [folder for folder in wanted if folder.exists()]
-        files = spark.read.load([folder.path for folder in present], "binaryFile", BINARY_FILE_SCHEMA, **FOLDER_OPTIONS)
-        others = overlooked_files(spark, [folder.qualified() for folder in present])
-        files = _from_binary_files(files if others is None else files.union(others), root)
+        return files
+    chosen, is_large = Listing(source.root, files), F.col("size_bytes") > range_bytes(spark)
+    if read_large is None or files.where(is_large).isEmpty():
+        return chosen.read()
+    pieces = read_large(Listing(source.root, stage(files.where(is_large).select(ENTRIES.names))))
+    return chosen.where(~is_large).read().unionByName(pieces, allowMissingColumns=True)
+
+
+def _entries(source: Listing | DataFrame, folders: Sequence[str] | None) -> DataFrame:
+    files = source.files if isinstance(source, Listing) else file_table(source)
     return files if folders is None else files.where(folder_name("path").isin(list(folders)))
 
 
-def stream_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The files that land in a folder, as a streaming file table. `options` go to Spark's file source.
+def stream_files(spark: SparkSession, folder: str, manifest_path: str, min_age: timedelta | None = None) -> DataFrame:
+    """The files that have landed in a folder, as a streaming file table. Empty and hidden ones count too.
 
-    That source takes a file to be unfinished while it is empty or its name starts with `_` or `.`.
+    The folder's manifest is brought up to date first. It belongs with the stream's checkpoint, whose offsets point
+    into it. For a stream that keeps running, `arrivals.keep_listing` goes on doing so.
     """
-    options = FOLDER_OPTIONS | KEEP_LATE_FILES | options
-    files = spark.readStream.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **options)
-    return _from_binary_files(files, Location(spark, folder))
+    manifest = Manifest(spark, manifest_path, folder)
+    manifest.refresh(min_age)
+    return manifest.stream()
 
 
 def dealt_out(pieces: DataFrame, position: str) -> DataFrame:
@@ -110,14 +156,13 @@ def read_lines(
         described = texts.withColumn("header", describe_header(F.col("lines")[0]))
         return described.select("path", "modified_at", "header", F.posexplode_outer("lines").alias("index", "line"))
 
-    if isinstance(source, DataFrame):
-        lines = dealt_out(split(file_table(source)), "index")
+    if isinstance(source, str):
+        found, lines = listed(spark, source), _folder_lines(Location(spark, source), describe_header)
+        is_overlooked = F.col("path").rlike(HIDDEN) & F.lower("path").endswith(".csv")
+        if isinstance(found, Listing) and not found.files.where(is_overlooked).isEmpty():
+            lines = lines.unionByName(split(found.where(is_overlooked).read()), allowMissingColumns=True)
     else:
-        root = Location(spark, source)
-        lines = _folder_lines(root, describe_header)
-        if (others := overlooked_files(spark, [root.qualified()])) is not None:
-            sheets = _from_binary_files(others, root).where(F.lower("path").endswith(".csv"))
-            lines = lines.unionByName(split(sheets), allowMissingColumns=True)
+        lines = dealt_out(split(read_files(spark, source)), "index")
     body = lines.where((F.col("index") > 0) & (F.col("line") != ""))
     return body.select("path", "modified_at", (F.col("index") + 1).cast("int").alias("line_no"), "line", "header")
 
@@ -125,7 +170,7 @@ def read_lines(
 def with_row_id(lines: DataFrame, source: Source) -> DataFrame:
     """Add a `row_id` that ascends with `modified_at`, `path` and `line_no`. Only the files are sorted for it."""
     file = ["modified_at", "path"]
-    numbers = broadcast_if_small(with_position(read_files(lines.sparkSession, source).select(*file), file))
+    numbers = broadcast_if_small(with_position(list_files(lines.sparkSession, source).select(*file), file))
     row_id = F.shiftleft("position", 31) + F.col("line_no")
     return lines.join(numbers.drop("modified_at"), "path").select(row_id.alias("row_id"), *lines.columns)
 

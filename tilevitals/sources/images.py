@@ -21,7 +21,7 @@ from tilevitals.functions.images import IMAGE_TYPE, make_image
 from tilevitals.functions.keys import image_name, key_from_image_name
 from tilevitals.kernels.arrays import to_images, to_pictures
 from tilevitals.operators.batches import map_column
-from tilevitals.sources.files import Source, read_files
+from tilevitals.sources.files import Source, list_files, read_files
 from tilevitals.sources.filesystem import Location, open_in_task
 
 Decoder = Callable[[bytes], np.ndarray]
@@ -37,7 +37,7 @@ IMAGES_PER_CALL = 64
 
 def _decoded(source: Source) -> DataFrame | None:
     """The source's rows if it is an image table. One that is keyed by cluster gets the usual file names."""
-    if isinstance(source, str) or "image" not in source.columns:
+    if not isinstance(source, DataFrame) or "image" not in source.columns:
         return None
     name = F.col("file_name") if "file_name" in source.columns else image_name("dhsid")
     return source.select(name.alias("file_name"), "dhsid", "image")
@@ -47,7 +47,7 @@ def list_images(spark: SparkSession, source: Source, suffix: str = ".npy") -> Da
     """`file_name` and `dhsid` of the files with the suffix. Their contents are not read."""
     if (images := _decoded(source)) is not None:
         return images.drop("image")
-    files = read_files(spark, source).where(F.col("path").endswith(suffix))
+    files = list_files(spark, source).where(F.col("path").endswith(suffix))
     return files.select(F.col("path").alias("file_name"), key_from_image_name("path").alias("dhsid"))
 
 

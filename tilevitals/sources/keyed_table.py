@@ -1,16 +1,47 @@
-"""A stored table with one row per key, which a merge changes without rewriting it."""
+"""A stored table with one row per key, which a merge changes without rewriting it.
+
+A merge stores its rows as they lie. A compaction deals the merges since the last one into *buckets* by a hash of the
+key, as one more *part* of each bucket that they touch. It rewrites only those earlier parts of such a bucket that are
+not much larger than what is added, so a bucket has few parts and a row is rewritten only a few times in its life.
+Looking for some keys reads the recent merges and those keys' buckets.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys, lookup
 from tilevitals.operators.ordering import dedupe_by_key
-from tilevitals.sources.store import Version, is_stored, new_version, version_number, versions
+from tilevitals.sources.store import is_stored, new_version, version_number, versions
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 256
+# A part stays as it is if it has more than this many times the rows that would be folded into it.
+PART_GROWTH = 2
+
+
+class _Part(NamedTuple):
+    bucket: int
+    compaction: str
+    n_rows: int
+
+
+class _Layout(NamedTuple):
+    """The folders of the merges since the last compaction of a `kind`, and the parts in force, oldest first."""
+
+    kind: str
+    changes: list[str]
+    parts: list[_Part]
+
+    def has_unique_keys(self) -> bool:
+        if self.parts:
+            return not self.changes and len({part.bucket for part in self.parts}) == len(self.parts)
+        return len(self.changes) <= 1
 
 
 @dataclass(frozen=True)
@@ -18,7 +49,8 @@ class KeyedTable:
     """Each merge stores only the rows that it changes, all or none of them; reading takes the newest.
 
     Keys must not be null. With `precedence` columns, a row replaces a stored one only if it is greater
-    in them, so the table does not depend on the order in which rows arrive.
+    in them, so the table does not depend on the order in which rows arrive. `n_buckets` is fixed by the first
+    compaction; make it several times the number of keys in a small batch.
     """
 
     spark: SparkSession
@@ -26,13 +58,14 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     precedence: Sequence[str] = ()
+    n_buckets: int = DEFAULT_BUCKETS
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         """A table that has been merged into before."""
         for version in versions(spark, f"{path}/changes"):
             details = version.details()
-            return cls(spark, path, StructType.fromJson(details["schema"]), details["key"], details["precedence"])
+            return cls(spark, path, **details | {"schema": StructType.fromJson(details["schema"])})
         raise FileNotFoundError(f"No keyed table is stored at {path}")
 
     def last_merge(self) -> int:
@@ -41,13 +74,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Replaced ones are found by their keys alone and then filtered out of the scan."""
-        parts = self._parts()
-        if len(parts) <= 1:
-            return self._scan(parts)
-        rows = self._scan(parts).withColumn("_merge", version_number())
-        copies = rows.groupBy(*self.key).agg(F.max("_merge").alias("_newest"), F.count("*").alias("_copies"))
-        marked = lookup(rows, copies.where(F.col("_copies") > 1).drop("_copies"), self.key)
-        return marked.where(F.col("_merge") == F.coalesce("_newest", "_merge")).drop("_merge", "_newest")
+        return self._newest(self._layout("snapshots"))
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys."""
+        wanted = broadcast_if_small(keys.select(*self.key))
+        return keep_keys(self._newest(self._layout("snapshots", wanted)), wanted, self.key)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows, no two of which may agree in both key and precedence.
@@ -59,11 +91,14 @@ class KeyedTable:
             return
         if self.precedence:
             rows = self._prevailing(rows)
-        self._write(rows.select(*self.schema.names), "changes", last + 1 if number is None else number)
+        details = {"schema": self.schema.jsonValue(), "n_buckets": self.n_buckets}
+        details |= {"key": list(self.key), "precedence": list(self.precedence)}
+        with new_version(self.spark, f"{self.path}/changes", details, last + 1 if number is None else number) as folder:
+            rows.select(*self.schema.names).write.parquet(folder.path)
 
     def merge(self, rows: DataFrame, matched: str = "updated") -> DataFrame:
         """Upsert, and return the table with an `action`: `inserted`, `matched` for keys of both, or `kept`."""
-        key, before = list(self.key), self.stored_keys()
+        key, before = list(self.key), self.stored_keys(near=rows)
         self.upsert(rows)
         sides = rows.select(*key, F.lit(True).alias("new")).union(before.select(*key, F.lit(False)))
         touched = sides.groupBy(*key).agg(F.bool_or("new").alias("offered"), F.bool_and("new").alias("new"))
@@ -73,47 +108,81 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet and leave every stored row as it is."""
-        self.upsert(drop_keys(rows, self.stored_keys(), self.key) if self.last_merge() >= 0 else rows)
+        self.upsert(drop_keys(rows, self.stored_keys(near=rows), self.key) if self.last_merge() >= 0 else rows)
 
     def compact(self) -> None:
-        """Fold all merges so far into one part. Run it now and then to keep reads cheap."""
-        if len(self._parts()) > 1:
-            self._write(self.read(), "snapshots", self.last_merge())
+        """Fold the recent merges into their buckets. Run it now and then to keep reads and merges cheap."""
+        self._compact("snapshots", self.schema.names)
 
     def compact_keys(self) -> None:
-        """Fold only the keys and precedences into one part. That keeps merges cheap without rewriting wide rows."""
-        if len(self._parts("keys")) > 1:
-            stored, rank = self.stored_keys(), [F.struct(*self.precedence)]
-            index = dedupe_by_key(stored, self.key, rank) if self.precedence else stored.distinct()
-            self._write(index, "keys", self.last_merge())
-
-    def stored_keys(self) -> DataFrame:
-        """The key and precedence columns of all current rows, and of some that they have replaced."""
-        compactions = "keys" if is_stored(self.spark, f"{self.path}/keys") else "snapshots"
-        return self._scan(self._parts(compactions)).select(*self.key, *self.precedence)
-
-    def _parts(self, compactions: str = "snapshots") -> list[Version]:
-        """Newest first: the merges since the last compaction of a kind, then that compaction."""
-        changes = versions(self.spark, f"{self.path}/changes")
-        for snapshot in versions(self.spark, f"{self.path}/{compactions}"):
-            return [*takewhile(lambda change: change.number > snapshot.number, changes), snapshot]
-        return list(changes)
-
-    def _scan(self, parts: Sequence[Version]) -> DataFrame:
-        if not parts:
+        """Fold only the keys and precedences. That keeps merges cheap without rewriting wide rows."""
+        self._compact("keys", [*self.key, *self.precedence])
+
+    def stored_keys(self, near: DataFrame | None = None) -> DataFrame:
+        """The key and precedence columns of all current rows, and of some that they have replaced.
+
+        With `near`, the buckets in which it has no key are left out.
+        """
+        kind = "keys" if is_stored(self.spark, f"{self.path}/keys") else "snapshots"
+        return self._scan(self._layout(kind, near)).select(*self.key, *self.precedence)
+
+    def _bucket(self) -> Column:
+        hashed = F.xxhash64(F.lit(BUCKET), *(F.col(name).cast(self.schema[name].dataType) for name in self.key))
+        return F.pmod(hashed, F.lit(self.n_buckets)).alias(BUCKET)
+
+    def _bucket_sizes(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket()).count().collect())
+
+    def _layout(self, kind: str, near: DataFrame | None = None) -> _Layout:
+        changes, parts = versions(self.spark, f"{self.path}/changes"), []
+        if compaction := next(versions(self.spark, f"{self.path}/{kind}"), None):
+            details = compaction.details()
+            if details["n_buckets"] != self.n_buckets:
+                raise ValueError(f"The table at {self.path} has {details['n_buckets']} buckets, not {self.n_buckets}")
+            changes = takewhile(lambda change: change.number > compaction.number, changes)
+            wanted = range(self.n_buckets) if near is None else self._bucket_sizes(near)
+            parts = [part for part in map(_Part._make, details["parts"]) if part.bucket in wanted]
+        return _Layout(kind, [change.folder.path for change in changes], parts)
+
+    def _scan(self, layout: _Layout) -> DataFrame:
+        parts = [f"{self.path}/{layout.kind}/{part.compaction}/{BUCKET}={part.bucket}" for part in layout.parts]
+        if not (folders := [*layout.changes, *parts]):
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        return self.spark.read.schema(self.schema).parquet(*[part.folder.path for part in parts])
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _newest(self, layout: _Layout) -> DataFrame:
+        if layout.has_unique_keys():
+            return self._scan(layout)
+        rows = self._scan(layout).withColumn("_merge", version_number())
+        copies = rows.groupBy(*self.key).agg(F.max("_merge").alias("_newest"), F.count("*").alias("_copies"))
+        marked = lookup(rows, copies.where(F.col("_copies") > 1).drop("_copies"), self.key)
+        return marked.where(F.col("_merge") == F.coalesce("_newest", "_merge")).drop("_merge", "_newest")
 
     def _prevailing(self, rows: DataFrame) -> DataFrame:
         """The rows that beat all others of their key, stored ones included. Only narrow columns compete."""
         key, rank = list(self.key), F.struct(*self.precedence).alias("_rank")
         offered = rows.select(*key, rank, F.lit(False).alias("stored"))
-        stored = keep_likely_keys(self.stored_keys(), rows, key).select(*key, rank, F.lit(True))
+        stored = keep_likely_keys(self.stored_keys(near=rows), rows, key).select(*key, rank, F.lit(True))
         best = dedupe_by_key(offered.union(stored), key, ["_rank", "stored"])
         winners = broadcast_if_small(best.where(~F.col("stored")))
         return keep_keys(rows.select("*", rank), winners, [*key, "_rank"])
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        details = {"schema": self.schema.jsonValue(), "key": list(self.key), "precedence": list(self.precedence)}
-        with new_version(self.spark, f"{self.path}/{kind}", details, number) as folder:
-            rows.write.parquet(folder.path)
+    def _compact(self, kind: str, columns: Sequence[str]) -> None:
+        layout = self._layout(kind)
+        if not layout.changes:
+            return
+        growing, folded = self._bucket_sizes(self._scan(layout._replace(parts=[]))), set()
+        for part in reversed(layout.parts):
+            if part.n_rows <= PART_GROWTH * growing.get(part.bucket, 0):
+                growing[part.bucket] += part.n_rows
+                folded.add(part)
+            else:
+                # Folding anything older than a part that stays would let replaced rows overtake it.
+                growing.pop(part.bucket, None)
+        rows = self._newest(layout._replace(parts=sorted(folded))).select(*columns, self._bucket())
+        details = {"n_buckets": self.n_buckets, "parts": [part for part in layout.parts if part not in folded]}
+        with new_version(self.spark, f"{self.path}/{kind}", details, self.last_merge()) as folder:
+            in_order = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.key)
+            in_order.write.parquet(folder.path, partitionBy=BUCKET)
+            sizes = self.spark.read.schema(rows.schema).parquet(folder.path).groupBy(BUCKET).count().collect()
+            details["parts"] += [_Part(bucket, folder.path.rpartition("/")[2], n) for bucket, n in sorted(sizes)]

@@ -1,81 +1,77 @@
-"""The files that Spark's own folder listing passes over: empty ones, and those with a name it takes for hidden."""
+"""Listing a folder in tasks, so that no process has to hold all of its names."""
 
-import re
-import warnings
-from collections.abc import Iterator, Sequence
-from functools import partial
-from pathlib import PurePosixPath
+import os
+import posixpath
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tilevitals.functions.columns import literal_array
-from tilevitals.operators.batches import map_column
+from tilevitals.functions.keys import file_name
 from tilevitals.sources.filesystem import open_in_task
-from tilevitals.sources.scratch import checkpoint
 
-# Names that Spark does not list, and those among them that Hadoop's writers leave beside the data.
-HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
-BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+# The names that Hadoop's writers leave beside the data.
+BOOKKEEPING = r"(?s)\A(?:_SUCCESS|\..*\.crc)\z"
 
-ENTRIES = "path string, is_folder boolean, hidden boolean, millis bigint, length bigint"
+# An entry without a size has yet to be looked at; it may be a folder.
+ENTRIES = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "size_bytes": pa.int64()})
+NAMES_PER_BATCH = 10_000
 
 
-def overlooked_files(spark: SparkSession, addresses: Sequence[str]) -> DataFrame | None:
-    """Such files at or below some qualified addresses, in the columns of the `binaryFile` source; None without any.
+def list_folder(spark: SparkSession, root: str, starts: Sequence[str] = ("",)) -> DataFrame:
+    """`path`, `modified_at` and `size_bytes` of the files at or below some paths within a qualified address.
 
-    Tasks do the listing: one for each address, and then one for each of its subfolders.
+    Every file counts, also an empty or hidden one, but for the `_SUCCESS` and checksum files of Hadoop's writers.
+    A task hands on the names in each start as it reads them. They are dealt out to all tasks, which look up the files
+    and walk the subfolders. Each use of the result lists anew, so store it.
     """
-    try:
-        for address in addresses[:1]:
-            open_in_task(address)
-    except (pa.ArrowException, OSError) as error:
-        warnings.warn(f"Empty and hidden files cannot be listed on this storage, so they go unreported: {error}")
-        return None
-    schema = to_arrow_schema(StructType.fromDDL(ENTRIES))
-    roots = spark.range(len(addresses), numPartitions=max(1, len(addresses))).select(
-        literal_array(addresses, "string")[F.col("id")].alias("path"),
-        F.lit(True).alias("is_folder"),
-        F.lit(False).alias("hidden"),
-    )
-    first_level = roots.mapInArrow(partial(_expand, schema=schema, recursive=False), ENTRIES)
-    spread = first_level.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
-    found = checkpoint(spread.mapInArrow(partial(_expand, schema=schema, recursive=True), ENTRIES))
-    if not found.count():
-        return None
-    files = found.select("path", F.timestamp_millis("millis").alias("modificationTime"), "length")
-    return map_column(files, F.col("path"), _contents, "content binary", max_rows=1)
-
-
-def _expand(batches: Iterator[pa.RecordBatch], schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for entry in batch.to_pylist():
-            found = list(_entries(entry, recursive)) if entry["is_folder"] else [entry]
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def _entries(folder: dict, recursive: bool) -> Iterator[dict]:
-    """A folder's overlooked files and, unless it is listed to its full depth, its subfolders."""
-    system, root = open_in_task(folder["path"])
-    itself = system.get_file_info(root)
-    for info in [itself] if itself.is_file else system.get_file_info(fs.FileSelector(root, recursive=recursive)):
-        below = PurePosixPath(info.path).relative_to(root).parts
-        hidden = folder["hidden"] or any(map(HIDDEN.fullmatch, below or [info.base_name]))
-        entry = {"path": "/".join([folder["path"], *below]), "is_folder": not info.is_file, "hidden": hidden}
-        if info.type == fs.FileType.Directory and not recursive:
-            yield entry
-        elif info.is_file and (hidden or not info.size) and not BOOKKEEPING.fullmatch(info.base_name):
-            yield entry | {"millis": info.mtime_ns // 10**6, "length": info.size}
-
-
-def _contents(addresses: pa.Array) -> list[pa.Array]:
-    def read(address: str) -> bytes:
-        system, path = open_in_task(address)
-        with system.open_input_file(path) as file:
-            return file.read()
-
-    return [pa.array(map(read, addresses.to_pylist()), pa.binary())]
+
+    def expanded(entries: DataFrame, expand: Callable[[fs.FileSystem, str, str], Iterable[dict]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = open_in_task(root)
+            found = (
+                each
+                for batch in batches
+                for entry in batch.to_pylist()
+                for each in (expand(system, base, entry["path"]) if entry.get("size_bytes") is None else [entry])
+            )
+            for some in batched(found, NAMES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, ENTRIES)
+
+        return entries.mapInArrow(run, from_arrow_schema(ENTRIES, prefer_timestamp_ntz=True))
+
+    numbers = spark.range(len(starts), numPartitions=max(1, len(starts)))
+    names = expanded(numbers.select(literal_array(starts, "string")[F.col("id")].alias("path")), entries_at)
+    spread = names.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    return expanded(spread, _files_below).where(~file_name("path").rlike(BOOKKEEPING))
+
+
+def state_of(info: fs.FileInfo) -> dict:
+    """The time, in microseconds, and the size by which a file is told from its other versions."""
+    return {"modified_at": info.mtime_ns // 1000, "size_bytes": info.size} if info.is_file else {}
+
+
+def entries_at(system: fs.FileSystem, base: str, path: str) -> Iterator[dict]:
+    """A file itself, or what lies directly in a folder.
+
+    A mounted file system gives its names one by one. For other storage, Arrow fetches a folder's names at once.
+    """
+    info = system.get_file_info(posixpath.join(base, path))
+    if info.is_file:
+        yield {"path": path, **state_of(info)}
+    elif info.type == fs.FileType.Directory and system.type_name == "local":
+        with os.scandir(info.path) as children:
+            yield from ({"path": posixpath.join(path, child.name)} for child in children)
+    elif info.type == fs.FileType.Directory:
+        for child in system.get_file_info(fs.FileSelector(info.path)):
+            yield {"path": posixpath.join(path, child.base_name), **state_of(child)}
+
+
+def _files_below(system: fs.FileSystem, base: str, path: str) -> Iterator[dict]:
+    for entry in entries_at(system, base, path):
+        yield from [entry] if "size_bytes" in entry else _files_below(system, base, entry["path"])

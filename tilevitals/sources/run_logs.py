@@ -1,11 +1,13 @@
 """Text logs of training runs, `<model>/<start time>.txt`, mined into tables.
 
-Each log is searched whole, in one linear pass, so evaluations get their numbers without a shuffle.
+A log is searched in one linear pass, so its evaluations get their numbers without a shuffle. A large log in a folder
+is first cut into blocks of whole lines, each of which is given all that it needs from its neighbours.
 """
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import first_match, let
@@ -13,6 +15,9 @@ from tilevitals.functions.keys import file_name, folder_name
 from tilevitals.functions.numeric import parse_decimal, parse_decimals
 from tilevitals.functions.vectors import all_finite
 from tilevitals.sources.files import Source, dealt_out, read_files
+from tilevitals.sources.manifest import Listing
+from tilevitals.sources.ranges import map_ranges, range_bytes
+from tilevitals.sources.scratch import stage
 
 # What a log prints before each kind of result.
 ACCURACY_MARKER = "*** Accuracy on the Validation set:"
@@ -20,16 +25,89 @@ LOSS_MARKER = "*** Average batch loss on the Validation set:"
 MATRIX_MARKER = "*** Confusion matrix:"
 HEADING = r"(?dm)^Epoch: ([0-9]{1,9}), Step: ([0-9]{1,9})\r?$"
 
+SEARCH_BYTES = 1 << 16
+
+
+def _marked_line(marker: str) -> str:
+    return rf"{re.escape(marker)}([^\n]*+)"
+
+
+# The columns that tell how many results of each kind a log has printed before a block, and what counts as one.
+EARLIER = {
+    "earlier_accuracies": _marked_line(ACCURACY_MARKER),
+    "earlier_losses": _marked_line(LOSS_MARKER),
+    "earlier_matrices": re.escape(MATRIX_MARKER),
+}
+
 
 def read_run_logs(spark: SparkSession, source: Source, text_only: bool = False) -> DataFrame:
-    """`path`, `model` and `content` of every log, or with `text_only` of those with `.txt` in their name."""
-    files = read_files(spark, source)
-    files = files.where(file_name("path").contains(".txt")) if text_only else files
-    return files.select("path", folder_name("path").alias("model"), F.col("content").cast("string"))
+    """`path`, `model` and `content` of every log, or with `text_only` of those with `.txt` in their name.
+
+    A log that was cut has a row for each block. The `EARLIER` columns are 0 for a whole log.
+    """
+    is_wanted = file_name("path").contains(".txt") | (not text_only)
+    files = read_files(spark, source, choose=lambda found: found.where(is_wanted), read_large=_read_blocks)
+    earlier = [(F.zeroifnull(name) if name in files.columns else F.lit(0)).alias(name) for name in EARLIER]
+    return files.select("path", folder_name("path").alias("model"), F.col("content").cast("string"), *earlier)
+
+
+def _after(file: pa.NativeFile, pattern: bytes, start: int, limit: int) -> int:
+    """Where the first match from `start` on of a pattern of one or two bytes ends, but no later than `limit`."""
+    for place in range(start, limit, SEARCH_BYTES):
+        if found := re.search(pattern, file.read_at(min(SEARCH_BYTES + 1, limit - place), place)):
+            return place + found.end()
+    return limit
+
+
+def read_block(file: pa.NativeFile, start: int, length: int) -> bytes:
+    """The lines that begin in a range of bytes, and the rest of a matrix that they leave open.
+
+    That rest ends with `]]` or the next `*`, so it holds no marker and means nothing to the block that it lies in.
+    """
+    size = file.size()
+    limit = min(start + length, size)
+    first = _after(file, rb"\n", start - 1, limit) if start else 0
+    if first == limit:
+        return b""
+    end = _after(file, rb"\n", limit - 1, size)
+    lines = file.read_at(end - first, first)
+    _, marker, printed = lines.rpartition(MATRIX_MARKER.encode())
+    closing = rb"\*|\]\]"
+    if marker and not re.search(closing, printed):
+        lines += file.read_at(_after(file, closing, end, size) - end, end)
+    return lines
+
+
+def _read_blocks(large: Listing) -> DataFrame:
+    """Blocks that know how many results precede them and begin with the heading that they fall under.
+
+    A first reading sums each block up, so only those summaries are shuffled.
+    """
+    length = F.lit(range_bytes(large.files.sparkSession)).cast("bigint")
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, length))
+    places = large.files.select("path", starts.alias("start"), length.alias("length"))
+    text, headings = F.col("content").cast("string"), F.regexp_extract_all("text", F.lit(HEADING), 0)
+    summaries = map_ranges(large.root, places, read_block, "content binary").withColumn("text", text)
+    summaries = summaries.select(
+        *places.columns,
+        F.try_element_at(headings, F.lit(-1)).alias("heading"),
+        *(F.regexp_count("text", F.lit(pattern)).alias(name) for name, pattern in EARLIER.items()),
+    )
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: F.sum(name).over(before).cast("int") for name in EARLIER}
+    carried["heading"] = F.last("heading", ignorenulls=True).over(before)
+    blocks = map_ranges(large.root, stage(summaries.withColumns(carried)), read_block, "content binary")
+    return blocks.select("path", F.concat_ws("\n", "heading", text).cast("binary").alias("content"), *EARLIER)
+
+
+def _numbered(logs: DataFrame, results: Column, name: str, earlier: str) -> DataFrame:
+    """One row for each of a block's results, with its `eval_no` within the whole log."""
+    rows = logs.select("path", "model", earlier, F.posexplode(results).alias("eval_no", name))
+    return rows.withColumn("eval_no", F.col(earlier) + F.col("eval_no")).drop(earlier)
 
 
 def _marked_lines(text: Column, marker: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(rf"{re.escape(marker)}([^\n]*+)"), 1)
+    return F.regexp_extract_all(text, F.lit(_marked_line(marker)), 1)
 
 
 def _last_value(line: Column) -> Column:
@@ -44,7 +122,7 @@ def printed_values(marker: str) -> Column:
 
 def logged_losses(logs: DataFrame) -> DataFrame:
     """One row per evaluation of a regression run, with its `eval_no` and validation `loss`."""
-    return logs.select("path", "model", F.posexplode(printed_values(LOSS_MARKER)).alias("eval_no", "loss"))
+    return _numbered(logs, printed_values(LOSS_MARKER), "loss", "earlier_losses")
 
 
 def logged_accuracy(logs: DataFrame) -> DataFrame:
@@ -57,7 +135,7 @@ def logged_accuracy(logs: DataFrame) -> DataFrame:
         return let(place, lambda place: F.transform(lines, lambda line: place.withField("line", line)))
 
     found = F.flatten(F.transform(F.split("content", f"(?={HEADING})"), evaluations))
-    rows = logs.select("path", "model", F.posexplode(found).alias("eval_no", "found"))
+    rows = _numbered(logs, found, "found", "earlier_accuracies")
     accuracy = _last_value(F.col("found.line")).alias("accuracy")
     return rows.select("path", "model", "eval_no", "found.epoch", "found.step", accuracy)
 
@@ -68,8 +146,7 @@ def logged_confusions(logs: DataFrame) -> DataFrame:
     Cells are whole, non-negative numbers in any decimal notation, such as `57.` or `1.5e+03`.
     """
     printed = F.regexp_extract_all("content", F.lit(rf"(?U){re.escape(MATRIX_MARKER)}\s*+(\[\[[^*]*?\]\])?"), 1)
-    numbered = F.posexplode(printed).alias("eval_no", "text")
-    rows = dealt_out(logs.select("path", "model", numbered), "eval_no")
+    rows = dealt_out(_numbered(logs, printed, "text", "earlier_matrices"), "eval_no")
     words = F.trim(F.regexp_replace("text", r"(?U)[\[\]\s]++", " "))
     rows = rows.withColumn("words", words).withColumn("numbers", parse_decimals("words", " "))
     cells, k = F.col("cells"), F.col("k")

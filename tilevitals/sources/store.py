@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilevitals.functions.keys import folder_name
 from tilevitals.sources.filesystem import Location
 from tilevitals.sources.scratch import repacked
 
@@ -55,7 +54,7 @@ def versions(spark: SparkSession, path: str) -> Iterator[Version]:
 
 def version_number() -> Column:
     """The number of the version folder from which a row was read."""
-    return F.substring_index(folder_name("_metadata.file_path"), "-", 1).cast("bigint")
+    return F.regexp_extract("_metadata.file_path", rf".*/{VERSION_NAME.pattern}/", 1).cast("bigint")
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,8 +14,11 @@ from tilevitals.functions.images import IMAGE_TYPE
 from tilevitals.functions.keys import folder_name, key_from_tile_name
 from tilevitals.functions.numeric import nan_to_null
 from tilevitals.kernels.pixels import compose_rgb, scale_to_uint8
-from tilevitals.kernels.tfrecord import Checksum, parse_example, payloads
-from tilevitals.sources.files import Source, read_files
+from tilevitals.kernels.tfrecord import Checksum, parse_example, payloads, record_runs
+from tilevitals.sources.files import Choice, Source, list_files, read_files
+from tilevitals.sources.manifest import Listing
+from tilevitals.sources.ranges import map_ranges, range_bytes
+from tilevitals.sources.scratch import stage
 
 # The features of a tile record: one key, three required measurements and the optional colour bands.
 KEY = "DHSID"
@@ -28,10 +31,45 @@ BATCH_BYTES = 32 << 20
 
 def list_tiles(spark: SparkSession, source: Source, folders: Sequence[str] | None = None) -> DataFrame:
     """The tile files, of all or some survey folders, with their `folder` and the `dhsid` of their name."""
-    files = read_files(spark, source, folders)
+    return _named(list_files(spark, source, folders))
+
+
+def open_tiles(
+    spark: SparkSession, source: Source, folders: Sequence[str] | None = None, choose: Choice | None = None
+) -> DataFrame:
+    """The tile files as `read_tiles` takes them: all, or those that `choose` keeps of `list_tiles`.
+
+    A large file in a folder comes as runs of whole records, each with the number of its `first_record`.
+    """
+    return read_files(spark, source, folders, choose and (lambda files: choose(_named(files))), _read_runs)
+
+
+def _named(files: DataFrame) -> DataFrame:
     return files.withColumns({"folder": folder_name("path"), "dhsid": key_from_tile_name("path")})
 
 
+def _read_runs(large: Listing) -> DataFrame:
+    """Records after a corrupt one do not count, so all runs are checked side by side before any is decoded."""
+    run_bytes, checksum = range_bytes(large.files.sparkSession), Checksum()
+
+    def cut(file: pa.NativeFile, _: int, size: int) -> list[tuple[int, int, int]]:
+        return list(record_runs(file.read_at, size, run_bytes, checksum))
+
+    def fetch(file: pa.NativeFile, start: int, length: int) -> bytes:
+        return file.read_at(length, start)
+
+    def is_damaged(file: pa.NativeFile, start: int, length: int) -> bool:
+        return any(payload is None for payload in payloads(memoryview(fetch(file, start, length)), checksum))
+
+    whole = large.files.withColumns({"start": F.lit(0), "length": F.col("size_bytes")})
+    cuts = map_ranges(large.root, whole, cut, "runs array<struct<start: bigint, length: bigint, first_record: int>>")
+    runs = stage(cuts.select("path", "modified_at", F.inline("runs")))
+    last = F.min(F.when(F.col("damaged"), F.col("start"))).over(Window.partitionBy("path"))
+    checked = map_ranges(large.root, runs, is_damaged, "damaged boolean").withColumn("last", last)
+    reached = stage(checked.where(F.col("start") <= F.coalesce("last", "start")).select(runs.columns))
+    return map_ranges(large.root, reached, fetch, "content binary").drop("start", "length")
+
+
 def read_tiles(files: DataFrame, bands: Sequence[str] = RGB) -> DataFrame:
     """One row per intact record, with each band as stored; an absent band is empty.
 
@@ -82,10 +120,10 @@ def _read_records(
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def file_rows(content: memoryview, checksum: Checksum) -> Iterator[tuple[dict, int]]:
+    def file_rows(content: memoryview, first_record: int, checksum: Checksum) -> Iterator[tuple[dict, int]]:
         if not len(content):
             yield {"reason": "empty"}, 0
-        for record_no, payload in enumerate(payloads(content, checksum)):
+        for record_no, payload in enumerate(payloads(content, checksum), first_record):
             if payload is None:
                 yield {"reason": "damaged"}, 0
                 return
@@ -101,7 +139,8 @@ def _read_records(
         for batch in batches:
             rows, size = [], 0
             for file, content in zip(batch.drop_columns(["content"]).to_pylist(), batch["content"]):
-                for row, length in file_rows(memoryview(content.as_buffer()).cast("B"), checksum):
+                first_record = file.get("first_record") or 0
+                for row, length in file_rows(memoryview(content.as_buffer()).cast("B"), first_record, checksum):
                     rows.append(file | row)
                     size += length
                     if size >= BATCH_BYTES:
@@ -109,6 +148,7 @@ def _read_records(
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    inputs = files.select("path", F.col("modified_at").cast("timestamp_ntz"), "content")
+    numbering = {"first_record"} & {*files.columns}
+    inputs = files.select("path", F.col("modified_at").cast("timestamp_ntz"), *numbering, "content")
     cleaned = {name: nan_to_null(name) for name in SCALAR_COLUMNS}
     return inputs.mapInArrow(decode, schema).withColumns({"dhsid": key_from_tile_name("path"), **cleaned})

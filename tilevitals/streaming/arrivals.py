@@ -5,8 +5,11 @@ and both its results and its quarantined files are taken from there. Narrow tabl
 grow; of the images only the keys are, so a batch reads few parts and pixels are written once.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tilevitals.defaults import TILE_SIDE
@@ -15,11 +18,24 @@ from tilevitals.models.scoring import score
 from tilevitals.plans.tiles import RECORD_ORDER, unusable_files
 from tilevitals.sources.images import open_images
 from tilevitals.sources.keyed_table import KeyedTable
-from tilevitals.sources.scratch import staged
+from tilevitals.sources.manifest import Manifest
+from tilevitals.sources.scratch import new_folder, staged
 from tilevitals.sources.tiles import read_tile_images
 from tilevitals.streaming.live import CATCH_UP, LiveTable, Trigger, is_compaction_due, start
 
 
+def keep_listing(
+    manifest: Manifest, interval: str = "1 minute", min_age: timedelta | None = timedelta(minutes=1)
+) -> StreamingQuery:
+    """Refresh a manifest at intervals until the query is stopped. One listing serves all streams that read it.
+
+    `min_age` keeps a file that is still being written out of their quarantines.
+    """
+    ticks = manifest.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    writer = ticks.writeStream.option("checkpointLocation", new_folder(manifest.spark, "listing"))
+    return writer.trigger(processingTime=interval).foreachBatch(lambda *_: manifest.refresh(min_age)).start()
+
+
 def _quarantine(files: DataFrame, out: str, name: str) -> KeyedTable:
     schema = StructType.fromDDL(f"{name} string, reason string")
     return KeyedTable(files.sparkSession, f"{out}/quarantine", schema, [name])
