@@ -65,6 +65,18 @@ def test_from_tiles_to_explanations(run, tmp_path):
     assert run(f"explain {images} --backbone @toy.onnx --input-side 5", "overlays").count() == N_CLUSTERS
 
 
+def test_a_study_on_listed_folders_and_the_comparisons_after_it(run, tmp_path):
+    cli.main(["list", "--folder", str(tmp_path / "tiles"), "--out", str(tmp_path / "list")])
+    study = "study --survey @survey.csv --tiles @list/files --tile-side 6 --input-side 2 --classes 2"
+    assert run(study, "predictions").where("label = 1").count() == N_CLUSTERS / 2
+    folds = "cross-validate --survey @survey.csv --images @study/images --input-side 2 --ridges 1 --folds 2"
+    assert_rows(run(folds, "evaluations").select("fold", "n"), [(0, 15), (1, 15)])
+    embed = "embed --images @study/images --backbone @toy.onnx --input-side 2 --out @embed"
+    cli.main(embed.replace("@", f"{tmp_path}/").split())
+    inputs = "--embeddings @embed/embeddings --embedding-width 12 --features @features.csv --n-features 2"
+    assert run(f"compare-inputs --survey @survey.csv {inputs}", "comparison").where("n = 4").count() == 4
+
+
 def test_a_command_counts_what_it_set_aside(run, capsys):
     assert run("convert --survey @survey.csv --tiles @tiles --tile-side 7", "manifest").count() == 0
     assert f"convert/skipped: {N_CLUSTERS} bad_band" in capsys.readouterr().out

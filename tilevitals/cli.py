@@ -1,7 +1,7 @@
 """The main jobs as commands: `python -m tilevitals <command> --help`.
 
 An input is a folder or file in its raw format, a Parquet table (a path ending in `.parquet`), or a table
-that an earlier job stored.
+or manifest that an earlier job stored.
 """
 
 import argparse
@@ -16,13 +16,26 @@ from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import load_model
 from tilevitals.operators.profiles import count_by
 from tilevitals.operators.tensors import Preparation
-from tilevitals.plans import baselines, cohort, experiments, explanations, features, inference, log_reports, tiles
+from tilevitals.plans import (
+    baselines,
+    cohort,
+    comparisons,
+    experiments,
+    explanations,
+    features,
+    inference,
+    log_reports,
+    study,
+    tiles,
+)
 from tilevitals.plans.datasets import Target
 from tilevitals.session import build_session
 from tilevitals.sources.features import pack_features, read_keyed_features
 from tilevitals.sources.files import Source
+from tilevitals.sources.keyed_table import KeyedTable
+from tilevitals.sources.manifest import Manifest
 from tilevitals.sources.scratch import stage
-from tilevitals.sources.store import is_stored, read_table, versions, write_table
+from tilevitals.sources.store import current_version, is_stored, read_table, versions, write_table
 from tilevitals.sources.survey import read_survey
 
 Arguments = argparse.Namespace
@@ -45,6 +58,7 @@ FITTING_OPTIONS = {
 }
 OPTIONS = {
     "out": {"help": "folder for the job's outputs"},
+    "folder": {"help": "folder of raw files to list"},
     "survey": {"help": "survey CSV file, folder of deliveries, or table"},
     "tiles": {"help": "folder with one subfolder of TFRecord files per survey, or its file table"},
     "images": {"help": "folder of <dhsid>.npy files, its file table, or a stored image table"},
@@ -60,7 +74,7 @@ OPTIONS = {
     "tables": {"help": "folder of the <name>.parquet tables"},
     "name": {"help": "a function of tilevitals.queries, such as survey.outcome_ranges"},
     "outcome": {"default": defaults.BMI, "help": "survey column to predict"},
-    "classes": {"type": int, "help": "number of classes: 5 for a cohort, 3 for an experiment, 1 for regression"},
+    "classes": {"type": int, "help": "number of classes: 5 for a cohort or study, else 3; 1 for regression"},
     "countries": {"nargs": "+", "help": "two-letter codes; all by default"},
     "model": {"choices": experiments.MODEL_KINDS, "default": "linear"},
     "with-country": {"action": "store_true", "help": "learn a vector per country"},
@@ -69,6 +83,7 @@ OPTIONS = {
     "input-side": {"type": int, "default": defaults.INPUT_SIDE},
     "n-features": {"type": int, "default": defaults.N_FEATURES},
     "embedding-width": {"type": int, "default": defaults.EMBEDDING_WIDTH},
+    "folds": {"type": int, "default": 5},
     "seed": {"type": int, "default": defaults.SEED},
     **FITTING_OPTIONS,
 }
@@ -77,7 +92,12 @@ OPTIONS = {
 def _source(spark: SparkSession, path: str) -> Source:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_table(spark, path) if is_stored(spark, path) else path
+    if is_stored(spark, f"{path}/changes"):
+        return KeyedTable.open(spark, path).read()
+    if not is_stored(spark, path):
+        return path
+    is_manifest = "root" in current_version(spark, path).details()
+    return Manifest.open(spark, path).listing() if is_manifest else read_table(spark, path)
 
 
 def _survey(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -95,6 +115,13 @@ def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     return stage(pack_features(source.where("same_place"), "position", args.n_features))
 
 
+def _list(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List a folder into the manifest `files`, which other commands take in its place; rerun to update it."""
+    manifest = Manifest(spark, f"{args.out}/files", args.folder)
+    manifest.refresh()
+    return manifest.listing().files
+
+
 def _cohort(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pick each country's best-covered year and cut the outcome into classes."""
     return cohort.build_cohort(_survey(spark, args), args.out, args.outcome.lower(), args.classes or 5, args.countries)
@@ -117,24 +144,25 @@ def _key_features(spark: SparkSession, args: Arguments) -> DataFrame:
     return features.key_exports(_survey(spark, args), _features(spark, args), exports, args.out, args.n_features)
 
 
-def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Train and validate a model on images or embeddings; fine-tune a --saved-model or freeze a --backbone."""
-    if bool(args.images) == bool(args.embeddings) or bool(args.saved_model) + bool(args.backbone) > bool(args.images):
-        raise SystemExit("Give either --images, with at most one of --saved-model and --backbone, or --embeddings")
-    experiment = experiments.Experiment(
-        args.model,
-        Target(args.outcome.lower(), None if args.classes == 1 else args.classes or 3),
-        args.with_country,
-        Preparation(args.input_side, args.crop),
-        args.embedding_width,
-        args.n_features,
-        seed=args.seed,
-    )
+def _target(args: Arguments, n_classes: int = 3) -> Target:
+    return Target(args.outcome.lower(), None if args.classes == 1 else args.classes or n_classes)
+
+
+def _with_fitting_options(experiment: experiments.Experiment, args: Arguments) -> experiments.Experiment:
     fields = [option.replace("-", "_") for option in FITTING_OPTIONS]
     chosen = {name: getattr(args, name) for name in fields if getattr(args, name) is not None}
     if foreign := [f"--{name.replace('_', '-')}" for name in chosen if not hasattr(experiment.method, name)]:
         raise SystemExit(f"This model has no use for {', '.join(foreign)}")
-    experiment = replace(experiment, training=replace(experiment.method, **chosen))
+    return replace(experiment, training=replace(experiment.method, **chosen))
+
+
+def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train and validate a model on images or embeddings; fine-tune a --saved-model or freeze a --backbone."""
+    if bool(args.images) == bool(args.embeddings) or bool(args.saved_model) + bool(args.backbone) > bool(args.images):
+        raise SystemExit("Give either --images, with at most one of --saved-model and --backbone, or --embeddings")
+    sizes = Preparation(args.input_side, args.crop), args.embedding_width, args.n_features
+    experiment = experiments.Experiment(args.model, _target(args), args.with_country, *sizes, seed=args.seed)
+    experiment = _with_fitting_options(experiment, args)
     shared = _survey(spark, args), args.out, experiment, args.features and _features(spark, args), args.split
     if args.embeddings:
         return experiments.run_embedding_experiment(_source(spark, args.embeddings), *shared)
@@ -145,6 +173,30 @@ def _experiment(spark: SparkSession, args: Arguments) -> DataFrame:
     return experiments.run_image_experiment(_source(spark, args.images), *shared, pretrained)
 
 
+def _study(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Build the cohort, convert its tiles and train a classifier on them, all in one."""
+    preparation = Preparation(args.input_side, args.crop)
+    experiment = experiments.Experiment(args.model, _target(args, 5), preparation=preparation, seed=args.seed)
+    inputs = _survey(spark, args), _source(spark, args.tiles)
+    return study.run_study(*inputs, args.out, _with_fitting_options(experiment, args), args.tile_side, args.split)
+
+
+def _compare_inputs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find out what the country and the location features add to an image's embedding."""
+    sizes = {"embedding_width": args.embedding_width, "n_features": args.n_features}
+    contenders = comparisons.input_contenders(experiments.Experiment("head", _target(args), seed=args.seed, **sizes))
+    inputs = _source(spark, args.embeddings), _survey(spark, args), _features(spark, args)
+    comparisons.compare_inputs(*inputs, args.out, contenders, args.split)
+    return read_table(spark, f"{args.out}/comparison")
+
+
+def _cross_validate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Choose the penalty of a linear regressor on pixels by cross-validation."""
+    settings = replace(experiments.LINEAR_REGRESSORS, ridges=args.ridges or experiments.LINEAR_REGRESSORS.ridges)
+    inputs = _source(spark, args.images), _survey(spark, args), args.out, args.outcome.lower()
+    return comparisons.cross_validate_pixels(*inputs, Preparation(args.input_side), settings, args.folds, args.seed)
+
+
 def _compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Put the validation scores of finished experiments side by side."""
     return write_table(experiments.compare_experiments(spark, args.experiments), f"{args.out}/comparison")
@@ -162,6 +214,16 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     return inference.score_images(spark, _source(spark, args.images), model, args.out, vectors)
 
 
+def _embed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the embeddings of new images under a --saved-model or a --backbone; rerun to resume."""
+    if bool(args.saved_model) == bool(args.backbone):
+        raise SystemExit("Give either --saved-model or --backbone")
+    images, preparation = _source(spark, args.images), Preparation(args.input_side, args.crop)
+    if args.backbone:
+        return inference.embed_with_backbone(spark, images, Backbone(args.backbone, preparation), args.out)
+    return inference.embed_images(spark, images, load_model(spark, args.saved_model), args.out)
+
+
 def _saliency(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute every image's saliency map under a saved model."""
     return explanations.saliency_maps(spark, _source(spark, args.images), load_model(spark, args.saved_model), args.out)
@@ -202,6 +264,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 # Each command with its required and its optional options.
 COMMANDS: dict[str, tuple[Command, str, str]] = {
+    "list": (_list, "folder", ""),
     "cohort": (_cohort, "survey", "outcome classes countries"),
     "audit": (_audit, "tiles", "tile-side"),
     "convert": (_convert, "survey tiles", "outcome tile-side"),
@@ -212,9 +275,21 @@ COMMANDS: dict[str, tuple[Command, str, str]] = {
         "images embeddings features saved-model backbone split outcome classes model with-country crop input-side "
         f"n-features embedding-width seed {' '.join(FITTING_OPTIONS)}",
     ),
+    "study": (
+        _study,
+        "survey tiles",
+        f"split outcome classes model crop tile-side input-side seed {' '.join(FITTING_OPTIONS)}",
+    ),
     "compare": (_compare, "experiments", ""),
+    "compare-inputs": (
+        _compare_inputs,
+        "survey embeddings features",
+        "split outcome classes n-features embedding-width seed",
+    ),
+    "cross-validate": (_cross_validate, "survey images", "outcome input-side ridges folds seed"),
     "baselines": (_baselines, "survey features", "split n-features"),
     "score": (_score, "images saved-model", "features n-features"),
+    "embed": (_embed, "images", "saved-model backbone input-side crop"),
     "saliency": (_saliency, "images saved-model", ""),
     "capture": (_capture, "images backbone", "input-side crop"),
     "overlays": (_overlays, "images captured", ""),

@@ -63,6 +63,14 @@ def holdout_split(
     return ranked.withColumn("split", F.when(F.col("position") < n_train, TRAIN).otherwise(held_out))
 
 
+def assign_folds(df: DataFrame, key: str, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Each distinct key with its `fold`, from 0. The folds differ by at most one key in size."""
+    if n_folds < 2:
+        raise ValueError(f"It takes at least two folds to hold one out, not {n_folds}")
+    shuffled = holdout_split(df.select(key).distinct(), key, seed=seed)
+    return shuffled.select(key, (F.col("position") % n_folds).cast("int").alias("fold"))
+
+
 def saved_split(
     df: DataFrame, key: str, path: str, fraction: float = VALIDATION_FRACTION, seed: int = SEED
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from tilevitals.functions.vectors import spread_logits
 from tilevitals.models.backbones import Backbone
 from tilevitals.models.network import Model
 from tilevitals.models.schedule import Training
-from tilevitals.plans import baselines
+from tilevitals.plans import baselines, comparisons
 from tilevitals.plans.datasets import Target
 from tilevitals.plans.experiments import (
     FINE_TUNING,
@@ -21,12 +21,14 @@ from tilevitals.plans.experiments import (
     run_image_experiment,
     training_history,
 )
+from tilevitals.plans.study import run_study
 from tilevitals.queries.tables import (
     CNN,
     CROPPED,
     EMBEDDING_WIDTH,
     N_FEATURES,
     STRETCHED,
+    TILE_SIDE,
     csv_folder,
     stored_model,
     table,
@@ -139,6 +141,30 @@ def track_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_from_raw_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's BMI quintiles from its raw tiles, by a linear softmax model on the converted images."""
+    survey, files = table(spark, data_dir, "survey_clusters"), table(spark, data_dir, "tile_files")
+    experiment = replace(LINEAR_EXPERIMENT, target=Target(BMI, 5))
+    results = run_study(survey, files, new_folder(spark, "study"), experiment, TILE_SIDE)
+    return results.select("dhsid", "path", "pixel_sum", *CLASS_RESULT)
+
+
+def compare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BMI classes from the image alone, with its country or its location features, and from those features alone."""
+    embeddings, out = table(spark, data_dir, "image_embeddings"), new_folder(spark, "input-comparison")
+    contenders = comparisons.input_contenders(HEAD_EXPERIMENT)
+    results = comparisons.compare_inputs(embeddings, *_survey_and_features(spark, data_dir), out, contenders)
+    return results.select("model", "file_name", *CLASS_RESULT, "gain", "rank")
+
+
+def cross_validate_pixel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image's mean BMI as predicted from the other four of five folds, under each of three ridge penalties."""
+    files, survey = table(spark, data_dir, "image_files"), table(spark, data_dir, "survey_clusters")
+    results = comparisons.cross_validate_pixels(files, survey, new_folder(spark, "cross-validation"), BMI, STRETCHED)
+    target = F.col("label").alias("target")
+    return results.select("ridge", "file_name", "fold", target, "prediction", "mse", "correlation", "is_best")
+
+
 def fit_feature_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI class probabilities from the converged logistic model on all location features."""
     out = new_folder(spark, "feature-classifier")
