@@ -66,5 +66,23 @@ def test_notices_are_recognised_in_comments_and_with_small_changes(spark):
     assert (clean.licenses, clean.score) == (null.licenses, null.score) == ([], 0)
 
 
+def test_a_notice_needs_the_name_and_the_version_of_its_license(spark):
+    expected = {
+        "Licensed under the Eclipse Public License, Version 2.0": [],
+        "licensed under the Mozilla Public License Version 2.0": [],
+        "licensed under CC BY-SA 3.0": ["cc-by"],
+        "Our pilots are licensed under rules set by regulation 4.0": [],
+        "licensed under the GNU Lesser General Public License, version 2": [],
+        "licensed under a Creative Commons Attribution-ShareAlike 3.0 International License, see part 4": [],
+        "Licensed under the Apache License, Version 1.0": ["apache"],
+        "Released under the Apache 2.0 license; licensed as is": ["apache-2.0"],
+        "Photo licensed under CC BY-SA 4.0": ["cc-by", "cc-by-sa-4.0"],
+    }
+    found = scan_licenses(plain.documents(spark, list(enumerate(expected)))).collect()
+    assert {row.text: row.licenses for row in found} == expected
+    assert all(row.blocks == blocks(row.text, TEMPLATES, 80) != [] for row in found)
+    assert all((row.score > 0) == bool(row.licenses) for row in found)
+
+
 def test_an_empty_table(spark):
     assert_rows(scan_licenses(plain.documents(spark, [])), [])

@@ -5,11 +5,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """Templates of one `family` differ in a few words, so a passage is labelled with the closest only."""
+    """Templates of one `family` differ in a few words, so a passage is labelled with the closest only.
+
+    Notices of different licenses share most of their words. So a passage also has to hold each of the `names`, such
+    as the license's own and its version, word for word.
+    """
 
     label: str
     family: str
     text: str
+    names: tuple[str, ...] = ()
 
 
 # Names of licenses that label a text wherever their words stand together.
@@ -77,24 +82,24 @@ _CC0 = "To the extent possible under law, has waived all copyright and related o
 
 TEMPLATES = (
     *(
-        Template(label, "gnu", wording.format(name=name, version=version))
+        Template(label, "gnu", wording.format(name=name, version=version), (f"GNU {name}", version))
         for label, (name, version) in _GNU_LICENSES.items()
         for wording in (_GNU_NOTICE, _GNU_LINE)
     ),
     *(
-        Template(f"cc-{code}-4.0", "commons", wording.format(name=name, code=code))
+        Template(f"cc-{code}-4.0", "commons", wording.format(name=name, code=code), (f"{title} 4.0",))
         for code, name in _COMMONS_LICENSES.items()
-        for wording in (_COMMONS_NOTICE, _COMMONS_LINE)
+        for wording, title in ((_COMMONS_NOTICE, name), (_COMMONS_LINE, f"CC {code}"))
     ),
-    Template("apache-2.0", "apache", _APACHE),
-    Template("apache-2.0", "apache", "Licensed under the Apache License, Version 2.0"),
+    Template("apache-2.0", "apache", _APACHE, ("Apache License", "2.0")),
+    Template("apache-2.0", "apache", "Licensed under the Apache License, Version 2.0", ("Apache", "2.0")),
     Template("mit", "mit", _MIT),
-    Template("mit", "mit", "under the MIT License"),
+    Template("mit", "mit", "under the MIT License", ("MIT License",)),
     Template("bsd-2-clause", "bsd", _BSD),
     Template("bsd-3-clause", "bsd", _BSD + _BSD_THIRD_CLAUSE),
     Template("isc", "isc", _ISC),
-    Template("mpl-2.0", "mpl", _MPL),
-    Template("unlicense", "unlicense", _UNLICENSE),
-    Template("cc0-1.0", "cc0", _CC0),
-    Template("all-rights-reserved", "reserved", "All rights reserved"),
+    Template("mpl-2.0", "mpl", _MPL, ("Mozilla", "2.0")),
+    Template("unlicense", "unlicense", _UNLICENSE, ("unencumbered", "public domain")),
+    Template("cc0-1.0", "cc0", _CC0, ("waived",)),
+    Template("all-rights-reserved", "reserved", "All rights reserved", ("all rights",)),
 )

@@ -47,6 +47,11 @@ def _sequences(texts: Sequence[str], vocabulary: pa.Array) -> list[np.ndarray]:
     return np.split(words.numbers_in(vocabulary), words.first)[1:-1]
 
 
+def _spelled(ranks: np.ndarray) -> str:
+    """Words in a form in which a run of them is found as a substring."""
+    return f" {' '.join(map(str, ranks.tolist()))} "
+
+
 def rare_first(docs: DataFrame, vocabulary: pa.Array) -> pa.Array:
     """A vocabulary ordered by how often its words occur in all texts; ties keep their order."""
     words = vocabulary.to_pylist()
@@ -149,16 +154,22 @@ def scan_licenses(
     - `n_words`: 0 for a null text, whose lists are all empty.
     - `mentions`: first word and label of every place where one of the `phrases` stands.
     - `blocks`: every block that holds at least `percent` of a template's distinct words, end excluded.
-    - `licenses`: the sorted labels of the mentions and of the closest templates; templates that tie all count.
-    - `score`: the best containment among the blocks, or 1 if there are only mentions, or else 0.
+    - `licenses`: the sorted labels of the mentions and of the closest templates among the blocks that also hold their
+      template's `names`; templates that tie all count.
+    - `score`: the best containment among those blocks, or 1 if there are only mentions, or else 0.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
-    wordings = [template.text for template in templates]
-    vocabulary = rare_first(docs, _words_of([*wordings, *phrases]).strings().unique())
+    wordings, names = [each.text for each in templates], [name for each in templates for name in each.names]
+    vocabulary = rare_first(docs, _words_of([*wordings, *phrases, *names]).strings().unique())
+    spelled = dict(zip(names, map(_spelled, _sequences(names, vocabulary))))
     named = list(zip(_sequences(list(phrases), vocabulary), phrases.values()))
     shared = share(docs.sparkSession, (vocabulary, TemplateIndex(wordings, vocabulary, percent), tuple(templates)))
 
+    def is_named(ranks: np.ndarray, match: Match) -> bool:
+        block = _spelled(ranks[match.start : match.end])
+        return all(spelled[name] in block for name in templates[match.template].names)
+
     def compute(texts: pa.Array) -> list:
         (vocabulary, index, templates), words = shared.value, Words.of(texts, ALPHANUMERIC)
         ranks, places, matches = words.numbers_in(vocabulary), defaultdict(list), defaultdict(list)
@@ -171,8 +182,9 @@ def scan_licenses(
         for text in {*places, *matches}:
             mentions[text], found = sorted(places[text]), sorted(matches[text])
             blocks[text] = [(*m[:3], templates[m.template].label, m.overlap / index.sizes[m.template]) for m in found]
+            found = [match for match in found if is_named(ranks[words.first[text] :], match)]
             licenses[text] = sorted({label for _, label in places[text]} | _closest(found, templates, index.sizes))
-            scores[text] = max((block[-1] for block in blocks[text]), default=1.0)
+            scores[text] = max((m.overlap / index.sizes[m.template] for m in found), default=float(bool(places[text])))
         return [words.counts, mentions, blocks, licenses, scores]
 
     return with_fields(docs, per_text(compute, FINDINGS, whole_text()))
