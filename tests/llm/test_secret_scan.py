@@ -16,7 +16,7 @@ from tests.llm import plain
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, final_plan, records
 from tilevitals.llm import queries
-from tilevitals.llm.randomness import ENCODINGS, battery, chi_squared_tail, normal_tail
+from tilevitals.llm.randomness import ANY_SYMBOL, ENCODINGS, battery, chi_squared_tail, normal_tail
 from tilevitals.llm.secret_scan import LEVELS_PER_HALVING, clearing_level, find_secrets
 
 ORDINARY = [
@@ -28,17 +28,55 @@ ORDINARY = [
     "abcdefghijklmnopqrstuvwxyz0123456789",
     "-" * 40,
     "A1" * 20,
+    "org/example/AbstractSingletonProxyFactoryBean_test",
 ]
 
 
+def plain_p_random(string: str) -> float:
+    def tail(z: float) -> float:
+        beyond = math.exp(-z * z / 2) / (0.661 * abs(z) + 0.339 * math.sqrt(z * z + 5.51)) / math.sqrt(2 * math.pi)
+        return 1 - beyond if z < 0 else beyond
+
+    def uniformity(kind) -> float:
+        seen, widths = Counter(map(kind, string)), Counter(map(kind, alphabet))
+        due = {name: len(string) * width / len(alphabet) for name, width in widths.items()}
+        statistic, freedom = sum((seen[name] - due[name]) ** 2 / due[name] for name in due), len(due) - 1
+        return tail((math.cbrt(statistic / freedom) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom)))
+
+    def independence(values: np.ndarray) -> float:
+        return 2 * tail(abs(values[1:] @ values[:-1]) / math.sqrt(len(values) - 1))
+
+    alphabet = next((symbols for form, symbols in ENCODINGS.values() if re.match(form[:-2] + "$", string)), ANY_SYMBOL)
+    every, places = np.arange(len(alphabet)), np.array([alphabet.index(symbol) for symbol in string])
+    places = (places - every.mean()) / every.std()
+    found = uniformity(str), uniformity(lambda c: (c.isdigit(), c.isupper(), c.islower()))
+    return min(1, 4 * min(*found, independence(np.sign(places)), independence(places)))
+
+
+def plain_random_spans(texts: list[str | None]) -> list[list[tuple]]:
+    runs = [list(re.finditer("[A-Za-z0-9+/_-]{20,}", text or "")) for text in texts]
+    segments = {run: list(re.compile("[A-Za-z0-9]{20,}").finditer(run.string, *run.span())) for run in sum(runs, [])}
+    strings, cleared = {match[0] for run, inner in segments.items() for match in (run, *inner)}, set()
+    for bits in {len(string).bit_length() for string in strings}:
+        own = {string: max(plain_p_random(string), 2**-64) for string in strings if len(string).bit_length() == bits}
+        own = {string: 2 ** (math.ceil(16 * math.log2(p)) / 16) for string, p in own.items()}
+        limit = max((p for k, p in enumerate(sorted(own.values()), 1) if p <= 0.01 * k / len(own)), default=0)
+        cleared |= {string for string, p in own.items() if p <= limit}
+    cleared |= set(filter(re.compile("AKIA[A-Z0-9]{16,}|[0-9a-f]{24,}").fullmatch, strings))
+    chosen = [[match for run in own for match in (segments[run] if run[0] in cleared else [run])] for own in runs]
+    return [[("random", *match.span()) for match in own if match[0] not in cleared] for own in chosen]
+
+
 def test_the_query_lists_the_patterns_spans_without_python(spark, corpus_dir):
-    found, expected = queries.secret_spans(spark, corpus_dir), []
-    for doc in records(corpus_dir, "documents"):
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+    found, docs, expected = queries.secret_spans(spark, corpus_dir), records(corpus_dir, "documents"), []
+    for doc, added in zip(docs, plain_random_spans([doc["text"] for doc in docs])):
         spans = plain.patterned_secrets(doc["text"])
-        listed, kinds = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
-        digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append((doc["doc_id"], kinds["assign"], kinds["access"], kinds["hex"], digest, listed))
-    assert_rows(found.withColumn("spans", F.regexp_replace("spans", r",random:\d+:\d+", "")), expected)
+        kinds, digest = Counter(span[0] for span in spans), hashlib.sha256(listed(spans).encode()).hexdigest()
+        expected.append((doc["doc_id"], kinds["assign"], kinds["access"], kinds["hex"], digest, listed(spans + added)))
+    assert_rows(found, expected)
     assert any(row[-1] for row in expected) and not re.search("Python|Arrow|Pandas|Exchange", final_plan(found))
 
 
@@ -63,6 +101,17 @@ def test_random_keys_are_reported_and_ordinary_strings_cleared(spark):
     assert np.mean([spans == [("random", 2, 2 + len(key))] for key, spans in zip(keys, found[len(ORDINARY) :])]) > 0.95
 
 
+def test_keys_behind_a_prefix_or_a_path_are_found_as_a_plain_version_finds_them(spark):
+    chance = random.Random(4)
+    shapes = {"key-": "base36", "key_live_": "upper hex", "https://a.test/hooks/services/new/": "base62"}
+    keys = [(lead, "".join(chance.choices(ENCODINGS[shapes[lead]][1], k=32))) for lead in shapes for _ in range(100)]
+    texts = [*(f"é {lead}{key}." for lead, key in keys), "__".join(key for _, key in keys[::60]), *ORDINARY]
+    found = [row.secrets for row in find_secrets(plain.documents(spark, list(enumerate(texts)))).collect()]
+    assert found == plain_random_spans(texts) and not any(found[-len(ORDINARY) :])
+    hits = [any(key in text[span.start : span.end] for span in own) for (_, key), text, own in zip(keys, texts, found)]
+    assert np.reshape(hits, (3, -1)).mean(axis=1).min() >= 0.95
+
+
 def test_each_test_is_calibrated_and_catches_its_own_fault(spark):
     chance, alphabet = random.Random(2), ENCODINGS["base62"][1]
     zigzag = "".join(map("".join, zip(chance.sample(alphabet[:31], 31), chance.sample(alphabet[31:], 31))))

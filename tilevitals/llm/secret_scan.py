@@ -2,7 +2,8 @@
 
 Fixed patterns find assignments, access keys and long hexadecimal strings. Beyond those, every long run of key
 characters is a candidate, and a battery of tests tries to show that it is not random: that it is a word, a path or an
-identifier. Candidates that cannot be cleared are reported.
+identifier. Candidates that cannot be cleared are reported. A prefix or a path would hide a key's encoding, so each
+long segment between a run's separators is a candidate too, and is reported if the whole run is not.
 
 Clearing is a multiple test over the whole corpus, so its false discovery rate is controlled (Benjamini and Hochberg,
 1995): of the candidates that are cleared, no more than that share are expected to be random after all. The tests have
@@ -24,6 +25,7 @@ SHORTEST_VALUE = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+SEGMENT = r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}"
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -56,7 +58,9 @@ def clearing_level(counts: Mapping[int, int], rate: float) -> int:
 def _clearing_levels(docs: DataFrame, rate: float) -> list[int]:
     """One threshold per length class, from the distinct candidates of all texts. Only a histogram is collected."""
     found, candidate = F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), 0), F.col("candidate")
-    candidates = docs.select(F.explode_outer(found).alias("candidate")).distinct()
+    with_segments = F.array_append(F.regexp_extract_all("run", F.lit(SEGMENT), 0), F.col("run"))
+    runs = docs.select(F.explode_outer(found).alias("run"))
+    candidates = runs.select(F.explode_outer(with_segments).alias("candidate")).distinct()
     histogram = candidates.groupBy(_length_class(candidate), F.when(candidate.isNotNull(), _level(candidate)))
     counts = defaultdict(dict)
     for length_class, level, n in histogram.count().collect():
@@ -74,11 +78,11 @@ def _running_totals(values: Column) -> Column:
     return let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(v))) - 1), v, add_shifted))
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
     """`start`, `rank` of the kind, `end` and `value` of a pattern's leftmost matches that do not overlap."""
 
     def span(value: Column, end: Column) -> Column:
-        start, rank = end - F.length(value), F.lit(KINDS.index(kind))
+        start, end, rank = offset + end - F.length(value), offset + end, F.lit(KINDS.index(kind))
         return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"), value.alias("value"))
 
     def locate(values: Column) -> Column:
@@ -97,6 +101,11 @@ def _secrets(text: Column, clearing_levels: list[int]) -> Column:
         uncleared = _level(span["value"]) < literal_array(clearing_levels, "int")[_length_class(span["value"])]
         return ~span["value"].rlike(rf"\A(?:{ACCESS_KEY}|{HEX_STRING})\z") & uncleared
 
+    def suspects(run: Column) -> Column:
+        segments = _matches(run["value"], SEGMENT, "random", run["start"])
+        found = F.filter(F.array_prepend(F.array_remove(segments, run), run), is_suspect)
+        return let(found, lambda spans: F.when(F.get(spans, 0) == run, F.array(run)).otherwise(spans))
+
     def describe(span: Column) -> Column:
         kind = literal_array(KINDS, "string")[span["rank"]]
         return F.struct(kind.alias("kind"), *(span[name].cast("bigint").alias(name) for name in ("start", "end")))
@@ -105,7 +114,7 @@ def _secrets(text: Column, clearing_levels: list[int]) -> Column:
         F.filter(_matches(text, ASSIGNMENT, "assign"), is_long),
         _matches(text, ACCESS_KEY, "access"),
         _matches(text, HEX_STRING, "hex"),
-        F.filter(_matches(text, CANDIDATE, "random"), is_suspect),
+        F.flatten(F.transform(_matches(text, CANDIDATE, "random"), suspects)),
     )
     return F.transform(F.sort_array(found), describe)
 
