@@ -125,7 +125,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     shared, id_bytes, details = share(spark, encoder), np.dtype(encoder.id_type).itemsize, {"id_type": encoder.id_type}
     texts = docs.select(document_id().alias("doc_id"), whole_text().alias("text")).withColumn("tie", F.xxhash64("text"))
     order = [F.asc_nulls_last("doc_id"), F.asc("tie")]
-    with new_version(spark, path, details) as folder, Workspace(spark):
+    with new_version(spark, path, details) as folder, Workspace(spark) as work:
         (folder / "records").make_folder()
         address = (folder / "records").qualified()
 
@@ -146,7 +146,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
                     yield pa.record_batch(entries, ["doc_id", "start", "n_tokens", "shard", "file", "offset"])
                     start = starts[-1]
 
-        in_order = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
+        in_order = work.own(texts).repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
         in_order.mapInArrow(write_shard, INDEX).write.parquet((folder / "index").path)
         index = spark.read.schema(INDEX).parquet((folder / "index").path)
         totals = dict(index.groupBy("shard").sum("n_tokens").collect())

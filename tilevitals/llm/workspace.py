@@ -4,7 +4,8 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilevitals.sources.scratch import staged
+from tilevitals.session import job_session, moved_to
+from tilevitals.sources.scratch import stage, staged
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -12,22 +13,23 @@ FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Workspace(ExitStack):
     """A block in which steps are stored, so that a lost executor costs part of one step and never the whole job.
 
-    Nothing reads a step's shuffle files once its table is stored, so within the block Spark frees them right
-    away, unless the session says otherwise. The tables go when the block ends.
+    Nothing reads a step's shuffle files once its table is stored, so the steps run in a session of their own that
+    frees them right away, unless the caller's says otherwise. The tables go when the block ends.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__()
-        self._conf = spark.conf
+        self._caller, self._session = spark, job_session(spark, defaults={FREE_SHUFFLE_FILES: "true"})
 
-    def __enter__(self) -> "Workspace":
-        if self._conf.get(FREE_SHUFFLE_FILES, None) is None:
-            self._conf.set(FREE_SHUFFLE_FILES, "true")
-            self.callback(self._conf.unset, FREE_SHUFFLE_FILES)
-        return self
+    def own(self, df: DataFrame) -> DataFrame:
+        return df if df.sparkSession is self._session else moved_to(self._session, df)
 
     def store(self, df: DataFrame) -> DataFrame:
-        return self.enter_context(staged(df))
+        return self.enter_context(staged(self.own(df)))
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Store a table that outlasts the block, for the caller's session."""
+        return moved_to(self._caller, stage(self.own(df)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
