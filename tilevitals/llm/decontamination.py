@@ -3,8 +3,9 @@
 The normalised items are built into a generalised suffix automaton, which is broadcast. Documents are streamed
 through it where they are read, without any shuffle, and it tells after each word the longest run that an item has too.
 
-A large benchmark is split over several automata, and a task holds one at a time. All but the last read the documents
-and store only the leaks that they find, under a digest of the text. The last adds its own and makes the cuts.
+A benchmark that is too large for that is split into parts, and the documents are read twice, however many those are.
+The first pass screens out excerpts and sends each to the parts that share a window with it, whose automata are built
+in tasks. The leaks are stored under a digest of the text. The second pass joins them and makes the cuts.
 """
 
 import math
@@ -12,7 +13,6 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -20,10 +20,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tilevitals.functions.columns import literal_array
 from tilevitals.llm.arrays import KeySet, scramble
-from tilevitals.llm.documents import fresh_name, per_text, share, whole_text, with_fields
+from tilevitals.llm.documents import fresh_name, map_pieces, per_text, pieces, share, whole_text, with_fields
 from tilevitals.llm.suffix_automaton import ROOT, SuffixAutomaton
+from tilevitals.llm.window_screen import EXCERPTS, WindowScreen, item_windows
 from tilevitals.llm.words import ALPHANUMERIC, Words
 from tilevitals.llm.workspace import Workspace
 from tilevitals.operators.joins import broadcast_if_small, fits_broadcast
@@ -31,11 +34,21 @@ from tilevitals.sources.scratch import stage
 
 # An automaton of this much text takes about 40 MB in a task. A larger benchmark is split over several.
 CHARS_PER_AUTOMATON = 4_000_000
+# A part that gets more excerpts than this is searched by several tasks.
+EXCERPT_BYTES_PER_TASK = 64 << 20
 
 FINDINGS = (
     "n_words bigint, n_hit bigint, longest_match bigint, spans array<struct<start: bigint, end: bigint>>, "
     "item_ids array<string>, clean_text string, still_leaks boolean"
 )
+EXCERPT_LEAKS = pa.schema(
+    {
+        "digest": pa.binary(),
+        "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "item_ids": pa.list_(pa.string()),
+        "longest_match": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -113,22 +126,42 @@ class ItemIndex:
                     state = self._marked_suffix[state]
 
 
-Benchmark = Sequence[Broadcast[ItemIndex]]
+@dataclass(frozen=True)
+class _Parts:
+    """The stored `items` of a large benchmark with their `part`, and their stored `windows`."""
+
+    items: DataFrame
+    windows: DataFrame
+    screen: Broadcast[WindowScreen]
+    limits: Limits
+
+
+@dataclass(frozen=True)
+class Benchmark:
+    """The automaton of all items, or an empty one and the `parts`."""
+
+    index: Broadcast[ItemIndex]
+    parts: _Parts | None = None
 
 
 def index_benchmark(items: DataFrame, limits: Limits = Limits(), max_chars: int = CHARS_PER_AUTOMATON) -> Benchmark:
-    """Build and broadcast automata for a table of `item_id` and `text`, one for about every `max_chars` characters.
+    """Prepare a table of `item_id` and `text`: as one automaton up to `max_chars` characters, else in such parts.
 
     Ids are taken as strings, a null one as the empty string. An item without words matches nothing.
     """
+    spark = items.sparkSession
     items = items.select(whole_text("item_id").alias("item_id"), whole_text().alias("text")).distinct()
-    n_parts = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / max_chars))
+    n_parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / max_chars)
+    if n_parts <= 1:
+        return Benchmark(share(spark, _index(items.toArrow(), limits)))
+    items = stage(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))))
+    windows = stage(item_windows(items, limits.window))
+    parts = _Parts(items, windows, share(spark, WindowScreen.of(windows)), limits)
+    return Benchmark(share(spark, ItemIndex([], pa.array([], pa.string()), limits)), parts)
 
-    def index(number: int) -> ItemIndex:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == number).toArrow()
-        return ItemIndex(part["item_id"].to_pylist(), part["text"].combine_chunks(), limits)
 
-    return [share(items.sparkSession, index(number)) for number in range(n_parts)]
+def _index(items: pa.Table, limits: Limits) -> ItemIndex:
+    return ItemIndex(items["item_id"].to_pylist(), items["text"].combine_chunks(), limits)
 
 
 def find_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -156,10 +189,10 @@ def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_coverage: float = 0.
     docs, name = _scan(docs, benchmark)
     found, clean_text = F.col(name), F.col(name)["clean_text"]
     kept = docs.where((found["n_hit"] <= max_coverage * found["n_words"]) & ~found["still_leaks"])
-    # The last automaton has already searched the texts that it cut.
-    if others := benchmark[:-1]:
+    # A single automaton has already searched the texts that it cut.
+    if benchmark.parts:
         kept, key = stage(kept), fresh_name()
-        again = _leaks_by_digest(kept.select(clean_text.alias("text")).dropna(), others)
+        again = _leaks_by_digest(kept.select(clean_text.alias("text")).dropna(), benchmark.parts)
         leaking = broadcast_if_small(again.select(F.col("digest").alias(key)))
         kept = kept.join(leaking, _digest(clean_text) == F.col(key), "left_anti")
     changes = {"text": F.coalesce(clean_text, "text")}
@@ -170,14 +203,14 @@ def remove_leaks(docs: DataFrame, benchmark: Benchmark, max_coverage: float = 0.
 
 def _scan(docs: DataFrame, benchmark: Benchmark) -> tuple[DataFrame, str]:
     """Add a struct of `FINDINGS` and name it. Earlier leaks are broadcast if their spans and items are few enough."""
-    name, (*others, last) = fresh_name(), benchmark
-    if not others:
-        return docs.withColumn(name, _search(last)), name
-    leaks, key = _leaks_by_digest(docs, others), fresh_name()
+    name = fresh_name()
+    if not benchmark.parts:
+        return docs.withColumn(name, _search(benchmark.index)), name
+    leaks, key = _leaks_by_digest(docs, benchmark.parts), fresh_name()
     entries = leaks.select(F.explode(F.array_repeat(F.lit(0), F.size("found.spans") + F.size("found.item_ids"))))
     earlier = F.broadcast(leaks) if fits_broadcast(entries) else leaks
     docs = docs.join(earlier.toDF(key, name), _digest(whole_text()) == F.col(key), "left").drop(key)
-    return docs.withColumn(name, _search(last, F.col(name))), name
+    return docs.withColumn(name, _search(benchmark.index, F.col(name))), name
 
 
 def _digest(text: Column) -> Column:
@@ -188,19 +221,39 @@ def _search(index: Broadcast[ItemIndex], *earlier: Column) -> Column:
     return per_text(lambda *columns: _findings(index.value, *columns), FINDINGS, whole_text(), *earlier)
 
 
-def _leaks_by_digest(docs: DataFrame, automata: Benchmark) -> DataFrame:
+def _leaks_by_digest(docs: DataFrame, parts: _Parts) -> DataFrame:
     """The `digest` of each distinct text that leaks, and what was `found` in it. Copies are reduced to one first."""
-
-    def leaks(index: Broadcast[ItemIndex]) -> DataFrame:
-        leaking = docs.select("text", _search(index).alias("found")).where("found.n_hit > 0")
-        fields = ("found.spans", "found.item_ids", "found.longest_match")
-        return leaking.select(_digest(whole_text()).alias("digest"), *fields).distinct()
-
+    screen, place, texts = parts.screen, ["digest", "first_word"], docs.select(whole_text().alias("text"))
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
     found = F.struct(*lists, F.max("longest_match").alias("longest_match"))
     with Workspace(docs.sparkSession) as work:
-        parts = [work.store(leaks(index)) for index in automata]
-        return stage(reduce(DataFrame.union, parts).groupBy("digest").agg(found.alias("found")))
+        excerpts = map_pieces(texts, lambda piece: screen.value.excerpts(piece["text"]), EXCERPTS)
+        excerpts = work.store(excerpts.distinct())
+        shared = excerpts.select(*place, F.explode("hashes").alias("hash")).join(parts.windows, "hash")
+        routed = work.store(excerpts.drop("hashes").join(shared.select(*place, "part").distinct(), place))
+        return work.result(_search_parts(routed, parts).groupBy("digest").agg(found.alias("found")))
+
+
+def _search_parts(excerpts: DataFrame, parts: _Parts) -> DataFrame:
+    """Co-group each part's items with its excerpts. A part without any is never built."""
+    limits, sizes = parts.limits, dict(excerpts.groupBy("part").agg(F.sum(F.octet_length("text"))).collect())
+    n_tasks = [math.ceil(sizes.get(part, 0) / EXCERPT_BYTES_PER_TASK) for part in range(max(sizes, default=0) + 1)]
+    n_salts = F.get(literal_array(n_tasks, "int"), F.col("part").cast("int"))
+    items = parts.items.where(n_salts > 0).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    excerpts = excerpts.withColumn("salt", F.pmod(F.hash("digest", "first_word"), n_salts))
+
+    def search(own_items: pa.Table, own_excerpts: pa.Table) -> pa.Table:
+        index, leaks = _index(own_items, limits), []
+        for piece in (batch[cut] for batch in own_excerpts.to_batches() for cut in pieces(batch["text"])):
+            _, _, longest, spans, item_ids, *_ = _findings(index, piece["text"])
+            origins = zip(piece["digest"].to_pylist(), piece["first_word"].to_pylist())
+            for (digest, first), own, *others in zip(origins, spans, item_ids, longest):
+                if own:
+                    leaks.append((digest, [(first + start, first + end) for start, end in own], *others))
+        return pa.Table.from_struct_array(pa.array(leaks, pa.struct(EXCERPT_LEAKS)))
+
+    both = items.groupBy("part", "salt").cogroup(excerpts.groupBy("part", "salt"))
+    return both.applyInArrow(search, from_arrow_schema(EXCERPT_LEAKS))
 
 
 def _findings(index: ItemIndex, texts: pa.Array, earlier: pa.StructArray | None = None) -> list:
