@@ -4,6 +4,7 @@ import random
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -42,6 +43,7 @@ def test_odd_rows_chains_and_the_exact_threshold(spark, small_pieces):
 @pytest.mark.parametrize("similarity", [Similarity(1, 70), Similarity(2, 50)])
 def test_no_link_is_lost_where_everything_overlaps(spark, monkeypatch, configured, similarity):
     monkeypatch.setattr(parcels, "ITEMS_PER_BUCKET", 100)
+    monkeypatch.setattr(jaccard_join, "GROUPS_PER_BLOCK", 5)
     chance, letters = random.Random(similarity.width), "abcdefghijklmnopqrst"[: 20 // similarity.width**2 + 1]
     docs = [(n, " ".join(chance.choices(letters, k=chance.randint(4, 14)))) for n in range(300)]
     expected = plain.near_duplicates(docs, similarity.width, similarity.percent)
@@ -65,14 +67,30 @@ def test_every_link_and_their_number_per_document(spark):
     assert_rows(jaccard_join.count_links(table, similarity).select("doc_id", "n_links"), expected)
 
 
-def test_a_crowd_of_near_copies_is_verified_in_few_pairs_and_each_once(spark, monkeypatch):
-    verified, verify = [], jaccard_join._verify
+@pytest.fixture
+def verified(monkeypatch) -> list[tuple]:
+    """The pairs for which tokens are fetched."""
+    noted, verify = [], jaccard_join._verify
 
     def noting(pairs, *others):
-        verified.extend(rows(pairs))
+        noted.extend(rows(pairs))
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_verify", noting)
+    return noted
+
+
+def test_texts_of_shared_paragraphs_are_told_apart_without_their_tokens(spark, monkeypatch, verified):
+    monkeypatch.setattr(jaccard_join, "GROUPS_PER_BLOCK", 16)
+    variants = np.random.default_rng(0).integers(3, size=(400, 24))
+    variants[::40, 1:] = variants[1::40, 1:]
+    docs = [(n, "\n".join(numbered(f"p{p}v{v}w", 0, 12) for p, v in enumerate(own))) for n, own in enumerate(variants)]
+    expected = plain.near_duplicates(docs)
+    assert_rows(find_near_duplicates(plain.documents(spark, docs)).members.select(*RESULT), expected)
+    assert len({component for _, _, component in expected}) == 390 and len(verified) <= 2 * len(docs) + 10
+
+
+def test_a_crowd_of_near_copies_is_verified_in_few_pairs_and_each_once(spark, verified):
     docs = [(n, f"{numbered('w', 0, n % 150)} edit{n} {numbered('w', n % 150, 150)}") for n in range(1500)]
     assert_rows(find_near_duplicates(plain.documents(spark, docs)).members.select("component_id").distinct(), [(0,)])
     assert len(set(verified)) == len(verified) <= 2 * len(docs)
@@ -105,3 +123,9 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
 def test_the_suffix_filter_never_overestimates(one, other):
     arrays = np.array(sorted(one)), np.array(sorted(other))
     assert least_difference(*arrays) <= least_difference(*arrays, depth=6) == len(one ^ other)
+
+
+@given(st.sets(st.integers(0, 2000)), st.sets(st.integers(0, 2000)))
+def test_signatures_never_overestimate(one, other):
+    first, second = jaccard_join.signatures(pa.array([list(one), list(other)], pa.list_(pa.int64()))).to_pylist()
+    assert sum(((a ^ b) % 2**64).bit_count() for a, b in zip(first, second)) <= len(one ^ other)

@@ -2,7 +2,8 @@
 
 With all sets in one rare-first order, two similar sets must share a token within their short prefixes. Sets are
 joined on those tokens, pairs that their lengths, positions or suffixes rule out are dropped, and each remaining
-pair is verified once.
+pair is verified once. Before any tokens are fetched for a pair, a short signature of each set bounds how much the two
+differ (Sandes, Teodoro and Melo, 2020), which turns away most of the pairs that only share boilerplate.
 
 A million near copies are similar in half a trillion pairs, of which a million suffice to connect them. So each set
 is first tried against the *leaders* of its prefix tokens, and the full join then runs only between sets that are
@@ -18,15 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilevitals.kernels.arrays import to_lists
+from tilevitals.llm.arrays import owners
 from tilevitals.llm.components import connected_components
 from tilevitals.llm.documents import document_id, fresh_name, whole_text
 from tilevitals.llm.shingle_sets import digest_sets, distinct_sets, ordered_sets
-from tilevitals.llm.workspace import Workspace
+from tilevitals.llm.workspace import Workspace, shuffle_partitions
 from tilevitals.operators.joins import broadcast_if_small
 from tilevitals.operators.ordering import first_n
 from tilevitals.sources.scratch import stage
 
 SUFFIX_FILTER_DEPTH = 2
+SIGNATURE_WORDS = 8
+# The groups that share a token meet block by block, so that no task pairs more than the square of this many.
+GROUPS_PER_BLOCK = 256
+MEETING = ("token", "block", "partner_block")
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,10 @@ class Similarity:
     def is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
+    def allows(self, n_different: Column, size: Column, other_size: Column) -> Column:
+        """Whether two sets can be linked although `n_different` tokens are in just one of them."""
+        return (100 + self.percent) * n_different <= (100 - self.percent) * (size + other_size)
+
     def needed_overlap(self, total_size: np.ndarray) -> np.ndarray:
         return -(-self.percent * total_size // (100 + self.percent))
 
@@ -94,7 +105,7 @@ def find_near_duplicates(
             F.coalesce("set_id", "doc_id").alias("set_id"),
             F.coalesce("group", "doc_id").alias("component_id"),
         )
-        return NearDuplicates(stage(members), stage(links))
+        return NearDuplicates(work.result(members), work.result(links))
 
 
 def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -135,7 +146,7 @@ def _connect(records: DataFrame, similarity: Similarity, work: Workspace) -> tup
     tried = work.store(_verify(_leader_pairs(postings, similarity, work), records, similarity))
     links = tried.dropna()
     roots = connected_components(links.drop("jaccard"), work)
-    untried = _pairs_between_groups(work.store(_with_group(postings, roots)), similarity, work)
+    untried = _pairs_between_groups(work.store(_with_group(postings, roots)), records, similarity, work)
     untried = work.store(untried.join(tried, ["one", "other"], "left_anti"))
     if untried.isEmpty():
         return roots, links
@@ -144,10 +155,10 @@ def _connect(records: DataFrame, similarity: Similarity, work: Workspace) -> tup
 
 
 def _join_fully(records: DataFrame, similarity: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Like `_connect`, with all links. Sets meet in a plain equi-join, which Spark splits where a token is hot."""
-    postings = work.store(_prefix_postings(records, similarity))
-    meetings = postings.join(_as_other(postings), "token").where("set_id < other_set_id")
-    links = work.store(_verify(_distinct_pairs(meetings.where(_may_link(similarity))), records, similarity).dropna())
+    """Like `_connect`, with all links: every set is a group of its own."""
+    postings = _prefix_postings(records, similarity).withColumn("group", F.col("set_id"))
+    pairs = _pairs_between_groups(postings, records, similarity, work)
+    links = work.store(_verify(pairs, records, similarity).dropna())
     return connected_components(links.drop("jaccard"), work), links
 
 
@@ -157,7 +168,7 @@ def _with_group(sets: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _as_other(df: DataFrame) -> DataFrame:
-    return df.toDF(*[name if name == "token" else f"other_{name}" for name in df.columns])
+    return df.toDF(*[name if name in MEETING else f"other_{name}" for name in df.columns])
 
 
 def _prefix_postings(records: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,20 +208,58 @@ def _leader_pairs(postings: DataFrame, similarity: Similarity, work: Workspace)
     return _distinct_pairs(picks.select("set_id", F.explode("picks").alias("other_set_id")))
 
 
-def _pairs_between_groups(postings: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """All pairs of sets from different groups that share a prefix token and pass the length and positional filters.
+def signatures(tokens: pa.Array) -> pa.Array:
+    """Each token flips one of a set's bits, so two sets differ in at least as many tokens as bits."""
+    word, bit = np.divmod(tokens.flatten().to_numpy() % (64 * SIGNATURE_WORDS), 64)
+    words = np.zeros(len(tokens) * SIGNATURE_WORDS, np.int64)
+    np.bitwise_xor.at(words, owners(tokens.value_lengths().to_numpy()) * SIGNATURE_WORDS + word, 1 << bit)
+    return to_lists(words.reshape(-1, SIGNATURE_WORDS))
+
+
+def _bits_only_in(one: str, other: str) -> Column:
+    only = (F.col(one)[word].bitwiseAND(F.bitwise_not(F.col(other)[word])) for word in range(SIGNATURE_WORDS))
+    return sum(map(F.bit_count, only))
+
+
+def _pairs_between_groups(
+    postings: DataFrame, records: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
+    """All pairs of sets from different groups that share a prefix token and pass the filters that need no tokens.
 
-    Groups meet first, each as its most promising posting. Only where those pass are their members paired, those of
-    the smaller group first. These are plain equi-joins, which Spark splits where a token is hot.
+    Groups meet first, each as its most promising posting and with the bits that all or any of its signatures have.
+    Only where those pass are their members paired, those of the smaller group first.
     """
-    by_group = postings.groupBy("token", "group")
-    groups = work.store(by_group.agg(F.min("size").alias("size"), F.max("rest").alias("rest"), F.count("*").alias("n")))
+    crowds = postings.groupBy("token").agg(F.count_distinct("group").alias("n_groups")).where("n_groups > 1")
+    signed = records.select("set_id", F.arrow_udf(signatures, "array<bigint>")("tokens").alias("signature"))
+    postings = work.store(postings.join(work.store(crowds), "token").join(signed, "set_id"))
+    words = [F.col("signature")[word] for word in range(SIGNATURE_WORDS)]
+    groups = postings.groupBy("token", "n_groups", "group").agg(
+        F.min("size").alias("size"),
+        F.max("size").alias("largest"),
+        F.max("rest").alias("rest"),
+        F.count("*").alias("n"),
+        F.array(*map(F.bit_and, words)).alias("in_all"),
+        F.array(*map(F.bit_or, words)).alias("in_any"),
+    )
     smaller = F.struct("n", "group") < F.struct(F.col("other_n").alias("n"), F.col("other_group").alias("group"))
-    meetings = groups.join(_as_other(groups), "token").where(smaller & _positions_fit(similarity))
-    visitors = meetings.drop("size", "rest").join(postings, ["token", "group"]).where(_positions_fit(similarity))
-    hosts = _as_other(postings)
-    pairs = visitors.select("token", "other_group", "set_id", "size", "rest").join(hosts, ["token", "other_group"])
-    return _distinct_pairs(pairs.where(_may_link(similarity)))
+    apart = _bits_only_in("in_all", "other_in_any") + _bits_only_in("other_in_all", "in_any")
+    close = similarity.allows(apart, F.col("largest"), F.col("other_largest"))
+    meetings = _meetings(work.store(groups)).where(smaller & _positions_fit(similarity) & close)
+    meetings = meetings.select("token", "group", "other_group", "other_size", "other_rest")
+    visitors = meetings.join(postings, ["token", "group"]).where(_positions_fit(similarity))
+    pairs = visitors.drop("other_size", "other_rest").join(_as_other(postings), ["token", "other_group"])
+    apart = _bits_only_in("signature", "other_signature") + _bits_only_in("other_signature", "signature")
+    close = similarity.allows(apart, F.col("size"), F.col("other_size"))
+    return _distinct_pairs(pairs.where(_may_link(similarity) & close))
+
+
+def _meetings(groups: DataFrame) -> DataFrame:
+    """A token's groups with each other. Pairs outgrow rows, so the tasks are not left to be sized by their input."""
+    n_blocks, n_tasks = F.ceil(F.col("n_groups") / GROUPS_PER_BLOCK), shuffle_partitions(groups.sparkSession)
+    own, every = F.pmod(F.xxhash64("group"), n_blocks), F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    ones = groups.withColumn("block", own).withColumn("partner_block", every)
+    others = _as_other(groups.withColumn("block", every).withColumn("partner_block", own))
+    return ones.repartition(n_tasks, *MEETING).join(others.repartition(n_tasks, *MEETING), list(MEETING))
 
 
 def least_difference(one: np.ndarray, other: np.ndarray, depth: int = SUFFIX_FILTER_DEPTH) -> int:
