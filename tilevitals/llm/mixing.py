@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import literal_array
-from tilevitals.llm.documents import document_id, fresh_name, per_text, whole_text, with_fields
-from tilevitals.llm.words import NOT_SPACE, Words
+from tilevitals.llm.documents import document_id, fresh_name, whole_text, with_fields
 from tilevitals.llm.workspace import Workspace
 from tilevitals.operators.joins import broadcast_if_small
+from tilevitals.operators.ordering import with_position
 
 Amounts = dict[str | None, float]
 Weigher = Callable[[Amounts], Amounts]
 
+WORD = r"[^\x20\x09-\x0D]+"
 MAX_TARGETS = 100_000
 MAX_HESSIAN_ENTRIES = 1_000_000
 MAX_EVALUATIONS = 200
@@ -64,12 +65,12 @@ def mix(
     `share` of all words by their weights; several columns, such as source and language, are balanced at once, and
     targets that contradict each other raise an error. Null is a value like any other.
 
-    `copies` is the rate rounded down or up by a hash of seed, id and text, so reruns agree and repeated rows are
-    treated alike. Each cell misses its words by at most half a document, with its repeats. A null or blank text has
-    size 0 and is copied like the others of its cell; a value with a target of 0 gets no copies. Texts are not shuffled
-    as long as the cells may be broadcast.
+    `copies` is the rate rounded down or up by a hash of seed, id and text, so reruns agree. Of repeated rows, only as
+    many are rounded up as their cell needs, so it misses its words by at most half a document. A null or blank text
+    has size 0 and is copied like the others of its cell; a value with a target of 0 gets no copies. Texts are not
+    shuffled as long as the cells may be broadcast, except for repeats that are rounded both ways.
     """
-    size = per_text(lambda texts: [Words.of(texts, NOT_SPACE).counts], "size bigint", whole_text())["size"]
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     cell = F.array([F.col(name).cast("string") for name in weights])
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_id(), whole_text()), 64 - TICKET_BITS)
     with Workspace(docs.sparkSession) as work:
@@ -84,16 +85,20 @@ def mix(
         flat_sizes, flat_targets = ([n for column in both for n in column.values()] for both in (sizes, targets))
         dual = _Dual(cells, len(weights), np.array(flat_targets, float), max_copies)
         plans = _with_cutoffs(cells.withColumn("rate", dual.rate(dual.minimise())), rows, work)
-        key, plan = fresh_name(), fresh_name()
+        key, plan, repeat = fresh_name(), fresh_name(), fresh_name()
         plans = broadcast_if_small(plans.select(F.col("cell").alias(key), F.struct("*").alias(plan)))
+        planned, cutoff, n_up = docs.join(plans, cell == F.col(key)), F.col(plan)["cutoff"], F.col(plan)["n_up"]
+        numbered, is_tied = planned.withColumn(repeat, F.lit(0)), (ticket == cutoff) & (n_up > 0)
+        if not plans.where(n_up > 0).isEmpty():
+            numbered = numbered.where(~is_tied).union(_numbered(planned.where(is_tied), key, plan, repeat, work))
 
     rate, constraints = F.col(plan)["rate"], F.col(plan)["constraints"]
-    copies = F.floor(rate) + (ticket < F.col(plan)["cutoff"]).cast("int")
+    copies = F.floor(rate) + ((ticket < cutoff) | (is_tied & (F.col(repeat) < n_up))).cast("int")
     added = [size.alias("size"), rate.alias("rate"), copies.alias("copies")]
     for place, name in enumerate(weights):
         added.append(literal_array(flat_sizes, "bigint")[constraints[place]].alias(f"{name}_size"))
         added.append(literal_array(flat_targets, "double")[constraints[place]].alias(f"{name}_target"))
-    return with_fields(docs.join(plans, cell == F.col(key)), F.struct(*added)).drop(key, plan)
+    return with_fields(numbered, F.struct(*added)).drop(key, plan, repeat)
 
 
 def resample(docs: DataFrame, weights: Mapping[str, Weigher], **options) -> DataFrame:
@@ -223,6 +228,7 @@ class _Dual:
 def _with_cutoffs(cells: DataFrame, rows: DataFrame, work: Workspace) -> DataFrame:
     """Add each cell's `cutoff`: its documents with a lower ticket have their rate rounded up.
 
+    If only some of those that share the cutoff itself are to be, `n_up` says how many; otherwise it is 0.
     The cutoff is found digit by digit from sums per digit, so even the largest cell is never sorted.
     """
     owed = (F.col("rate") - F.floor("rate")) * F.col("size")
@@ -233,7 +239,18 @@ def _with_cutoffs(cells: DataFrame, rows: DataFrame, work: Workspace) -> DataFra
         undecided = undecided.join(broadcast_if_small(search.select("cell", "digits", "owed")), ["cell", "digits"])
         by_digits = undecided.groupBy("cell", "owed", F.shiftright("ticket", shift).alias("digits"))
         before = F.sum("size").over(in_order) - F.col("size")
-        left = by_digits.agg(F.sum("size").alias("size")).withColumn("owed", F.col("owed") - before)
-        search = work.store(left.where("owed > 0 AND owed <= size"))
-    cutoff = F.col("digits") + (2 * F.col("owed") >= F.col("size")).cast("int")
-    return cells.join(search.select("cell", cutoff.alias("cutoff")), "cell", "left").fillna(0, ["cutoff"])
+        sums = by_digits.agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+        search = work.store(sums.withColumn("owed", F.col("owed") - before).where("owed > 0 AND owed <= size"))
+    n_up = F.floor(F.col("n") * F.col("owed") / F.col("size") + 0.5)
+    cutoff = F.col("digits") + (n_up == F.col("n")).cast("int")
+    found = search.select("cell", cutoff.alias("cutoff"), (n_up % F.col("n")).alias("n_up"))
+    return cells.join(found, "cell", "left").fillna(0, ["cutoff", "n_up"])
+
+
+def _numbered(rows: DataFrame, cell: str, plan: str, name: str, work: Workspace) -> DataFrame:
+    """Number the rows of each cell from 0, in an order that follows from their values, over many tasks."""
+    row, order = F.struct("*"), ["cell", "hash", "serial"]
+    keyed = rows.select(cell, F.xxhash64(F.to_json(row.dropFields(cell, plan))), F.monotonically_increasing_id(), row)
+    in_order = with_position(work.store(keyed.toDF(*order, "row")), order)
+    firsts = broadcast_if_small(in_order.groupBy("cell").agg(F.min("position").alias("first")))
+    return in_order.join(firsts, "cell").select("row.*", (F.col("position") - F.col("first")).alias(name))
