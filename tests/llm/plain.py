@@ -109,10 +109,12 @@ def entropies(rows: list[tuple], target: set[int], prior: float = 100, pseudocou
         pairs = Counter(pair for doc_id, tokens in texts if doc_id in members for pair in runs(tokens, 2))
         total = unigrams.total()
         for doc_id, tokens in texts:
-            own = doc_id in members
+            left_out = set if model else list if doc_id in target else lambda _: []
+            own_words, own_pairs = Counter(left_out(tokens[1:])), Counter(left_out(runs(tokens, 2)))
             for before, word in runs(tokens, 2):
-                base = (unigrams[word] - own + pseudocount) / (total - own + pseudocount * n_words)
-                chance = (pairs[before, word] - own + prior * base) / (unigrams[before] - own + prior)
+                base = (unigrams[word] - own_words[word] + pseudocount) / (total + pseudocount * n_words)
+                seen = pairs[before, word] - own_pairs[before, word]
+                chance = (seen + prior * base) / (unigrams[before] - own_words[before] + prior)
                 losses[doc_id][model].append(-math.log2(chance))
     return [(doc_id, len(a), sum(a) / len(a), sum(b) / len(b)) for doc_id, (a, b) in losses.items()]
 

@@ -6,8 +6,9 @@ which is every word of the corpus, and their smoothing (MacKay and Peto, 1995):
     P(w | v) = (count(v, w) + prior * P(w)) / (count(v) + prior)
     P(w) = (count(w) + pseudocount) / (tokens + pseudocount * words)
 
-A boundary token ends each text and is the context of its first word. Each token is scored with its own occurrence
-taken out of the counts, so a document gains nothing from being part of the target.
+A boundary token ends each text and is the context of its first word. A target text is scored with all its own
+occurrences taken out of each target `count`, so it gains nothing from being part of the target, however much it
+repeats itself. The background holds every text alike, and only the token that is being scored is taken out of it.
 
 The models grow with the corpus and are never brought together. Instead all occurrences of a word meet in one bucket,
 where they are both counted and scored. Only words and pairs that would swamp a bucket are counted beforehand; their
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilevitals.llm.arrays import GOLDEN, KeySet, offsets_of, run_starts, scramble
+from tilevitals.llm.arrays import GOLDEN, KeySet, offsets_of, owners, run_starts, scramble
 from tilevitals.llm.documents import document_id, map_pieces, share, whole_text
 from tilevitals.llm.parcels import Items, Parcels, bucket_of, concatenate, count_buckets
 from tilevitals.llm.words import NOT_SPACE, Words
@@ -36,7 +37,8 @@ MAX_HOT = 1 << 20
 
 # A token travels as two 32-bit tags, its word's and its pair's: the number of a hot n-gram, or else a hash that is
 # at least MAX_HOT. Two rare words of a bucket share their tag, and so their count, about once in 10,000 words.
-TOKENS = Parcels(tags=np.uint64, in_target=np.uint8, doc_id=np.int64)
+# A text sends each of its pairs once, with how often it has that pair and that word.
+TOKENS = Parcels(tags=np.uint64, own_pairs=np.uint32, own_words=np.uint32, in_target=np.uint8, doc_id=np.int64)
 LOSSES = Parcels(doc_id=np.int64, n_tokens=np.uint32, target_bits=np.float32, background_bits=np.float32)
 COUNTS = "key bigint, background bigint, target bigint"
 
@@ -68,7 +70,7 @@ class _HotCounts:
 
     def complete(self, tags: np.ndarray, background: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Both counts of n-grams in the whole corpus, from those in one bucket."""
-        counts, hot = np.array([background, target], np.float32), np.flatnonzero(tags < MAX_HOT)
+        counts, hot = np.array([background, target]), np.flatnonzero(tags < MAX_HOT)
         counts[:, hot] = self.background[tags[hot]], self.target[tags[hot]]
         return counts
 
@@ -92,7 +94,7 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, smoothing: Smoo
 
     Words are runs of anything but ASCII white space, so that markup and symbols count too, with A to Z in lower
     case. A null or blank text is the boundary token alone. Without target documents the target model is uniform.
-    Rows that share a `doc_id` all count and are scored together; rows without one are left out.
+    Rows that share a `doc_id` are separate texts with one score; rows without one are left out.
     """
     texts = docs.select(
         document_id().alias("doc_id"), whole_text().alias("text"), in_target.eqNullSafe(True).alias("in_target")
@@ -103,12 +105,22 @@ def cross_entropy_difference(docs: DataFrame, in_target: Column, smoothing: Smoo
 
     def send(piece: pa.RecordBatch) -> pa.RecordBatch:
         words, pairs, lengths = _tokens(piece["text"])
+        text, digests = owners(lengths), np.add.reduceat(pairs, offsets_of(lengths)[:-1])
+        in_text = scramble(text.view(np.uint64))
+        (_, own_words), (firsts, own_pairs) = _repeats(words + in_text), _repeats(pairs + in_text)
+        words, pairs, text = words[firsts], pairs[firsts], text[firsts]
         word_tags, pair_tags = corpus.value.words.tags(words), corpus.value.pairs.tags(pairs)
-        doc_ids = np.repeat(piece["doc_id"].to_numpy(), lengths)
-        salt = np.repeat(np.add.reduceat(pairs, offsets_of(lengths)[:-1]), lengths) + doc_ids.view(np.uint64)
+        doc_ids = piece["doc_id"].to_numpy()[text]
+        salt = digests[text] + doc_ids.view(np.uint64)
         route = np.where(word_tags >= MAX_HOT, words, np.where(pair_tags >= MAX_HOT, pairs, salt))
-        items = {"tags": word_tags << 32 | pair_tags, "in_target": _in_target(piece, lengths), "doc_id": doc_ids}
-        return TOKENS.pack(bucket_of(route, n_buckets), **items)
+        return TOKENS.pack(
+            bucket_of(route, n_buckets),
+            tags=word_tags << 32 | pair_tags,
+            own_pairs=own_pairs[firsts],
+            own_words=own_words[firsts],
+            in_target=_in_target(piece, lengths)[firsts],
+            doc_id=doc_ids,
+        )
 
     def score(_: int, parts: Iterator[Items]) -> pa.RecordBatch:
         losses = _losses(concatenate(list(parts)), corpus.value, smoothing)
@@ -132,6 +144,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, scramble(np.roll(words, 1) * GOLDEN + words), found.counts + 1
 
 
+def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending positions of one occurrence of each key, and for every position how often its key occurs."""
+    order, counts = np.argsort(keys), np.empty(len(keys), np.uint32)
+    starts = run_starts(keys[order])
+    lengths = np.diff(starts, append=len(keys))
+    counts[order] = np.repeat(lengths, lengths)
+    return np.sort(order[starts]), counts
+
+
 def _in_target(piece: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(piece["in_target"].to_numpy(zero_copy_only=False), lengths)
 
@@ -181,27 +202,26 @@ def _losses(tokens: Items, corpus: _Corpus, smoothing: Smoothing) -> Items:
     order = np.argsort(tokens["tags"]).astype(np.int32)
     pair_starts = run_starts(tokens["tags"][order])
     tags, repeats = tokens["tags"][order[pair_starts]], np.diff(pair_starts, append=len(order)).astype(np.int32)
-    own = tokens["in_target"][order]
-    in_target = np.add.reduceat(own, pair_starts, dtype=np.int32)
+    own_pairs, own_words, is_target = (tokens[name][order] for name in ("own_pairs", "own_words", "in_target"))
+    of_pair = [np.add.reduceat(counts, pair_starts, dtype=np.int64) for counts in (own_pairs, own_pairs * is_target)]
     word_starts = run_starts(tags >> 32)
-    of_word = (np.add.reduceat(counts, word_starts) for counts in (repeats, in_target))
+    of_word = (np.add.reduceat(counts, word_starts) for counts in of_pair)
     word_counts = corpus.words.complete(tags[word_starts] >> 32, *of_word)
-    pair_counts = corpus.pairs.complete(tags.astype(np.uint32), repeats, in_target)
+    pair_counts = corpus.pairs.complete(tags.astype(np.uint32), *of_pair)
     word_repeats = np.diff(pair_starts[word_starts], append=len(order))
     doc_starts = run_starts(tokens["doc_id"])
 
-    def bits(model: int, n_tokens: int, left_out: np.ndarray | int) -> np.ndarray:
-        word = np.repeat(word_counts[model], word_repeats) - left_out
-        unigram = word + smoothing.pseudocount
-        unigram /= np.float32(n_tokens + smoothing.pseudocount * corpus.n_words) - left_out
-        pair = np.repeat(pair_counts[model], repeats) - left_out + smoothing.prior * unigram
+    def bits(model: int, n_tokens: int, words_out: np.ndarray | int, pairs_out: np.ndarray | int) -> np.ndarray:
+        word = (np.repeat(word_counts[model], word_repeats) - words_out).astype(np.float32)
+        pair = (np.repeat(pair_counts[model], repeats) - pairs_out).astype(np.float32)
+        pair += (word + smoothing.pseudocount) * (smoothing.prior / (n_tokens + smoothing.pseudocount * corpus.n_words))
         loss = np.empty_like(pair)
-        loss[order] = np.log2((word + smoothing.prior) / pair)
+        loss[order] = own_pairs.astype(np.float32) * np.log2((word + smoothing.prior) / pair)
         return np.add.reduceat(loss, doc_starts)
 
     return {
         "doc_id": tokens["doc_id"][doc_starts],
-        "n_tokens": np.diff(doc_starts, append=len(order)),
-        "background_bits": bits(0, corpus.n_background, 1),
-        "target_bits": bits(1, corpus.n_target, own),
+        "n_tokens": np.add.reduceat(tokens["own_pairs"], doc_starts),
+        "background_bits": bits(0, corpus.n_background, 1, 1),
+        "target_bits": bits(1, corpus.n_target, is_target * own_words, is_target * own_pairs),
     }

@@ -20,8 +20,8 @@ from tilevitals.llm.token_records import read_records, write_records
 from tilevitals.llm.tokenizing import tokenizer_file
 from tilevitals.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tilevitals.llm.whitening import fit_whitening, identity_error, whiten
-from tilevitals.operators.joins import lookup
-from tilevitals.sources.scratch import new_folder, stage
+from tilevitals.operators.joins import fits_broadcast, lookup
+from tilevitals.sources.scratch import checkpoint, new_folder, stage
 
 SOURCE_WEIGHTS = {"source": repeating_weights((5, 2, 1))}
 RECORD_TOKENIZER = "byte_bpe_50k.json"
@@ -80,9 +80,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than the corpus at large; lower is closer."""
-    good = table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
+    good = checkpoint(table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct())
     docs = lookup(table(spark, data_dir).select("doc_id", "text"), good, "doc_id", found="is_good")
-    return cross_entropy_difference(docs, F.col("is_good"))
+    # Scoring reads the texts three times, so a join that has to shuffle them is stored.
+    return cross_entropy_difference(docs if fits_broadcast(good) else stage(docs), F.col("is_good"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
