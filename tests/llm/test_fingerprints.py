@@ -18,7 +18,7 @@ def plain_fingerprint(text: str | None) -> str:
     total = np.zeros(128, int)
     for paragraph in filter(None, map(bytes.strip, re.split(b"[\r\n]", (text or "").encode()))):
         total += [2 * int(digit, 16) - 15 for digit in hashlib.sha512(paragraph).hexdigest()]
-    return "".join(f"{lane % 65536:04x}" for lane in total)
+    return "".join(f"{lane % 2**32:08x}" for lane in total)
 
 
 def paragraphs(start: int, end: int) -> str:
@@ -41,7 +41,7 @@ def test_order_is_ignored_and_paragraphs_can_be_inserted_and_deleted(spark):
 
 def test_a_groups_fingerprint_is_that_of_all_its_paragraphs(spark):
     docs = plain.documents(spark, [(1, "a\nb", "x"), (2, "c", "x"), (3, None, "x"), (4, "c\nb\na", None), (5, "", "y")])
-    expected = [("x", plain_fingerprint("a\nb\nc")), (None, plain_fingerprint("a\nb\nc")), ("y", "0" * 512)]
+    expected = [("x", plain_fingerprint("a\nb\nc")), (None, plain_fingerprint("a\nb\nc")), ("y", "0" * 1024)]
     assert_rows(fingerprints.group_fingerprints(docs, ["source"]), expected)
 
 
@@ -51,3 +51,10 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
     *found, blank, unlike = (row[0] for row in texts.select(likeness(fingerprint("a"), fingerprint("b"))).collect())
     errors = np.array(found) - [(60 - n) / (60 + n) for n in range(61)]
     assert abs(errors.mean()) < 0.02 and errors.std() < 0.06 and (found[0], blank, unlike) == (1, 1, 0)
+
+
+def test_repeated_paragraphs_weigh_as_their_squares_and_never_wrap_around(spark):
+    pairs = [("x\n" * 5000, "x\n" * 4000), ("x\n" * 30 + paragraphs(0, 100), "x\n" * 30 + paragraphs(100, 200))]
+    texts = frame(spark, "a string, b string", [*pairs, ("x\n" * 65_536, "")])
+    found = [row[0] for row in texts.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    assert found == [pytest.approx(20 / 21), pytest.approx(900 / 1100, abs=0.06), 0]

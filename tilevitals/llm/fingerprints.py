@@ -1,9 +1,9 @@
 """Fingerprints of a document's multiset of paragraphs, as Spark expressions (Bellare and Micciancio, 1997).
 
 Each paragraph is hashed with SHA-512 into a vector of 128 small odd numbers, and a fingerprint is the sum of those
-vectors modulo 2 ** 16, written as 512 hexadecimal digits. Because it is a sum:
+vectors modulo 2 ** 32, written as 1,024 hexadecimal digits. Because it is a sum:
 
-- The order of paragraphs does not matter, while their repeats do (modulo 65,536).
+- The order of paragraphs does not matter, while their repeats do. No text is long enough for them to cancel out.
 - Inserting or deleting paragraphs updates a fingerprint without the rest of the text.
 - A group's fingerprints add up to that of all its paragraphs, so two copies of a corpus can be compared.
 - Vectors of different paragraphs are nearly orthogonal, so inner products estimate the paragraphs in common.
@@ -23,7 +23,8 @@ from tilevitals.llm.documents import whole_text
 
 PARAGRAPH = r"\S(?:[^\r\n]*\S)?"
 N_LANES = 128
-MODULUS = 1 << 16
+DIGITS_PER_LANE = 8
+MODULUS = 16**DIGITS_PER_LANE
 
 
 def _numbers(digits: Column, width: int) -> Column:
@@ -33,13 +34,14 @@ def _numbers(digits: Column, width: int) -> Column:
 
 
 def _written(lanes: Column) -> Column:
-    padded = F.transform(lanes, lambda lane: F.lpad(F.hex(F.pmod(lane, F.lit(MODULUS))), 4, "0"))
+    padded = F.transform(lanes, lambda lane: F.lpad(F.hex(F.pmod(lane, F.lit(MODULUS))), DIGITS_PER_LANE, "0"))
     return F.lower(F.array_join(padded, ""))
 
 
 def _lanes(fingerprint: ColumnOrName) -> Column:
     """A fingerprint's sums, as the residues nearest to zero."""
-    return F.transform(_numbers(as_column(fingerprint), 4), lambda lane: (lane + MODULUS // 2) % MODULUS - MODULUS // 2)
+    residues = _numbers(as_column(fingerprint), DIGITS_PER_LANE)
+    return F.transform(residues, lambda lane: (lane + MODULUS // 2) % MODULUS - MODULUS // 2)
 
 
 def _vector_sum(text: ColumnOrName) -> Column:
@@ -76,9 +78,11 @@ def delete_paragraphs(old: ColumnOrName, text: ColumnOrName) -> Column:
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """From 0 to 1, an estimate of the Jaccard similarity of two fingerprints' paragraphs, good to about 0.06.
+    """From 0 to 1, an estimate of a·b / (a·a + b·b − a·b), where a and b count each paragraph in the two texts.
 
-    It is 1 only for equal fingerprints, and null if either is null.
+    Without repeated paragraphs that is their Jaccard similarity. A repeated one weighs as the square of its count, so
+    texts that mostly repeat the same line are alike. The standard error is below 0.06. It is 1 only for equal
+    fingerprints, and null if either is null.
     """
 
     def dot(left: Column, right: Column) -> Column:
