@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -15,9 +16,19 @@ from tilevitals.sources.scratch import stage
 
 @pytest.fixture
 def results(monkeypatch) -> list:
-    """The stored result of each stage of a run."""
-    stored = []
-    monkeypatch.setattr(corpus_pipeline, "stage", lambda docs: stored.append(stage(docs)) or stored[-1])
+    """A copy of the result of each stage of a run. A stage's input must be the only earlier one that is left."""
+    stored, folders = [], []
+
+    def keeping(apply):
+        def run_stage(spark, docs, folder):
+            folders.append(Path(docs.inputFiles()[0].removeprefix("file:")).parent)
+            assert not any(path.exists() for path in folders[1:-1])
+            stored.append(stage(apply(spark, docs, folder)))
+            return stored[-1]
+
+        return run_stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(apply)) for name, apply in corpus_pipeline.STAGES])
     return stored
 
 
