@@ -6,6 +6,7 @@ pass every filter, and an empty table passes through all stages.
 """
 
 import argparse
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tilevitals.llm.jaccard_join import drop_near_duplicates
 from tilevitals.llm.mixing import resample
 from tilevitals.llm.toxicity import drop_toxic
 from tilevitals.session import build_session
-from tilevitals.sources.scratch import stage
+from tilevitals.sources.scratch import stage, staged
 from tilevitals.sources.store import is_stored, read_table, write_table
 
 INPUTS = ("documents", "labels", "benchmark")
@@ -58,11 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = queries.table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet and read again, and is freed as soon as the next one is stored.
+    """
+    docs, (*filters, (_, last)) = queries.table(spark, sf_dir), STAGES
+    with ExitStack() as held:
+        for _, apply in filters:
+            with held.pop_all():
+                docs = held.enter_context(staged(apply(spark, docs, sf_dir)))
+        return stage(last(spark, docs, sf_dir))
 
 
 def export(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
