@@ -8,10 +8,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import plain
+from tests.support.brute_force import softmax
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, final_plan, records
 from tilevitals.llm import queries, recurrent, toxicity
+from tilevitals.llm.arrays import scramble
 from tilevitals.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
+from tilevitals.llm.word_features import Spellings
+from tilevitals.llm.words import ALPHANUMERIC, Words
 
 LABELS = "doc_id bigint, toxic int"
 BRIEFLY = Training(window=16, stride=12, steps=80)
@@ -84,6 +88,68 @@ def test_training_ignores_the_layout_and_keeps_to_its_bound(examples, model, mon
     np.testing.assert_equal(again.weights, model.weights)
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, *_: (len(texts), toxic.sum()))
     assert train_toxicity(docs, labels, Training(rows_per_class=7)) == (14, 7)
+    assert train_toxicity(docs.dropna(subset=["text"]), labels, Training(bytes_per_class=1)) == (2, 1)
+
+
+def test_very_long_labelled_texts_are_learnt_from(spark):
+    chance = random.Random(5)
+    insults = [f"grumb{chance.choice(HARMLESS)}" if n % 2 else "" for n in range(100)]
+    texts = [f"{sentence(chance, 40 * n)} {word} {sentence(chance, 4400 - 40 * n)}" for n, word in enumerate(insults)]
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(60)])
+    model = train_toxicity(plain.documents(spark, list(enumerate(texts))), labels, Training(steps=60, batch_size=6))
+    scores = model.score(pa.array(texts[60:]))[0]
+    assert min(map(len, texts)) > 24_000 and (scores[1::2] > 0.5).mean() >= 0.9 and scores[::2].max() < 0.5
+
+
+def plain_vector(model, word: str) -> np.ndarray:
+    """A word's character and word input, looked up n-gram by n-gram."""
+
+    def keys(lengths: tuple[int, ...]) -> list[int]:
+        marked = f" {word} ".encode()
+        grams = [marked[at : at + n] for n in lengths for at in range(len(marked) - n + 1)]
+        packed = [int.from_bytes(gram, "little") << 64 - 8 * len(gram) | len(gram) for gram in grams]
+        return scramble(np.array(packed, np.uint64)).tolist()
+
+    table, n = model.weights["table"].astype(float), model.training.hashed_vectors
+    grams, words = model.lexicon.grams.keys.tolist(), model.lexicon.words.keys.tolist()
+    known = table[[grams.index(key) for key in keys((4, 5, 6, 7)) if key in grams]]
+    hashed = table[[len(table) - 2 * n + key % n for key in keys((3,))]]
+    (key,) = Words.of(pa.array([word]), ALPHANUMERIC).hashes().tolist()
+    own = table[len(grams) + words.index(key)] if key in words else table[len(table) - n + key % n]
+    return np.r_[known.sum(axis=0) / max(1, len(known)) ** 0.5 + hashed.mean(axis=0), own]
+
+
+def plain_score(model, text: str) -> float:
+    """The textbook GRU, one window, one direction and one word at a time."""
+    w, window, vectors = model.weights, model.training.window, [plain_vector(model, word) for word in plain.words(text)]
+
+    def states(sequence: list[np.ndarray], direction: int) -> list[np.ndarray]:
+        found = [np.zeros(model.training.hidden_size)]
+        for vector in sequence:
+            seen = np.split(w["input"][direction] @ vector + w["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(w["state"][direction] @ found[-1], 3)
+            reset, update = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (0, 1))
+            found.append(update * found[-1] + (1 - update) * np.tanh(seen[2] + reset * recalled[2]))
+        return found[1:]
+
+    def logit(own: list[np.ndarray]) -> float:
+        padded = own + [0 * own[0]] * (window - len(own))
+        outputs = np.c_[states(padded, 0), states(padded[::-1], 1)[::-1]][: len(own)]
+        attention, values = recurrent.SHARPNESS * w["heads"] @ outputs.T
+        return softmax(attention) @ values + w["bias"][0]
+
+    last = max(0, len(vectors) - window)
+    worst = max(logit(vectors[start : start + window]) for start in [*range(0, last, model.training.stride), last])
+    return 1 / (1 + np.exp(-worst))
+
+
+def test_scores_equal_those_of_a_plain_network_and_every_word_has_both_inputs(spark, model):
+    chance = random.Random(6)
+    texts = ["I", "Größe 😀 never-seen", *(f"{sentence(chance, n)} {'grumbox ' * (n % 2)}end" for n in (3, 15, 16, 41))]
+    found = score_toxicity(plain.documents(spark, list(enumerate(texts))), model).select("doc_id", "score")
+    assert_rows(found, [(n, plain_score(model, text)) for n, text in enumerate(texts)], 1e-4)
+    vectors = model.lexicon.encode(Spellings.of(pa.array(texts))).vectors(model.weights["table"])[1:]
+    assert all(np.abs(half).sum(axis=1).all() for half in np.split(vectors, 2, axis=1))
 
 
 def test_a_saved_model_scores_as_before(spark, model, out):
@@ -108,5 +174,6 @@ def test_odd_rows_score_as_they_do_alone(spark, small_pieces, model):
 def test_empty_tables_and_a_single_class(spark, examples, model):
     docs, labels = examples
     assert_rows(score_toxicity(plain.documents(spark, []), model), [])
-    for few in (labels.limit(0), labels.where("toxic = 0")):
-        assert drop_toxic(docs, train_toxicity(docs, few, BRIEFLY)).count() == docs.count()
+    for kept, absent in (("false", "toxic"), ("toxic = 0", "toxic"), ("toxic = 1", "clean")):
+        with pytest.warns(UserWarning, match=f"No document is labelled {absent}"):
+            assert drop_toxic(docs, train_toxicity(docs, labels.where(kept), BRIEFLY)).count() == docs.count()

@@ -7,11 +7,12 @@ Labels are given for whole documents, so training too learns from each document'
 """
 
 import io
+import warnings
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilevitals.llm import recurrent
@@ -27,18 +28,24 @@ WINDOWS_PER_CALL = 256
 THRESHOLD = 0.5
 # The chance that a text is labelled toxic for nothing that it shows. Such texts are not forced to fit.
 UNEXPLAINED_LABELS = 0.01
+INITIAL_SPREAD = 0.01
+# A hashed vector takes a full step only for a gradient well above this; most get faint ones from being near an insult.
+HASHED_DAMPING = 0.1
 
 
 @dataclass(frozen=True)
 class Training:
     """The network's sizes and its training.
 
-    It is fitted on a sample that is bounded by `rows_per_class` toxic and as many clean documents, of at most
-    `max_sample_chars` characters each. Scoring has no such bound.
+    It is fitted on a sample. Documents of any length are drawn until a class has `rows_per_class` of them or
+    `bytes_per_class` of text. Scoring has no such bound. The `frequent_words` have vectors of their own; other words
+    share `hashed_vectors` of them, and character trigrams as many.
     """
 
     rows_per_class: int = 2000
-    max_sample_chars: int = 20_000
+    bytes_per_class: int = 8 << 20
+    frequent_words: int = 256
+    hashed_vectors: int = 1 << 13
     window: int = 128
     stride: int = 96
     vector_size: int = 6
@@ -56,16 +63,16 @@ class ToxicityModel:
     weights: recurrent.Weights
     training: Training
 
-    def windows(self, inputs: Inputs, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, inputs: Inputs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First token and length of the windows of some texts, and their number per text.
 
         A text's last window ends with the text; a text without words has one empty window.
         """
-        window, stride, n_words = self.training.window, self.training.stride, np.diff(inputs.first)[texts]
+        window, stride, n_words = self.training.window, self.training.stride, np.diff(inputs.first)
         last = np.maximum(n_words - window, 0)
         counts = -(-last // stride) + 1
         text = owners(counts)
-        starts = inputs.first[texts][text] + np.minimum(stride * ranges(0, counts), last[text])
+        starts = inputs.first[text] + np.minimum(stride * ranges(0, counts), last[text])
         return starts, np.minimum(n_words, window)[text], counts
 
     def read(self, inputs: Inputs, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +94,7 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's score, its number of windows, and the first word of its worst one."""
         inputs = self.lexicon.encode(Spellings.of(texts))
-        starts, lengths, counts = self.windows(inputs, np.arange(len(texts)))
+        starts, lengths, counts = self.windows(inputs)
         logits = self.logits(inputs, inputs.vectors(self.weights["table"]), starts, lengths)
         worst = _largest_of_each(logits, counts)
         scores = np.where(lengths[worst] > 0, recurrent.sigmoid(logits[worst].astype(np.float64)), 0.0)
@@ -99,19 +106,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     Any other label is ignored, and of several for one document the greatest counts. The sample is drawn by a hash
     of the texts, so reruns agree, and copies enter it once. Without examples of both classes nothing can be
-    learnt, and the model passes every text.
+    learnt: there is a warning, and the model passes every text. Very long texts take part whole.
     """
     labelled = labels.select(document_id().alias("doc_id"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     labelled = broadcast_if_small(labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     prevalence = labelled.agg((F.sum("toxic") + 1) / (F.count("*") + 2)).first()[0]
     texts = docs.select(document_id().alias("doc_id"), whole_text().alias("text"))
-    texts = texts.where(F.length("text") <= training.max_sample_chars)
     texts = texts.withColumn("ticket", F.xxhash64(F.lit(training.seed), "text"))
-    tickets = texts.drop("text").join(labelled, "doc_id").groupBy("ticket").agg(F.max("toxic").alias("toxic"))
+    tickets = texts.select("doc_id", "ticket", F.octet_length("text").alias("size")).join(labelled, "doc_id")
+    tickets = tickets.groupBy("ticket", "size").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (
         tickets.where(F.col("toxic") == label).orderBy("ticket").limit(training.rows_per_class) for label in (0, 1)
     )
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "ticket").select("ticket", "text", "toxic").distinct()
+    before = F.sum("size").over(Window.partitionBy("toxic").orderBy("ticket")) - F.col("size")
+    chosen = clean.union(toxic).withColumn("before", before).where(F.col("before") < training.bytes_per_class)
+    drawn = texts.join(F.broadcast(chosen), "ticket").select("ticket", "text", "toxic").distinct()
     sample = drawn.toArrow().sort_by("ticket")
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, prevalence, training)
 
@@ -161,23 +170,32 @@ def fit(texts: pa.Array, toxic: np.ndarray, prevalence: float | None, training:
     """
     originals = _originals(texts, toxic)
     spellings, toxic = Spellings.of(texts.filter(originals)), toxic[originals]
-    lexicon, random = Lexicon.learn(spellings, toxic), np.random.default_rng(training.seed)
-    inputs = lexicon.encode(spellings)
+    lexicon = Lexicon.learn(spellings, toxic, training.frequent_words, training.hashed_vectors)
+    sample, random = lexicon.encode(spellings), np.random.default_rng(training.seed)
     weights = recurrent.initial_weights(2 * training.vector_size, training.hidden_size, random)
-    weights["table"] = np.pad(lexicon.evidence[:, None] / 4, ((0, 0), (0, training.vector_size - 1)))
+    shape = len(lexicon.evidence), training.vector_size
+    weights["table"] = INITIAL_SPREAD * random.standard_normal(shape, np.float32)
+    weights["table"][:, 0] += lexicon.evidence / 4
     model = ToxicityModel(lexicon, weights, training)
     if toxic.all() or not toxic.any():
+        absent = "clean" if toxic.any() else "toxic"
+        warnings.warn(f"No document is labelled {absent}, so this model passes every text", stacklevel=3)
         weights["bias"][:] = -np.inf
         return model
 
-    evidence = np.append(0, inputs.vectors(lexicon.evidence[:, None]).sum(axis=1)[inputs.tokens]).cumsum()
-    chances, importance = _sampling(toxic, np.diff(evidence[inputs.first]) > 0, prevalence)
+    def running_evidence(inputs: Inputs) -> np.ndarray:
+        return np.append(0, inputs.vectors(lexicon.evidence[:, None]).sum(axis=1)[inputs.tokens]).cumsum()
+
+    chances, importance = _sampling(toxic, np.diff(running_evidence(sample)[sample.first]) > 0, prevalence)
     weights["bias"][:] = np.log(prevalence / (1 - prevalence))
     moments = {name: np.zeros((2, *values.shape), np.float32) for name, values in weights.items()}
     for step in range(1, training.steps + 1):
         batch = random.choice(len(toxic), training.batch_size, p=chances)
-        vectors, (starts, lengths, counts) = inputs.vectors(weights["table"]), model.windows(inputs, batch)
+        inputs = sample.of_texts(batch)
+        vectors = inputs.vectors(weights["table"])
+        starts, lengths, counts = model.windows(inputs)
         if 4 * step <= training.steps:
+            evidence = running_evidence(inputs)
             worst = _largest_of_each(evidence[starts + lengths] - evidence[starts], counts)
         else:
             worst = _largest_of_each(model.logits(inputs, vectors, starts, lengths), counts)
@@ -211,7 +229,10 @@ def _descend(weights: dict, gradients: dict, moments: dict, step: int, training:
         mean, square = moments[name]
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        usual = np.sqrt(square / (1 - 0.99**step)) + 1e-6
+        if name == "table":
+            usual[-2 * training.hashed_vectors :] += HASHED_DAMPING
+        direction = mean / (1 - 0.9**step) / usual
         weights[name] -= rate * ((0.2 if name == "table" else 1) * direction + training.weight_decay * weights[name])
 
 

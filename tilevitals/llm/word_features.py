@@ -1,4 +1,8 @@
-"""The character n-grams and whole words for which the toxicity network has input vectors."""
+"""The input vectors of the toxicity network: every word has one of its characters and one of its own.
+
+Frequent words, and the words and character n-grams that go with toxic texts, each have a vector to themselves. Any
+other word, and every character trigram, is hashed to one of a set of shared vectors.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -7,17 +11,16 @@ from itertools import chain, starmap
 import numpy as np
 import pyarrow as pa
 
-from tilevitals.llm.arrays import KeySet, offsets_of, scramble
+from tilevitals.llm.arrays import KeySet, offsets_of, ranges, scramble
 from tilevitals.llm.documents import pieces
 from tilevitals.llm.parcels import Items, fold
 from tilevitals.llm.words import ALPHANUMERIC, Words, leading_bytes
 
 # In bytes, counting a mark before and after the word.
 GRAM_LENGTHS = (4, 5, 6, 7)
+HASHED_LENGTHS = (3,)
 GRAMS_PER_STEP = 1 << 18
-N_FREQUENT_WORDS = 256
 MIN_EVIDENCE = 2.0
-MAX_TELLING_FEATURES = 50_000
 # Odds are shrunk as if a feature had been seen this much more often, at the usual share of toxic texts.
 PRIOR_SIGHTINGS = 4
 
@@ -60,41 +63,53 @@ class Spellings:
 class Inputs:
     """Texts as the network reads them.
 
-    Each token is one of `n_kinds` kinds of word; kind 0 has no known feature. Kind `kinds[i]` has feature
-    `features[i]` with weight `shares[i]`, in its character input if `channels[i]` is 0 and else in its word input.
+    Each token is one of `n_kinds` distinct words, of which 0 is padding. Kind `k` has its character input in slot
+    `2 * k` and its word input in the next. Slot `slots[i]` has feature `features[i]` with weight `shares[i]`.
     """
 
     tokens: np.ndarray
     first: np.ndarray
     n_kinds: int
-    kinds: np.ndarray
-    channels: np.ndarray
+    slots: np.ndarray
     features: np.ndarray
     shares: np.ndarray
 
+    def of_texts(self, texts: np.ndarray) -> "Inputs":
+        """Some of the texts, with only the words that they hold."""
+        lengths = np.diff(self.first)[texts]
+        tokens, is_held = self.tokens[ranges(self.first[texts], lengths)], np.zeros(self.n_kinds, bool)
+        is_held[tokens] = is_held[0] = True
+        kinds, kept = np.cumsum(is_held) - 1, np.flatnonzero(np.repeat(is_held, 2)[self.slots])
+        slots = 2 * kinds[self.slots[kept] // 2] + self.slots[kept] % 2
+        return Inputs(kinds[tokens], offsets_of(lengths), kinds[-1] + 1, slots, self.features[kept], self.shares[kept])
+
     def vectors(self, table: np.ndarray) -> np.ndarray:
         """Each kind's pooled character vectors followed by its word vector."""
-        pooled = np.zeros((self.n_kinds, 2, table.shape[1]), table.dtype)
-        np.add.at(pooled, (self.kinds, self.channels), table[self.features] * self.shares[:, None])
-        return pooled.reshape(self.n_kinds, -1)
+        return _pooled(table, self.features, self.shares, self.slots, 2 * self.n_kinds).reshape(self.n_kinds, -1)
 
     def table_gradient(self, table: np.ndarray, tokens: np.ndarray, by_vector: np.ndarray) -> np.ndarray:
-        by_kind, gradient = np.zeros((self.n_kinds, 2, table.shape[1]), table.dtype), np.zeros_like(table)
-        np.add.at(by_kind, tokens.ravel(), by_vector.reshape(tokens.size, 2, -1))
-        np.add.at(gradient, self.features, by_kind[self.kinds, self.channels] * self.shares[:, None])
-        return gradient
+        by_kind = _pooled(by_vector.reshape(tokens.size, -1), np.arange(tokens.size), 1, tokens.ravel(), self.n_kinds)
+        return _pooled(by_kind.reshape(2 * self.n_kinds, -1), self.slots, self.shares, self.features, len(table))
+
+
+def _pooled(rows: np.ndarray, taken: np.ndarray, shares: np.ndarray | int, targets: np.ndarray, n: int) -> np.ndarray:
+    """`n` rows, each the sum of the `taken` rows, times their shares, that have it as their target."""
+    return np.stack([np.bincount(targets, column.take(taken) * shares, n) for column in rows.T], 1, dtype=rows.dtype)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The features, n-grams first, and the `evidence` of each: by how much it raises the log odds of toxicity."""
+    """The features, and the `evidence` of each: by how much it raises the log odds of toxicity.
+
+    They are the `grams`, the `words`, and then as many hashed ones, without evidence, for trigrams as for words.
+    """
 
     grams: KeySet
     words: KeySet
     evidence: np.ndarray
 
     @classmethod
-    def learn(cls, texts: Spellings, toxic: np.ndarray) -> "Lexicon":
+    def learn(cls, texts: Spellings, toxic: np.ndarray, n_frequent: int, n_hashed: int) -> "Lexicon":
         """Keep the most frequent words, for context, and all that go with toxic texts more than chance explains."""
         n_words, spans = len(texts.distinct.starts), zip(texts.first, texts.first[1:])
         seen, in_toxic = np.zeros((2, n_words), np.int64)
@@ -115,28 +130,31 @@ class Lexicon:
             surprise = hits * np.log(np.maximum(hits, 1) / (n * usual))
             surprise += (n - hits) * np.log(np.maximum(n - hits, 1) / (n * (1 - usual)))
             kept = (evidence > MIN_EVIDENCE) & (surprise > np.log(len(keys) + 1))
-            kept[np.argsort(-surprise * kept, kind="stable")[MAX_TELLING_FEATURES:]] = False
             evidence *= kept
             kept[np.argsort(-n, kind="stable")[:n_frequent]] = True
             return keys[kept], evidence[kept]
 
         by_length = [choose(starmap(sightings, texts.grams([length]))) for length in GRAM_LENGTHS]
         grams, gram_evidence = map(np.concatenate, zip(*by_length))
-        words, word_evidence = choose([sightings(texts.distinct.hashes(), slice(None))], N_FREQUENT_WORDS)
-        evidence = np.concatenate([gram_evidence[np.argsort(grams)], word_evidence])
+        words, word_evidence = choose([sightings(texts.distinct.hashes(), slice(None))], n_frequent)
+        evidence = np.concatenate([gram_evidence[np.argsort(grams)], word_evidence, np.zeros(2 * n_hashed)])
         return cls(KeySet(grams), KeySet(words), evidence.astype(np.float32))
 
     def encode(self, texts: Spellings) -> Inputs:
-        word, feature = self.words.find(texts.distinct.hashes())
-        words, features = [word], [feature + len(self.grams)]
+        """Trigrams are averaged. Known n-grams are pooled apart, so a long word does not water down a telling stem."""
+        hashes, n_known = texts.distinct.hashes(), len(self.grams) + len(self.words)
+        n_hashed, nothing = (len(self.evidence) - n_known) // 2, np.zeros((2, 0), np.int32)
+        own = np.array([np.arange(len(hashes)), n_known + n_hashed + hashes % n_hashed], np.int32)
+        word, number = self.words.find(hashes)
+        own[1, word] = len(self.grams) + number
+        known, hashed = [nothing], [nothing]
         for keys, word in texts.grams():
-            at, feature = self.grams.find(keys)
-            words.append(word[at])
-            features.append(feature)
-        features = np.concatenate(features)
-        known, kinds = np.unique(np.concatenate(words), return_inverse=True)
-        kind_of = np.zeros(len(texts.distinct.starts), np.int32)
-        kind_of[known] = np.arange(len(known)) + 1
-        channels = (features >= len(self.grams)).astype(np.int64)
-        shares = np.bincount(2 * kinds + channels)[2 * kinds + channels].astype(np.float32) ** -0.5
-        return Inputs(kind_of[texts.tokens], texts.first, len(known) + 1, kinds + 1, channels, features, shares)
+            at, number = self.grams.find(keys)
+            known.append(np.array([word[at], number], np.int32))
+        hashed += [np.array([word, n_known + keys % n_hashed], np.int32) for keys, word in texts.grams(HASHED_LENGTHS)]
+
+        parts = []
+        for (word, features), channel, power in ((own, 1, 0), (np.hstack(known), 0, -0.5), (np.hstack(hashed), 0, -1)):
+            shares = np.maximum(np.bincount(word), 1).astype(np.float32) ** power
+            parts.append((2 * (word + 1) + channel, features, shares[word]))
+        return Inputs(texts.tokens + 1, texts.first, len(hashes) + 1, *map(np.concatenate, zip(*parts)))
