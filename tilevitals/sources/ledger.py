@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tilevitals.functions.columns import literal_array
 from tilevitals.sources.files import Source, listed
 from tilevitals.sources.manifest import Listing
 from tilevitals.sources.scratch import stage
@@ -73,26 +74,34 @@ class Ledger:
         """One row is collected for each data file or range, of which Spark itself holds a list to plan the scan."""
         name = F.col(next(column for column in ("path", "file_name", "dhsid") if column in table.columns))
         data_file, number = _origin(table, name, files_per_part)
-        located = table.select(data_file.alias("input"), number.cast("bigint").alias("range"), name.alias("name"))
+        located = table.select(data_file.alias("input"), number.alias("range"), name.alias("name"))
         totals = F.bit_xor(F.xxhash64("name")).alias("digest"), F.count("*").alias("n_files")
         inputs = stage(self._unfinished(located.groupBy("input", "range").agg(*totals)))
-
-        def among(chosen: list[Row], data_file: Column, number: Column) -> Column:
-            ranges = F.concat_ws(" ", number, data_file).isin([f"{row.range} {row.input}" for row in chosen])
-            return data_file.isin(sorted({row.input for row in chosen})) & ranges
-
-        unfinished, groups, room = sorted(inputs.collect()), [], 0
-        for row in unfinished:
-            if row.n_files > room:
-                groups.append([])
-                room = files_per_part
-            groups[-1].append(row)
-            room -= row.n_files
         parts = [
-            Part(table.where(among(own, data_file, number)), inputs.where(among(own, F.col("input"), F.col("range"))))
-            for own in groups
+            Part(table.where(_among(own, data_file, number)), inputs.where(_among(own, inputs.input, inputs.range)))
+            for own in _packed(sorted(inputs.collect()), files_per_part)
         ]
-        return Backlog(table.where(among(unfinished, data_file, number)), parts)
+        unfinished = inputs.select(F.struct("input", "range").alias("_origin"))
+        rest = table.withColumn("_origin", F.struct(data_file.alias("input"), number.alias("range")))
+        return Backlog(rest.join(unfinished, "_origin", "left_semi").drop("_origin"), parts)
+
+
+def _packed(inputs: list[Row], files_per_part: int) -> list[list[Row]]:
+    parts, room = [], 0
+    for row in inputs:
+        if row.n_files > room:
+            parts.append([])
+            room = files_per_part
+        parts[-1].append(row)
+        room -= row.n_files
+    return parts
+
+
+def _among(inputs: list[Row], data_file: Column, number: Column) -> Column:
+    """The first half of this condition is what lets Spark pass over the other data files."""
+    files = literal_array(sorted({row.input for row in inputs}), "string")
+    ranges = literal_array([f"{row.range} {row.input}" for row in inputs], "string")
+    return F.array_contains(files, data_file) & F.array_contains(ranges, F.concat_ws(" ", number, data_file))
 
 
 def _origin(table: DataFrame, name: Column, files_per_part: int) -> tuple[Column, Column]:
@@ -103,4 +112,4 @@ def _origin(table: DataFrame, name: Column, files_per_part: int) -> tuple[Column
         table.select(*origin)
         return origin
     except AnalysisException:
-        return F.lit(""), F.pmod(F.hash(name), F.lit(max(1, math.ceil(table.count() / files_per_part))))
+        return F.lit(""), F.pmod(F.xxhash64(name), F.lit(max(1, math.ceil(table.count() / files_per_part))))
