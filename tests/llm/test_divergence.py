@@ -76,9 +76,9 @@ def test_a_pair_worked_by_hand(spark):
     assert there.value == back.value == sum(parts) and there.rank == 1 and len(found) == 6
 
 
-@pytest.mark.parametrize(("min_documents", "entries", "band"), [(1, 7, 2), (3, 1, 1), (10, 10**6, 16)])
-def test_odd_rows_in_any_blocks_and_bands(spark, monkeypatch, configured, small_pieces, min_documents, entries, band):
-    monkeypatch.setattr(divergence, "ENTRIES_PER_BLOCK", entries)
+@pytest.mark.parametrize(("min_documents", "terms", "band"), [(1, 7, 2), (3, 1, 1), (10, 10**6, 16)])
+def test_odd_rows_in_any_blocks_and_bands(spark, monkeypatch, configured, small_pieces, min_documents, terms, band):
+    monkeypatch.setattr(divergence, "TERMS_PER_BLOCK", terms)
     monkeypatch.setattr(divergence, "SOURCES_PER_BAND", band)
     sources, langs = ["web", None, "", "Web", "é", "😀", "￿"], ["en", None, "", "en"]
     texts = plain.odd_rows(["tie knot 😀 ￿", "Knot tie4x_y", "the the THE end"] * 20)

@@ -31,7 +31,8 @@ from tilevitals.sources.scratch import stage
 LETTERS = byte_class(rb"[A-Za-z\x80-\xFF]")
 SCALE = 1000**3
 PSEUDOCOUNT = 2
-ENTRIES_PER_BLOCK = 500_000
+# A task holds the arrays of two bands, and so about half a million entries at most.
+TERMS_PER_BLOCK = 1 << 14
 SOURCES_PER_BAND = 16
 
 GROUP = ["lang", "source"]
@@ -80,11 +81,7 @@ def count_terms(docs: DataFrame, min_documents: int = 10) -> TermCounts:
     kept = stage(kept.select(*GROUP, "term", "term_id", "count", "lang_count", is_first))
 
     sums = kept.unionByName(texts.select(GROUP), allowMissingColumns=True).groupBy(GROUP)
-    sums = sums.agg(
-        F.zeroifnull(F.sum("count")).alias("total"),
-        F.count_if("is_first").alias("n_first"),
-        F.count("count").alias("n_entries"),
-    )
+    sums = sums.agg(F.zeroifnull(F.sum("count")).alias("total"), F.count_if("is_first").alias("n_first"))
     of_lang = Window.partitionBy("lang")
     groups = sums.select(
         *GROUP,
@@ -93,9 +90,9 @@ def count_terms(docs: DataFrame, min_documents: int = 10) -> TermCounts:
         F.count("*").over(of_lang).alias("n_sources"),
         F.sum("n_first").over(of_lang).alias("n_terms"),
         F.sum("total").over(of_lang).alias("lang_total"),
-        (F.floor(F.sum("n_entries").over(of_lang) / ENTRIES_PER_BLOCK) + 1).alias("n_blocks"),
     )
-    return TermCounts(kept.drop("is_first"), stage(groups))
+    n_blocks = F.floor(F.col("n_terms") / TERMS_PER_BLOCK) + 1
+    return TermCounts(kept.drop("is_first"), stage(groups.withColumn("n_blocks", n_blocks)))
 
 
 def source_divergences(terms: TermCounts) -> DataFrame:
