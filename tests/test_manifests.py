@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import day, frame, unpack
 from tests.support.compare import assert_rows, executed_plans, records, rows
 from tilevitals.queries.tables import LINEAR, TILE_SIDE, stored_model, table_stream
+from tilevitals.session import job_session
 from tilevitals.sources import files, listing, manifest
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.manifest import ENTRY_SCHEMA, Manifest
@@ -97,13 +98,14 @@ def test_a_refresh_records_only_what_came_changed_or_went(spark, tmp_path, folde
         Manifest(spark, out, str(tmp_path)).refresh()
 
 
-def test_files_that_are_not_chosen_are_never_opened(spark, folder):
+def test_files_that_are_not_chosen_are_never_opened_and_any_session_can_read(spark, folder):
     unpack([("wanted", day(1), b"1"), ("other", day(1), b"2")], folder)
     found = files.listed(spark, str(folder))
     (folder / "other").unlink()
     assert "Python" not in "".join(executed_plans(spark, lambda: files.list_files(spark, found).collect()))
     chosen = files.read_files(spark, found, choose=lambda entries: entries.where("path = 'wanted'"))
     assert_rows(chosen.select("content"), [(b"1",)])
+    assert_rows(files.read_files(job_session(spark), str(folder)), rows(chosen))
 
 
 @pytest.mark.parametrize("name", ["image_files", "tile_files"])

@@ -14,7 +14,7 @@ from tilevitals.operators.evaluation import (
     improvements,
     with_improvement,
 )
-from tilevitals.sources.files import Source
+from tilevitals.sources.files import Source, listed
 from tilevitals.sources.run_logs import (
     ACCURACY_MARKER,
     logged_accuracy,
@@ -69,6 +69,7 @@ def best_balanced_accuracies(spark: SparkSession, results: Source, out: str) ->
 
 def leaderboard(spark: SparkSession, results: Source, out: str) -> DataFrame:
     """Store both bests of every log side by side as `leaderboard`. With imbalanced classes they often part."""
+    results = listed(spark, results)
     plain = best_accuracies(spark, results).withColumnRenamed("best_eval_no", "accuracy_eval_no")
     balanced = best_balanced_accuracies(spark, results, out).withColumnRenamed("best_eval_no", "balanced_eval_no")
     return write_table(plain.join(balanced, LOG, "full").drop("n_evals", "n_scored"), f"{out}/leaderboard")

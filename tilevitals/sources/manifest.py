@@ -8,7 +8,6 @@ them. Each manifest is meant to have one writer at a time.
 import math
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from tilevitals.operators.ordering import dedupe_by_key
 from tilevitals.sources.filesystem import Location
 from tilevitals.sources.listing import ENTRIES, list_folder
-from tilevitals.sources.manifest_source import ManifestSource
+from tilevitals.sources.manifest_source import manifest_format
 from tilevitals.sources.scratch import new_folder, staged
 from tilevitals.sources.store import current_version, is_stored, new_version, version_number, versions
 
@@ -27,8 +26,6 @@ BYTES_PER_OPENING = 64 << 10
 # Parts lie together in a folder `shelf=<number>`, which keeps a manifest's own files few.
 PARTS_PER_SHELF = 256
 
-_registered = WeakSet()
-
 
 def count_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
     """Enough tasks for the bytes and for all cores, but no more than there are files."""
@@ -107,20 +104,16 @@ class Manifest:
 
     def read_segment(self, number: int) -> DataFrame:
         """The files that came or changed with one segment, as a file table."""
-        return self.spark.read.load(self._address(), ManifestSource.name(), segment=number)
+        return self.spark.read.load(self._address(), manifest_format(self.spark), segment=number)
 
     def stream(self) -> DataFrame:
         """A streaming file table of all segments, present and future. A file that changes arrives again."""
-        return self.spark.readStream.load(self._address(), ManifestSource.name())
+        return self.spark.readStream.load(self._address(), manifest_format(self.spark))
 
     def _root(self) -> str:
         return Location(self.spark, self.folder).qualified()
 
     def _address(self) -> str:
-        """Where the data source finds this manifest. The source is registered with the session on first use."""
-        if self.spark not in _registered:
-            self.spark.dataSource.register(ManifestSource)
-            _registered.add(self.spark)
         return Location(self.spark, self.path).qualified()
 
     def _append(self, changes: DataFrame, n_parts: int) -> None:

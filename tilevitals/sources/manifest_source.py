@@ -1,4 +1,4 @@
-"""The data source `file_manifest`: the files that a stored manifest names, with their contents.
+"""A Python data source for the files that a stored manifest names, with their contents.
 
 A segment of a manifest is cut into numbered *parts*, each the work of one task. Planning needs only their number,
 and a task finds the names of its own part, so neither depends on how many files there are. A batch reads one
@@ -6,13 +6,16 @@ and a task finds the names of its own part, so neither depends on how many files
 """
 
 import json
+import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate, groupby
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from tilevitals.sources.filesystem import open_in_task
@@ -23,12 +26,25 @@ FILES = ENTRIES.append(pa.field("content", pa.binary()))
 BYTES_PER_BATCH = 16 << 20
 READS_AT_ONCE = 8
 
+_formats = WeakKeyDictionary()
 
-class ManifestSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "file_manifest"
 
+def manifest_format(spark: SparkSession) -> str:
+    """The source's name in a session. Each gets its own, as Spark refuses a name that its active session has."""
+    if spark not in _formats:
+        unique = f"file_manifest_{uuid.uuid4().hex}"
+
+        class Named(ManifestSource):
+            @classmethod
+            def name(cls) -> str:
+                return unique
+
+        spark.dataSource.register(Named)
+        _formats[spark] = unique
+    return _formats[spark]
+
+
+class ManifestSource(DataSource):
     def schema(self) -> str:
         return "path string, modified_at timestamp_ntz, size_bytes bigint, content binary"
 
