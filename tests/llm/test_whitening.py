@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.support.builders import frame
-from tests.support.compare import records
+from tests.support.compare import assert_rows, records
 from tilevitals.llm import queries, whitening
 from tilevitals.llm.spectra import Spectrum, add_rank_one, secular_roots
 from tilevitals.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
@@ -93,6 +93,15 @@ def test_truncated_spectra_of_many_partitions_are_refined_to_full_precision(spar
     np.testing.assert_allclose(model.explained, explained, rtol=1e-10)
 
 
+def test_a_direction_that_every_partition_truncates_is_still_found(spark):
+    """Each of three partitions has two axes of length 5 to itself and shares a seventh of length 4."""
+    axes = np.diag([5.0] * 6 + [4.0])
+    blocks = [np.r_[axes[[first, first + 1, 6]], -axes[[first, first + 1, 6]]] for first in (0, 2, 4)]
+    own = F.array([F.lit(block.tolist()) for block in blocks])[F.col("id").cast("int")]
+    model = fit_whitening(spark.range(3, numPartitions=3).select(F.explode(own).alias("embedding")), n_components=1)
+    np.testing.assert_allclose([*model.components[0], *model.variances], [*np.eye(7)[6], 6 * 16 / 18], atol=1e-12)
+
+
 def test_odd_vectors_get_null_and_flat_directions_no_component(spark, out):
     usable = [[1.0, 7.0, 0.0], [1.0, 7.0, 0.0], [-3.0, 7.0, 1.0], [0.5, 7.0, 6.0], [2.0, 7.0, -1.0]]
     extras = {name: F.lit("extra") for name in (*plain.CLASHING, "vector", "whitened", "part", "width")}
@@ -126,3 +135,10 @@ def test_the_query_on_tables_with_little_to_whiten(spark, tmp_path, given_rows,
     vectors(spark, given_rows, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
     found = sorted(queries.whitened_embeddings(spark, str(tmp_path)).drop("identity_error").collect())
     assert [tuple(row) for row in found] == [pytest.approx(row) for row in expected]
+
+
+def test_the_query_keeps_rows_with_a_null_or_repeated_id(spark, tmp_path):
+    rows = frame(spark, "vec_id bigint, embedding array<float>, x int", [(None, [0.0]), (1, [0.0]), *[(1, [1.0])] * 2])
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.whitened_embeddings(spark, str(tmp_path)).select("vec_id", "n", "whitened")
+    assert_rows(found, [(None, 4, -1.0), (1, 4, -1.0), (1, 4, 1.0), (1, 4, 1.0)])

@@ -35,6 +35,7 @@ MAX_WIDTH = 4096
 # Both relative to the largest eigenvalue: the residual at which an eigenpair is exact, and no variance at all.
 RESIDUAL_TOLERANCE = 1e-13
 NO_VARIANCE = 1e-11
+STIRRING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -204,9 +205,15 @@ def _covariance_times(rows: DataFrame, spectrum: Spectrum, directions: np.ndarra
 
 
 def _refined(rows: DataFrame, spectrum: Spectrum, n_components: int) -> Whitening:
-    """The best eigenpairs within the span of the spectrum's vectors, widened by their residuals until those vanish."""
+    """The best eigenpairs within the span of the spectrum's vectors, widened by their residuals until those vanish.
+
+    Truncation can lose a direction without a trace if it is weak in every partition and strong in all together. So
+    truncated vectors are stirred by a little noise, whose residuals bring that direction out.
+    """
     basis = products = np.zeros((0, len(spectrum.mean)))
     fresh = spectrum.vectors
+    if len(fresh) == 2 * n_components < len(spectrum.mean):
+        fresh = fresh + STIRRING * np.random.default_rng(0).standard_normal(fresh.shape)
     while len(fresh) and len(basis) < len(spectrum.mean):
         fresh = np.linalg.qr(np.vstack([basis, fresh]).T).Q.T[len(basis) :]
         mean, spreads, found = _covariance_times(rows, spectrum, fresh)
