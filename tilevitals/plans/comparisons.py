@@ -3,17 +3,19 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilevitals.defaults import BMI, SEED
-from tilevitals.functions.columns import first_match
+from tilevitals.functions.columns import first_match, literal_array
 from tilevitals.models.checkpoints import model_notes, save_model
 from tilevitals.models.design import Design, write_design
-from tilevitals.models.linear import LeastSquares, Logistic, fit_regressors
-from tilevitals.models.network import Network
+from tilevitals.models.linear import Fit, LeastSquares, Logistic, fit_regressors
+from tilevitals.models.network import Model, Network
 from tilevitals.operators.evaluation import correlation, mean_squared_error
 from tilevitals.operators.joins import broadcast_if_small, fetch_features, lookup
 from tilevitals.operators.splits import assign_folds
@@ -129,24 +131,27 @@ def cross_validate(design: Design, network: Network, out: str, settings: LeastSq
     """Predict each part of a design, numbered from 0, from the others. The folds are fitted at the same time.
 
     Returns every sample's held-out `prediction` under each `ridge`, with that penalty's `mse` and `correlation` over
-    all samples. The first with the lowest error `is_best`; it is fitted to all samples and saved as `model`. The
-    errors by fold are stored as `evaluations`.
+    all samples. The first with the lowest error `is_best`; its fit to all samples is saved as `model`. The errors
+    by fold are stored as `evaluations`.
     """
-    spark = design.blocks.sparkSession
+    spark, ridges = design.blocks.sparkSession, [float(ridge) for ridge in settings.ridges]
+    trainings = [*(design.without(fold) for fold in range(n_folds)), design]
+    *by_fold, on_all = side_by_side(spark, [partial(fit_regressors, rows, network, settings) for rows in trainings])
 
-    def held_out(fold: int) -> list[DataFrame]:
-        fits, tested = fit_regressors(design.without(fold), network, settings), design.only(fold)
-        return [tested.score(fit.model).withColumn("ridge", F.lit(float(fit.settings["ridge"]))) for fit in fits]
+    def held_out(fold: int, fits: list[Fit]) -> DataFrame:
+        weights = {name: np.concatenate([fit.model.weights[name] for fit in fits]) for name in network.shapes()}
+        return design.only(fold).score(Model(replace(network, n_outputs=len(fits)), weights)).drop("prediction")
 
-    scored = sum(side_by_side(spark, [partial(held_out, fold) for fold in range(n_folds)]), [])
-    predictions = write_table(repacked(reduce(DataFrame.union, scored).drop("logits")), f"{out}/predictions")
+    scored = reduce(DataFrame.union, starmap(held_out, enumerate(by_fold)))
+    by_ridge = F.inline(F.arrays_zip(literal_array(ridges, "double"), "logits")).alias("ridge", "prediction")
+    predictions = write_table(repacked(scored.select("*", by_ridge).drop("logits")), f"{out}/predictions")
     compared = "label", "prediction"
     errors = mean_squared_error(*compared).alias("mse"), correlation(*compared).alias("correlation")
     write_table(predictions.groupBy("ridge", "fold").agg(F.count("*").alias("n"), *errors), f"{out}/evaluations")
 
     overall = {row.ridge: row for row in predictions.groupBy("ridge").agg(*errors).collect()}
-    best = min(settings.ridges, key=lambda ridge: overall[ridge].mse if overall else 0)
-    (fit,) = fit_regressors(design, network, replace(settings, ridges=(best,)))
+    best = min(ridges, key=lambda ridge: overall[ridge].mse if overall else 0)
+    fit = on_all[ridges.index(best)]
     save_model(spark, fit.model, f"{out}/model", **fit.report())
     scores = spark.createDataFrame(list(overall.values()), "ridge double, mse double, correlation double")
     return predictions.join(F.broadcast(scores), "ridge").withColumn("is_best", F.col("ridge") == best)
