@@ -10,7 +10,7 @@ import pytest
 from tests.support import brute_force as plain
 from tests.support.awkward_tables import key
 from tests.support.builders import day, frame, tile
-from tests.support.compare import assert_rows, records, rows, versions_read
+from tests.support.compare import assert_rows, records, rows
 from tilevitals.queries.tables import LINEAR, SCHEMAS, TILE_SIDE, stored_model, table_stream
 from tilevitals.sources.files import stream_files
 from tilevitals.sources.keyed_table import KeyedTable
@@ -90,5 +90,6 @@ def test_a_tile_batch_reads_few_parts_and_no_image_is_rewritten(spark, monkeypat
     feed = spark.readStream.schema(SCHEMAS["tile_files"]).option("maxFilesPerTrigger", 1)
     live = convert_tiles(feed.parquet(str(tmp_path / "feed")), out)
     assert live.result().count() == 5 and not Path(out, "images", "snapshots").exists()
-    for stored in (live.table.stored_keys(), KeyedTable.open(spark, f"{out}/quarantine").stored_keys()):
-        assert versions_read(stored) == 2
+    batch = frame(spark, "dhsid string, path string", [(key(0), "0.txt")])
+    for table in (live.table, KeyedTable.open(spark, f"{out}/quarantine")):
+        assert len({Path(file).parent for file in table.stored_keys(near=batch).inputFiles()}) == 2
