@@ -14,29 +14,36 @@ from pyspark.sql import functions as F
 
 from tilevitals.llm import queries
 from tilevitals.llm.decontamination import remove_leaks
+from tilevitals.llm.documents import PIECE_BYTES
 from tilevitals.llm.jaccard_join import drop_near_duplicates
 from tilevitals.llm.mixing import resample
 from tilevitals.llm.toxicity import drop_toxic
-from tilevitals.session import build_session
+from tilevitals.session import build_session, job_session, moved_to
 from tilevitals.sources.scratch import stage, staged
 from tilevitals.sources.store import is_stored, read_table, write_table
 
 INPUTS = ("documents", "labels", "benchmark")
+# Tasks work on a piece of text at a time. Larger batches only leave buffers behind, which add up over the stages.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES * 7 // 8)}
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    return moved_to(job_session(docs.sparkSession, SMALL_BATCHES), docs)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network trained on the folder's labelled documents calls toxic."""
-    return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
+    return drop_toxic(_in_small_batches(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, or of repeated rows, keep one row with the smallest id."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(_in_small_batches(docs))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts, and drop documents that are mostly such passages."""
-    return remove_leaks(docs, queries.benchmark(spark, sf_dir))
+    return remove_leaks(_in_small_batches(docs), queries.benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Store one record of token ids per row, and list the records with the path at which they lie."""
-    return queries.store_and_verify(docs, path)
+    return queries.store_and_verify(_in_small_batches(docs), path)
 
 
 STAGES = [
@@ -68,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in filters:
             with held.pop_all():
                 docs = held.enter_context(staged(apply(spark, docs, sf_dir)))
-        return stage(last(spark, docs, sf_dir))
+        return moved_to(spark, stage(last(spark, docs, sf_dir)))
 
 
 def export(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
