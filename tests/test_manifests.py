@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tests.support.builders import day, frame, unpack
-from tests.support.compare import assert_rows, executed_plans, records, rows
+from tests.support.compare import assert_rows, executed_plans, records, rows, versions_read
 from tilevitals.queries.tables import LINEAR, TILE_SIDE, stored_model, table_stream
 from tilevitals.session import job_session
 from tilevitals.sources import files, listing, manifest
@@ -80,7 +80,8 @@ def test_storage_that_arrow_cannot_open_is_left_to_spark(spark, monkeypatch, fol
         assert_rows(files.read_files(spark, str(folder), ["in", "absent"]), [("in/a", day(2), 2, b"12")])
 
 
-def test_a_refresh_records_only_what_came_changed_or_went(spark, tmp_path, folder, out):
+def test_a_refresh_records_only_what_came_changed_or_went(spark, monkeypatch, tmp_path, folder, out):
+    monkeypatch.setattr(manifest, "SEGMENTS_PER_SNAPSHOT", 2)
     unpack([("same", day(1), b"1"), ("in/changed", day(1), b""), ("gone", day(1), b"3")], folder)
     stored = Manifest(spark, out, str(folder))
     assert (stored.refresh(), stored.refresh()) == (3, 0)
@@ -94,6 +95,8 @@ def test_a_refresh_records_only_what_came_changed_or_went(spark, tmp_path, folde
     assert stored.record(frame(spark, ENTRY_SCHEMA, [*current, ("gone", day(1), 1)])) == 1
     with pytest.raises(Exception, match="gone"):
         stored.listing().read().collect()
+    assert stored.refresh(timedelta(hours=1)) == 1 and versions_read(stored.listing().files) == 2
+    assert_rows(files.list_files(spark, stored.listing()), current)
     with pytest.raises(ValueError, match="is the manifest of"):
         Manifest(spark, out, str(tmp_path)).refresh()
 

@@ -111,6 +111,15 @@ def test_a_small_batch_reads_only_its_buckets_and_is_compacted_alone(spark, out,
         replace(table, n_buckets=8).stored_keys()
 
 
+def test_merges_that_look_for_keys_compact_them_by_themselves(spark, monkeypatch, out):
+    monkeypatch.setattr("tilevitals.sources.keyed_table.MAX_LOOSE_MERGES", 2)
+    table = KeyedTable(spark, out, frame(spark, PAIRS, []).schema, ["key"], n_buckets=8)
+    for n_keys in (800, 801, 802):
+        table.insert_missing(numbered_pairs(spark, n_keys))
+    assert table.read().count() == table.stored_keys().count() == 802
+    assert table.stored_keys(near=numbered_pairs(spark, 1)).count() < 150
+
+
 def test_compactions_keep_buckets_to_a_few_parts_and_the_newest_row_of_each_key(spark, out):
     table, chance = KeyedTable(spark, out, frame(spark, PAIRS, []).schema, ["key"], n_buckets=2), random.Random(0)
     expected = {}

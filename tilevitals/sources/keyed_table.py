@@ -23,6 +23,8 @@ BUCKET = "_bucket"
 DEFAULT_BUCKETS = 256
 # A part stays as it is if it has more than this many times the rows that would be folded into it.
 PART_GROWTH = 2
+# A merge that has to look for its keys first compacts those of the earlier merges if they are this many.
+MAX_LOOSE_MERGES = 16
 
 
 class _Part(NamedTuple):
@@ -98,7 +100,7 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, matched: str = "updated") -> DataFrame:
         """Upsert, and return the table with an `action`: `inserted`, `matched` for keys of both, or `kept`."""
-        key, before = list(self.key), self.stored_keys(near=rows)
+        key, before = list(self.key), self._rivals(rows)
         self.upsert(rows)
         sides = rows.select(*key, F.lit(True).alias("new")).union(before.select(*key, F.lit(False)))
         touched = sides.groupBy(*key).agg(F.bool_or("new").alias("offered"), F.bool_and("new").alias("new"))
@@ -108,7 +110,7 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert the rows whose key is not stored yet and leave every stored row as it is."""
-        self.upsert(drop_keys(rows, self.stored_keys(near=rows), self.key) if self.last_merge() >= 0 else rows)
+        self.upsert(drop_keys(rows, self._rivals(rows), self.key) if self.last_merge() >= 0 else rows)
 
     def compact(self) -> None:
         """Fold the recent merges into their buckets. Run it now and then to keep reads and merges cheap."""
@@ -123,8 +125,15 @@ class KeyedTable:
 
         With `near`, the buckets in which it has no key are left out.
         """
-        kind = "keys" if is_stored(self.spark, f"{self.path}/keys") else "snapshots"
-        return self._scan(self._layout(kind, near)).select(*self.key, *self.precedence)
+        return self._scan(self._layout(self._key_index(), near)).select(*self.key, *self.precedence)
+
+    def _key_index(self) -> str:
+        return "keys" if is_stored(self.spark, f"{self.path}/keys") else "snapshots"
+
+    def _rivals(self, rows: DataFrame) -> DataFrame:
+        if len(self._layout(self._key_index()).changes) >= MAX_LOOSE_MERGES:
+            self.compact_keys()
+        return self.stored_keys(near=rows)
 
     def _bucket(self) -> Column:
         hashed = F.xxhash64(F.lit(BUCKET), *(F.col(name).cast(self.schema[name].dataType) for name in self.key))
@@ -162,7 +171,7 @@ class KeyedTable:
         """The rows that beat all others of their key, stored ones included. Only narrow columns compete."""
         key, rank = list(self.key), F.struct(*self.precedence).alias("_rank")
         offered = rows.select(*key, rank, F.lit(False).alias("stored"))
-        stored = keep_likely_keys(self.stored_keys(near=rows), rows, key).select(*key, rank, F.lit(True))
+        stored = keep_likely_keys(self._rivals(rows), rows, key).select(*key, rank, F.lit(True))
         best = dedupe_by_key(offered.union(stored), key, ["_rank", "stored"])
         winners = broadcast_if_small(best.where(~F.col("stored")))
         return keep_keys(rows.select("*", rank), winners, [*key, "_rank"])

@@ -2,7 +2,7 @@
 
 The inputs of a folder are its files. Those of a table are its data files, or ranges of their rows if they are large;
 a part then opens only its own data files. An input is unfinished again once its `digest` differs: a file's if its
-size or time does, and a range's if it holds other names.
+size or time does, and a range's if it holds other names or times.
 """
 
 import math
@@ -74,8 +74,9 @@ class Ledger:
         """One row is collected for each data file or range, of which Spark itself holds a list to plan the scan."""
         name = F.col(next(column for column in ("path", "file_name", "dhsid") if column in table.columns))
         data_file, number = _origin(table, name, files_per_part)
-        located = table.select(data_file.alias("input"), number.alias("range"), name.alias("name"))
-        totals = F.bit_xor(F.xxhash64("name")).alias("digest"), F.count("*").alias("n_files")
+        hashed = F.xxhash64(name, *{"modified_at"} & {*table.columns})
+        located = table.select(data_file.alias("input"), number.alias("range"), hashed.alias("hash"))
+        totals = F.bit_xor("hash").alias("digest"), F.count("*").alias("n_files")
         inputs = stage(self._unfinished(located.groupBy("input", "range").agg(*totals)))
         parts = [
             Part(table.where(_among(own, data_file, number)), inputs.where(_among(own, inputs.input, inputs.range)))

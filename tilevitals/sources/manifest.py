@@ -2,12 +2,14 @@
 
 A manifest is a sequence of *segments*. The first names all files, and each later one those that have come, changed
 or gone since; a file that has gone has neither time nor size. Segments never change, so a stream can always replay
-them. Each manifest is meant to have one writer at a time.
+them. Now and then the present files are stored as a snapshot, which spares listings the earlier segments. Each
+manifest is meant to have one writer at a time.
 """
 
 import math
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tilevitals.sources.filesystem import Location
 from tilevitals.sources.listing import ENTRIES, list_folder
 from tilevitals.sources.manifest_source import manifest_format
 from tilevitals.sources.scratch import new_folder, staged
-from tilevitals.sources.store import current_version, is_stored, new_version, version_number, versions
+from tilevitals.sources.store import Version, current_version, is_stored, new_version, version_number, versions
 
 ENTRY_SCHEMA = "path string, modified_at timestamp_ntz, size_bytes bigint"
 # A task gets files of about this size in all. Opening one counts as much as reading the second size.
@@ -25,6 +27,7 @@ BYTES_PER_TASK = 128 << 20
 BYTES_PER_OPENING = 64 << 10
 # Parts lie together in a folder `shelf=<number>`, which keeps a manifest's own files few.
 PARTS_PER_SHELF = 256
+SEGMENTS_PER_SNAPSHOT = 30
 
 
 def count_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
@@ -91,11 +94,15 @@ class Manifest:
             n_files, n_bytes = changes.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
             if n_files or is_first:
                 self._append(changes, count_tasks(self.spark, n_files, n_bytes))
+        if n_files and len(self._history()) > SEGMENTS_PER_SNAPSHOT:
+            present, number = self.listing().files, current_version(self.spark, self.path).number
+            with new_version(self.spark, f"{self.path}/snapshots", {}, number) as snapshot:
+                present.write.parquet(snapshot.path)
         return n_files
 
     def listing(self) -> Listing:
         """The files as last recorded. Any job takes that in place of the folder."""
-        segments = [version.folder.path for version in versions(self.spark, self.path)]
+        segments = [version.folder.path for version in self._history()]
         entries = self.spark.read.load(segments, "parquet", ENTRY_SCHEMA, recursiveFileLookup=True)
         if len(segments) > 1:
             entries = dedupe_by_key(entries.withColumn("segment", version_number()), ["path"], ["segment"])
@@ -110,6 +117,13 @@ class Manifest:
         """A streaming file table of all segments, present and future. A file that changes arrives again."""
         return self.spark.readStream.load(self._address(), manifest_format(self.spark))
 
+    def _history(self) -> list[Version]:
+        """The segments since the last snapshot, and that snapshot."""
+        segments = versions(self.spark, self.path)
+        for snapshot in versions(self.spark, f"{self.path}/snapshots"):
+            return [*takewhile(lambda segment: segment.number > snapshot.number, segments), snapshot]
+        return list(segments)
+
     def _root(self) -> str:
         return Location(self.spark, self.folder).qualified()
 
