@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, versions_read
 from tilevitals.sources import scratch
+from tilevitals.sources.filesystem import Location
 from tilevitals.sources.keyed_table import KeyedTable
-from tilevitals.sources.store import is_stored, read_table, write_screened, write_table
+from tilevitals.sources.store import is_stored, looks_stored, read_table, write_screened, write_table
 
 PAIRS = "key string, value int"
 
@@ -42,6 +43,13 @@ def test_writing_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_raw_folder_is_told_from_a_stored_table_without_listing_it_whole(spark, monkeypatch, tmp_path, out):
+    write_table(frame(spark, PAIRS, [("a", 1)]), out, "csv")
+    assert looks_stored(spark, out)
+    monkeypatch.delattr(Location, "names")
+    assert not any(looks_stored(spark, path) for path in (str(tmp_path), f"{out}/_CURRENT", f"{out}/absent"))
+
+
 def test_csv_reads_back_unchanged(spark, out):
     texts = [" a ", "", None, '"', 'a,"b"', "back\\", "two\nlines", "cr\r\nlf", "#hash", "Ø", "\t"]
     numbers = [0.1 + 0.2, -0.0, None, math.nan, math.inf, -math.inf, 1e-320, 1e22, 0.001, 1.0, 2.0]

@@ -35,7 +35,7 @@ from tilevitals.sources.files import Source
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.manifest import Manifest
 from tilevitals.sources.scratch import stage
-from tilevitals.sources.store import current_version, is_stored, read_table, versions, write_table
+from tilevitals.sources.store import current_version, is_stored, looks_stored, read_table, versions, write_table
 from tilevitals.sources.survey import read_survey
 
 Arguments = argparse.Namespace
@@ -94,7 +94,7 @@ def _source(spark: SparkSession, path: str) -> Source:
         return spark.read.parquet(path)
     if is_stored(spark, f"{path}/changes"):
         return KeyedTable.open(spark, path).read()
-    if not is_stored(spark, path):
+    if not looks_stored(spark, path):
         return path
     is_manifest = "root" in current_version(spark, path).details()
     return Manifest.open(spark, path).listing() if is_manifest else read_table(spark, path)

@@ -1,7 +1,9 @@
 """Folder look-ups and small marker files, through the file systems that Spark is configured with."""
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -47,6 +49,17 @@ class Location:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.qualified().rstrip('/')}/")[1:])
 
+    def some_names(self, n: int) -> list[str]:
+        """Up to `n` of the names directly inside, without listing a large folder to its end."""
+        if not self.is_folder():
+            return []
+        scheme, _, mounted = self.qualified().partition(":")
+        if scheme == "file":
+            with os.scandir(mounted) as entries:
+                return [entry.name for entry in islice(entries, n)]
+        entries = self._system.listStatusIterator(self._path)
+        return [entries.next().getPath().getName() for _ in range(n) if entries.hasNext()]
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -61,6 +61,11 @@ def is_stored(spark: SparkSession, path: str) -> bool:
     return any(versions(spark, path))
 
 
+def looks_stored(spark: SparkSession, path: str) -> bool:
+    """Like `is_stored`, for a path that may just as well be a folder of millions of raw files."""
+    return any(map(VERSION_NAME.fullmatch, Location(spark, path).some_names(100))) and is_stored(spark, path)
+
+
 def current_version(spark: SparkSession, path: str) -> Version:
     for version in versions(spark, path):
         return version
