@@ -48,11 +48,16 @@ def concatenate(parts: list[Items]) -> Items:
 
 
 def fold(parts: Iterator[Items], key: str, reducers: Mapping[str, np.ufunc]) -> Items:
-    """`combine` a bucket as it arrives, so that memory follows its distinct keys and not its hot ones."""
-    total = combine(next(parts), key, reducers)
+    """`combine` a bucket as it arrives, so that memory follows its distinct keys and not its hot ones.
+
+    Parts wait until they are as large as the total so far, so that small ones do not have it sorted over and over.
+    """
+    held = [combine(next(parts), key, reducers)]
     for part in parts:
-        total = combine(concatenate([total, part]), key, reducers)
-    return total
+        held.append(part)
+        if sum(len(items[key]) for items in held) >= 2 * len(held[0][key]):
+            held = [combine(concatenate(held), key, reducers)]
+    return held[0] if len(held) == 1 else combine(concatenate(held), key, reducers)
 
 
 class Parcels:
