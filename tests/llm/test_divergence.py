@@ -101,3 +101,12 @@ def test_texts_are_read_once_and_pairs_are_co_grouped(spark, corpus_dir):
     plans = executed_plans(spark, lambda: queries.source_divergence(spark, corpus_dir).collect())
     assert sum("text:string" in plan for plan in plans) == 1
     assert "FlatMapCoGroupsInArrow" in plans[-1] and not re.search("Cartesian|NestedLoop", "".join(plans))
+
+
+def test_term_ids_are_distinct_and_never_cross_a_shuffle_before_they_are_stored(spark):
+    docs = plain.documents(spark, [(n, "a b " + "c" * n, f"source {n % 3}", "en") for n in range(1, 9)]).repartition(4)
+    found = []
+    plans = "\n".join(executed_plans(spark, lambda: found.append(count_terms(docs, 1))))
+    assert "serial#" in plans and not re.search(r"\) Exchange\nInput .*\bserial#", plans)
+    ids = found[0].counts.select("term", "term_id").distinct().collect()
+    assert len(ids) == len({row.term for row in ids}) == len({row.term_id for row in ids}) == 10

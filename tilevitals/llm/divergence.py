@@ -68,7 +68,8 @@ def count_terms(docs: DataFrame, min_documents: int = 10) -> TermCounts:
     texts = docs.select(*(whole_text(name).alias(name) for name in (*GROUP, "text")))
     tallies = map_pieces(texts, _tally, "lang string, source string, term string, count bigint, n_documents bigint")
     counts = tallies.groupBy(*GROUP, "term").agg(*(F.sum(name).alias(name) for name in ("count", "n_documents")))
-    of_term = Window.partitionBy("lang", "term")
+    # Serial numbers are drawn after the last shuffle. Before it, a repeated task could give two terms the same one.
+    counts, of_term = counts.repartition("lang", "term"), Window.partitionBy("lang", "term")
     counts = counts.withColumn("serial", F.monotonically_increasing_id()).withColumns(
         {
             "n_documents": F.sum("n_documents").over(of_term),
