@@ -141,6 +141,37 @@ def test_compactions_keep_buckets_to_a_few_parts_and_the_newest_row_of_each_key(
     assert table.stored_keys().count() == len(expected)
 
 
+def test_a_deleted_key_is_gone_for_every_reader_and_takes_any_row_again(spark, out):
+    table = KeyedTable(spark, out, frame(spark, PAIRS, []).schema, ["key"], ["value"], n_buckets=2)
+    table.upsert(frame(spark, PAIRS, [("a", 5), ("b", 5), ("c", 5)]))
+    keys = frame(spark, "key string", [("a",), ("a",), ("b",), ("unknown",), (None,)])
+    table.delete(keys)
+    assert spark.read.parquet(str(max(Path(out, "changes").iterdir()))).count() == 2
+    assert_rows(KeyedTable.open(spark, out).get(keys), [])
+    table.compact_keys()
+    assert_rows(table.stored_keys(), [("c", 5)])
+    table.upsert(frame(spark, PAIRS, [("a", 1), ("c", 1)]))
+    table.delete(keys, number=1)
+    assert_rows(table.read(), [("a", 1), ("c", 5)])
+
+
+def test_a_tombstone_is_part_of_its_merge_and_lasts_as_long_as_the_row_that_it_hides(spark, out):
+    def compacted() -> int:
+        table.compact()
+        return spark.read.parquet(str(max(Path(out, "snapshots").iterdir()))).count()
+
+    table, seven = KeyedTable(spark, out, frame(spark, PAIRS, []).schema, ["key"], n_buckets=1), F.col("key") == "7"
+    table.upsert(pairs := numbered_pairs(spark, 50))
+    assert compacted() == 50
+    with pytest.raises(Exception, match="made-up stop"):
+        table.upsert(failing(frame(spark, PAIRS, [("stop", 1)])), withdrawn=pairs)
+    table.delete(pairs.where(seven))
+    assert compacted() == 1
+    assert_rows(table.read(), [(str(key), 0) for key in range(50) if key != 7])
+    table.upsert(pairs.where(~seven))
+    assert compacted() == table.read().count() == 49
+
+
 def test_a_csv_table_names_its_current_folder(spark, out):
     for value in (1, 2):
         write_table(frame(spark, PAIRS, [("a", value)]), out, "csv")

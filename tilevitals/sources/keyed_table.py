@@ -4,6 +4,9 @@ A merge stores its rows as they lie. A compaction deals the merges since the las
 key, as one more *part* of each bucket that they touch. It rewrites only those earlier parts of such a bucket that are
 not much larger than what is added, so a bucket has few parts and a row is rewritten only a few times in its life.
 Looking for some keys reads the recent merges and those keys' buckets.
+
+A deletion is stored as a *tombstone*, a row that holds only the key and hides the earlier ones. A compaction drops it
+along with those, once no older part of its bucket is left.
 """
 
 from collections.abc import Sequence
@@ -15,11 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tilevitals.functions.columns import literal_array
 from tilevitals.operators.joins import broadcast_if_small, drop_keys, keep_keys, keep_likely_keys, lookup
 from tilevitals.operators.ordering import dedupe_by_key
+from tilevitals.sources.filesystem import Location
+from tilevitals.sources.scratch import checkpoint
 from tilevitals.sources.store import is_stored, new_version, version_number, versions
 
 BUCKET = "_bucket"
+TOMBSTONE = "_tombstone"
+# This file exists before the first tombstone does. Without it, a key that was ever stored is still there.
+DELETIONS_MARKER = "_HAS_DELETIONS"
 DEFAULT_BUCKETS = 256
 # A part stays as it is if it has more than this many times the rows that would be folded into it.
 PART_GROWTH = 2
@@ -76,27 +85,33 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Replaced ones are found by their keys alone and then filtered out of the scan."""
-        return self._newest(self._layout("snapshots"))
+        return self._current(self._layout("snapshots"))
 
     def get(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys."""
         wanted = broadcast_if_small(keys.select(*self.key))
-        return keep_keys(self._newest(self._layout("snapshots", wanted)), wanted, self.key)
+        return keep_keys(self._current(self._layout("snapshots", wanted)), wanted, self.key)
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, number: int | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace rows, no two of which may agree in both key and precedence.
 
-        A stream passes its batch number, and a batch that is already stored is skipped.
+        The same merge deletes the keys of `withdrawn`, which must not be among the rows. A stream passes its batch
+        number, and a batch that is already stored is skipped.
         """
         last = self.last_merge()
         if number is not None and number <= last:
             return
-        if self.precedence:
-            rows = self._prevailing(rows)
+        rows = (self._prevailing(rows) if self.precedence else rows).select(*self.schema.names)
+        if withdrawn is not None and last >= 0:
+            rows = self._with_tombstones(rows, withdrawn)
         details = {"schema": self.schema.jsonValue(), "n_buckets": self.n_buckets}
         details |= {"key": list(self.key), "precedence": list(self.precedence)}
         with new_version(self.spark, f"{self.path}/changes", details, last + 1 if number is None else number) as folder:
-            rows.select(*self.schema.names).write.parquet(folder.path)
+            rows.write.parquet(folder.path)
+
+    def delete(self, keys: DataFrame, number: int | None = None) -> None:
+        """Take the rows of some keys out, passing over unknown ones. A row of any precedence may then come in."""
+        self.upsert(self._scan(_Layout("snapshots", [], [])), number, withdrawn=keys)
 
     def merge(self, rows: DataFrame, matched: str = "updated") -> DataFrame:
         """Upsert, and return the table with an `action`: `inserted`, `matched` for keys of both, or `kept`."""
@@ -123,9 +138,24 @@ class KeyedTable:
     def stored_keys(self, near: DataFrame | None = None) -> DataFrame:
         """The key and precedence columns of all current rows, and of some that they have replaced.
 
-        With `near`, the buckets in which it has no key are left out.
+        Deleted keys are never among them. With `near`, the buckets in which it has no key are left out.
         """
-        return self._scan(self._layout(self._key_index(), near)).select(*self.key, *self.precedence)
+        layout = self._layout(self._key_index(), near)
+        rows = self._current(layout) if self._deletions_marker().exists() else self._scan(layout)
+        return rows.select(*self.key, *self.precedence)
+
+    def _deletions_marker(self) -> Location:
+        return Location(self.spark, self.path) / DELETIONS_MARKER
+
+    def _with_tombstones(self, rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        """Only stored keys get a tombstone, so withdrawing many others leaves no trace."""
+        keys = broadcast_if_small(withdrawn.select(*self.key))
+        stored = checkpoint(keep_keys(self._rivals(keys), keys, self.key).select(*self.key).distinct())
+        if stored.isEmpty():
+            return rows
+        if not self._deletions_marker().exists():
+            self._deletions_marker().create()
+        return rows.unionByName(stored.withColumn(TOMBSTONE, F.lit(True)), allowMissingColumns=True)
 
     def _key_index(self) -> str:
         return "keys" if is_stored(self.spark, f"{self.path}/keys") else "snapshots"
@@ -155,9 +185,13 @@ class KeyedTable:
 
     def _scan(self, layout: _Layout) -> DataFrame:
         parts = [f"{self.path}/{layout.kind}/{part.compaction}/{BUCKET}={part.bucket}" for part in layout.parts]
+        schema = StructType([*self.schema]).add(TOMBSTONE, "boolean")
         if not (folders := [*layout.changes, *parts]):
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _current(self, layout: _Layout) -> DataFrame:
+        return self._newest(layout).where(F.isnull(TOMBSTONE)).drop(TOMBSTONE)
 
     def _newest(self, layout: _Layout) -> DataFrame:
         if layout.has_unique_keys():
@@ -188,8 +222,10 @@ class KeyedTable:
             else:
                 # Folding anything older than a part that stays would let replaced rows overtake it.
                 growing.pop(part.bucket, None)
-        rows = self._newest(layout._replace(parts=sorted(folded))).select(*columns, self._bucket())
         details = {"n_buckets": self.n_buckets, "parts": [part for part in layout.parts if part not in folded]}
+        with_older_parts = literal_array(sorted({part.bucket for part in details["parts"]}), "bigint")
+        rows = self._newest(layout._replace(parts=sorted(folded))).select(*columns, TOMBSTONE, self._bucket())
+        rows = rows.where(F.isnull(TOMBSTONE) | F.array_contains(with_older_parts, F.col(BUCKET)))
         with new_version(self.spark, f"{self.path}/{kind}", details, self.last_merge()) as folder:
             in_order = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.key)
             in_order.write.parquet(folder.path, partitionBy=BUCKET)
