@@ -10,11 +10,13 @@ import pytest
 from tests.support import brute_force as plain
 from tests.support.builders import day, frame, npy, picture, unpack
 from tests.support.compare import assert_rows, executed_plans, records, rows
+from tilevitals.models.scoring import embed
 from tilevitals.operators import joins
 from tilevitals.plans import inference
 from tilevitals.queries.inference import capture_backbone_outputs, embed_images_backbone
 from tilevitals.queries.tables import CNN, stored_model
 from tilevitals.sources.files import list_files, listed
+from tilevitals.sources.images import readable, readable_images
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.ledger import Ledger
 
@@ -95,6 +97,19 @@ def test_of_a_folder_only_new_and_changed_files_are_opened_again(spark, model, t
     assert_rows(inference.embed_images(spark, found, model, out, 6).select("file_name"), NAMES)
 
 
+def test_embeddings_follow_images_that_are_replaced_spoilt_and_restored(spark, monkeypatch, model, out):
+    def assert_up_to_date(state: list[tuple]) -> None:
+        files = frame(spark, "image_files", state)
+        assert_rows(inference.embed_images(spark, files, model, out), rows(embed(readable_images(spark, files), model)))
+
+    touched, replaced, spoilt = (name for name, _, _ in IMAGES[:3])
+    assert_up_to_date(IMAGES[:3])
+    embedded = stop_at(monkeypatch, inference, "embed", 0)
+    assert_up_to_date([(touched, day(2), IMAGES[0][2]), (replaced, day(2), IMAGES[5][2]), (spoilt, day(2), b"half")])
+    assert_rows(readable(embedded[0][0]).select("file_name"), [(replaced,)])
+    assert_up_to_date(IMAGES[:3])
+
+
 def test_a_large_data_file_is_cut_into_ranges(spark, awkward_dir, out):
     parts = Ledger(spark, out).backlog(spark.read.parquet(f"{awkward_dir}/image_files.parquet"), 10).parts
     names = [rows(part.source.select("file_name")) for part in parts]

@@ -215,7 +215,7 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _embed(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Add the embeddings of new images under a --saved-model or a --backbone; rerun to resume."""
+    """Embed new and changed images under a --saved-model or a --backbone; rerun to resume."""
     if bool(args.saved_model) == bool(args.backbone):
         raise SystemExit("Give either --saved-model or --backbone")
     images, preparation = _source(spark, args.images), Preparation(args.input_side, args.crop)

@@ -22,11 +22,11 @@ from tilevitals.sources.files import Source
 from tilevitals.sources.images import list_images, open_images, readable
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.ledger import Ledger
-from tilevitals.sources.scratch import checkpoint, repacked, stage
+from tilevitals.sources.scratch import checkpoint, repacked, stage, staged
 from tilevitals.sources.store import write_screened, write_table
 from tilevitals.sources.tiles import open_tiles, read_tile_images
 
-EMBEDDING_SCHEMA = "file_name string, dhsid string, embedding array<double>"
+EMBEDDING_SCHEMA = "file_name string, dhsid string, embedding array<double>, image_digest bigint"
 IMAGES_PER_COMMIT = 250_000
 
 
@@ -51,11 +51,12 @@ def score_images(
 def embed_images(
     spark: SparkSession, images: Source, model: Model, out: str, images_per_commit: int = IMAGES_PER_COMMIT
 ) -> DataFrame:
-    """Complete the keyed table `embeddings` with the images that it lacks, and return it.
+    """Bring the keyed table `embeddings` up to date with new and changed images, and return it.
 
     Use one output folder per model. Images go from their source straight through the network, and are committed in
     parts of about `images_per_commit`. The `ledger` records each finished part, so a stop costs one part, a rerun
-    reads only what is unfinished or new, and an image that is stored never reaches the network again.
+    reads only what is unfinished, new or changed, and a stored image reaches the network again only if its pixels
+    differ. An image that has become unreadable loses its embedding; one that was removed from the source keeps it.
     """
     return _complete_embeddings(spark, images, lambda pending: embed(pending, model), out, images_per_commit)
 
@@ -81,16 +82,18 @@ def _complete_embeddings(
     unfinished, parts = ledger.backlog(images, images_per_commit)
     stored = None
     if parts and table.last_merge() >= 0:
-        stored = checkpoint(keep_keys(table.stored_keys(), list_images(spark, unfinished), key))
+        stored = checkpoint(table.get(list_images(spark, unfinished)).select(*key, "image_digest"))
         stored = None if stored.isEmpty() else stored
     for part in parts:
-        pending = readable(open_images(spark, part.source))
-        if stored is not None:
+        pending = open_images(spark, part.source).withColumn("image_digest", F.xxhash64("image"))
+        if stored is None:
+            table.upsert(derive(readable(pending)))
+        else:
             own = broadcast_if_small(keep_keys(stored, list_images(spark, part.source), key))
-            pending = drop_keys(pending, own, key)
-        table.upsert(derive(pending))
+            with staged(derive(drop_keys(pending, own, own.columns))) as changed:
+                table.upsert(readable(changed), withdrawn=changed.where(F.isnotnull("reason")))
         ledger.finish(part)
-    return table.read()
+    return table.read().drop("image_digest")
 
 
 def score_embeddings(embeddings: DataFrame, features: DataFrame, heads: Sequence[Model], out: str) -> DataFrame:

@@ -74,6 +74,6 @@ def capture_backbone_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_images_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That transformer's pooled embedding of every readable image, in a table that later runs only add to."""
+    """That transformer's pooled embedding of every readable image, in a table that later runs keep up to date."""
     files, backbone = table(spark, data_dir, "image_files"), stored_backbone(spark, data_dir)
     return inference.embed_with_backbone(spark, files, backbone, new_folder(spark, "backbone-embeddings"))

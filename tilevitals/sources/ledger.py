@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tilevitals.functions.columns import literal_array
+from tilevitals.operators.ordering import dedupe_by_key
 from tilevitals.sources.files import Source, listed
 from tilevitals.sources.manifest import Listing
 from tilevitals.sources.scratch import stage
-from tilevitals.sources.store import new_version, versions
+from tilevitals.sources.store import new_version, version_number, versions
 
 INPUTS = "input string, range bigint, digest bigint, n_files bigint"
 IDENTITY = ["input", "range", "digest", "n_files"]
@@ -43,8 +44,11 @@ class Ledger:
     path: str
 
     def finished(self) -> DataFrame:
-        entries = [version.folder.path for version in versions(self.spark, self.path)]
-        return self.spark.read.load(entries, "parquet", INPUTS) if entries else self.spark.createDataFrame([], INPUTS)
+        """Each input as it was last finished. One that is put back to an earlier state is thus unfinished."""
+        if not (entries := [version.folder.path for version in versions(self.spark, self.path)]):
+            return self.spark.createDataFrame([], INPUTS)
+        recorded = self.spark.read.load(entries, "parquet", INPUTS).withColumn("entry", version_number())
+        return dedupe_by_key(recorded, ["input", "range"], ["entry"]).drop("entry")
 
     def finish(self, part: Part) -> None:
         """Record a part, all or none of it. Call it once the part's results are stored."""
