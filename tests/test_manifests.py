@@ -11,8 +11,10 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from tests.support.builders import day, frame, unpack
+from tests.support.awkward_tables import key
+from tests.support.builders import day, frame, npy, picture, tile, unpack
 from tests.support.compare import assert_rows, executed_plans, records, rows, versions_read
+from tilevitals.plans.inference import score_images
 from tilevitals.queries.tables import LINEAR, TILE_SIDE, stored_model, table_stream
 from tilevitals.session import job_session
 from tilevitals.sources import files, listing, manifest
@@ -139,6 +141,41 @@ def test_a_folder_stream_equals_its_file_table_across_a_crash(spark, awkward_dir
     assert {odd[2][0], odd[3][0]} < {path for path, _ in rows(quarantine)}
 
 
+def test_scores_and_quarantine_mirror_a_folder_whose_files_are_revised(spark, awkward_dir, folder, out):
+    def caught_up():
+        stream = files.stream_files(spark, str(folder), f"{out}/manifest", with_removals=True)
+        return arrivals.score_arriving_images(stream, model, out).result()
+
+    model, one, two = stored_model(spark, awkward_dir, LINEAR), npy(picture(1)), npy(picture(2))
+    before = {"mended.npy": one[:200], "spoilt.npy": one, "redone.npy": one, "removed.npy": one, "late.npy.tmp": two}
+    unpack([(name, day(1), content) for name, content in before.items()], folder)
+    assert caught_up().count() == 3
+    after = {"mended.npy": one, "spoilt.npy": one[:200], "redone.npy": two, "late.npy": two}
+    unpack(revised := [(name, day(2), content) for name, content in after.items()], folder)
+    for name in before.keys() - after.keys():
+        (folder / name).unlink()
+    assert_rows(caught_up(), rows(score_images(spark, frame(spark, "image_files", revised), model, f"{out}/batch")))
+    assert_rows(KeyedTable.open(spark, f"{out}/quarantine").read(), [("spoilt.npy", "cut_off")])
+
+
+def test_mended_and_removed_tiles_leave_the_quarantine_and_one_that_came_twice_counts_once(spark, folder, out):
+    def caught_up():
+        return arrivals.convert_arriving_tiles(stored.stream(with_removals=True), out, TILE_SIDE).result()
+
+    mended, removed, bad, twice = (f"XA2016_2016_{number}.tfrecord" for number in range(4))
+    stored = Manifest(spark, f"{out}/manifest", str(folder))
+    unpack([(name, day(1), b"") for name in (mended, removed, bad)], folder)
+    stored.refresh()
+    assert caught_up().isEmpty()
+    present = [(bad, day(1), b""), (mended, day(2), tile(key(0))), (twice, day(2), tile(key(3)))]
+    unpack(present, folder)
+    (folder / removed).unlink()
+    for inventory in (present, present[:-1], present):
+        stored.record(frame(spark, ENTRY_SCHEMA, [(name, moment, len(content)) for name, moment, content in inventory]))
+    assert_rows(caught_up().select("dhsid", "path"), [(key(0), mended), (key(3), twice)])
+    assert_rows(KeyedTable.open(spark, f"{out}/quarantine").read(), [(bad, "empty")])
+
+
 def test_a_running_stream_follows_a_manifest_that_is_kept_up_to_date(spark, folder, out):
     unpack([("renamed.tmp", day(1), b"1"), ("grown", day(1), b"")], folder)
     stream, arrived = files.stream_files(spark, str(folder), f"{out}/manifest"), []

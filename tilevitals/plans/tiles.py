@@ -18,7 +18,7 @@ from tilevitals.operators.joins import drop_keys, fits_broadcast, keep_keys, kee
 from tilevitals.operators.ordering import dedupe_by_key
 from tilevitals.operators.profiles import distinct_values
 from tilevitals.plans.cohort import select_cohort
-from tilevitals.sources.files import Source
+from tilevitals.sources.files import GONE, Source
 from tilevitals.sources.images import write_images
 from tilevitals.sources.scratch import checkpoint, repacked, stage
 from tilevitals.sources.store import write_screened, write_table
@@ -27,7 +27,7 @@ from tilevitals.sources.tiles import RGB, SCALAR_COLUMNS, list_tiles, open_tiles
 # Among a cluster's usable records the latest file wins, then the greatest path, then the last record.
 RECORD_ORDER = ("modified_at", "path", "record_no")
 # What can be wrong with a file, gravest first.
-FAULTS = ("empty", "damaged", "unsound", "bad_band", "key_mismatch")
+FAULTS = (GONE, "empty", "damaged", "unsound", "bad_band", "key_mismatch")
 
 
 def _cohort_folders(keys: DataFrame) -> tuple[str, ...]:

@@ -26,6 +26,9 @@ Source = str | Listing | DataFrame
 # From a table of files to those that are wanted, going by anything but their contents.
 Choice = Callable[[DataFrame], DataFrame]
 
+# The reason that readers give a row without content, which stands for a file that was removed.
+GONE = "gone"
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Hadoop's default local file system derives checksum-file names and fails on names with a colon.
@@ -122,15 +125,18 @@ def _entries(source: Listing | DataFrame, folders: Sequence[str] | None) -> Data
     return files if folders is None else files.where(folder_name("path").isin(list(folders)))
 
 
-def stream_files(spark: SparkSession, folder: str, manifest_path: str, min_age: timedelta | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, folder: str, manifest_path: str, min_age: timedelta | None = None, with_removals: bool = False
+) -> DataFrame:
     """The files that have landed in a folder, as a streaming file table. Empty and hidden ones count too.
 
     The folder's manifest is brought up to date first. It belongs with the stream's checkpoint, whose offsets point
-    into it. For a stream that keeps running, `arrivals.keep_listing` goes on doing so.
+    into it. For a stream that keeps running, `arrivals.keep_listing` goes on doing so. Pass `with_removals` if results
+    are to mirror the folder, and not if files are cleared away once they have been processed.
     """
     manifest = Manifest(spark, manifest_path, folder)
     manifest.refresh(min_age)
-    return manifest.stream()
+    return manifest.stream(with_removals)
 
 
 def dealt_out(pieces: DataFrame, position: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tilevitals.functions.images import IMAGE_TYPE, make_image
 from tilevitals.functions.keys import image_name, key_from_image_name
 from tilevitals.kernels.arrays import to_images, to_pictures
 from tilevitals.operators.batches import map_column
-from tilevitals.sources.files import Source, list_files, read_files
+from tilevitals.sources.files import GONE, Source, list_files, read_files
 from tilevitals.sources.filesystem import Location, open_in_task
 
 Decoder = Callable[[bytes], np.ndarray]
@@ -58,11 +58,19 @@ def open_images(spark: SparkSession, source: Source, decoder: Decoder | None = N
     """
     if (images := _decoded(source)) is not None:
         return images.withColumn("reason", F.when(F.isnull("image.height"), "no_image"))
-    files = read_files(spark, source).select(F.col("path").alias("file_name"), "content")
+    return open_image_files(spark, source, decoder, suffix).drop("modified_at")
+
+
+def open_image_files(
+    spark: SparkSession, source: Source, decoder: Decoder | None = None, suffix: str = ".npy"
+) -> DataFrame:
+    """Like `open_images` for a folder or file table, with each file's `modified_at`."""
+    name, is_gone = F.col("path").alias("file_name"), F.isnull("content").alias("is_gone")
+    files = read_files(spark, source).select(name, "modified_at", is_gone, "content")
     wanted = F.col("file_name").endswith(suffix)
     images = _decode_npy(files, wanted) if decoder is None else _decode_with(files, wanted, decoder)
-    reason = F.when(wanted, F.col("reason")).otherwise("wrong_suffix")
-    return images.select("file_name", key_from_image_name("file_name").alias("dhsid"), "image", reason.alias("reason"))
+    reason = F.when(F.col("is_gone"), GONE).when(wanted, F.col("reason")).otherwise("wrong_suffix").alias("reason")
+    return images.select("file_name", key_from_image_name("file_name").alias("dhsid"), "modified_at", "image", reason)
 
 
 def read_images(spark: SparkSession, source: Source, decoder: Decoder | None = None, suffix: str = ".npy") -> DataFrame:

@@ -113,9 +113,12 @@ class Manifest:
         """The files that came or changed with one segment, as a file table."""
         return self.spark.read.load(self._address(), manifest_format(self.spark), segment=number)
 
-    def stream(self) -> DataFrame:
-        """A streaming file table of all segments, present and future. A file that changes arrives again."""
-        return self.spark.readStream.load(self._address(), manifest_format(self.spark))
+    def stream(self, with_removals: bool = False) -> DataFrame:
+        """A streaming file table of all segments, present and future. A file that changes arrives again.
+
+        With `with_removals`, so does a file that has gone, without time, size or content.
+        """
+        return self.spark.readStream.load(self._address(), manifest_format(self.spark), removals=with_removals)
 
     def _history(self) -> list[Version]:
         """The segments since the last snapshot, and that snapshot."""

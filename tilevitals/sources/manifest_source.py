@@ -2,7 +2,8 @@
 
 A segment of a manifest is cut into numbered *parts*, each the work of one task. Planning needs only their number,
 and a task finds the names of its own part, so neither depends on how many files there are. A batch reads one
-`segment`, by default the first. A stream's offset is the number of segments that it has read.
+`segment`, by default the first. A stream's offset is the number of segments that it has read. With the option
+`removals`, it also has a row for each file that has gone, which is null but for its path.
 """
 
 import json
@@ -23,6 +24,7 @@ from tilevitals.sources.listing import ENTRIES, state_of
 from tilevitals.sources.store import DETAILS, MARKER, VERSION_NAME
 
 FILES = ENTRIES.append(pa.field("content", pa.binary()))
+NO_STATE = {"modified_at": None, "size_bytes": None}
 BYTES_PER_BATCH = 16 << 20
 READS_AT_ONCE = 8
 
@@ -52,7 +54,7 @@ class ManifestSource(DataSource):
         return _SegmentReader(_Segments(self.options["path"]), int(self.options.get("segment", 0)))
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ArrivalReader(_Segments(self.options["path"]))
+        return _ArrivalReader(_Segments(self.options["path"]), self.options.get("removals") == "true")
 
 
 class _Segments:
@@ -90,14 +92,15 @@ class _SegmentReader(DataSourceReader):
         return self._segments.parts(self._number, self._number + 1)
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return _read_part(*partition.value, only_unchanged=False)
+        root, shelf, part = partition.value
+        return _read_files(root, _entries(shelf, part, with_removals=False), only_unchanged=False)
 
 
 class _ArrivalReader(DataSourceStreamReader):
     """A file that has changed or gone since it was listed is passed over; a later listing tells what became of it."""
 
-    def __init__(self, segments: _Segments) -> None:
-        self._segments = segments
+    def __init__(self, segments: _Segments, with_removals: bool) -> None:
+        self._segments, self._with_removals = segments, with_removals
 
     def initialOffset(self) -> dict:
         return {"segments": 0}
@@ -109,7 +112,8 @@ class _ArrivalReader(DataSourceStreamReader):
         return self._segments.parts(start["segments"], end["segments"])
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return _read_part(*partition.value, only_unchanged=True)
+        root, shelf, part = partition.value
+        return _read_files(root, _entries(shelf, part, self._with_removals), only_unchanged=True)
 
 
 def _content(system: fs.FileSystem, path: str) -> bytes:
@@ -117,25 +121,25 @@ def _content(system: fs.FileSystem, path: str) -> bytes:
         return file.read()
 
 
-def _entries(address: str, part: int) -> list[dict]:
+def _entries(address: str, part: int, with_removals: bool) -> list[dict]:
     system, shelf = open_in_task(address)
     if not system.get_file_info(fs.FileSelector(shelf)):
         return []
-    wanted = [("part", "=", part), ("size_bytes", ">=", 0)]
+    wanted = [("part", "=", part)] + ([] if with_removals else [("size_bytes", ">=", 0)])
     entries = pq.read_table(shelf, filesystem=system, columns=ENTRIES.names, filters=wanted, partitioning=None)
     return entries.set_column(1, "modified_at", entries["modified_at"].cast(pa.int64())).to_pylist()
 
 
-def _read_part(root: str, shelf: str, part: int, only_unchanged: bool) -> Iterator[pa.RecordBatch]:
-    (system, base), entries = open_in_task(root), _entries(shelf, part)
+def _read_files(root: str, entries: list[dict], only_unchanged: bool) -> Iterator[pa.RecordBatch]:
+    system, base = open_in_task(root)
 
     def fetch(entry: dict) -> dict | None:
         path = f"{base}/{entry['path']}"
-        if only_unchanged and entry != {"path": entry["path"], **state_of(system.get_file_info(path))}:
+        if only_unchanged and entry != entry | (state_of(system.get_file_info(path)) or NO_STATE):
             return None
-        return entry | {"content": _content(system, path)}
+        return entry if entry["size_bytes"] is None else entry | {"content": _content(system, path)}
 
-    totals = accumulate(entry["size_bytes"] for entry in entries)
+    totals = accumulate(entry["size_bytes"] or 0 for entry in entries)
     with ThreadPoolExecutor(READS_AT_ONCE) as pool:
         for _, batch in groupby(zip(totals, entries), lambda pair: pair[0] // BYTES_PER_BATCH):
             files = pool.map(fetch, [entry for _, entry in batch])

@@ -15,7 +15,7 @@ from tilevitals.functions.keys import folder_name, key_from_tile_name
 from tilevitals.functions.numeric import nan_to_null
 from tilevitals.kernels.pixels import compose_rgb, scale_to_uint8
 from tilevitals.kernels.tfrecord import Checksum, parse_example, payloads, record_runs
-from tilevitals.sources.files import Choice, Source, list_files, read_files
+from tilevitals.sources.files import GONE, Choice, Source, list_files, read_files
 from tilevitals.sources.manifest import Listing
 from tilevitals.sources.ranges import map_ranges, range_bytes
 from tilevitals.sources.scratch import stage
@@ -74,7 +74,7 @@ def read_tiles(files: DataFrame, bands: Sequence[str] = RGB) -> DataFrame:
     """One row per intact record, with each band as stored; an absent band is empty.
 
     `reason` is null for a sound record and `unsound` for one that lacks a required scalar or does not
-    parse. A file that is `empty` or `damaged` gets one more row, with that reason and no `record_no`.
+    parse. A file that is `empty`, `damaged` or `gone` gets one more row, with that reason and no `record_no`.
     """
     names = [band.lower() for band in bands]
     columns = ", ".join(f"`{name}` array<float>" for name in names)
@@ -120,10 +120,11 @@ def _read_records(
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def file_rows(content: memoryview, first_record: int, checksum: Checksum) -> Iterator[tuple[dict, int]]:
-        if not len(content):
-            yield {"reason": "empty"}, 0
-        for record_no, payload in enumerate(payloads(content, checksum), first_record):
+    def file_rows(content: pa.Buffer | None, first_record: int, checksum: Checksum) -> Iterator[tuple[dict, int]]:
+        if content is None or not len(content):
+            yield {"reason": GONE if content is None else "empty"}, 0
+            return
+        for record_no, payload in enumerate(payloads(memoryview(content).cast("B"), checksum), first_record):
             if payload is None:
                 yield {"reason": "damaged"}, 0
                 return
@@ -140,7 +141,7 @@ def _read_records(
             rows, size = [], 0
             for file, content in zip(batch.drop_columns(["content"]).to_pylist(), batch["content"]):
                 first_record = file.get("first_record") or 0
-                for row, length in file_rows(memoryview(content.as_buffer()).cast("B"), first_record, checksum):
+                for row, length in file_rows(content.as_buffer(), first_record, checksum):
                     rows.append(file | row)
                     size += length
                     if size >= BATCH_BYTES:

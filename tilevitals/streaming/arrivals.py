@@ -3,8 +3,12 @@
 These streams hold no state, so no pixels enter a state store. A micro-batch is decoded once and staged,
 and both its results and its quarantined files are taken from there. Narrow tables are compacted as they
 grow; of the images only the keys are, so a batch reads few parts and pixels are written once.
+
+A quarantine holds the files that are bad now: one that arrives again in good order, or as removed, leaves it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,8 +19,10 @@ from pyspark.sql.types import StructType
 from tilevitals.defaults import TILE_SIDE
 from tilevitals.models.network import Model
 from tilevitals.models.scoring import score
-from tilevitals.plans.tiles import RECORD_ORDER, unusable_files
-from tilevitals.sources.images import open_images
+from tilevitals.operators.ordering import last_n
+from tilevitals.plans.tiles import RECORD_ORDER, file_summaries
+from tilevitals.sources.files import GONE
+from tilevitals.sources.images import open_image_files
 from tilevitals.sources.keyed_table import KeyedTable
 from tilevitals.sources.manifest import Manifest
 from tilevitals.sources.scratch import new_folder, staged
@@ -41,18 +47,33 @@ def _quarantine(files: DataFrame, out: str, name: str) -> KeyedTable:
     return KeyedTable(files.sparkSession, f"{out}/quarantine", schema, [name])
 
 
+def _revise(quarantine: KeyedTable, verdicts: DataFrame, number: int) -> None:
+    is_bad = F.coalesce(F.col("reason") != GONE, F.lit(False))
+    quarantine.upsert(verdicts.where(is_bad), number, withdrawn=verdicts.where(~is_bad))
+
+
+@contextmanager
+def _staged_latest(batch: DataFrame, *key: str) -> Iterator[DataFrame]:
+    """A file that was delivered again while the stream was behind is in one batch twice. Only then do rows move."""
+    with staged(batch) as rows:
+        has_repeats = not rows.groupBy(*key).count().where("count > 1").isEmpty()
+        yield last_n(rows, ["modified_at"], 1, key).select(*rows.columns) if has_repeats else rows
+
+
 def convert_arriving_tiles(files: DataFrame, out: str, side: int = TILE_SIDE, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Keep each cluster's newest image in `images`, in whatever order its tiles arrive.
 
-    Files without a usable record go to `quarantine`.
+    An image stays until a newer one replaces it, whatever becomes of its file. Files without a usable record go to
+    `quarantine`.
     """
     records = read_tile_images(files, side).select("dhsid", *RECORD_ORDER, "image", "reason")
     images = KeyedTable(files.sparkSession, f"{out}/images", records.drop("reason").schema, ["dhsid"], RECORD_ORDER)
     quarantine = _quarantine(files, out, "path")
 
     def store(batch: DataFrame, number: int) -> None:
-        with staged(batch) as rows:
-            quarantine.upsert(unusable_files(rows), number)
+        with _staged_latest(batch, "path", "record_no") as rows:
+            reason = F.when(F.col("n_usable") == 0, F.col("status"))
+            _revise(quarantine, file_summaries(rows).withColumn("reason", reason), number)
             images.upsert(rows.where(F.col("reason").isNull()).drop("reason"), number)
         if is_compaction_due(number):
             images.compact_keys()
@@ -62,15 +83,19 @@ def convert_arriving_tiles(files: DataFrame, out: str, side: int = TILE_SIDE, tr
 
 
 def score_arriving_images(files: DataFrame, model: Model, out: str, trigger: Trigger = CATCH_UP) -> LiveTable:
-    """Add each readable image's `logits` and `prediction` to `predictions`; other files go to `quarantine`."""
-    scored = score(open_images(files.sparkSession, files), model)
-    predictions = KeyedTable(files.sparkSession, f"{out}/predictions", scored.drop("reason").schema, ["file_name"])
+    """Add each readable image's `logits` and `prediction` to `predictions`; other files go to `quarantine`.
+
+    A file that arrives again is scored anew, and loses its prediction if it is now unreadable or removed.
+    """
+    scored = score(open_image_files(files.sparkSession, files), model)
+    schema = scored.drop("modified_at", "reason").schema
+    predictions = KeyedTable(files.sparkSession, f"{out}/predictions", schema, ["file_name"])
     quarantine = _quarantine(files, out, "file_name")
 
     def store(batch: DataFrame, number: int) -> None:
-        with staged(batch) as rows:
-            quarantine.upsert(rows.where(F.col("reason").isNotNull()), number)
-            predictions.upsert(rows.where(F.col("reason").isNull()), number)
+        with _staged_latest(batch, "file_name") as rows:
+            _revise(quarantine, rows, number)
+            predictions.upsert(rows.where(F.isnull("reason")), number, withdrawn=rows.where(F.isnotnull("reason")))
         if is_compaction_due(number):
             predictions.compact()
             quarantine.compact()
