@@ -21,6 +21,7 @@ from tilevitals.kernels.arrays import to_lists, to_matrix
 from tilevitals.models.network import Model, Network
 from tilevitals.models.scoring import BULKY_INPUTS, logits_of, with_prediction
 from tilevitals.operators.batches import rows_per_call
+from tilevitals.session import in_small_batches
 from tilevitals.sources.scratch import staged
 from tilevitals.sources.store import read_table, write_table
 
@@ -98,13 +99,13 @@ def staged_design(samples: DataFrame, network: Network, by: str | None = None) -
 
 @contextmanager
 def as_design(data: Design | DataFrame, width: int) -> Iterator[Design]:
-    """A design as it is, or one staged from a table whose `inputs` are vectors already."""
+    """A design, or one staged from a table whose `inputs` are vectors already. Tasks get a few blocks at a time."""
     if isinstance(data, Design):
         if data.width != width:
             raise ValueError(f"The design has {data.width} inputs, but the model reads {width}")
-        yield data
+        yield Design(in_small_batches(data.blocks))
     else:
-        with staged(_packed(data, F.col("inputs"), to_matrix, width, None)) as blocks:
+        with staged(_packed(in_small_batches(data), F.col("inputs"), to_matrix, width, None)) as blocks:
             yield Design(blocks)
 
 

@@ -21,6 +21,7 @@ from tilevitals.operators.splits import TRAIN, VALIDATION, holdout_split, saved_
 from tilevitals.plans.cohort import outcome_labels
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.features import ingest_features, keyed_vectors
+from tilevitals.session import in_small_batches, moved_to
 from tilevitals.sources.files import Source
 from tilevitals.sources.scratch import checkpoint, stage
 from tilevitals.sources.store import read_table, write_table
@@ -116,7 +117,7 @@ def _fit_baselines(clusters: DataFrame, out: str, baselines: Mapping[str, Baseli
 
 
 def _compare(clusters: DataFrame, out: str, baselines: Mapping[str, Baseline], n_features: int) -> Comparison:
-    samples = clusters.where(F.col("split").isin(TRAIN, VALIDATION))
+    samples = in_small_batches(clusters.where(F.col("split").isin(TRAIN, VALIDATION)))
     fits = _fit_baselines(clusters, out, baselines, n_features)
     scored = score_models(samples, {name: each.model for name, each in fits.items()}, "fit")
     label = first_match((F.col("fit") == name, F.col(baseline.label)) for name, baseline in baselines.items())
@@ -126,7 +127,7 @@ def _compare(clusters: DataFrame, out: str, baselines: Mapping[str, Baseline], n
     matrices = confusion_matrix(predictions.where(F.col("split") == VALIDATION), F.col("n_classes"), by=["fit"])
     evaluations = write_table(with_accuracy(matrices), f"{out}/evaluations")
     scores = dict.fromkeys(baselines) | dict(evaluations.select("fit", "balanced_accuracy").collect())
-    return Comparison(fits, scores, predictions.drop("n_classes"))
+    return Comparison(fits, scores, moved_to(clusters.sparkSession, predictions.drop("n_classes")))
 
 
 def compare_baselines(

@@ -37,6 +37,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Unless told otherwise, Spark hands Python up to 64 MB at a time. A worker makes several copies of that and keeps the
+# memory, and a task has a worker for each of its Python steps.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 
 def build_session(master: str | None = None, settings: Settings | None = None) -> SparkSession:
     """Start or join a session. Under spark-submit leave `master` out; its `--conf` beats our SQL defaults."""
@@ -79,6 +83,13 @@ def moved_to(session: SparkSession, df: DataFrame) -> DataFrame:
         session.catalog.dropGlobalTempView(name)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same table in a session that sends wide rows to Python a few at a time. A caller's own limit is kept."""
+    if all(df.sparkSession.conf.get(name, None) for name in SMALL_BATCHES):
+        return df
+    return moved_to(job_session(df.sparkSession, defaults=SMALL_BATCHES), df)
+
+
 def side_by_side[Result](spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at the same time, so that the cluster works on one while another waits."""
     with ThreadPoolExecutor(len(steps)) as pool:
