@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support.builders import frame
+from tests.support.builders import day, frame, npy, picture, toy_backbone
+from tilevitals.models.backbones import Backbone
+from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import baselines
+from tilevitals.plans.explanations import explain_backbone
 
 N_ROWS, N_FEATURES = 4000, 127
 MAX_BATCH_BYTES = 2 << 20
@@ -50,8 +53,20 @@ def features(untuned):
     return frame(untuned, "location_features", [(n, f"XA2016{n:08d}", vector) for n, vector in enumerate(vectors)])
 
 
+@pytest.fixture
+def images(untuned):
+    return frame(untuned, "image_files", [(f"XA2016{n:08d}.npy", day(1), npy(picture(n))) for n in range(N_ROWS)])
+
+
 def test_baselines_are_fitted_and_scored_in_small_batches(untuned, largest_batch, survey, features, out):
     chosen = {"bmi_class": baselines.BASELINES["bmi_class"]}
     results = baselines.compare_baselines(survey, features, out, chosen, N_FEATURES)
     assert len(results.collect()) == N_ROWS and results.sparkSession is untuned
     assert largest_batch() < MAX_BATCH_BYTES
+
+
+def test_attention_is_rolled_out_in_small_batches(untuned, largest_batch, images, out):
+    backbone = Backbone(frame(untuned, "backbone_files", [("toy.onnx", day(1), toy_backbone())]), Preparation(5))
+    overlays = explain_backbone(untuned, images, backbone, out)
+    assert overlays.count() == N_ROWS and overlays.sparkSession is untuned
+    assert largest_batch() < MAX_BATCH_BYTES

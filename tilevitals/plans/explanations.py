@@ -15,9 +15,10 @@ from tilevitals.models.scoring import input_saliency
 from tilevitals.operators.explanations import apply_masks, attention_rollout, dim_images, rollout_in_place
 from tilevitals.operators.joins import attach_labels, drop_keys
 from tilevitals.operators.tensors import grid_cells
+from tilevitals.session import in_small_batches
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import open_images
-from tilevitals.sources.store import write_screened, write_table
+from tilevitals.sources.store import read_table, write_screened, write_table
 
 
 def store_masks(attention: DataFrame, out: str) -> DataFrame:
@@ -42,13 +43,15 @@ def explain_backbone(spark: SparkSession, images: Source, backbone: Backbone, ou
     """Store as `overlays` a transformer's `prediction` for each image, and the `image` dimmed where it does not look.
 
     Attention outweighs an image many times over, so it is rolled out in the task that computes it and is neither
-    stored nor shuffled. Files without an overlay are stored as `quarantine`.
+    stored nor shuffled, and the steps pass on only a few images at a time. Files without an overlay are stored as
+    `quarantine`.
     """
-    outputs = run_backbone(open_images(spark, images).withColumn("original", F.col("image")), backbone)
+    outputs = run_backbone(in_small_batches(open_images(spark, images)).withColumn("original", F.col("image")), backbone)
     scored = outputs.select("file_name", first_largest("logits").alias("prediction"), "attention", "original", "reason")
     overlays = dim_images(rollout_in_place(scored).withColumnRenamed("original", "image"))
     columns = ["file_name", "prediction", "image"]
-    return write_screened(overlays, f"{out}/overlays", columns, f"{out}/quarantine", ["file_name"])
+    write_screened(overlays, f"{out}/overlays", columns, f"{out}/quarantine", ["file_name"])
+    return read_table(spark, f"{out}/overlays")
 
 
 def mean_attention(
