@@ -8,6 +8,8 @@ from tests.support.builders import day, frame, npy, picture, toy_backbone
 from tilevitals.models.backbones import Backbone
 from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import baselines
+from tilevitals.plans.comparisons import cross_validate_pixels
+from tilevitals.plans.experiments import Experiment, run_image_experiment
 from tilevitals.plans.explanations import explain_backbone
 
 N_ROWS, N_FEATURES = 4000, 127
@@ -70,3 +72,15 @@ def test_attention_is_rolled_out_in_small_batches(untuned, largest_batch, images
     overlays = explain_backbone(untuned, images, backbone, out)
     assert overlays.count() == N_ROWS and overlays.sparkSession is untuned
     assert largest_batch() < MAX_BATCH_BYTES
+
+
+def test_a_pixel_classifier_is_fitted_and_scored_in_small_batches(untuned, largest_batch, images, survey, out):
+    results = run_image_experiment(images, survey, out, Experiment(preparation=Preparation(8)))
+    assert results.count() == N_ROWS and results.sparkSession is untuned
+    assert largest_batch() < MAX_BATCH_BYTES
+
+
+def test_folds_are_fitted_and_scored_in_small_batches(untuned, largest_batch, images, survey, out):
+    results = cross_validate_pixels(images, survey, out, preparation=Preparation(8), n_folds=2)
+    assert results.count() == 3 * N_ROWS and results.sparkSession is untuned
+    assert largest_batch() < MAX_BATCH_BYTES

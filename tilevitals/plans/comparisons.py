@@ -22,7 +22,7 @@ from tilevitals.operators.splits import assign_folds
 from tilevitals.operators.tensors import Preparation
 from tilevitals.plans.datasets import Target, label_inputs, read_embeddings
 from tilevitals.plans.experiments import LINEAR_REGRESSORS, Experiment, choose_samples, train_and_score
-from tilevitals.session import side_by_side
+from tilevitals.session import in_small_batches, moved_to, side_by_side
 from tilevitals.sources.files import Source
 from tilevitals.sources.images import open_images
 from tilevitals.sources.scratch import checkpoint, repacked, staged
@@ -135,6 +135,7 @@ def cross_validate(design: Design, network: Network, out: str, settings: LeastSq
     by fold are stored as `evaluations`.
     """
     spark, ridges = design.blocks.sparkSession, [float(ridge) for ridge in settings.ridges]
+    design = Design(in_small_batches(design.blocks))
     trainings = [*(design.without(fold) for fold in range(n_folds)), design]
     *by_fold, on_all = side_by_side(spark, [partial(fit_regressors, rows, network, settings) for rows in trainings])
 
@@ -144,8 +145,8 @@ def cross_validate(design: Design, network: Network, out: str, settings: LeastSq
 
     scored = reduce(DataFrame.union, starmap(held_out, enumerate(by_fold)))
     by_ridge = F.inline(F.arrays_zip(literal_array(ridges, "double"), "logits")).alias("ridge", "prediction")
-    predictions = write_table(repacked(scored.select("*", by_ridge).drop("logits")), f"{out}/predictions")
-    compared = "label", "prediction"
+    stored = write_table(repacked(scored.select("*", by_ridge).drop("logits")), f"{out}/predictions")
+    predictions, compared = moved_to(spark, stored), ("label", "prediction")
     errors = mean_squared_error(*compared).alias("mse"), correlation(*compared).alias("correlation")
     write_table(predictions.groupBy("ridge", "fold").agg(F.count("*").alias("n"), *errors), f"{out}/evaluations")
 
