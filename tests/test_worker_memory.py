@@ -84,3 +84,9 @@ def test_folds_are_fitted_and_scored_in_small_batches(untuned, largest_batch, im
     results = cross_validate_pixels(images, survey, out, preparation=Preparation(8), n_folds=2)
     assert results.count() == 3 * N_ROWS and results.sparkSession is untuned
     assert largest_batch() < MAX_BATCH_BYTES
+
+
+def test_class_probabilities_are_computed_in_small_batches(untuned, largest_batch, survey, features, out):
+    results = baselines.fit_feature_classifier(survey, features, out, n_features=N_FEATURES)
+    assert len(results.collect()) == N_ROWS and results.sparkSession is untuned
+    assert largest_batch() < MAX_BATCH_BYTES

@@ -13,7 +13,7 @@ from tilevitals.functions.columns import first_match
 from tilevitals.functions.vectors import class_probability
 from tilevitals.models.checkpoints import load_model, save_model
 from tilevitals.models.linear import Fit, Logistic, Problem, fit_classifiers, fit_regressors
-from tilevitals.models.network import Network
+from tilevitals.models.network import Model, Network
 from tilevitals.models.scoring import score, score_models, with_inputs
 from tilevitals.operators.evaluation import confusion_matrix, first_best, with_accuracy
 from tilevitals.operators.joins import attach_features, fetch_features, first_feature_rows
@@ -59,6 +59,11 @@ def _feature_network(n_classes: int, n_features: int) -> Network:
     return Network("linear", n_classes, n_features=n_features)
 
 
+def _scored(samples: DataFrame, model: Model) -> DataFrame:
+    """Score wide rows once, a few at a time, and keep the narrow results for the caller's session."""
+    return moved_to(samples.sparkSession, stage(score(in_small_batches(samples), model)))
+
+
 def fit_feature_classifier(
     survey: DataFrame,
     features: DataFrame,
@@ -77,7 +82,7 @@ def fit_feature_classifier(
     (fit,) = fit_classifiers(with_inputs(samples, network), [Problem(network, "label", "balanced", settings)])
     save_model(spark, fit.model, f"{out}/model", **fit.report())
     probabilities = [class_probability("logits", number).alias(f"p_{number}") for number in range(target.n_classes)]
-    return score(samples, fit.model).select("dhsid", "label", *probabilities)
+    return _scored(samples, fit.model).select("dhsid", "label", *probabilities)
 
 
 def fit_embedding_regressor(
@@ -89,7 +94,7 @@ def fit_embedding_regressor(
     samples = stage(labelled.where(F.col("reason").isNull()).select("file_name", "dhsid", "label", "embedding"))
     (fit,) = fit_regressors(with_inputs(samples, network), network)
     save_model(survey.sparkSession, fit.model, f"{out}/model", **fit.report())
-    return score(samples, fit.model).select("file_name", "dhsid", F.col("label").alias("target"), "prediction")
+    return _scored(samples, fit.model).select("file_name", "dhsid", F.col("label").alias("target"), "prediction")
 
 
 def _split_clusters(survey: DataFrame, features: DataFrame, n_features: int, split_path: str, seed: int) -> DataFrame:
@@ -189,7 +194,7 @@ def select_best_baseline(
     other = max((value for name, value in scores.items() if name != best and value is not None), default=None)
     save_model(spark, fits[best].model, f"{out}/model", fit=best, balanced_accuracy=scores[best], **fits[best].report())
     rows = clusters.select("dhsid", F.col(candidates[best].label).alias("label"), "features")
-    return score(rows, load_model(spark, f"{out}/model")).select(
+    return _scored(rows, load_model(spark, f"{out}/model")).select(
         "dhsid",
         "label",
         "prediction",
@@ -220,6 +225,6 @@ def score_new_exports(
     training = with_inputs(samples.where(F.col("split") == TRAIN), network)
     (fit,) = fit_classifiers(training, [Problem(network)])
     save_model(survey.sparkSession, fit.model, f"{out}/model", **fit.report())
-    predictions = write_table(score(samples, fit.model).drop("logits"), f"{out}/predictions")
+    predictions = write_table(_scored(samples, fit.model).drop("logits"), f"{out}/predictions")
     tested = confusion_matrix(predictions.where(F.col("split") != TRAIN), network.n_outputs)
     return predictions.withColumn("accuracy", F.lit(with_accuracy(tested).first().accuracy).cast("double"))
