@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import brute_force as plain
 from tests.support.builders import day, frame, npy, picture, toy_backbone
 from tests.support.compare import assert_rows, records, rows
-from tilevitals.models import checkpoints, moments
+from tilevitals.models import averaging, checkpoints, moments
 from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import CheckpointError, load_model, read_checkpoint, save_model, to_checkpoint
 from tilevitals.models.linear import (
@@ -32,6 +33,7 @@ from tilevitals.operators.tensors import Preparation
 from tilevitals.plans import inference
 from tilevitals.queries.inference import capture_backbone_outputs
 from tilevitals.queries.tables import CNN, stored_backbone, stored_model, table
+from tilevitals.sources.scratch import shared_folder
 
 LINEAR = Network("linear", n_features=4)
 HEAD = Network("head", embedding_width=4, countries=("XA", "Ø."), hidden=(16, 16))
@@ -235,6 +237,24 @@ def test_each_replica_is_a_task_and_batches_are_whole_between_validations(crosse
     assert len(list(tmp_path.iterdir())) == 2 * (1 + 5 + 5 + 3)
 
 
+def test_weights_bypass_the_driver_between_laps_and_come_out_the_same(spark, crossed, monkeypatch):
+    training, fetched = Training(epochs=1, replicas=3, sync_every=8), []
+    network, scratch = replace(HEAD, hidden=(128, 16)), Path(shared_folder(spark))
+    for name in ("collect", "toArrow"):
+        fetch = getattr(DataFrame, name)
+        monkeypatch.setattr(DataFrame, name, lambda df, fetch=fetch: fetched.extend(df.columns) or fetch(df))
+    before = set(scratch.glob("stage-*"))
+    (direct,) = pauses_of(crossed, network, training)
+    monkeypatch.setattr(averaging, "MAX_UNSHUFFLED_BYTES", 0)
+    (shuffled,) = pauses_of(crossed, network, training)
+    assert direct.state.laps_done == 4 and "values" not in fetched
+    monkeypatch.setattr(averaging, "open_in_task", lambda _: averaging.fs.FileSystem.from_uri("unknown://store"))
+    (by_driver,) = pauses_of(crossed, network, training)
+    assert fetched.count("values") == 4 and set(scratch.glob("stage-*")) == before
+    for pause in (direct, shuffled):
+        np.testing.assert_equal((pause.state.values, pause.steps), (by_driver.state.values, by_driver.steps))
+
+
 def test_embedding_again_only_adds_what_is_missing(spark, awkward_dir, out):
     files, model = table(spark, awkward_dir, "image_files"), stored_model(spark, awkward_dir, CNN)
     inference.embed_images(spark, files.where(F.col("file_name") < "XA201600000020"), model, out)
