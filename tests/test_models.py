@@ -12,6 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.support import brute_force as plain
 from tests.support.builders import day, frame, npy, picture, toy_backbone
 from tests.support.compare import assert_rows, records, rows
+from tilevitals.kernels import layers
 from tilevitals.models import averaging, checkpoints, moments
 from tilevitals.models.backbones import Backbone
 from tilevitals.models.checkpoints import CheckpointError, load_model, read_checkpoint, save_model, to_checkpoint
@@ -255,6 +256,21 @@ def test_weights_bypass_the_driver_between_laps_and_come_out_the_same(spark, cro
         np.testing.assert_equal((pause.state.values, pause.steps), (by_driver.state.values, by_driver.steps))
 
 
+def test_a_training_step_unrolls_small_maps_once(monkeypatch):
+    inputs, unrolled, patches = np.random.default_rng(0).random((16, 192), np.float32), [], layers._patches
+    monkeypatch.setattr(layers, "_patches", lambda maps: unrolled.append(maps.shape) or patches(maps))
+
+    def gradients() -> dict:
+        tape = layers.Tape(CNN.initial_weights(0), np.random.default_rng(0))
+        tape.backward(CNN.forward(inputs, tape))
+        return tape.gradients
+
+    kept = gradients()
+    assert unrolled == [(16, 8, 8, 3), (16, 4, 4, 16)]
+    monkeypatch.setattr(layers, "MAX_KEPT_VALUES", 0)
+    np.testing.assert_equal(gradients(), kept)
+
+
 def test_embedding_again_only_adds_what_is_missing(spark, awkward_dir, out):
     files, model = table(spark, awkward_dir, "image_files"), stored_model(spark, awkward_dir, CNN)
     inference.embed_images(spark, files.where(F.col("file_name") < "XA201600000020"), model, out)
