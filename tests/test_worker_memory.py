@@ -1,6 +1,7 @@
 """What a Python worker holds at a time does not follow the size of its task, even in a session that nobody tuned."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -11,9 +12,14 @@ from tilevitals.plans import baselines
 from tilevitals.plans.comparisons import cross_validate_pixels
 from tilevitals.plans.experiments import Experiment, run_image_experiment
 from tilevitals.plans.explanations import explain_backbone
+from tilevitals.sources import manifest_source
+from tilevitals.sources.manifest import Manifest
+from tilevitals.sources.store import current_version
 
 N_ROWS, N_FEATURES = 4000, 127
 MAX_BATCH_BYTES = 2 << 20
+# A pool must outlive all that was taken from it.
+WATCHED_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
 
 
 @pytest.fixture
@@ -90,3 +96,17 @@ def test_class_probabilities_are_computed_in_small_batches(untuned, largest_batc
     results = baselines.fit_feature_classifier(survey, features, out, n_features=N_FEATURES)
     assert len(results.collect()) == N_ROWS and results.sparkSession is untuned
     assert largest_batch() < MAX_BATCH_BYTES
+
+
+def test_a_task_finds_its_files_without_loading_the_others_names(spark, tmp_path, out):
+    listed = "md5(string(id)) AS path", "timestamp_ntz'2024-01-01' AS modified_at", "id % 1000 AS size_bytes"
+    Manifest(spark, out, str(tmp_path)).record(spark.range(200_000).selectExpr(*listed))
+    shelf, usual_pool = current_version(spark, out).folder / "shelf=0", pa.default_memory_pool()
+    pa.set_memory_pool(WATCHED_POOL)
+    try:
+        entries = manifest_source._entries(shelf.qualified(), 50, with_removals=False)
+    finally:
+        pa.set_memory_pool(usual_pool)
+    expected = sorted(row.path for row in spark.read.parquet(shelf.path).where("part = 50").collect())
+    assert expected and [entry["path"] for entry in entries] == expected
+    assert 0 < WATCHED_POOL.max_memory() < MAX_BATCH_BYTES

@@ -27,6 +27,8 @@ BYTES_PER_TASK = 128 << 20
 BYTES_PER_OPENING = 64 << 10
 # Parts lie together in a folder `shelf=<number>`, which keeps a manifest's own files few.
 PARTS_PER_SHELF = 256
+# Small row groups let a task skip to its own part of a shelf.
+SHELF_OPTIONS = {"parquet.block.size": str(256 << 10)}
 SEGMENTS_PER_SNAPSHOT = 30
 
 
@@ -139,6 +141,7 @@ class Manifest:
         shelves = entries.withColumn("shelf", F.floor(F.col("part") / PARTS_PER_SHELF)).repartition("shelf")
         details = {"root": self._root(), "n_parts": n_parts, "parts_per_shelf": PARTS_PER_SHELF}
         with new_version(self.spark, self.path, details) as segment:
-            shelves.sortWithinPartitions("shelf", "part", "path").write.parquet(segment.path, partitionBy="shelf")
+            in_order = shelves.sortWithinPartitions("shelf", "part", "path")
+            in_order.write.options(**SHELF_OPTIONS).parquet(segment.path, partitionBy="shelf")
             for name in {f"shelf={n}" for n in range(math.ceil(n_parts / PARTS_PER_SHELF))} - {*segment.names()}:
                 (segment / name).make_folder()

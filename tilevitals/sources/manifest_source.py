@@ -14,6 +14,7 @@ from itertools import accumulate, groupby
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -27,6 +28,7 @@ FILES = ENTRIES.append(pa.field("content", pa.binary()))
 NO_STATE = {"modified_at": None, "size_bytes": None}
 BYTES_PER_BATCH = 16 << 20
 READS_AT_ONCE = 8
+ENTRIES_PER_READ = 2048
 
 _formats = WeakKeyDictionary()
 
@@ -122,12 +124,27 @@ def _content(system: fs.FileSystem, path: str) -> bytes:
 
 
 def _entries(address: str, part: int, with_removals: bool) -> list[dict]:
+    entries = []
+    for batch in _batches_around(address, part):
+        own = batch.filter(pc.equal(batch["part"], part)).select(ENTRIES.names)
+        own = own if with_removals else own.filter(pc.greater_equal(own["size_bytes"], 0))
+        entries += own.set_column(1, "modified_at", own["modified_at"].cast(pa.int64())).to_pylist()
+    return entries
+
+
+def _batches_around(address: str, part: int) -> Iterator[pa.Table]:
+    """The row groups of a shelf that may hold a part, a few entries at a time. No task decodes a whole shelf."""
     system, shelf = open_in_task(address)
-    if not system.get_file_info(fs.FileSelector(shelf)):
-        return []
-    wanted = [("part", "=", part)] + ([] if with_removals else [("size_bytes", ">=", 0)])
-    entries = pq.read_table(shelf, filesystem=system, columns=ENTRIES.names, filters=wanted, partitioning=None)
-    return entries.set_column(1, "modified_at", entries["modified_at"].cast(pa.int64())).to_pylist()
+    for path in sorted(info.path for info in system.get_file_info(fs.FileSelector(shelf))):
+        if not path.endswith(".parquet"):
+            continue
+        with system.open_input_file(path) as stream:
+            file = pq.ParquetFile(stream)
+            column = file.schema.names.index("part")
+            ranges = [file.metadata.row_group(group).column(column).statistics for group in range(file.num_row_groups)]
+            groups = [group for group, held in enumerate(ranges) if held is None or held.min <= part <= held.max]
+            for batch in file.iter_batches(ENTRIES_PER_READ, groups, use_threads=False) if groups else ():
+                yield pa.Table.from_batches([batch])
 
 
 def _read_files(root: str, entries: list[dict], only_unchanged: bool) -> Iterator[pa.RecordBatch]:

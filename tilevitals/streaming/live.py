@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tilevitals.session import job_session, moved_to
+from tilevitals.session import SMALL_BATCHES, job_session, moved_to
 from tilevitals.sources.keyed_table import KeyedTable
 
 Trigger = Mapping[str, object]
@@ -48,9 +48,10 @@ def start(
 ) -> LiveTable:
     """Hand each micro-batch's new or changed rows to `store`.
 
-    The stream runs in a session of its own, which has the settings above where the caller's leaves them unset.
+    The stream runs in a session of its own, which has small batches and the settings above where the caller's leaves
+    them unset.
     """
-    own = moved_to(job_session(stream.sparkSession, defaults=STATE_SETTINGS | SOURCE_SETTINGS), stream)
+    own = moved_to(job_session(stream.sparkSession, defaults=STATE_SETTINGS | SOURCE_SETTINGS | SMALL_BATCHES), stream)
     writer = own.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
     return LiveTable(writer.trigger(**trigger).foreachBatch(store).start(), table)
 
