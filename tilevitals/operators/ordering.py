weighted_cross_entropy: shuffle predictions once, by batch

Symptom: On 0.03 GB of predictions the query wrote and read 79 MB of shuffle.
Evidence: Removing copies by prediction id took 43 MB and scattered every batch, so the batch sums hardly shrank before their own shuffle: 2.0 million rows in, 1.1 million rows and 26 MB out.
Fix: Shuffle by batch, then drop copies and sum in one sorted pass. A count over the three batch columns finds batches too large for one task, which still go by prediction id. No broadcast is added.
Effect: at 1 GB of input CPU 500 -> 375 s, shuffle 1.06 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 1425 -> 923 s, shuffle 7.30 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.39 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 452 -> 500 s, shuffle 1.01 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.50 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 277 MB.

@@ -26,6 +26,16 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNam
     return drop_missing(df, key).groupBy(*key).agg(*winners).select(*df.columns)
 
 
+def distinct_within(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like `distinct`, but each `by` group stays in one task, so sums within it need no further shuffle.
+
+    A group is sorted by the other columns, copies included. Keep hot ones out with `profiles.is_crowded`.
+    """
+    group = Window.partitionBy(*by).orderBy(*[name for name in df.columns if name not in by])
+    # Copies share a rank, which is the row number of the first of them.
+    return df.withColumn("_first", F.rank().over(group) == F.row_number().over(group)).where("_first").drop("_first")
+
+
 def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending, nulls last, into consecutive ranges that are sorted and stored side by side."""
     ascending = [F.col(name).asc_nulls_last() for name in order]

@@ -14,6 +14,10 @@ ALL = "all"
 SKETCH_BITS = 14
 SKETCH_SALTS = 64
 
+BUCKETS_PER_PARTITION = 16
+# So few rows burden no task, however large a share of a small table they are.
+MIN_CROWDED_ROWS = 10_000
+
 
 def scopes(country: Column) -> Column:
     """Repeat a row for the `scope` of its country, if it has one, and for the scope `all`."""
@@ -38,6 +42,19 @@ def top_group(df: DataFrame, group: str, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by).agg(F.min_by(group, F.struct(-F.col("n"), group)).alias(group))
 
 
+def is_crowded(df: DataFrame, by: Sequence[str]) -> Column:
+    """Whether a row's `by` group may be too large for one task. Never null, and the same for a whole group.
+
+    Groups are hashed into a few buckets per shuffle partition, and only those are counted, so the counts stay few
+    however many groups there are. A bucket is crowded if it holds more than twice its share of the rows.
+    """
+    n_buckets = BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(*by), F.lit(n_buckets))
+    sizes = dict(df.groupBy(bucket).count().collect())
+    limit = max(MIN_CROWDED_ROWS, 2 * sum(sizes.values()) / n_buckets)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def value_range(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """`n_present`, `n_missing`, `min_value` and `max_value` of a column; null and NaN are missing."""
     value = nan_to_null(column)

@@ -1,9 +1,12 @@
 """Evaluating tracked runs from their stored validation outputs and step reports.
 
 The feed repeats rows. Each job first cuts a row down to the few numbers it needs and then removes the
-copies, so that shuffle is narrow and, being keyed by `prediction_id`, even however large one run is.
+copies, so that shuffle is narrow and, being keyed by `prediction_id`, even however large one run is. Losses are
+summed per batch, so theirs is keyed by batch instead, except for batches that are too large for one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +24,19 @@ from tilevitals.operators.evaluation import (
 )
 from tilevitals.operators.histograms import geo_grid
 from tilevitals.operators.joins import attach_labels, broadcast_if_small, keep_keys, vocabulary
-from tilevitals.operators.ordering import dedupe_by_key, last_n
-from tilevitals.operators.profiles import approx_distinct_by_scope
+from tilevitals.operators.ordering import dedupe_by_key, distinct_within, last_n
+from tilevitals.operators.profiles import approx_distinct_by_scope, is_crowded
+from tilevitals.session import job_session, moved_to
 from tilevitals.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from tilevitals.sources.scratch import staged
 
 EVALUATION = ("run", "eval_no")
+BATCH = (*EVALUATION, "batch_no")
 STEP = ("run", "epoch", "step")
 
+# Rows that are already sorted are summed as they pass, so that a task holds no hash tables besides its sort.
+SORTED_SUMS = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+
 
 def is_classified() -> Column:
     """Whether a row has two or more logits, all finite, and a label that names one of them."""
@@ -48,7 +56,10 @@ def estimated(predictions: DataFrame) -> DataFrame:
     return predictions.where(is_finite("target") & is_complete("logits", 1)).withColumn("estimate", F.get("logits", 0))
 
 
-def _once(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def _once(rows: DataFrame, *columns: str | Column, within: Sequence[str] = ()) -> DataFrame:
+    """The columns of each prediction, without its copies. Groups named by `within` are kept together."""
+    if within:
+        return distinct_within(rows.select(*EVALUATION, *columns, "prediction_id"), within)
     return rows.select("prediction_id", *EVALUATION, *columns).distinct()
 
 
@@ -72,9 +83,12 @@ def checkpoint_history(predictions: DataFrame) -> DataFrame:
 
 def evaluation_losses(predictions: DataFrame) -> DataFrame:
     """Class-weighted cross-entropy per evaluation: `mean_loss` over its rows, and summed over its batches."""
-    rows = _once(classified(predictions), "batch_no", "label", log_loss("logits", "label").alias("loss"))
+    spark, valid, crowded = predictions.sparkSession, classified(predictions), is_crowded(predictions, BATCH)
+    columns = "batch_no", "label", log_loss("logits", "label").alias("loss")
+    rows = _once(valid.where(~crowded), *columns, within=BATCH).unionByName(_once(valid.where(crowded), *columns))
+    batches = cross_entropy(moved_to(job_session(spark, defaults=SORTED_SUMS), rows), by=BATCH, weigh_by=["run"])
     return (
-        cross_entropy(rows, by=[*EVALUATION, "batch_no"], weigh_by=["run"])
+        moved_to(spark, batches)
         .groupBy(*EVALUATION)
         .agg(
             F.sum("n").alias("n"),
